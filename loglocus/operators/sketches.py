@@ -1,0 +1,71 @@
+"""Two summaries that Spark has no distributed form of: frequent values and set membership."""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_value_counts(numbers: DataFrame, counters: int) -> DataFrame:
+    """Misra-Gries counts of a single bigint column without nulls: ``value`` and ``lower_bound``.
+
+    With N input rows, a bound is at most N / (counters + 1) below the true count, and a value that
+    is missing occurs at most that often. The row whose ``value`` is null holds N itself. A task
+    keeps and sends on no more than ``counters`` counts.
+    """
+
+    def summarize(batches):
+        values, counts, seen = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        for batch in batches:
+            seen += batch.num_rows
+            arrived, times = np.unique(batch.column(0).to_numpy(), return_counts=True)
+            values, slots = np.unique(np.concatenate([values, arrived]), return_inverse=True)
+            counts = np.bincount(slots, np.concatenate([counts, times])).astype(np.int64)
+            if len(values) > counters:
+                counts -= np.partition(counts, -counters - 1)[-counters - 1]
+                values, counts = values[counts > 0], counts[counts > 0]
+        columns = {"value": [None, *values.tolist()], "lower_bound": [seen, *counts.tolist()]}
+        yield pa.record_batch({name: pa.array(column, pa.int64()) for name, column in columns.items()})
+
+    summaries = numbers.mapInArrow(summarize, "value bigint, lower_bound bigint")
+    return summaries.groupBy("value").agg(F.sum("lower_bound").alias("lower_bound"))
+
+
+@dataclass(frozen=True)
+class BloomTable:
+    """A blocked Bloom filter kept as a table of 64-bit ``bits`` by ``word``, so it may be of any size.
+
+    A value sets six bits of one word, and a word serves four values on average. That spends two
+    bytes per value and lets about 0.4% of other values through.
+    """
+
+    words: DataFrame
+    word_count: int
+
+    VALUES_PER_WORD = 4
+    BITS_PER_VALUE = 6
+    MIN_WORDS = 1024
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Self:
+        """Summarize the values of a column, sizing the filter by an estimate of their number."""
+        values = rows.agg(F.approx_count_distinct(column)).first()[0]
+        word_count = max(math.ceil(values / cls.VALUES_PER_WORD), cls.MIN_WORDS)
+        words = cls._hashed(rows, column, word_count).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+        return cls(words, word_count)
+
+    def screen(self, distinct_rows: DataFrame, column: str, verdict: str) -> DataFrame:
+        """Add the column ``verdict``, which is false only for values that were certainly not summarized."""
+        joined = self._hashed(distinct_rows, column, self.word_count).join(self.words, "word", "left")
+        return joined.select(*distinct_rows.columns, F.expr("(bits & mask) <=> mask").alias(verdict))
+
+    @classmethod
+    def _hashed(cls, rows: DataFrame, column: str, word_count: int) -> DataFrame:
+        bits = (f"shiftleft(1L, int(shiftright(bit_hash, {6 * n}) & 63))" for n in range(cls.BITS_PER_VALUE))
+        return rows.selectExpr("*", f"xxhash64(1, {column}) AS bit_hash").selectExpr(
+            "*", f"pmod(xxhash64({column}), {word_count}) AS word", f"{' | '.join(bits)} AS mask"
+        )
