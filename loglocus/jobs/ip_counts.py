@@ -1,0 +1,52 @@
+"""A standing table of views per address, so that reports need not read the log again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sources.logs import DatedLog
+
+
+class IpCounts:
+    """The counts and the list of the folders behind them are stored in one commit.
+
+    So a run that stops has either merged a delivery or left no trace of it. A folder is read
+    once, and must be complete by then.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = VersionedFolder(spark, path)
+
+    def read(self) -> DataFrame:
+        """``ip``, ``views``, the number of ``folders`` it occurs in, ``first_ts`` and ``last_ts``."""
+        return self._store.read("counts")
+
+    def merged_folders(self) -> list[str]:
+        """The folders that the counts include."""
+        return self._store.notes()["folders"] if self._store.exists() else []
+
+    def catch_up(self, log: DatedLog, folders_per_delivery: int = 50) -> list[str]:
+        """Merge the log's new folders, a delivery at a time, and return their names."""
+        new = sorted(set(log.folders()).difference(self.merged_folders()))
+        for start in range(0, len(new), folders_per_delivery):
+            self._merge(log, new[start : start + folders_per_delivery])
+        if not self._store.exists():
+            self._merge(log, [])
+        return new
+
+    def _merge(self, log: DatedLog, folders: list[str]) -> None:
+        counts = (
+            log.read(folders)
+            .groupBy("ip", "log_dir")
+            .agg(F.expr("count(*) AS views"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+            .selectExpr("* EXCEPT (log_dir)", "1L AS folders")
+        )
+        if self._store.exists():
+            counts = counts.unionByName(self.read())
+        merged = counts.groupBy("ip").agg(
+            F.expr("sum(views) AS views"),
+            F.expr("sum(folders) AS folders"),
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("max(last_ts) AS last_ts"),
+        )
+        self._store.commit({"counts": merged}, {"folders": self.merged_folders() + folders})

@@ -1,0 +1,65 @@
+"""Bursts and visits in arriving page views."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglocus.functions.dates import MINUTE, slot_start, time_slot
+from loglocus.jobs.visits import VISIT_GAP, join_visits, visits
+from loglocus.operators.range_index import RangeCover
+from loglocus.sinks.versioned import ChangeTable
+from loglocus.streaming.history import AddressHistory
+from loglocus.streaming.job import StreamJob
+
+
+class IpBursts(StreamJob):
+    """The ten-minute windows, one starting every five minutes, in which an address has ``min_views``."""
+
+    STEP = 5 * MINUTE
+
+    def __init__(self, spark: SparkSession, output: str, min_views: int = 20):
+        super().__init__(spark, output)
+        self._min_views = min_views
+        self._steps = AddressHistory(spark, f"{output}/steps", "ip bigint, ts timestamp, count bigint", self.STEP)
+        schema = "ip bigint, window_start timestamp, views bigint"
+        self._bursts = ChangeTable(spark, f"{output}/bursts", schema, self._fullest)
+
+    def prepare(self, views: DataFrame) -> DataFrame:
+        step = slot_start(time_slot("ts", self.STEP), self.STEP)
+        return views.dropna(subset=["ip", "ts"]).select("ip", step.alias("ts"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        steps = self._steps.add_and_look_back(batch.groupBy("ip", "ts").count(), batch_id)
+        halves = steps.selectExpr("*", f"explode(array(ts, ts - INTERVAL {self.STEP} SECONDS)) AS window_start")
+        windows = halves.groupBy("ip", "window_start").agg(F.expr("sum(count) AS views"), F.expr("bool_or(is_new) AS grew"))
+        self._bursts.add(batch_id, windows.where(f"grew AND views >= {self._min_views}").drop("grew"))
+
+    def read(self) -> DataFrame:
+        return self._bursts.read()
+
+    @staticmethod
+    def _fullest(bursts: DataFrame) -> DataFrame:
+        return bursts.groupBy("ip", "window_start").agg(F.expr("max(views) AS views"))
+
+
+class IpSessions(StreamJob):
+    """Visits per address and visitor, which end after a pause of more than ``gap`` seconds.
+
+    A batch stores its own sessions, open ones included. Those of different batches are joined by
+    the same rule as single views, so a late view can bridge two of them.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, cover: RangeCover, gap: int = VISIT_GAP):
+        super().__init__(spark, output)
+        self._cover = cover
+        self._gap = gap
+        schema = "ip bigint, visitor_id bigint, first_ts timestamp, last_ts timestamp, views bigint, covered boolean"
+        self._sessions = ChangeTable(spark, f"{output}/sessions", schema, lambda parts: join_visits(parts, gap))
+
+    def prepare(self, views: DataFrame) -> DataFrame:
+        return views.select("ip", "visitor_id", "ts")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._sessions.add(batch_id, visits(batch, self._cover, self._gap))
+
+    def read(self) -> DataFrame:
+        return self._sessions.read()

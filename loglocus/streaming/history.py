@@ -1,0 +1,32 @@
+"""A stream's memory of earlier rows, of which a batch reads only the days that it touches."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglocus.sinks.day_folders import DayFolders, day_folder
+from loglocus.workspace import materialize_measured
+
+
+class AddressHistory:
+    """Rows with ``ip`` and ``ts`` that matter to others of the same address up to ``reach`` seconds away.
+
+    ``reach`` may be half a day at most.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, reach: int):
+        self._days = DayFolders(spark, path, f"{schema}, batch_id bigint")
+        self._reach = reach
+
+    def add_and_look_back(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
+        """Remember a batch's rows, and return them with the earlier ones near them, told apart by ``is_new``."""
+        ends = (day_folder(F.expr(f"ts {sign} INTERVAL {self._reach} SECONDS")) for sign in "-+")
+        arrived, days = materialize_measured(
+            distinct_rows.selectExpr("*", f"{batch_id}L AS batch_id"), F.array_union(*map(F.collect_set, ends))
+        )
+        nearby = arrived
+        if self._days.days().intersection(days):
+            earlier = self._days.read(days).where(f"batch_id < {batch_id}")
+            # A batch that was replayed after a stop may have left its rows twice.
+            nearby = arrived.unionByName(earlier.join(arrived.select("ip").distinct(), "ip", "left_semi").distinct())
+        self._days.append(arrived)
+        return nearby.selectExpr("* EXCEPT (batch_id)", f"batch_id = {batch_id} AS is_new")

@@ -1,0 +1,35 @@
+"""Word counts over arriving text."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglocus.jobs.words import word_counts
+from loglocus.sinks.versioned import ChangeTable
+from loglocus.streaming.job import StreamJob
+
+
+class LiveWordCount(StreamJob):
+    """Counts in Spark's state store, which holds one row per word, and stores the counts that changed."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._counts = ChangeTable(spark, f"{output}/counts", "word string, occurrences bigint", _highest)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return word_counts(lines)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self._counts.has(batch_id):
+            # The state advances only when a batch is computed, even one whose counts are stored already.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._counts.add(batch_id, batch)
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+
+def _highest(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.expr("max(occurrences) AS occurrences"))
