@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.functions.dates import month_text, utc_date
+from loglocus.jobs.incremental import SUMMARY_TABLE, StandingSummary
 from loglocus.jobs.words import words_of_line
 from loglocus.operators.range_index import RangeCover
 from loglocus.operators.sketches import BloomTable, frequent_value_counts
@@ -16,17 +17,17 @@ from loglocus.workspace import materialize_measured
 SKETCH_BITS = 14
 
 
-class DailyIpSketches:
-    """A stored sketch of each day's addresses, from which any longer period is answered."""
+class DailyIpSketches(StandingSummary):
+    """A sketch of each UTC day's addresses and unknown addresses. Late rows join their own day's sketch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = VersionedFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, cover: RangeCover):
+        super().__init__(spark, path)
+        self._cover = cover
 
-    def update(self, views: DataFrame, cover: RangeCover) -> None:
-        """Sketch the UTC days of ``views`` anew. Stored days without any of these rows stay."""
-        dated = views.dropna(subset=["ip", "ts"]).select("ip", utc_date("ts").alias("view_date"))
-        days = (
-            cover.tally(dated)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        dated = rows.dropna(subset=["ip", "ts"]).select("ip", utc_date("ts").alias("view_date"))
+        return (
+            self._cover.tally(dated)
             .groupBy("view_date")
             .agg(
                 F.expr("sum(views) AS views"),
@@ -34,24 +35,22 @@ class DailyIpSketches:
                 F.expr(f"hll_sketch_agg(if(covered, NULL, ip), {SKETCH_BITS}) AS unknown_ips"),
             )
         )
-        if self._store.exists():
-            both = days.selectExpr("*", "true AS is_new").unionByName(self._store.read("days").selectExpr("*", "false AS is_new"))
-            days = both.groupBy("view_date").agg(*(F.max_by(name, "is_new").alias(name) for name in days.columns[1:]))
-        self._store.commit({"days": days})
-
-    def estimates(self) -> DataFrame:
-        """Exact ``views`` and estimated addresses for each day, each month and ``all``."""
-        periods = F.array(F.expr("string(view_date)"), month_text("view_date"), F.lit("all"))
-        return (
-            self._store.read("days")
-            .withColumn("time_period", F.explode(periods))
-            .groupBy("time_period")
-            .agg(
-                F.expr("sum(views) AS views"),
-                F.expr("hll_sketch_estimate(hll_union_agg(ips)) AS approx_ips"),
-                F.expr("hll_sketch_estimate(hll_union_agg(unknown_ips)) AS approx_unknown_ips"),
-            )
-        )
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("view_date").agg(*_sketch_unions())
+
+
+def ip_estimates(spark: SparkSession, path: str) -> DataFrame:
+    """Exact ``views`` and estimated addresses per day, per month and for ``all``, from stored daily sketches."""
+    days = VersionedFolder(spark, path).read(SUMMARY_TABLE)
+    periods = F.array(F.expr("string(view_date)"), month_text("view_date"), F.lit("all"))
+    united = days.withColumn("time_period", F.explode(periods)).groupBy("time_period").agg(*_sketch_unions())
+    return united.selectExpr(
+        "time_period",
+        "views",
+        "hll_sketch_estimate(ips) AS approx_ips",
+        "hll_sketch_estimate(unknown_ips) AS approx_unknown_ips",
+    )
 
 
 class PublishedIpFilter:
@@ -122,3 +121,7 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.expr("sum(words) AS total_words"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_words"))
     )
+
+
+def _sketch_unions() -> list[Column]:
+    return [F.sum("views").alias("views"), *(F.hll_union_agg(name).alias(name) for name in ("ips", "unknown_ips"))]

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import coverage, estimates
 from loglocus.operators.range_index import RangeCover
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.sources.tables import read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 
 def approx_distinct_ips(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate distinct and unknown addresses per day, month and overall."""
-    sketches = estimates.DailyIpSketches(spark, output or scratch_folder(spark))
-    sketches.update(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
-    return sketches.estimates()
+    store = output or scratch_folder(spark)
+    sketches = estimates.DailyIpSketches(spark, store, RangeCover(read_ranges(spark, tables)))
+    sketches.catch_up(read_log(spark, tables, "page_views"))
+    return estimates.ip_estimates(spark, store)
 
 
 def approx_heavy_ips(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import log_audit
-from loglocus.jobs.ip_counts import IpCounts
+from loglocus.jobs.incremental import IpCounts
 from loglocus.plans import MONTH, YEAR, sql
 from loglocus.sources.tables import read_log, read_table
 from loglocus.workspace import scratch_folder
@@ -54,7 +54,7 @@ FROM viewing FULL JOIN requesting USING (number) GROUP BY 1"""
 def ip_counts_incremental(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the new page-view folders into a standing table of views per address, and return it."""
     counts = IpCounts(spark, output or scratch_folder(spark))
-    counts.catch_up(read_log(spark, tables, "page_views"))
+    counts.catch_up(read_log(spark, tables, "page_views"), folders_per_delivery=35)
     return counts.read()
 
 
