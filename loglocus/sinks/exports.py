@@ -25,9 +25,12 @@ def write_addresses(addresses: DataFrame, folder: str) -> DataFrame:
 
 
 def write_range_file(ranges: DataFrame, folder: str) -> None:
-    """Write ``ip_from``, ``ip_to`` and, where there is one, ``label`` as a new range file."""
+    """Write ``ip_from``, ``ip_to`` and, where there is one, ``label`` as a new range file.
+
+    The format has no quoting, so a line break inside a label is written as a space.
+    """
     fields = [name for name in ("ip_from", "ip_to", "label") if name in ranges.columns]
-    ranges.select(F.concat_ws(",", *fields)).write.text(folder)
+    ranges.select(F.regexp_replace(F.concat_ws(",", *fields), "[\r\n]", " ")).write.text(folder)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
