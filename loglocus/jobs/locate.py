@@ -8,6 +8,7 @@ from loglocus.functions.dates import utc_date
 from loglocus.functions.locations import place_columns
 from loglocus.jobs.ad_log import numbered
 from loglocus.operators.range_index import RangeLookup
+from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import escape_glob
 
 
@@ -22,8 +23,8 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
     Folders that occur in ``views`` are replaced; the others stay as they are.
     """
     located = place_lookup(ranges).attach(views, skewed=True)
-    writer = located.write.option("partitionOverwriteMode", "dynamic").partitionBy("log_dir")
-    writer.parquet(output, mode="overwrite")
+    with replacing_folders(views.sparkSession, output) as staging:
+        located.write.partitionBy("log_dir").parquet(staging, mode="append")
     return views.sparkSession.read.schema(located.schema).parquet(escape_glob(output))
 
 

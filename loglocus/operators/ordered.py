@@ -76,7 +76,8 @@ class OrderedRows:
         partial = {name: fold.aggregate(F.expr(fold.value)) for name, fold in folds.items()}
         scanned = self.sliced.withColumns({name: value.over(in_slice) for name, value in partial.items()})
         if not self.has_cuts:
-            return replace(self, sliced=scanned)
+            alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()}
+            return replace(self, sliced=scanned.withColumns(alone))
         # This window and broadcast hold one row per shuffle partition.
         over_slices = Window.orderBy(direction("_slice")).rowsBetween(*earlier)
         summaries = self.sliced.groupBy("_slice").agg(*(value.alias(name) for name, value in partial.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.functions.dates import run_date_suffix
+from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import Files, escape_glob
 
 DIRECTORY_COLUMNS = ("ip", "city_name", "region_name")
@@ -52,21 +53,23 @@ def write_directory_csv(entries: DataFrame, output: str, run_date: date, name: s
     Every part is RFC 4180 CSV with a header. As that format asks, a line feed inside a name is
     written as CRLF too; :func:`read_directory_csv` turns it back.
     """
-    folder = f"{output}/{name}{run_date_suffix(run_date)}"
-    entries.select(*DIRECTORY_COLUMNS).write.csv(
-        folder,
-        mode="overwrite",
-        header=True,
-        lineSep="\r\n",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return folder
+    dated_name = f"{name}{run_date_suffix(run_date)}"
+    with replacing_folders(entries.sparkSession, output) as staging:
+        entries.select(*DIRECTORY_COLUMNS).write.csv(
+            f"{staging}/{dated_name}",
+            header=True,
+            lineSep="\r\n",
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+    return f"{output}/{dated_name}"
 
 
 def read_directory_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of a folder that :func:`write_directory_csv` wrote."""
     schema = ", ".join(f"{name} string" for name in DIRECTORY_COLUMNS)
-    return spark.read.csv(escape_glob(folder), schema, header=True, escape='"', multiLine=True).fillna("")
+    # Unless the escape's own escape is named, the parser takes NUL for it and drops that character.
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)
+    return reader.csv(escape_glob(folder), schema).fillna("")

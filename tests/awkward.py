@@ -113,7 +113,14 @@ def ad_requests(random):
         )
         for _ in range(700)
     ]
-    return rows + random.choices(rows, k=150)
+    # Blocks in which a place wins the vote, only draws, and has too few voters.
+    ballots = {"12.0.0": [(1, 0), (2, 0), (3, 2)], "12.0.1": [(1, 0), (2, 0), (3, 2), (3, 3)], "12.0.2": [(1, 0), (2, 0)]}
+    voters = [
+        (f"{block}.{host}", "one", LOCATIONS[choice], None, "2018_07_01")
+        for block, votes in ballots.items()
+        for host, choice in votes
+    ]
+    return rows + random.choices(rows, k=150) + voters
 
 
 def ad_dump(random, requests):

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.sinks.exports import read_directory_csv, write_directory_csv
+from loglocus.sinks.replace import SUPERSEDED
 from loglocus.sinks.versioned import ChangeTable, VersionedFolder
 from loglocus.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests.support import bag, frame, rows_of, settings
+from tests.support import bag, frame, rows_of
 
 ENTRIES = "ip string, city_name string, region_name string"
 RUN_DATE = date(2018, 8, 5)
@@ -38,6 +39,18 @@ def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
     assert b"Alva" in csv_bytes(other_day)
 
 
+def test_a_replaced_directory_is_kept_and_a_failed_rerun_replaces_nothing(spark, tmp_path):
+    entries = frame(spark, ENTRIES, [("1.1.1.1", "Alva", "North")])
+    folder = write_directory_csv(entries, str(tmp_path), RUN_DATE)
+    with pytest.raises(Exception, match="power cut"):
+        write_directory_csv(entries.repartition(2).where("raise_error('power cut') IS NULL"), str(tmp_path), RUN_DATE)
+    assert b"Alva" in csv_bytes(folder)
+
+    write_directory_csv(entries.limit(0), str(tmp_path), RUN_DATE)
+    [kept] = tmp_path.glob(f"{SUPERSEDED}/*/directory_5_AUGUST_2018")
+    assert b"Alva" in csv_bytes(kept)
+
+
 def test_any_name_survives_the_csv(spark, tmp_path):
     names = ["".join(signs) for signs in product(["", "a", " ", '"', "\\", "\n", "\r", "\t", "#", "\x00"], repeat=3)]
     entries = [("1.1.1.1", name, name) for name in [*names, "x" * 2_000_000]]
@@ -76,11 +89,9 @@ def test_a_change_table_counts_each_batch_once_and_keeps_few_folders_live(spark,
         assert len(table.read().inputFiles()) == (batch_id + 1).bit_count()
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
-    shared_folder(spark)
-    with settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        assert Path(scratch_folder(spark)).is_relative_to(tmp_path)
-        assert scratch_folder(spark) != scratch_folder(spark)
+def test_scratch_folders_lie_in_the_shared_folder(spark):
+    assert Path(scratch_folder(spark)).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+    assert scratch_folder(spark) != scratch_folder(spark)
 
 
 def test_a_cluster_must_name_its_shared_folder():
