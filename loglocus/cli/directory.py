@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.cli import common
 from loglocus.cli.common import argument
-from loglocus.jobs import archive, directory, range_proposals
+from loglocus.jobs import archive, directory, directory_review, range_proposals
 from loglocus.jobs.ad_log import valid_binary_records, valid_records
 from loglocus.jobs.backfill import DirectoryBackfill
-from loglocus.jobs.directory import Rule
+from loglocus.jobs.directory import MAX_RECORDS, Rule
+from loglocus.jobs.place_history import PlaceHistory
+from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.sources.logs import read_binary_ad_log
 from loglocus.workspace import materialize
 
@@ -27,7 +29,7 @@ _PUBLISHING = (
         choices=list(Rule),
         default=Rule.AGREE,
     ),
-    argument("--max-records", "most records per address (default: %(default)s)", type=int, default=directory.MAX_RECORDS),
+    argument("--max-records", "most records per address (default: %(default)s)", type=int, default=MAX_RECORDS),
     argument("--preview", f"show {PREVIEW_ROWS} records for each number of records per address", action="store_true"),
 )
 
@@ -77,7 +79,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one month's directory into the standing one."""
     requests = common.ad_log_of(spark, args).month(args.year, args.month)
-    standing = archive.StandingDirectory(spark, args.store)
+    standing = StandingDirectory(spark, args.store)
     if args.archive:
         standing.start_from(spark.read.parquet(args.archive))
     merged = standing.merge(directory.entries(valid_records(requests)), args.run_date or date.today())
@@ -87,14 +89,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 @commands.declare("directory-history", argument("archive", "archive table of published entries"), common.STORE)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Extend the history of each address's place by the archive's new runs."""
-    common.print_names("merged runs", archive.PlaceHistory(spark, args.store).merge(spark.read.parquet(args.archive)))
+    common.print_names("merged runs", PlaceHistory(spark, args.store).merge(spark.read.parquet(args.archive)))
 
 
 def _publish(records: DataFrame, args: Namespace) -> None:
     if args.preview:
         records = materialize(records)
-        first = directory.preview(records, PREVIEW_ROWS, args.max_records).orderBy("ip_records", "preview_position")
-        first.show(PREVIEW_ROWS * args.max_records, truncate=False)
+        first = directory_review.preview(records, PREVIEW_ROWS, args.max_records)
+        first.orderBy("ip_records", "preview_position").show(PREVIEW_ROWS * args.max_records, truncate=False)
     published = directory.publish(records, args.output, args.run_date, args.rule, args.max_records, args.name)
     print("region_keys:", published.region_keys)
     print("written to:", published.folder)

@@ -17,8 +17,8 @@ commands = common.Commands()
 @commands.declare("sketch-days", *common.RANGE_FILE, common.VIEW_LOG, common.STORE)
 def sketch_days(spark: SparkSession, args: Namespace) -> None:
     """Add the new log folders to the stored daily sketches of addresses."""
-    cover = RangeCover(common.ranges_of(spark, args))
-    common.print_names("merged folders", DailyIpSketches(spark, args.store, cover).catch_up(common.view_log_of(spark, args)))
+    sketches = DailyIpSketches(spark, args.store, RangeCover(common.ranges_of(spark, args)))
+    common.print_names("merged folders", sketches.catch_up(common.view_log_of(spark, args)))
 
 
 @commands.declare("estimate-ips", common.STORE)

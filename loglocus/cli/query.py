@@ -1,31 +1,19 @@
-"""The subcommand that runs any of the named queries."""
+"""Subcommands that run any of the named queries, and that read what other subcommands have stored."""
 
-import importlib
-import inspect
-import pkgutil
 from argparse import Namespace
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglocus import plans
 from loglocus.cli import common
 from loglocus.cli.common import argument
+from loglocus.plans.catalog import named_queries
 from loglocus.sinks.exports import write_table
+from loglocus.sinks.versioned import VersionedFolder
 
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, tables)`` in :mod:`loglocus.plans`, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "tables" in inspect.signature(function).parameters
-    }
-
+_RESULT = (
+    argument("--output", "new folder for the whole result, as Parquet"),
+    argument("--show", "how many rows to print (default: %(default)s)", type=int, default=20),
+)
 
 commands = common.Commands()
 
@@ -34,10 +22,20 @@ commands = common.Commands()
     "query",
     argument("name", "one of %(choices)s", choices=sorted(named_queries()), metavar="name"),
     argument("tables", "folder of Parquet tables such as page_views.parquet"),
-    argument("--output", "new folder for the whole result, as Parquet"),
-    argument("--show", "how many rows to print (default: %(default)s)", type=int, default=20),
+    *_RESULT,
 )
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries over a folder of tables."""
-    result = named_queries()[args.name](spark, args.tables)
-    (write_table(result, args.output) if args.output else result).show(args.show, truncate=False)
+    _deliver(named_queries()[args.name](spark, args.tables), args)
+
+
+@commands.declare("stored", common.STORE, argument("table", "name of the table, such as report or entries"), *_RESULT)
+def read_stored(spark: SparkSession, args: Namespace) -> None:
+    """Show or copy the current version of a table that a batch job has stored."""
+    _deliver(VersionedFolder(spark, args.store).read(args.table), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result = write_table(result, args.output)
+    result.show(args.show, truncate=False)

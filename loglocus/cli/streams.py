@@ -10,13 +10,13 @@ from loglocus.operators.range_index import RangeCover
 from loglocus.sinks.exports import write_table
 from loglocus.sources.arrivals import read_arrivals, read_arriving_lines
 from loglocus.sources.tables import SCHEMAS
-from loglocus.streaming.activity import IpBursts, IpSessions
+from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
 from loglocus.streaming.job import StreamJob
 from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
-from loglocus.streaming.words import LiveWordCount
+from loglocus.streaming.sessions import IpSessions
 
 _VIEWS = argument("page_views", "folder or glob pattern in which Parquet files of page views arrive")
 _REQUESTS = argument("ad_requests", "folder or glob pattern in which Parquet files of ad requests arrive")
@@ -56,10 +56,15 @@ def directory(spark: SparkSession, args: Namespace) -> None:
     _run(LiveDirectory(spark, args.store), args, _arrivals(spark, args, "ad_requests"))
 
 
-@commands.declare("stream-bursts", _VIEWS, *_RUNNING)
+@commands.declare(
+    "stream-bursts",
+    _VIEWS,
+    *_RUNNING,
+    argument("--max-lateness", "bound the state by ignoring views later than this, such as '7 days' (default: none)"),
+)
 def bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep the table of bursts of page views current."""
-    _run(IpBursts(spark, args.store), args, _arrivals(spark, args, "page_views"))
+    _run(IpBursts(spark, args.store, max_lateness=args.max_lateness), args, _arrivals(spark, args, "page_views"))
 
 
 @commands.declare("stream-sessions", *common.RANGE_FILE, _VIEWS, *_RUNNING)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName, as_column
+from loglocus.functions.text import field
 
 IPV4_MAX = 2**32 - 1
 
@@ -36,12 +37,16 @@ def is_public_dotted_quad(text: ColumnOrName) -> Column:
 
 def address_number(text: ColumnOrName) -> Column:
     """The base-256 value of a dotted address; null for any other text."""
-    dot = F.lit(".")
+    return F.when(is_dotted_quad(text), parse_dotted_quad(text))
+
+
+def parse_dotted_quad(text: ColumnOrName) -> Column:
+    """:func:`address_number` without the check, for text that has passed :func:`is_dotted_quad` before."""
     octets = (
-        F.shiftleft(F.split_part(text, dot, F.lit(position)).cast("bigint"), shift)
+        F.shiftleft(field(text, ".", position).try_cast("bigint"), shift)
         for position, shift in enumerate(_OCTET_SHIFTS, start=1)
     )
-    return F.when(is_dotted_quad(text), reduce(operator.add, octets))
+    return reduce(operator.add, octets)
 
 
 def dotted(number: ColumnOrName) -> Column:
@@ -55,6 +60,12 @@ def cidr(first_address: ColumnOrName, prefix_length: ColumnOrName) -> Column:
     return F.concat(dotted(first_address), F.lit("/"), as_column(prefix_length).cast("string"))
 
 
+def block_start(number: ColumnOrName, prefix_length: ColumnOrName | int) -> Column:
+    """The first address of the aligned block of this prefix length that holds an address."""
+    host_bits = F.lit(32 - prefix_length) if isinstance(prefix_length, int) else 32 - as_column(prefix_length)
+    return as_column(number).bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), host_bits))
+
+
 def subnet_number(number: ColumnOrName) -> Column:
     """The number of the /24 block that holds an address."""
     return F.shiftright(number, 8)

@@ -6,15 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName, as_column
+from loglocus.functions.text import field
 
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # Months as they are spelled in the names of published files, whatever the locale.
-MONTH_NAMES = (
-    "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER"
-).split()
+MONTH_NAMES = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
+
+_DATED_CSV = rf"_[1-9][0-9]?_(?:{'|'.join(MONTH_NAMES)})_(?!0000)[0-9]{{4}}\.csv\z"
 
 
 def time_slot(ts: ColumnOrName, seconds: int) -> Column:
@@ -49,7 +50,7 @@ def run_date_suffix(run_date: date) -> str:
 
 def run_date_of(file_name: ColumnOrName) -> Column:
     """The date in a name ending like ``_5_AUGUST_2018.csv``; null if it has none or no such day exists."""
-    pattern = r"_([1-9][0-9]?)_([A-Z]+)_((?!0000)[0-9]{4})\.csv\z"
-    day, month_name, year = (F.regexp_extract(file_name, pattern, group) for group in (1, 2, 3))
+    ending = F.substring_index(file_name, "_", -3)
+    day, month_name, year = field(ending, "_", 1), field(ending, "_", 2), field(field(ending, "_", 3), ".", 1)
     month = F.find_in_set(month_name, F.lit(",".join(MONTH_NAMES)))
-    return F.when(month > 0, F.concat_ws("-", year, month.cast("string"), day).try_cast("date"))
+    return F.when(F.rlike(file_name, F.lit(_DATED_CSV)), F.concat_ws("-", year, month, day).try_cast("date"))

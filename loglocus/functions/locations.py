@@ -4,11 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName
+from loglocus.functions.text import field, without_trailing
+
+# The two columns that make up a *place*.
+PLACE = ("city_name", "region_name")
 
 
 def is_location(text: ColumnOrName) -> Column:
     """Whether the text has at least two fields once trailing empty ones are dropped."""
-    return _has_fields(text, 2)
+    return without_trailing(text, ",").contains(",")
 
 
 def place_columns(text: ColumnOrName) -> dict[str, Column]:
@@ -16,10 +20,7 @@ def place_columns(text: ColumnOrName) -> dict[str, Column]:
 
     A location of two fields names no region, so its city stands in for one.
     """
-    city = F.when(is_location(text), F.substring_index(text, ",", 1))
-    second_field = F.substring_index(F.substring_index(text, ",", 2), ",", -1)
-    return {"city_name": city, "region_name": F.when(_has_fields(text, 3), second_field).otherwise(city)}
-
-
-def _has_fields(text: ColumnOrName, count: int) -> Column:
-    return F.rlike(text, F.lit(f"^(?:[^,]*+,){{{count - 1}}},*+[^,]"))
+    trimmed = without_trailing(text, ",")
+    has_third_field = F.octet_length(trimmed) > F.octet_length(F.substring_index(text, ",", 2))
+    city = F.when(trimmed.contains(","), field(text, ",", 1))
+    return {"city_name": city, "region_name": F.when(has_third_field, field(text, ",", 2)).otherwise(city)}

@@ -1,6 +1,4 @@
-"""Splitting and decoding of text."""
-
-import re
+"""Splitting and decoding of text. Separators are single characters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,22 +6,34 @@ from pyspark.sql import functions as F
 from loglocus.functions import ColumnOrName, as_column
 
 
+def field(text: ColumnOrName, separator: str, position: int) -> Column:
+    """The field at ``position``, counted from 1, of a text that has at least that many fields.
+
+    This only scans bytes, whereas ``split_part`` compiles a pattern for every row.
+    """
+    head = F.substring_index(text, separator, position)
+    return head if position == 1 else F.substring_index(head, separator, -1)
+
+
+def without_trailing(text: ColumnOrName, separator: str) -> Column:
+    """The text without the separators at its end. Most texts have none, and skip the costlier trim."""
+    text = as_column(text)
+    return F.when(text.endswith(separator), F.rtrim(text, F.lit(separator))).otherwise(text)
+
+
 def split_fields(text: ColumnOrName, separator: str) -> Column:
-    """Split at a one-character separator and drop trailing empty fields.
+    """Split a text and drop its trailing empty fields.
 
     Leading and inner empty fields stay. Empty text is one empty field, while text made of
     separators alone has none.
     """
-    trimmed = F.rtrim(text, F.lit(separator))
-    only_separators = F.rlike(text, F.lit(rf"^{re.escape(separator)}++\z"))
-    return F.when(only_separators, F.array()).otherwise(F.split(trimmed, _literal_pattern(separator)))
+    text = as_column(text)
+    trimmed = without_trailing(text, separator)
+    # The JVM splits without a regex engine when the pattern is one plain or one escaped character.
+    pattern = separator if separator.isalnum() else f"\\{separator}"
+    return F.when(text.endswith(separator) & (trimmed == ""), F.array()).otherwise(F.split(trimmed, pattern))
 
 
 def decode_utf8(raw: ColumnOrName) -> Column:
     """Read bytes as UTF-8; each maximal ill-formed subpart becomes one U+FFFD."""
     return F.make_valid_utf8(as_column(raw).cast("string"))
-
-
-def _literal_pattern(character: str) -> str:
-    # The JVM splits without a regex engine when the pattern is one plain or one escaped character.
-    return character if character.isalnum() else f"\\{character}"

@@ -9,8 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.functions.addresses import address_number, dotted, is_dotted_quad, is_private, is_public_dotted_quad
-from loglocus.functions.locations import is_location, place_columns
+from loglocus.functions.addresses import (
+    address_number,
+    dotted,
+    is_dotted_quad,
+    is_private,
+    is_public_dotted_quad,
+    parse_dotted_quad,
+)
+from loglocus.functions.aggregates import only_value
+from loglocus.functions.locations import PLACE, is_location, place_columns
 from loglocus.functions.text import decode_utf8, split_fields
 from loglocus.sinks.exports import write_with_quarantine
 
@@ -39,19 +47,24 @@ def with_place(rows: DataFrame) -> DataFrame:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """Turn the dotted ``ip`` into its number, so that all spellings of an address become one."""
-    return rows.withColumn("ip", address_number("ip"))
+    """Turn the well-formed dotted ``ip`` into its number, so that all spellings of an address become one."""
+    return rows.withColumn("ip", parse_dotted_quad("ip"))
 
 
 def reported_places(requests: DataFrame) -> DataFrame:
     """Numeric ``ip``, ``city_name`` and ``region_name`` of every valid request."""
-    return numbered(with_place(requests.where(is_valid()))).select("ip", "city_name", "region_name")
+    return numbered(with_place(requests.where(is_valid()))).select("ip", *PLACE)
+
+
+def address_regions(requests: DataFrame) -> DataFrame:
+    """Each numeric ``ip`` with the ``region_name`` of its valid requests, or null if they name several."""
+    return reported_places(requests).groupBy("ip").agg(only_value("region_name").alias("region_name"))
 
 
 def record_history(requests: DataFrame) -> DataFrame:
     """Every record, valid or not, with its number of ``copies`` and its first and last time."""
     return requests.groupBy(*RECORD).agg(
-        F.expr("count(*) AS copies"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
+        F.count("*").alias("copies"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 
 
@@ -61,7 +74,7 @@ def with_verdict(requests: DataFrame) -> DataFrame:
         F.when(F.isnull("location") | ~is_location("location"), "bad_location")
         .when(is_public_dotted_quad("ip"), "valid")
         .when(is_dotted_quad("ip"), "private_ip")
-        .when(F.expr("ip != ''"), "bad_ip")
+        .when(F.col("ip") != "", "bad_ip")
         .otherwise("empty_ip")
     )
     return requests.withColumn("verdict", verdict)
@@ -72,7 +85,7 @@ def store_checked(requests: DataFrame, output: str, strict: bool = False) -> Dat
     judged = with_verdict(requests)
     if strict and (broken := judged.where("verdict = 'bad_ip'").select("ip", "log_dir").first()):
         raise InputError(f"folder {broken.log_dir} has a malformed address: {broken.ip!r}")
-    return write_with_quarantine(judged, F.expr("verdict = 'valid'"), output)
+    return write_with_quarantine(judged, F.col("verdict") == "valid", output)
 
 
 def address_table(requests: DataFrame) -> DataFrame:
@@ -85,10 +98,10 @@ def address_table(requests: DataFrame) -> DataFrame:
 
 def location_counts(requests: DataFrame) -> DataFrame:
     """Each distinct ``location`` text with its number of ``requests``."""
-    return requests.where("location IS NOT NULL").groupBy("location").agg(F.expr("count(*) AS requests"))
+    return requests.where("location IS NOT NULL").groupBy("location").agg(F.count("*").alias("requests"))
 
 
 def location_table(requests: DataFrame) -> DataFrame:
     """Each distinct ``location`` text with its number of fields, its place and its ``requests``."""
     field_count = F.size(split_fields("location", ",")).alias("field_count")
-    return with_place(location_counts(requests)).select("location", field_count, "city_name", "region_name", "requests")
+    return with_place(location_counts(requests)).select("location", field_count, *PLACE, "requests")

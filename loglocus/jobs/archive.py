@@ -1,19 +1,16 @@
-"""Published directories over time: their archive, the standing directory and each address's history."""
-
-from datetime import date
+"""The archive of published directories: their CSV lines as a typed table, divided by run date."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.errors import InputError
 from loglocus.functions.addresses import is_dotted_quad
+from loglocus.functions.aggregates import only_value
 from loglocus.functions.dates import run_date_of
-from loglocus.operators.skew import with_group_totals
+from loglocus.functions.locations import PLACE
 from loglocus.sinks.exports import DIRECTORY_COLUMNS
-from loglocus.sinks.versioned import VersionedFolder
 from loglocus.sources.files import Files, escape_glob
 from loglocus.sources.text import path_element, read_numbered_lines
-from loglocus.workspace import materialize, materialize_counted
+from loglocus.workspace import materialize
 
 ARCHIVE_COLUMNS = (*DIRECTORY_COLUMNS, "run_date")
 
@@ -34,18 +31,21 @@ def parse_published(lines: DataFrame) -> DataFrame:
 
     Every line is parsed on its own, so an unclosed quote cannot swallow the lines after it.
     """
-    fields = {name: F.regexp_extract("line", _CSV_LINE, group) for group, name in enumerate(DIRECTORY_COLUMNS, 1)}
-    split = lines.withColumns({"run_date": run_date_of("file_name"), **fields})
-    unquoted = split.withColumns({name: _unquoted(name) for name in DIRECTORY_COLUMNS})
+    line, fields = F.col("line"), F.col("fields")
     status = (
-        F.when(F.col("line") == ",".join(DIRECTORY_COLUMNS), "header")
+        F.when(line == ",".join(DIRECTORY_COLUMNS), "header")
         .when(F.isnull("run_date"), "bad_file_name")
-        .when(is_dotted_quad("ip"), "ok")
-        .when(F.rlike("line", F.lit(_CSV_LINE)), "bad_ip")
-        .otherwise("malformed")
+        .when(F.size(fields) != len(DIRECTORY_COLUMNS), "malformed")
+        .when(is_dotted_quad(F.get(fields, 0)), "ok")
+        .otherwise("bad_ip")
+    )
+    is_ok = F.col("status") == "ok"
+    return (
+        lines.withColumns({"run_date": run_date_of("file_name"), "fields": _csv_fields(line)})
+        .withColumn("status", status)
+        .withColumns({name: F.when(is_ok, F.get(fields, index)) for index, name in enumerate(DIRECTORY_COLUMNS)})
+        .drop("fields")
     )
-    judged = unquoted.withColumn("status", status)
-    return judged.withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in DIRECTORY_COLUMNS})
 
 
 def load_published(lines: DataFrame, output: str) -> DataFrame:
@@ -62,74 +62,24 @@ def load_published(lines: DataFrame, output: str) -> DataFrame:
     return parsed
 
 
-class StandingDirectory:
-    """The stored table of what was last published about each address."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = VersionedFolder(spark, path)
-
-    def read(self) -> DataFrame:
-        """``ip``, ``city_name``, ``region_name`` and ``run_date``."""
-        return self._store.read("entries")
-
-    def start_from(self, archive: DataFrame) -> None:
-        """Begin with each address's latest run in an archive, unless something is stored already."""
-        if not self._store.exists():
-            rows, count = materialize_counted(archive.select(*ARCHIVE_COLUMNS).distinct())
-            dated = with_group_totals(rows, ["ip"], F.expr("max(run_date) AS latest"), row_count=count)
-            self._store.commit({"entries": dated.where("run_date = latest").select(*ARCHIVE_COLUMNS)})
-
-    def merge(self, entries: DataFrame, run_date: date) -> DataFrame:
-        """Let a run's entries replace all that is known of their addresses, unless that is newer.
-
-        Returns the new table with an ``outcome`` per row: ``kept``, ``replaced`` or ``inserted``.
-        """
-        rows = entries.withColumns({"run_date": F.lit(run_date), "offered": F.lit(True)})
-        if self._store.exists():
-            rows = rows.unionByName(self.read().withColumn("offered", F.lit(False)))
-        rows, count = materialize_counted(rows)
-        totals = F.expr("max(struct(run_date, offered)) AS winner"), F.expr("bool_and(offered) AS is_new")
-        merged = (
-            with_group_totals(rows, ["ip"], *totals, row_count=count)
-            .where("struct(run_date, offered) = winner")
-            .selectExpr(*ARCHIVE_COLUMNS, "if(offered, if(is_new, 'inserted', 'replaced'), 'kept') AS outcome")
-        )
-        merged = materialize(merged)
-        self._store.commit({"entries": merged.drop("outcome")})
-        return merged
-
-
-class PlaceHistory:
-    """The stored table of the periods for which each address kept its place.
-
-    An *observation* is a run that gives an address exactly one place, and a period is a series of
-    successive observations of the same place. It is valid until the address's next one begins.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = VersionedFolder(spark, path)
+def listings(archive: DataFrame) -> DataFrame:
+    """One row per ``ip`` and ``run_date``, with the struct ``place``, which is null if the run gives several."""
+    return archive.groupBy("ip", "run_date").agg(only_value(F.struct(*PLACE)).alias("place"))
 
-    def read(self) -> DataFrame:
-        """``ip``, its place, ``valid_from``, the exclusive ``valid_to`` and ``observations``."""
-        return self._store.read("periods")
 
-    def merge(self, archive: DataFrame) -> list[date]:
-        """Extend the history by the archive's runs that it lacks, and return their dates."""
-        merged = [date.fromisoformat(day) for day in self._store.notes()["runs"]] if self._store.exists() else []
-        runs = sorted({row.run_date for row in archive.select("run_date").distinct().collect()}.difference(merged))
-        if merged and not runs:
-            return runs
-        if merged and runs[0] < merged[-1]:
-            raise InputError(f"the run of {runs[0]} is older than the history's last; rebuild in a new folder")
-        periods = _observations(archive.where(F.col("run_date") > merged[-1]) if merged else archive)
-        if merged:
-            periods = periods.unionByName(self.read().drop("valid_to"))
-        self._store.commit({"periods": _joined_periods(periods)}, {"runs": [str(day) for day in merged + runs]})
-        return runs
+def _csv_fields(line: Column) -> Column:
+    """The unquoted fields of a line. A line with quotes has none unless it is exactly three proper fields."""
+    quoted = F.array(*(F.regexp_extract(line, _CSV_LINE, group) for group in (1, 2, 3)))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_CSV_LINE), F.transform(quoted, _unquoted))
+        .otherwise(F.array())
+    )
 
 
-def _unquoted(field: str) -> Column:
-    return F.expr(f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})""")
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _append_new_lines(lines: DataFrame, folder: str, *divided_by: str) -> None:
@@ -138,22 +88,3 @@ def _append_new_lines(lines: DataFrame, folder: str, *divided_by: str) -> None:
         stored = spark.read.schema(lines.schema).parquet(escape_glob(folder))
         lines = lines.join(stored, ["file_name", "line_id"], "left_anti")
     lines.hint("rebalance", *divided_by).write.partitionBy(*divided_by).parquet(folder, mode="append")
-
-
-def _observations(archive: DataFrame) -> DataFrame:
-    place = "struct(city_name, region_name)"
-    listings = archive.groupBy("ip", "run_date").agg(F.expr(f"min({place}) AS place"), F.expr(f"max({place}) AS other"))
-    return listings.where("place <=> other").selectExpr("ip", "place.*", "run_date AS valid_from", "1L AS observations")
-
-
-def _joined_periods(periods: DataFrame) -> DataFrame:
-    # An address has at most one row per run here.
-    in_time = "OVER (PARTITION BY ip ORDER BY valid_from)"
-    place = "struct(city_name, region_name)"
-    series = periods.selectExpr("*", f"{place} IS DISTINCT FROM lag({place}) {in_time} AS moved").selectExpr(
-        "*", f"count_if(moved) {in_time} AS series"
-    )
-    joined = series.groupBy("ip", "series", "city_name", "region_name").agg(
-        F.expr("min(valid_from) AS valid_from"), F.expr("sum(observations) AS observations")
-    )
-    return joined.selectExpr(*DIRECTORY_COLUMNS, "valid_from", f"lead(valid_from) {in_time} AS valid_to", "observations")

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -34,6 +35,9 @@ class BackfillRun:
 class MonthlyBackfill(ABC):
     """Keeps each month's tables in ``<output>/<YYYY_MM>``. A month appears whole or not at all."""
 
+    # The columns of each table that is stored.
+    TABLES: ClassVar[dict[str, str]]
+
     def __init__(self, log: DatedLog, output: str):
         self._log = log
         self._output = output
@@ -47,7 +51,8 @@ class MonthlyBackfill(ABC):
         months, skipped = folders_by_month(self._log.folders())
         if missing := set(redo).difference(months):
             raise InputError(f"the log has no folders for {', '.join(sorted(missing))}")
-        logger.info("folders without a month: %s", skipped)
+        if skipped:
+            logger.warning("skipping folders whose names give no month: %s", ", ".join(skipped))
         due = sorted(set(months).difference(self.finished_months()).union(redo))
 
         def store(month: str) -> None:
@@ -68,10 +73,11 @@ class MonthlyBackfill(ABC):
 
     def read(self, table: str) -> DataFrame:
         """One of the tables for all finished months, with the month in ``log_month``."""
-        months = {month: self._folder(month).read(table) for month in self.finished_months()}
-        if not months:
-            months = {"": self.tables_of(self._log.read([]))[table].limit(0)}
-        return reduce(DataFrame.union, (rows.select(F.lit(month).alias("log_month"), "*") for month, rows in months.items()))
+        months = (
+            self._folder(month).read(table).withColumn("log_month", F.lit(month)) for month in self.finished_months()
+        )
+        no_month = self._log.spark.read.schema(f"log_month string, {self.TABLES[table]}").parquet()
+        return reduce(DataFrame.unionByName, months, no_month)
 
     def _folder(self, month: str) -> VersionedFolder:
         return VersionedFolder(self._log.spark, f"{self._output}/{month}")
@@ -80,6 +86,11 @@ class MonthlyBackfill(ABC):
 class CoverageBackfill(MonthlyBackfill):
     """Stores the tables ``report`` and ``unknown_ips`` for each month of the page-view log."""
 
+    TABLES = {
+        "report": "all_rows bigint, covered_rows bigint, unknown_ips bigint, coverage_percent double",
+        "unknown_ips": "ip bigint, views bigint",
+    }
+
     def __init__(self, log: DatedLog, cover: RangeCover, output: str):
         super().__init__(log, output)
         self._cover = cover
@@ -92,5 +103,7 @@ class CoverageBackfill(MonthlyBackfill):
 class DirectoryBackfill(MonthlyBackfill):
     """Stores the table ``entries`` for each month of the ad log."""
 
+    TABLES = {"entries": "ip string, city_name string, region_name string"}
+
     def tables_of(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {"entries": directory.entries(valid_records(rows))}

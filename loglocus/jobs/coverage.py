@@ -6,25 +6,19 @@ repeats included. A null address is never covered and counts as one unknown addr
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import address_class
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import month_text, utc_date, utc_month
+from loglocus.jobs.page_views import timed, views_per_ip
 from loglocus.operators.range_index import RangeCover
 from loglocus.sinks.exports import write_addresses
 
 # The folder in which other tools expect the list of unknown addresses.
 UNKNOWN_IPS_FOLDER = "unknownIP"
 
-_VIEWS = "sum(views) AS views"
-_COVERED_VIEWS = "sum(if(covered, views, 0)) AS covered_views"
-
-
-def views_per_ip(views: DataFrame) -> DataFrame:
-    """``ip`` and its ``views``. However busy an address is, each task sends one row for it."""
-    return views.groupBy("ip").agg(F.expr("count(*) AS views"))
-
 
 def ip_coverage(views: DataFrame, cover: RangeCover) -> DataFrame:
     """``ip``, ``views`` and ``covered`` for each address, null included."""
@@ -33,12 +27,12 @@ def ip_coverage(views: DataFrame, cover: RangeCover) -> DataFrame:
 
 def coverage_report(ips: DataFrame) -> DataFrame:
     """The four headline figures from :func:`ip_coverage`; an empty log has no percentage."""
-    totals = ips.selectExpr(
-        "coalesce(sum(views), 0) AS all_rows",
-        "coalesce(sum(if(covered, views, 0)), 0) AS covered_rows",
-        "count_if(NOT covered) AS unknown_ips",
+    totals = ips.agg(
+        sum_or_zero("views").alias("all_rows"),
+        sum_or_zero("views", where="covered").alias("covered_rows"),
+        F.count_if(~F.col("covered")).alias("unknown_ips"),
     )
-    return totals.selectExpr("*", "try_divide(100 * covered_rows, all_rows) AS coverage_percent")
+    return totals.withColumn("coverage_percent", F.try_divide(100 * F.col("covered_rows"), "all_rows"))
 
 
 def unknown_ips(ips: DataFrame) -> DataFrame:
@@ -53,7 +47,17 @@ def export_unknown_ips(ips: DataFrame, output: str) -> DataFrame:
 
 def coverage_by(views: DataFrame, cover: RangeCover, key: str) -> DataFrame:
     """``views`` and ``covered_views`` for each value of the column ``key``."""
-    return cover.tally(views.select("ip", key)).groupBy(key).agg(F.expr(_VIEWS), F.expr(_COVERED_VIEWS))
+    return cover.tally(views.select("ip", key)).groupBy(key).agg(*_view_totals())
+
+
+def with_coverage(totals: DataFrame) -> DataFrame:
+    """Add ``coverage``, the share of ``covered_views`` in ``views``."""
+    return totals.withColumn("coverage", F.col("covered_views") / F.col("views"))
+
+
+def with_view_percent(cases: DataFrame) -> DataFrame:
+    """Add each row's ``view_percent`` of all ``views``, for a report with a fixed handful of rows."""
+    return cases.withColumn("view_percent", 100 * F.col("views") / F.sum("views").over(Window.partitionBy()))
 
 
 def daily_trend(
@@ -61,73 +65,86 @@ def daily_trend(
 ) -> DataFrame:
     """Coverage per UTC day, flagging days that fall below ``drop_below`` of the days just before."""
     days = coverage_by(views.where("ts IS NOT NULL").withColumn("view_date", utc_date("ts")), cover, "view_date")
-    # Each day reports to itself and to the days that look back at it.
-    reports = days.selectExpr("*", f"explode(sequence(0, {prior_days})) AS age")
-    compared = reports.groupBy(F.expr("date_add(view_date, age) AS view_date")).agg(
-        F.expr("sum(views) FILTER (WHERE age = 0) AS views"),
-        F.expr("sum(covered_views) FILTER (WHERE age = 0) AS covered_views"),
-        F.expr("sum(views) FILTER (WHERE age > 0) AS prior_views"),
-        F.expr("sum(covered_views) FILTER (WHERE age > 0) AS prior_covered"),
+    # A day's totals count for that day, at age 0, and for each later day that looks back at it.
+    aged = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(prior_days))))
+    is_own = F.col("age") == 0
+    compared = aged.groupBy(F.date_add("view_date", "age").alias("view_date")).agg(
+        sum_or_zero("views", where=is_own).alias("views"),
+        sum_or_zero("covered_views", where=is_own).alias("covered_views"),
+        sum_or_zero("views", where=~is_own).alias("prior_views"),
+        sum_or_zero("covered_views", where=~is_own).alias("prior_covered"),
     )
     # Cross-multiplied in decimals: doubles would round, and bigints overflow on a large log.
-    is_drop = (
-        f"cast(covered_views AS decimal(19)) * prior_views * {drop_below.denominator}"
-        f" < cast(prior_covered AS decimal(19)) * views * {drop_below.numerator}"
-    )
-    return compared.where("views IS NOT NULL").selectExpr(
-        "view_date",
-        "views",
-        "covered_views",
-        "covered_views / views AS coverage",
-        "prior_covered / prior_views AS prior_coverage",
-        f"coalesce({is_drop}, false) AS is_drop",
+    today = F.col("covered_views").cast("decimal(19)") * F.col("prior_views") * drop_below.denominator
+    bar = F.col("prior_covered").cast("decimal(19)") * F.col("views") * drop_below.numerator
+    return (
+        with_coverage(compared.where("views > 0"))
+        .withColumns({"prior_coverage": F.try_divide("prior_covered", "prior_views"), "is_drop": today < bar})
+        .drop("prior_views", "prior_covered")
     )
 
 
 def by_site_and_month(views: DataFrame, cover: RangeCover) -> DataFrame:
     """Coverage per site and UTC month, with subtotals for both and a grand total."""
     marked = cover.tally(views.select("ip", "site", utc_month("ts").alias("month")))
+    is_unknown = ~F.col("covered")
     # Covered addresses need not be told apart, so they collapse before the shuffle and the cube.
-    finest = marked.groupBy("site", "month", "covered", F.expr("if(covered, NULL, ip) AS ip")).agg(F.expr(_VIEWS))
+    finest = marked.groupBy("site", "month", "covered", F.when(is_unknown, F.col("ip")).alias("ip")).agg(
+        F.sum("views").alias("views")
+    )
+    has_null_ip = F.bool_or(is_unknown & F.isnull("ip"))
     levels = finest.cube("site", "month").agg(
-        F.expr("elt(int(grouping_id()) + 1, 'site_month', 'site', 'month', 'total') AS breakdown"),
-        F.expr(_VIEWS),
-        F.expr(_COVERED_VIEWS),
-        F.expr("count(DISTINCT ip) + max(int(ip IS NULL AND NOT covered)) AS unknown_ips"),
+        F.get(F.lit(["site_month", "site", "month", "total"]), F.grouping_id().cast("int")).alias("breakdown"),
+        *_view_totals(),
+        (F.count_distinct("ip") + has_null_ip.cast("int")).alias("unknown_ips"),
     )
-    return levels.withColumn("view_month", month_text("month")).selectExpr(
-        "breakdown", "site", "view_month", "views", "covered_views", "unknown_ips", "covered_views / views AS coverage"
+    view_month = month_text("month").alias("view_month")
+    return with_coverage(levels.select("breakdown", "site", view_month, "views", "covered_views", "unknown_ips"))
+
+
+def by_kind_of_address(ips: DataFrame, kind: Column) -> DataFrame:
+    """``views``, ``covered_views``, ``ips`` and ``unknown_ips`` of :func:`ip_coverage` for each ``kind``."""
+    return ips.groupBy(kind).agg(
+        *_view_totals(), F.count("*").alias("ips"), F.count_if(~F.col("covered")).alias("unknown_ips")
     )
 
 
 def by_address_class(ips: DataFrame) -> DataFrame:
     """Split :func:`ip_coverage` into public addresses and those that no range file could locate."""
-    return ips.groupBy(address_class("ip").alias("address_class")).agg(
-        F.expr(_VIEWS),
-        F.expr(_COVERED_VIEWS),
-        F.expr("count(*) AS ips"),
-        F.expr("count_if(NOT covered) AS unknown_ips"),
-    )
+    return by_kind_of_address(ips, address_class("ip").alias("address_class"))
+
+
+def by_automation(ips: DataFrame, scores: DataFrame) -> DataFrame:
+    """Split :func:`ip_coverage` by the flag ``is_automated`` of distinct ``ip``; an unscored address is human."""
+    flagged = ips.join(scores.where("is_automated").select("ip", "is_automated"), "ip", "left")
+    return with_coverage(by_kind_of_address(flagged, F.isnotnull("is_automated").alias("is_automated")))
 
 
 def edition_change(views: DataFrame, before: RangeCover, after: RangeCover) -> DataFrame:
     """The traffic that keeps, gains, loses or still lacks coverage when one range file replaces another."""
     first = ip_coverage(views, before).withColumnRenamed("covered", "covered_before")
     both = after.attach(first).withColumnRenamed("covered", "covered_after")
-    four_cases = both.groupBy("covered_before", "covered_after").agg(F.expr("count(ip) AS ips"), F.expr(_VIEWS))
-    return four_cases.selectExpr("*", "100 * views / sum(views) OVER () AS view_percent")
+    return with_view_percent(
+        both.groupBy("covered_before", "covered_after").agg(F.count("ip").alias("ips"), F.sum("views").alias("views"))
+    )
 
 
 def monthly_churn(views: DataFrame, cover: RangeCover) -> DataFrame:
     """Active, new and retained addresses per UTC month, covered and unknown ones apart."""
-    active = views.dropna(subset=["ip", "ts"]).select("ip", utc_month("ts").alias("month")).distinct()
-    followed = active.selectExpr("*", "lag(month) OVER (PARTITION BY ip ORDER BY month) AS last_active")
-    return (
+    active = timed(views).select("ip", utc_month("ts").alias("month")).distinct()
+    # An address has one row per month here.
+    followed = active.withColumn("last_active", F.lag("month").over(Window.partitionBy("ip").orderBy("month")))
+    months = (
         cover.attach(followed)
-        .groupBy(month_text("month").alias("view_month"), "covered")
+        .groupBy("month", "covered")
         .agg(
-            F.expr("count(*) AS active_ips"),
-            F.expr("count_if(last_active IS NULL) AS new_ips"),
-            F.expr("count_if(add_months(last_active, 1) = month) AS retained_ips"),
+            F.count("*").alias("active_ips"),
+            F.count_if(F.isnull("last_active")).alias("new_ips"),
+            F.count_if(F.add_months("last_active", 1) == F.col("month")).alias("retained_ips"),
         )
     )
+    return months.select(month_text("month").alias("view_month"), "covered", "active_ips", "new_ips", "retained_ips")
+
+
+def _view_totals() -> list[Column]:
+    return [F.sum("views").alias("views"), sum_or_zero("views", where="covered").alias("covered_views")]

@@ -9,27 +9,30 @@ from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loglocus.jobs.ad_log import RECORD, is_valid, with_place
-from loglocus.operators.ordered import sort_and_number
-from loglocus.operators.skew import first_in_group, small_groups
+from loglocus.jobs.ad_log import with_place
+from loglocus.operators.skew import small_groups
 from loglocus.sinks.exports import DIRECTORY_COLUMNS, write_directory_csv
-from loglocus.workspace import materialize_counted
 
 # The most records that an address may have and still be rare.
 MAX_RECORDS = 2
-RARE_RECORDS_VIEW = "rare_ip_records"
 
 
 class Rule(StrEnum):
-    """Which keys become entries."""
+    """Which keys become entries.
+
+    ``agree`` takes those whose records all name the same city. ``literal`` takes those with a single
+    record: a second one drops the key even if it names the same city.
+    """
 
     AGREE = "agree"
-    """Those whose records all name the same city."""
     LITERAL = "literal"
-    """Those with a single record: a second one drops the key even if it names the same city."""
+
+    def accepts(self) -> Column:
+        """Whether a row of :func:`region_keys` becomes an entry."""
+        return F.col("records") == 1 if self is Rule.LITERAL else F.col("city_name") == F.col("last_city")
 
 
 @dataclass(frozen=True)
@@ -51,16 +54,16 @@ def region_keys(records: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame
         with_place(rare_records(records.select("ip", "location"), max_records))
         .groupBy("ip", "ip_records", "region_name")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(city_name) AS city_name"),
-            F.expr("max(city_name) AS last_city"),
+            F.count("*").alias("records"),
+            F.min("city_name").alias("city_name"),
+            F.max("city_name").alias("last_city"),
         )
     )
 
 
 def entries(records: DataFrame, rule: Rule = Rule.AGREE, max_records: int = MAX_RECORDS) -> DataFrame:
     """The directory: ``ip``, ``city_name`` and ``region_name``."""
-    return _accepted(region_keys(records, max_records), rule)
+    return region_keys(records, max_records).where(rule.accepts()).select(*DIRECTORY_COLUMNS)
 
 
 def publish(
@@ -71,100 +74,11 @@ def publish(
     max_records: int = MAX_RECORDS,
     name: str = "directory",
 ) -> Publication:
-    """Write the directory as CSV into ``output``, under a name that ends in the run date (default today)."""
-    keys, key_count = materialize_counted(region_keys(records, max_records))
-    folder = write_directory_csv(_accepted(keys, rule), output, run_date or date.today(), name)
-    return Publication(folder, key_count)
-
-
-def run_summary(requests: DataFrame) -> DataFrame:
-    """One row that says how much each cleaning step leaves, from a single pass over the log."""
-    records = with_place(requests.groupBy(*RECORD).count()).withColumn("valid", is_valid())
-    # A rare address has at most two records, so its least and greatest place are all its places.
-    addresses = records.groupBy("ip").agg(
-        F.expr("sum(count) AS copies"),
-        F.expr("count(*) AS records"),
-        F.expr("count_if(valid) AS valid"),
-        F.expr("min(struct(region_name, city_name)) FILTER (WHERE valid) AS one"),
-        F.expr("max(struct(region_name, city_name)) FILTER (WHERE valid) AS other"),
-    )
-    judged = addresses.selectExpr("*", "valid IN (1, 2) AS rare", "one.region_name = other.region_name AS one_region")
-    return judged.selectExpr(
-        "coalesce(sum(copies), 0) AS rows_read",
-        "coalesce(sum(records), 0) AS distinct_records",
-        "coalesce(sum(valid), 0) AS valid_records",
-        "count_if(valid > 0 AND NOT rare) AS overfrequent_ips",
-        "coalesce(sum(if(rare, valid, 0)), 0) AS kept_records",
-        "count_if(rare) + count_if(rare AND NOT one_region) AS region_keys",
-        "count_if(rare AND one_region AND one.city_name != other.city_name) AS conflicting_keys",
-    )
-
-
-def overfrequent_ips(records: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
-    """The addresses that are left out, with their numbers of ``records`` and ``regions``."""
-    return (
-        with_place(records)
-        .groupBy("ip")
-        .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT region_name) AS regions"))
-        .where(f"records > {max_records}")
-    )
-
-
-def sorted_rare_records(records: DataFrame, view: str = RARE_RECORDS_VIEW) -> DataFrame:
-    """The rare records in text order, numbered by ``sort_position`` and offered to SQL as ``view``."""
-    ordered = sort_and_number(rare_records(records), RECORD, "sort_position")
-    ordered.createOrReplaceTempView(view)
-    return ordered
-
-
-def preview(records: DataFrame, rows: int = 1000, max_records: int = MAX_RECORDS) -> DataFrame:
-    """The first ``rows`` rare records in text order, for each number of records per address."""
-    first = first_in_group(rare_records(records, max_records), "ip_records", RECORD, rows, "preview_position")
-    return first.select("ip_records", "preview_position", *RECORD)
-
-
-def conflicts(records: DataFrame) -> DataFrame:
-    """The addresses whose two records name different cities of one region."""
-    contradicted = region_keys(records).where("city_name != last_city")
-    return contradicted.selectExpr("ip", "region_name", "city_name AS first_city", "last_city AS second_city")
-
-
-def cutoff_sweep(records: DataFrame, highest: int = 10) -> DataFrame:
-    """The directory's size and conflicts for each limit on records from 1 to ``highest``, in one run."""
-    addresses = (
-        region_keys(records, highest)
-        .groupBy("ip", "ip_records")
-        .agg(
-            F.expr("1L AS kept_ips"),
-            F.expr("count_if(city_name = last_city) AS entries"),
-            F.expr("count_if(records = 1) AS single_entries"),
-            F.expr("count_if(city_name != last_city) AS conflicts"),
-        )
-    )
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in addresses.columns[2:]]
-    # A row without figures that counts for every limit keeps all limits in the result.
-    blank = records.sparkSession.range(1, 2, numPartitions=1).toDF("ip_records")
-    by_size = addresses.groupBy("ip_records").agg(*sums).unionByName(blank, allowMissingColumns=True)
-    admitted = by_size.selectExpr("*", f"explode(sequence(int(ip_records), {highest})) AS max_records")
-    return admitted.groupBy("max_records").agg(*sums)
-
-
-def majority_places(records: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
-    """For each over-frequent address, the place that most of its records name; ties go to the smallest."""
-    votes = with_place(records).groupBy("ip", "region_name", "city_name").count()
-    counted = votes.groupBy("ip").agg(
-        F.expr("min(struct(-count AS rank, region_name, city_name, count)) AS winner"), F.expr("sum(count) AS records")
-    )
-    return counted.where(f"records > {max_records}").selectExpr(
-        "ip",
-        "winner.city_name",
-        "winner.region_name",
-        "winner.count AS votes",
-        "records",
-        "2 * winner.count > records AS has_majority",
-    )
-
-
-def _accepted(keys: DataFrame, rule: Rule) -> DataFrame:
-    condition = {Rule.AGREE: "city_name = last_city", Rule.LITERAL: "records = 1"}[rule]
-    return keys.where(condition).select(*DIRECTORY_COLUMNS)
+    """Write the directory as CSV into ``output``, under a name that ends in the run date (default today).
+
+    The keys are counted while they are written, so the log is read once.
+    """
+    counted = Observation()
+    keys = region_keys(records, max_records).observe(counted, F.count("*").alias("keys"))
+    folder = write_directory_csv(keys.where(rule.accepts()), output, run_date or date.today(), name)
+    return Publication(folder, counted.get["keys"])

@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import month_text, utc_date
 from loglocus.jobs.incremental import SUMMARY_TABLE, StandingSummary
+from loglocus.jobs.page_views import timed
 from loglocus.jobs.words import words_of_line
+from loglocus.operators.bloom import BloomTable
 from loglocus.operators.range_index import RangeCover
-from loglocus.operators.sketches import BloomTable, frequent_value_counts
 from loglocus.sinks.versioned import VersionedFolder
-from loglocus.workspace import materialize_measured
 
 # HyperLogLog sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
+# The half-width of a 95% confidence interval, in standard errors.
+Z_95 = 1.96
 
 
 class DailyIpSketches(StandingSummary):
@@ -25,14 +28,13 @@ class DailyIpSketches(StandingSummary):
         self._cover = cover
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        dated = rows.dropna(subset=["ip", "ts"]).select("ip", utc_date("ts").alias("view_date"))
         return (
-            self._cover.tally(dated)
+            self._cover.tally(timed(rows).select("ip", utc_date("ts").alias("view_date")))
             .groupBy("view_date")
             .agg(
-                F.expr("sum(views) AS views"),
-                F.expr(f"hll_sketch_agg(ip, {SKETCH_BITS}) AS ips"),
-                F.expr(f"hll_sketch_agg(if(covered, NULL, ip), {SKETCH_BITS}) AS unknown_ips"),
+                F.sum("views").alias("views"),
+                F.hll_sketch_agg("ip", SKETCH_BITS).alias("ips"),
+                F.hll_sketch_agg(F.when(~F.col("covered"), F.col("ip")), SKETCH_BITS).alias("unknown_ips"),
             )
         )
 
@@ -43,13 +45,13 @@ class DailyIpSketches(StandingSummary):
 def ip_estimates(spark: SparkSession, path: str) -> DataFrame:
     """Exact ``views`` and estimated addresses per day, per month and for ``all``, from stored daily sketches."""
     days = VersionedFolder(spark, path).read(SUMMARY_TABLE)
-    periods = F.array(F.expr("string(view_date)"), month_text("view_date"), F.lit("all"))
+    periods = F.array(F.col("view_date").cast("string"), month_text("view_date"), F.lit("all"))
     united = days.withColumn("time_period", F.explode(periods)).groupBy("time_period").agg(*_sketch_unions())
-    return united.selectExpr(
+    return united.select(
         "time_period",
         "views",
-        "hll_sketch_estimate(ips) AS approx_ips",
-        "hll_sketch_estimate(unknown_ips) AS approx_unknown_ips",
+        F.hll_sketch_estimate("ips").alias("approx_ips"),
+        F.hll_sketch_estimate("unknown_ips").alias("approx_unknown_ips"),
     )
 
 
@@ -73,21 +75,35 @@ class PublishedIpFilter:
 def heavy_ips(views: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every address with at least one view in ``one_in``, and none with less than 3/4 of that.
 
-    ``approx_views`` is never too high, and too low by at most a quarter of that threshold.
+    Each task keeps a frequent-items sketch of fixed size. ``approx_views`` is never too low, and
+    too high by at most a quarter of the threshold.
     """
-    summary = frequent_value_counts(views.where("ip IS NOT NULL").select("ip"), counters=4 * one_in)
-    counts, total = materialize_measured(summary, F.expr("coalesce(max(lower_bound), 0)"))
-    heavy = counts.where(f"value IS NOT NULL AND {4 * one_in} * lower_bound >= {3 * total}")
-    return heavy.selectExpr("value AS ip", "lower_bound AS approx_views", f"{total}L AS total_views")
+    # A sketch that tracks this many items overestimates a count by at most 2.7 / tracked of all views.
+    tracked = 12 * one_in
+    # The tasks' sketches are merged in groups first, so that no single task has to read them all.
+    group = F.spark_partition_id() % views.sparkSession.sparkContext.defaultParallelism
+    sketches = (
+        views.where("ip IS NOT NULL")
+        .groupBy(group)
+        .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("sketch"), F.count("*").alias("views"))
+    )
+    # A global aggregate would also run on empty partitions, which approx_top_k_combine cannot do.
+    whole = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("views").alias("total_views")
+    )
+    candidates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")).alias("ip", "approx_views")
+    return whole.select(candidates, "total_views").where(one_in * F.col("approx_views") >= F.col("total_views"))
 
 
 def sampled_coverage(views: DataFrame, cover: RangeCover, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Coverage in a Bernoulli sample of the views, with the ``margin`` of its 95% confidence interval."""
-    sampled = cover.tally(views.select("ip").sample(fraction, seed)).selectExpr(
-        "coalesce(sum(views), 0) AS sample_rows", "sum(if(covered, views, 0)) / sum(views) AS approx_coverage"
+    sampled = cover.tally(views.select("ip").sample(fraction, seed)).agg(
+        sum_or_zero("views").alias("sample_rows"),
+        (sum_or_zero("views", where="covered") / F.sum("views")).alias("approx_coverage"),
     )
-    margin = F.expr("1.96D * sqrt(try_divide(approx_coverage * (1 - approx_coverage), sample_rows)) AS margin")
-    return sampled.select(views.selectExpr("count(*)").scalar().alias("all_rows"), "*", margin)
+    share = F.col("approx_coverage")
+    margin = Z_95 * F.sqrt(F.try_divide(share * (1 - share), "sample_rows"))
+    return sampled.select(views.agg(F.count("*")).scalar().alias("all_rows"), "*", margin.alias("margin"))
 
 
 def views_per_ip_quantiles(
@@ -98,7 +114,7 @@ def views_per_ip_quantiles(
     groups = (
         ips.where("ip IS NOT NULL")
         .groupBy("covered")
-        .agg(F.expr("count(*) AS ips"), F.percentile_approx("views", shares, accuracy).alias("quantiles"))
+        .agg(F.count("*").alias("ips"), F.percentile_approx("views", shares, accuracy).alias("quantiles"))
     )
     by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "quantiles"))
     points = groups.select("covered", "ips", by_point.alias("percent_point", "approx_views"))
@@ -109,17 +125,18 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     """Exact ``total_words`` and estimated distinct words per file, and under a null name for all files."""
     words = lines.select("file_name", F.explode_outer(words_of_line()).alias("word"))
     # The sketch would skip an empty string, so it is fed the words' hashes.
+    word_hash = F.when(F.isnotnull("word"), F.xxhash64("word"))
     files = words.groupBy("file_name").agg(
-        F.expr("count(word) AS words"),
-        F.expr(f"hll_sketch_agg(if(word IS NULL, NULL, xxhash64(word)), {SKETCH_BITS}) AS sketch"),
+        F.count("word").alias("words"), F.hll_sketch_agg(word_hash, SKETCH_BITS).alias("sketch")
     )
-    twice = files.selectExpr("explode(array(file_name, NULL)) AS file_name", "words", "sketch")
+    alone_and_in_all = files.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
     # The row for all files is there even when there is no file.
-    nothing = lines.sparkSession.range(1, numPartitions=1).toDF("words")
+    no_words = lines.sparkSession.range(1, numPartitions=1).toDF("words")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        twice.unionByName(nothing, allowMissingColumns=True)
+        alone_and_in_all.unionByName(no_words, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(F.expr("sum(words) AS total_words"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_words"))
+        .agg(F.sum("words").alias("total_words"), estimate.alias("approx_words"))
     )
 
 

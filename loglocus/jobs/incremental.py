@@ -24,11 +24,11 @@ class StandingSummary(ABC):
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """The summary of some whole folders."""
+        """Summary rows for some whole folders, with the columns of the stored table."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
-        """One summary from the rows of several."""
+        """Reduce summary rows, new or stored, to one per key."""
 
     def read(self) -> DataFrame:
         """The summary of all merged folders."""
@@ -48,27 +48,25 @@ class StandingSummary(ABC):
         return new
 
     def _merge(self, log: DatedLog, folders: list[str]) -> None:
-        summary = self.summarize(log.read(folders))
+        summaries = self.summarize(log.read(folders))
         if self._store.exists():
-            summary = self.combine(summary.unionByName(self.read()))
-        self._store.commit({SUMMARY_TABLE: summary}, {"folders": self.merged_folders() + folders})
+            summaries = summaries.unionByName(self.read())
+        self._store.commit({SUMMARY_TABLE: self.combine(summaries)}, {"folders": self.merged_folders() + folders})
 
 
 class IpCounts(StandingSummary):
     """``ip``, its ``views``, the number of ``folders`` it occurs in, ``first_ts`` and ``last_ts``."""
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ip").agg(
-            F.expr("count(*) AS views"),
-            F.expr("count(DISTINCT log_dir) AS folders"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
+        in_folder = rows.groupBy("ip", "log_dir").agg(
+            F.count("*").alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
         )
+        return in_folder.withColumn("folders", F.lit(1)).drop("log_dir")
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("ip").agg(
-            F.expr("sum(views) AS views"),
-            F.expr("sum(folders) AS folders"),
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
+            F.sum("views").alias("views"),
+            F.sum("folders").alias("folders"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )

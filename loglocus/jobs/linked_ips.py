@@ -7,7 +7,7 @@ from loglocus.functions.addresses import is_private
 from loglocus.operators.graph import connected_components, nearest_sources
 from loglocus.operators.range_index import RangeLookup
 from loglocus.operators.skew import small_groups, with_group_totals
-from loglocus.workspace import materialize_counted
+from loglocus.workspace import materialize
 
 # An address or cookie with more links is a gateway or a placeholder, and would tie strangers together.
 MAX_LINKS = 20
@@ -15,23 +15,24 @@ MAX_LINKS = 20
 
 def visitor_links(views: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """The distinct pairs of non-private address (``node``) and visitor (``tie``), less those of hubs."""
-    pairs = views.dropna(subset=["ip", "visitor_id"]).where(~is_private("ip"))
-    links = pairs.selectExpr("ip AS node", "visitor_id AS tie").distinct()
-    by_address, by_visitor = (small_groups(links, end, max_links, "links").drop("links") for end in ("node", "tie"))
-    return by_address.join(by_visitor, ["node", "tie"])
+    pairs = views.where("ip IS NOT NULL AND visitor_id IS NOT NULL").where(~is_private("ip"))
+    links = pairs.select(F.col("ip").alias("node"), F.col("visitor_id").alias("tie")).distinct()
+    of_quiet_addresses = small_groups(links, "node", max_links, "address_links")
+    of_quiet_visitors = small_groups(links, "tie", max_links, "visitor_links")
+    return of_quiet_addresses.join(of_quiet_visitors, ["node", "tie"]).select("node", "tie")
 
 
 def ip_groups(views: DataFrame) -> DataFrame:
     """Each linked ``ip`` with the smallest address and the size of the group that chains of visitors form."""
-    members, count = materialize_counted(connected_components(visitor_links(views)))
-    totals = F.expr("min(node) AS group_ip"), F.expr("count(*) AS group_size")
-    groups = with_group_totals(members, ["component"], *totals, row_count=count)
-    return groups.selectExpr("node AS ip", "group_ip", "group_size")
+    members = materialize(connected_components(visitor_links(views)))
+    groups = with_group_totals(members, ["component"], group_ip=F.min("node"), group_size=F.count("*"))
+    return groups.select(F.col("node").alias("ip"), "group_ip", "group_size")
 
 
 def spread_labels(views: DataFrame, ranges: DataFrame) -> DataFrame:
     """For each linked unknown address, the ``label`` of the covered address that is the fewest ``hops`` away."""
     labels = RangeLookup(ranges, "label")
-    links = labels.attach(visitor_links(views), "node").selectExpr("node", "tie", "line_id IS NOT NULL AS is_source")
-    located = labels.attach(nearest_sources(links), "source", skewed=True)
-    return located.selectExpr("node AS ip", "hops", "source AS source_ip", "label")
+    links = labels.attach(visitor_links(views), "node").select("node", "tie", F.isnotnull("line_id").alias("is_source"))
+    nearest = nearest_sources(links)
+    located = labels.attach(nearest, "source", hot_keys_from=nearest)
+    return located.select(F.col("node").alias("ip"), "hops", F.col("source").alias("source_ip"), "label")

@@ -1,12 +1,16 @@
 """Places for page views, from the range file or from the directory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import utc_date
-from loglocus.functions.locations import place_columns
+from loglocus.functions.locations import PLACE, place_columns
 from loglocus.jobs.ad_log import numbered
+from loglocus.jobs.archive import listings
+from loglocus.jobs.coverage import with_view_percent
+from loglocus.jobs.page_views import timed, views_per_ip
 from loglocus.operators.range_index import RangeLookup
 from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import escape_glob
@@ -14,7 +18,7 @@ from loglocus.sources.files import escape_glob
 
 def place_lookup(ranges: DataFrame) -> RangeLookup:
     """An index that gives an address the ``line_id``, ``city_name`` and ``region_name`` of its first range."""
-    return RangeLookup(ranges.withColumns(place_columns("label")), "city_name", "region_name")
+    return RangeLookup(ranges.withColumns(place_columns("label")), *PLACE)
 
 
 def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame:
@@ -22,7 +26,7 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
 
     Folders that occur in ``views`` are replaced; the others stay as they are.
     """
-    located = place_lookup(ranges).attach(views, skewed=True)
+    located = place_lookup(ranges).attach(views, hot_keys_from=views)
     with replacing_folders(views.sparkSession, output) as staging:
         located.write.partitionBy("log_dir").parquet(staging, mode="append")
     return views.sparkSession.read.schema(located.schema).parquet(escape_glob(output))
@@ -31,38 +35,58 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
 def traffic_by_place(views: DataFrame, ranges: DataFrame) -> DataFrame:
     """``views``, distinct ``ips`` and distinct ``visitors`` per city, per region and in total."""
     places = place_lookup(ranges)
-    place = ("region_name", "city_name")
-    breakdown = F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'total' END AS breakdown")
+    levels = ("region_name", "city_name")
+    breakdown = F.when(F.grouping_id() == 0, "city").when(F.grouping_id() == 1, "region").otherwise("total")
     # An address has one place, so addresses add up from level to level. Visitors move, and do not.
-    addresses = places.attach(views.groupBy("ip").count())
-    by_address = addresses.rollup(*place).agg(breakdown, F.expr("sum(count) AS views"), F.expr("count(ip) AS ips"))
-    visits = places.attach(views.where("visitor_id IS NOT NULL").select("ip", "visitor_id").distinct(), skewed=True)
-    by_visitor = visits.rollup(*place).agg(breakdown, F.expr("count(DISTINCT visitor_id) AS visitors"))
-    figures = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("views", "ips", "visitors"))
-    return by_address.unionByName(by_visitor, allowMissingColumns=True).groupBy("breakdown", *place).agg(*figures)
+    by_address = (
+        places.attach(views_per_ip(views))
+        .rollup(*levels)
+        .agg(breakdown.alias("breakdown"), F.sum("views").alias("views"), F.count("ip").alias("ips"))
+    )
+    visitor_ips = views.where("visitor_id IS NOT NULL").select("ip", "visitor_id").distinct()
+    by_visitor = (
+        places.attach(visitor_ips, hot_keys_from=views)
+        .rollup(*levels)
+        .agg(breakdown.alias("breakdown"), F.count_distinct("visitor_id").alias("visitors"))
+    )
+    figures = (sum_or_zero(name).alias(name) for name in ("views", "ips", "visitors"))
+    return by_address.unionByName(by_visitor, allowMissingColumns=True).groupBy("breakdown", *levels).agg(*figures)
 
 
 def locate_by_directory(addresses: DataFrame, entries: DataFrame) -> DataFrame:
     """The places that the directory has for distinct numeric ``ip`` with ``views``."""
-    return numbered(entries).distinct().join(addresses, "ip").select("ip", "city_name", "region_name", "views")
+    return numbered(entries).join(addresses, "ip").select("ip", *PLACE, "views").distinct()
+
+
+def sources_of_places(ips: DataFrame, entries: DataFrame) -> DataFrame:
+    """How many addresses and views are ``located_by`` a ``range``, only by the ``directory``, or by ``nothing``.
+
+    ``ips`` has one row per numeric ``ip``, null included, with its ``views`` and whether it is ``covered``.
+    """
+    listed = numbered(entries).select("ip", F.lit(True).alias("listed")).distinct()
+    located_by = F.when(F.col("covered"), "range").when(F.col("listed"), "directory").otherwise("nothing")
+    return with_view_percent(
+        ips.join(listed, "ip", "left")
+        .groupBy(located_by.alias("located_by"))
+        .agg(F.count("ip").alias("ips"), F.sum("views").alias("views"))
+    )
 
 
 def daily_places(views: DataFrame, archive: DataFrame) -> DataFrame:
     """Each address's ``views`` per UTC day, with its place in the latest run up to that day that lists it.
 
-    A run that gives the address several places yields none.
+    A run that gives the address several places yields none. Days and runs are merged in time order
+    rather than joined, so an address has at most two rows per day in the window.
     """
-    place = "struct(city_name, region_name)"
-    only_place = f"if(min({place}) <=> max({place}), min({place}), NULL)"
-    listings = (
-        numbered(archive.where(is_dotted_quad("ip")))
-        .groupBy("ip", F.expr("run_date AS view_date"))
-        .agg(F.expr(f"struct(max(run_date) AS run_date, {only_place} AS place) AS listing"))
+    days = timed(views).groupBy("ip", utc_date("ts").alias("view_date")).agg(F.count("*").alias("views"))
+    runs = listings(numbered(archive.where(is_dotted_quad("ip")))).select(
+        "ip", F.col("run_date").alias("view_date"), F.struct("run_date", "place").alias("listing")
     )
-    dated = views.dropna(subset=["ip", "ts"])
-    days = dated.groupBy("ip", utc_date("ts").alias("view_date")).agg(F.expr("count(*) AS views"))
-    # An address has at most two rows per day here. Its listing has no views and so sorts first.
-    timeline = days.unionByName(listings, allowMissingColumns=True).selectExpr(
-        "*", "last(listing, true) OVER (PARTITION BY ip ORDER BY view_date, views ROWS UNBOUNDED PRECEDING) AS latest"
+    # A listing has no views, and so sorts before the views of its own day.
+    so_far = Window.partitionBy("ip").orderBy("view_date", "views").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.unionByName(runs, allowMissingColumns=True)
+        .withColumn("latest", F.last("listing", ignorenulls=True).over(so_far))
+        .where("views IS NOT NULL")
+        .select("ip", "view_date", "views", "latest.run_date", "latest.place.*")
     )
-    return timeline.where("views IS NOT NULL").select("ip", "view_date", "views", "latest.run_date", "latest.place.*")

@@ -3,23 +3,27 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad, is_ipv4
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import utc_date
 from loglocus.jobs.ad_log import numbered
 from loglocus.sources.logs import DatedLog, in_month
 
+_DAY_FOLDER = r"^(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}\z"
+
 
 def folder_inventory(logs: Mapping[str, DatedLog], year: str, month: str) -> DataFrame:
     """Every folder of the named logs with its ``row_count``, and whether a run for the month reads it."""
     sizes = (log.folder_sizes().withColumn("log_name", F.lit(name)) for name, log in logs.items())
+    pieces = F.split("log_dir", "_")
     return reduce(DataFrame.unionByName, sizes).select(
         "log_name",
         "log_dir",
-        F.expr("get(split(log_dir, '_'), 0) AS year_text"),
-        F.expr("get(split(log_dir, '_'), 1) AS month_text"),
+        F.get(pieces, 0).alias("year_text"),
+        F.get(pieces, 1).alias("month_text"),
         in_month(year, month).alias("selected"),
         "row_count",
     )
@@ -31,35 +35,37 @@ def delivery_audit(views: DataFrame) -> DataFrame:
     Rows that differ at most in ``log_dir`` are copies, and one in the first folder is the original.
     """
     content = [name for name in views.columns if name != "log_dir"]
-    originals = views.groupBy(*content).agg(F.expr("min(log_dir) AS log_dir")).groupBy("log_dir").count()
-    days = views.groupBy("log_dir", utc_date("ts").alias("view_date")).count()
-    counts = days.unionByName(originals.withColumnRenamed("count", "originals"), allowMissingColumns=True)
-    folder_date = F.when(
-        F.rlike("log_dir", F.lit(r"^(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}\z")),
-        F.expr("try_cast(replace(log_dir, '_', '-') AS date)"),
-    )
+    first_folders = views.groupBy(*content).agg(F.min("log_dir").alias("log_dir"))
+    originals = first_folders.groupBy("log_dir").agg(F.count("*").alias("originals"))
+    days = views.groupBy("log_dir", utc_date("ts").alias("view_date")).agg(F.count("*").alias("views"))
     return (
-        counts.withColumn("folder_date", folder_date)
+        days.unionByName(originals, allowMissingColumns=True)
+        .withColumn("folder_date", _folder_date(F.col("log_dir")))
         .groupBy("log_dir", "folder_date")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) - coalesce(sum(originals), 0) AS repeat_rows"),
-            F.expr("coalesce(sum(count) FILTER (WHERE view_date < folder_date), 0) AS late_rows"),
-            F.expr("coalesce(sum(count) FILTER (WHERE view_date IS NULL), 0) AS undated_rows"),
+            F.sum("views").alias("row_count"),
+            (F.sum("views") - sum_or_zero("originals")).alias("repeat_rows"),
+            sum_or_zero("views", where=F.col("view_date") < F.col("folder_date")).alias("late_rows"),
+            sum_or_zero("views", where=F.isnull("view_date")).alias("undated_rows"),
         )
     )
 
 
 def address_overlap(views: DataFrame, requests: DataFrame) -> DataFrame:
     """The IPv4 addresses, views and requests found in ``both`` logs, ``views_only`` or ``ads_only``."""
-    viewing = views.where(is_ipv4("ip")).selectExpr("ip", "true AS is_view")
-    requesting = numbered(requests.where(is_dotted_quad("ip"))).selectExpr("ip", "false AS is_view")
+    viewing = views.where(is_ipv4("ip")).select("ip", F.lit(True).alias("is_view"))
+    requesting = numbered(requests.where(is_dotted_quad("ip"))).select("ip", F.lit(False).alias("is_view"))
     addresses = (
-        viewing.union(requesting)
+        viewing.unionByName(requesting)
         .groupBy("ip")
-        .agg(F.expr("count_if(is_view) AS views"), F.expr("count_if(NOT is_view) AS requests"))
+        .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("requests"))
     )
-    presence = "CASE WHEN requests = 0 THEN 'views_only' WHEN views = 0 THEN 'ads_only' ELSE 'both' END AS presence"
-    return addresses.groupBy(F.expr(presence)).agg(
-        F.expr("count(*) AS ips"), F.expr("sum(views) AS views"), F.expr("sum(requests) AS requests")
+    presence = F.when(F.col("requests") == 0, "views_only").when(F.col("views") == 0, "ads_only").otherwise("both")
+    return addresses.groupBy(presence.alias("presence")).agg(
+        F.count("*").alias("ips"), F.sum("views").alias("views"), F.sum("requests").alias("requests")
     )
+
+
+def _folder_date(name: Column) -> Column:
+    """The date of a name that is exactly ``YYYY_MM_DD`` and a real day; otherwise null."""
+    return F.when(name.rlike(_DAY_FOLDER), F.translate(name, "_", "-").try_cast("date"))

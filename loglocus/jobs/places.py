@@ -3,58 +3,69 @@
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglocus.functions.aggregates import commonest, sum_or_zero
 from loglocus.functions.dates import utc_date
 from loglocus.functions.locations import is_location
 from loglocus.functions.text import split_fields
 from loglocus.jobs.ad_log import is_valid, location_counts, with_place
 from loglocus.operators.skew import with_group_totals
-from loglocus.workspace import materialize_counted
+from loglocus.workspace import materialize
 
 
 def spelling_variants(requests: DataFrame) -> DataFrame:
     """Map each city to the commonest spelling that differs from it only in case, spaces or accents."""
     located = with_place(location_counts(requests)).where("city_name IS NOT NULL")
-    cities = located.groupBy("city_name").agg(F.expr("sum(requests) AS requests"))
-    folded, count = materialize_counted(cities.withColumn("folded_name", _folded("city_name")))
-    preferred = F.expr("min_by(city_name, struct(-requests, city_name)) AS preferred_name")
-    variants = with_group_totals(folded.where("folded_name != ''"), ["folded_name"], preferred, row_count=count)
+    cities = located.groupBy("city_name").agg(F.sum("requests").alias("requests"))
+    folded = materialize(cities.withColumn("folded_name", _folded("city_name"))).where("folded_name != ''")
+    variants = with_group_totals(folded, ["folded_name"], preferred_name=commonest("city_name", "requests"))
     return variants.select("city_name", "folded_name", "preferred_name", "requests")
 
 
 def regions_of_short_locations(requests: DataFrame) -> DataFrame:
     """For each ``city,country`` location, the region that full locations most often give that city."""
-    fields = location_counts(requests).where(is_location("location")).withColumn("fields", split_fields("location", ","))
-    named = fields.selectExpr(
-        "fields[0] AS city_name",
-        "coalesce(get(fields, 2), fields[1]) AS country",
-        "if(size(fields) > 2, fields[1], NULL) AS region",
-        "requests",
-    )
-    regions = named.groupBy("city_name", "country", "region").agg(F.expr("sum(requests) AS requests"))
-    return (
-        regions.groupBy("city_name", "country")
-        .agg(
-            F.expr("sum(requests) FILTER (WHERE region IS NULL) AS short_requests"),
-            F.expr("count_if(region != '') AS candidate_regions"),
-            F.expr("min_by(region, struct(-requests, region)) FILTER (WHERE region != '') AS region_name"),
+    fields = split_fields("location", ",")
+    city, second, third = (F.get(fields, index) for index in range(3))
+    regions = (
+        location_counts(requests)
+        .where(is_location("location"))
+        .groupBy(
+            city.alias("city_name"),
+            F.coalesce(third, second).alias("country"),
+            third.isNull().alias("is_short"),
+            F.when(third.isNotNull() & (second != ""), second).alias("region"),
         )
-        .where("short_requests IS NOT NULL")
+        .agg(F.sum("requests").alias("requests"))
+    )
+    cities = regions.groupBy("city_name", "country").agg(
+        sum_or_zero("requests", where="is_short").alias("short_requests"),
+        F.count("region").alias("candidate_regions"),
+        commonest("region", "requests").alias("region_name"),
     )
+    return cities.where("short_requests > 0")
 
 
 def region_moves(requests: DataFrame) -> DataFrame:
     """The UTC days on which an address's commonest region differs from that of its previous active day."""
-    dated = with_place(requests.where("ts IS NOT NULL").where(is_valid()))
-    reports = dated.groupBy("ip", utc_date("ts").alias("move_date"), "region_name").count()
-    days = reports.groupBy("ip", "move_date").agg(F.expr("min_by(region_name, struct(-count, region_name)) AS new_region"))
+    days = (
+        with_place(requests.where("ts IS NOT NULL").where(is_valid()))
+        .groupBy("ip", utc_date("ts").alias("move_date"), "region_name")
+        .agg(F.count("*").alias("requests"))
+        .groupBy("ip", "move_date")
+        .agg(commonest("region_name", "requests").alias("new_region"))
+    )
     # An address has one row per day here, however many requests it sent.
-    by_day = "OVER (PARTITION BY ip ORDER BY move_date)"
-    return days.selectExpr(
-        "ip", "move_date", f"lag(move_date) {by_day} AS previous_date", f"lag(new_region) {by_day} AS old_region", "new_region"
-    ).where("old_region != new_region")
+    by_day = Window.partitionBy("ip").orderBy("move_date")
+    compared = days.select(
+        "ip",
+        "move_date",
+        F.lag("move_date").over(by_day).alias("previous_date"),
+        F.lag("new_region").over(by_day).alias("old_region"),
+        "new_region",
+    )
+    return compared.where("old_region != new_region")
 
 
 def _folded(name: str) -> Column:

@@ -1,13 +1,16 @@
 """What the ad log says about whole networks: new lines for the range file, and doubts about old ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import cidr, subnet_name, subnet_number
-from loglocus.functions.locations import place_columns
-from loglocus.jobs.ad_log import numbered, reported_places, with_place
+from loglocus.functions.aggregates import only_value, sum_or_zero
+from loglocus.functions.locations import PLACE
+from loglocus.jobs.ad_log import address_regions, numbered, reported_places, with_place
+from loglocus.jobs.locate import place_lookup
+from loglocus.operators.ordered import number_runs
 from loglocus.operators.prefixes import pure_prefixes
-from loglocus.operators.range_index import RangeCover, RangeLookup
+from loglocus.operators.range_index import RangeCover
 from loglocus.sinks.exports import write_range_file
 
 # The directory has no countries, and a label needs a third field for its second to be a region.
@@ -16,71 +19,72 @@ UNKNOWN_COUNTRY = "-"
 
 def subnet_consensus(requests: DataFrame, ranges: DataFrame, min_voters: int = 3) -> DataFrame:
     """The /24 blocks in which one place has most votes, an address voting once for each place it names."""
-    votes = reported_places(requests).distinct().withColumn("block", subnet_number("ip"))
-    places = votes.groupBy("block", "city_name", "region_name").count()
-    winners = places.groupBy("block").agg(
-        F.expr("max(struct(count AS votes, city_name, region_name)) AS winner"), F.expr("sum(count) AS total_votes")
+    ballots = reported_places(requests).distinct().withColumn("block", subnet_number("ip"))
+    # One pass gives a block a row for each of its voters and a row, with a null ip, for each of its places.
+    tallies = ballots.groupingSets([("block", "ip"), ("block", *PLACE)], "block", "ip", *PLACE).agg(
+        F.count("*").alias("votes")
     )
-    quorate = votes.groupBy("block").agg(F.expr("count(DISTINCT ip) AS voters")).where(f"voters >= {min_voters}")
-    agreed = winners.where("2 * winner.votes > total_votes").join(quorate, "block")
-    listed_blocks = RangeCover(ranges.select(*(subnet_number(end).alias(end) for end in ("ip_from", "ip_to"))))
-    return (
-        listed_blocks.attach(agreed, "block")
-        .withColumn("subnet", subnet_name("block"))
-        .selectExpr("subnet", "winner.city_name", "winner.region_name", "winner.votes", "total_votes", "covered AS is_listed")
+    is_place = F.isnull("ip")
+    blocks = tallies.groupBy("block").agg(
+        F.count("ip").alias("voters"),
+        sum_or_zero("votes", where=is_place).alias("total_votes"),
+        F.max(F.when(is_place, F.struct("votes", *PLACE))).alias("winner"),
+    )
+    agreed = blocks.where(F.col("voters") >= min_voters).where("2 * winner.votes > total_votes")
+    listed_blocks = RangeCover(ranges.withColumns({end: subnet_number(end) for end in ("ip_from", "ip_to")}))
+    return listed_blocks.attach(agreed, "block").select(
+        subnet_name("block").alias("subnet"),
+        "winner.city_name",
+        "winner.region_name",
+        "winner.votes",
+        "total_votes",
+        F.col("covered").alias("is_listed"),
     )
 
 
 def range_agreement(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """For each range with a place: its ``records``, and how many confirm its region and its city too."""
-    claims = ranges.withColumns({f"listed_{name}": part for name, part in place_columns("label").items()})
-    reports = numbered(with_place(records).groupBy("ip", "city_name", "region_name").count())
-    located = RangeLookup(claims, "listed_city_name", "listed_region_name").attach(reports, skewed=True)
+    reports = numbered(with_place(records)).select("ip", *PLACE).toDF("ip", "reported_city", "reported_region")
+    same_region = F.col("reported_region") == F.col("region_name")
+    same_city = F.col("reported_city") == F.col("city_name")
     return (
-        located.where("listed_city_name IS NOT NULL")
+        place_lookup(ranges)
+        .tally(reports, "records")
+        .where("city_name IS NOT NULL")
         .groupBy("line_id")
         .agg(
-            F.expr("sum(count) AS records"),
-            F.expr("sum(if(region_name = listed_region_name, count, 0)) AS same_region"),
-            F.expr("sum(if(region_name = listed_region_name AND city_name = listed_city_name, count, 0)) AS same_place"),
+            F.sum("records").alias("records"),
+            sum_or_zero("records", where=same_region).alias("same_region"),
+            sum_or_zero("records", where=same_region & same_city).alias("same_place"),
         )
     )
 
 
 def ranges_from_directory(entries: DataFrame) -> DataFrame:
     """Runs of neighbouring single-place addresses that share their place and their /24 block."""
-    place = "struct(city_name, region_name)"
     addresses = (
         numbered(entries)
-        .groupBy("ip")
-        .agg(F.expr(f"min({place}) AS place"), F.expr(f"max({place}) AS last_place"))
-        .where("place = last_place")
-        .select("ip", "place", subnet_number("ip").alias("block"))
-    )
-    in_block = "OVER (PARTITION BY block ORDER BY ip)"
-    runs = addresses.selectExpr("*", f"place IS DISTINCT FROM lag(place) {in_block} AS opens_run").selectExpr(
-        "*", f"count_if(opens_run) {in_block} AS run"
+        .withColumn("block", subnet_number("ip"))
+        # One shuffle serves all steps. A block has 256 addresses, each with a few spellings and entries at most.
+        .repartition("block")
+        .groupBy("block", "ip")
+        .agg(only_value(F.struct(*PLACE)).alias("place"))
+        .where("place IS NOT NULL")
     )
     return (
-        runs.groupBy("block", "run", "place.city_name", "place.region_name")
-        .agg(F.expr("min(ip) AS ip_from"), F.expr("max(ip) AS ip_to"), F.expr("count(*) AS ips"))
-        .select("ip_from", "ip_to", "city_name", "region_name", "ips")
+        number_runs(addresses, F.col("place"), Window.partitionBy("block").orderBy("ip"))
+        .groupBy("block", "run", "place.city_name", "place.region_name")
+        .agg(F.min("ip").alias("ip_from"), F.max("ip").alias("ip_to"), F.count("*").alias("ips"))
+        .select("ip_from", "ip_to", *PLACE, "ips")
     )
 
 
 def write_located_ranges(ranges: DataFrame, folder: str) -> None:
     """Write ranges with ``city_name`` and ``region_name`` as a range file whose labels name that place."""
-    label = F.concat_ws(",", "city_name", "region_name", F.lit(UNKNOWN_COUNTRY))
-    write_range_file(ranges.withColumn("label", label), folder)
-
-
-def address_regions(requests: DataFrame) -> DataFrame:
-    """Each numeric ``ip`` with the ``region_name`` of its valid requests, or null if they name several."""
-    only_region = "if(min(region_name) = max(region_name), min(region_name), NULL) AS region_name"
-    return reported_places(requests).groupBy("ip").agg(F.expr(only_region))
+    write_range_file(ranges.withColumn("label", F.concat_ws(",", *PLACE, F.lit(UNKNOWN_COUNTRY))), folder)
 
 
 def region_prefixes(requests: DataFrame) -> DataFrame:
     """The largest blocks, up to /16, whose valid requests all name one region."""
     blocks = pure_prefixes(address_regions(requests).withColumnRenamed("region_name", "label"))
-    return blocks.select(cidr("block_start", "prefix_length").alias("cidr"), F.expr("label AS region_name"), "ips")
+    return blocks.select(cidr("block_start", "prefix_length").alias("cidr"), F.col("label").alias("region_name"), "ips")

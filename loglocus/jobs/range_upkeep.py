@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import IPV4_MAX, cidr
-from loglocus.jobs.coverage import views_per_ip
+from loglocus.functions.aggregates import sum_or_zero
+from loglocus.jobs.page_views import views_per_ip
+from loglocus.operators.cells import cell_pieces, cell_slots
 from loglocus.operators.intervals import aligned_blocks, boundaries, constant_runs, merge_intervals
 from loglocus.operators.ordered import OrderedRows, total
-from loglocus.operators.range_index import RangeLookup, cell_pieces, cell_slots
+from loglocus.operators.range_index import RangeLookup
 from loglocus.operators.skew import spread_join
 from loglocus.sinks.exports import write_with_quarantine
-from loglocus.workspace import materialize, materialize_counted
+from loglocus.workspace import materialize
 
 
 def store_checked(parsed: DataFrame, output: str) -> DataFrame:
     """Store the ``ok`` lines as a typed table and quarantine the others with their raw text."""
-    return write_with_quarantine(parsed, F.expr("status = 'ok'"), output)
+    return write_with_quarantine(parsed, F.col("status") == "ok", output)
 
 
 def merged(ranges: DataFrame) -> DataFrame:
@@ -25,49 +27,52 @@ def merged(ranges: DataFrame) -> DataFrame:
 
 def flattened(ranges: DataFrame) -> DataFrame:
     """Disjoint, maximal ranges that give every address the ``label`` it has in the file."""
-    steps = RangeLookup(ranges, "label").attach(boundaries(ranges), "position")
+    steps = _with_label(boundaries(ranges), ranges, "label")
     return constant_runs(steps, ["label"]).where("label IS NOT NULL")
 
 
 def edition_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The runs of addresses that are ``added``, ``removed`` or ``relabelled`` between two editions."""
-    steps = boundaries(old.unionByName(new))
-    for edition, label in ((old, "old_label"), (new, "new_label")):
-        steps = RangeLookup(edition, "label").attach(steps, "position").withColumnRenamed("label", label)
-        steps = steps.drop("line_id")
-    changed = constant_runs(steps, ["old_label", "new_label"]).where("old_label IS DISTINCT FROM new_label")
-    return changed.selectExpr(
-        "*",
-        "CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed' ELSE 'relabelled' END"
-        " AS change_kind",
+    positions = boundaries(old.unionByName(new))
+    steps = _with_label(_with_label(positions, old, "old_label"), new, "new_label")
+    change_kind = F.when(F.isnull("old_label"), "added").when(F.isnull("new_label"), "removed").otherwise("relabelled")
+    return (
+        constant_runs(steps, ["old_label", "new_label"])
+        .where("old_label IS DISTINCT FROM new_label")
+        .withColumn("change_kind", change_kind)
     )
 
 
+def shadowed(ranges: DataFrame) -> DataFrame:
+    """The ranges whose every address is held by an earlier line. Deleting them all changes no lookup."""
+    # The winning line can only change at a boundary, so a line that wins anywhere wins at one.
+    winners = RangeLookup(ranges).attach(boundaries(ranges), "position").select("line_id").distinct()
+    return ranges.join(winners, "line_id", "left_anti")
+
+
 def label_conflicts(ranges: DataFrame) -> DataFrame:
     """The pairs of ranges that share addresses under different, non-empty labels.
 
-    Two ranges overlap exactly if one starts inside the other. Starts first meet the distinct
-    *claims* of a label on a piece of the address space, and only a claim of another label is then
-    traced to its lines. So the work follows the conflicts: ranges that agree are never paired,
-    however many of them are stacked.
+    Two ranges overlap exactly if one, the *inner*, starts inside the other. Starts first meet the
+    distinct *claims* of a label on a piece of the address space, and only a claim of another label
+    is then traced to its lines. So the work follows the conflicts: ranges that agree are never
+    paired, however many of them are stacked.
     """
-    labelled = ranges.where("label != ''")
+    labelled = ranges.where("label != ''").select("line_id", "ip_from", "ip_to", "label")
+    pieces = materialize(cell_pieces(labelled))
+    starts = cell_slots(labelled.toDF("inner_id", "inner_from", "inner_to", "inner_label"), "inner_from")
+
     claim = ["cell", "first_slot", "last_slot", "label"]
-    pieces, piece_count = materialize_counted(cell_pieces(labelled))
-    starts = cell_slots(
-        labelled.selectExpr("line_id AS inner_id", "ip_from AS inner_from", "ip_to AS inner_to", "label AS inner_label"),
-        "inner_from",
-    )
-    contests = F.expr("first_slot <= slot AND slot <= last_slot AND inner_label != label")
-    claims = pieces.select(*claim).distinct()
-    contested = spread_join(starts, claims, ["cell"], "inner", condition=contests, row_count=piece_count)
+    starts_inside = F.col("slot").between(F.col("first_slot"), F.col("last_slot"))
+    contests = starts_inside & (F.col("inner_label") != F.col("label"))
+    contested = spread_join(starts, pieces.select(*claim).distinct(), ["cell"], "inner", condition=contests)
     # Two ranges with the same start find each other; one direction is enough.
-    once = F.expr("inner_from > ip_from OR inner_id > line_id")
-    return spread_join(contested, pieces, claim, "inner", condition=once, row_count=piece_count).selectExpr(
-        "least(line_id, inner_id) AS first_line_id",
-        "greatest(line_id, inner_id) AS second_line_id",
-        "inner_from AS overlap_from",
-        "least(ip_to, inner_to) AS overlap_to",
+    once = (F.col("inner_from") > F.col("ip_from")) | (F.col("inner_id") > F.col("line_id"))
+    return spread_join(materialize(contested), pieces, claim, "inner", condition=once).select(
+        F.least("line_id", "inner_id").alias("first_line_id"),
+        F.greatest("line_id", "inner_id").alias("second_line_id"),
+        F.col("inner_from").alias("overlap_from"),
+        F.least("ip_to", "inner_to").alias("overlap_to"),
     )
 
 
@@ -78,24 +83,27 @@ def usage(ranges: DataFrame, views: DataFrame) -> DataFrame:
     paired with the ranges that hold it.
     """
     addresses = materialize(views_per_ip(views.where("ip IS NOT NULL")))
+    # ``side`` puts a start before and an end after the address at the same number, and is the sign of their totals.
+    side = F.col("side")
     bounds = ranges.selectExpr("line_id", "stack(2, ip_from, -1, ip_to, 1) AS (ip, side)")
-    marks = bounds.unionByName(addresses.selectExpr("*", "0 AS side"), allowMissingColumns=True)
-    running = OrderedRows.by(marks, "ip", "side", "line_id").before(
-        views_so_far=total("views"), ips_so_far=total("int(side = 0)")
+    marks = bounds.unionByName(addresses.withColumns({"side": F.lit(0), "ips": F.lit(1)}), allowMissingColumns=True)
+    running = OrderedRows.by(marks, "ip", "side", "line_id").before(all_views=total("views"), all_ips=total("ips"))
+    held = running.rows.where(side != 0).select(
+        "line_id", (side * F.col("all_views")).alias("views"), (side * F.col("all_ips")).alias("ips")
     )
-    held = running.rows.where("side != 0").selectExpr(
-        "line_id", "side * views_so_far AS views", "side * ips_so_far AS ips", "0L AS first_hit_views"
-    )
-    first_hits = RangeLookup(ranges).attach(addresses).where("line_id IS NOT NULL")
-    figures = held.unionByName(first_hits.selectExpr("line_id", "views AS first_hit_views", "0L AS views", "0L AS ips"))
-    return figures.groupBy("line_id").agg(*(F.sum(name).alias(name) for name in ("views", "ips", "first_hit_views")))
+    located = RangeLookup(ranges).attach(addresses).where("line_id IS NOT NULL")
+    first_hits = located.select("line_id", F.col("views").alias("first_hit_views"))
+    figures = (sum_or_zero(name).alias(name) for name in ("views", "ips", "first_hit_views"))
+    return held.unionByName(first_hits, allowMissingColumns=True).groupBy("line_id").agg(*figures)
 
 
 def as_cidr(ranges: DataFrame) -> DataFrame:
     """The IPv4 part of each range as the fewest CIDR blocks, with the ``addresses`` in each."""
-    clipped = ranges.selectExpr("line_id", "greatest(ip_from, 0) AS ip_from", f"least(ip_to, {IPV4_MAX}) AS ip_to")
-    return aligned_blocks(clipped.where("ip_from <= ip_to")).select(
-        "line_id",
-        cidr("block_start", "prefix_length").alias("cidr"),
-        F.expr("shiftleft(1L, 32 - prefix_length) AS addresses"),
-    )
+    ipv4_part = {"ip_from": F.greatest("ip_from", F.lit(0)), "ip_to": F.least("ip_to", F.lit(IPV4_MAX))}
+    blocks = aligned_blocks(ranges.withColumns(ipv4_part).where("ip_from <= ip_to"))
+    return blocks.select("line_id", cidr("block_start", "prefix_length").alias("cidr"), "addresses")
+
+
+def _with_label(positions: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the label that the ranges give to each ``position``, or null."""
+    return RangeLookup(ranges, "label").attach(positions, "position").withColumnRenamed("label", name).drop("line_id")

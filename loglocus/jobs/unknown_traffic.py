@@ -1,10 +1,12 @@
 """Where the traffic that the range file misses comes from, and so which ranges to add or extend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import IPV4_MAX, cidr, is_ipv4, is_private, subnet_name, subnet_number
-from loglocus.jobs.coverage import ip_coverage, unknown_ips, views_per_ip
+from loglocus.functions.aggregates import sum_or_zero
+from loglocus.jobs.coverage import ip_coverage, unknown_ips
+from loglocus.jobs.page_views import views_per_ip
 from loglocus.operators.ordered import OrderedRows, largest, smallest
 from loglocus.operators.prefixes import heavy_prefixes
 from loglocus.operators.range_index import RangeCover
@@ -14,54 +16,64 @@ def top_subnets(views: DataFrame, cover: RangeCover, limit: int = 100) -> DataFr
     """The public /24 blocks with most unknown views, and the coverage that adding them in turn would gain."""
     unknown = unknown_ips(ip_coverage(views.where(is_ipv4("ip") & ~is_private("ip")), cover))
     blocks = unknown.groupBy(subnet_number("ip").alias("block")).agg(
-        F.expr("sum(views) AS views"), F.expr("count(*) AS ips")
+        F.sum("views").alias("views"), F.count("*").alias("ips")
     )
-    best = blocks.orderBy(F.desc("views"), "block").limit(limit)
-    named = best.withColumns({"subnet": subnet_name("block"), "all_views": views.selectExpr("count(*)").scalar()})
-    return named.selectExpr(
-        "row_number() OVER (ORDER BY views DESC, block) AS subnet_rank",
-        "subnet",
+    best_first = (F.desc("views"), "block")
+    best = blocks.orderBy(*best_first).limit(limit).withColumn("all_views", views.agg(F.count("*")).scalar())
+    # This window holds ``limit`` rows.
+    by_rank = Window.orderBy(*best_first)
+    return best.select(
+        F.row_number().over(by_rank).alias("subnet_rank"),
+        subnet_name("block").alias("subnet"),
         "views",
         "ips",
-        "100 * sum(views) OVER (ORDER BY views DESC, block) / all_views AS gain_percent",
+        (100 * F.sum("views").over(by_rank) / F.col("all_views")).alias("gain_percent"),
     )
 
 
 def nearest_ranges(views: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each unknown address, the range that ends closest below it and the one that starts closest above."""
-    addresses = views.where("ip IS NOT NULL").selectExpr("ip AS position", "true AS is_address").distinct()
-    starts = ranges.selectExpr("ip_from AS position", "false AS is_address", "line_id", "ip_to")
-    ordered = OrderedRows.by(addresses.unionByName(starts, allowMissingColumns=True), "position", "is_address", "line_id")
-    # ``~line_id`` reverses the order of ids without overflow, so that ties go to the lowest.
-    scanned = ordered.before(below=largest("if(is_address, NULL, struct(ip_to, ~line_id AS reversed_id))")).after(
-        above=smallest("if(is_address, NULL, struct(position, line_id))")
+    """For each unknown address, the range that ends closest below it and the one that starts closest above.
+
+    Addresses and the starts of ranges are put in one order. An address is unknown if no range that
+    starts before it reaches it, and the range that comes closest to that is its neighbour below.
+    """
+    addresses = views.where("ip IS NOT NULL").select("ip", F.lit(True).alias("is_address")).distinct()
+    starts = ranges.select(F.col("ip_from").alias("ip"), F.lit(False).alias("is_address"), "line_id", "ip_to")
+    is_start = ~F.col("is_address")
+    # Flipping the bits reverses the order of ids without overflow, so that ties go to the lowest.
+    end = F.struct("ip_to", F.bitwise_not("line_id").alias("flipped_id"))
+    scanned = (
+        OrderedRows.by(addresses.unionByName(starts, allowMissingColumns=True), "ip", "is_address", "line_id")
+        .before(below=largest(F.when(is_start, end)))
+        .after(above=smallest(F.when(is_start, F.struct("ip", "line_id"))))
     )
-    return scanned.rows.where("is_address AND (below IS NULL OR below.ip_to < position)").selectExpr(
-        "position AS ip",
-        "below.ip_to AS below_end",
-        "~below.reversed_id AS below_line_id",
-        "above.position AS above_start",
-        "above.line_id AS above_line_id",
+    return scanned.rows.where("is_address AND (below IS NULL OR below.ip_to < ip)").select(
+        "ip",
+        F.col("below.ip_to").alias("below_end"),
+        F.bitwise_not("below.flipped_id").alias("below_line_id"),
+        F.col("above.ip").alias("above_start"),
+        F.col("above.line_id").alias("above_line_id"),
     )
 
 
 def gaps(views: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every hole that the ranges leave in the IPv4 space, with the views and addresses inside it."""
-    inside = ranges.where(f"ip_to >= 0 AND ip_from <= {IPV4_MAX}").select("ip_from", "ip_to")
+    """Every hole that the ranges leave in the IPv4 space, with the views and addresses inside it.
+
+    Addresses and the starts of ranges are put in one order. Those that lie beyond the *reach* of
+    all earlier ranges belong to the hole that begins there, and the range among them closes it.
+    """
+    inside = ranges.where((F.col("ip_to") >= 0) & (F.col("ip_from") <= IPV4_MAX)).select("ip_from", "ip_to")
     # A range just beyond the last address closes the last hole.
     beyond = ranges.sparkSession.range(IPV4_MAX + 1, IPV4_MAX + 2, numPartitions=1).select("id", "id")
-    starts = inside.union(beyond).groupBy(F.expr("ip_from AS ip")).agg(F.expr("max(ip_to) AS ip_to"))
+    starts = inside.union(beyond).groupBy(F.col("ip_from").alias("ip")).agg(F.max("ip_to").alias("ip_to"))
     marks = starts.unionByName(views_per_ip(views.where(is_ipv4("ip"))), allowMissingColumns=True)
     # Nulls sort first, so a range comes before the address at which it starts.
     scanned = OrderedRows.by(marks, "ip", "views").before(reach=largest("ip_to")).rows
-    in_gap = scanned.selectExpr("*", f"least(coalesce(reach, -1), {IPV4_MAX}) + 1 AS gap_from").where("ip >= gap_from")
     return (
-        in_gap.groupBy("gap_from")
-        .agg(
-            F.expr("max(ip) - 1 AS gap_to"),
-            F.expr("coalesce(sum(views), 0) AS views"),
-            F.expr("count(views) AS ips"),
-        )
+        scanned.withColumn("gap_from", F.least(F.coalesce("reach", F.lit(-1)), F.lit(IPV4_MAX)) + 1)
+        .where("ip >= gap_from")
+        .groupBy("gap_from")
+        .agg((F.max("ip") - 1).alias("gap_to"), sum_or_zero("views").alias("views"), F.count("views").alias("ips"))
         .where("gap_from <= gap_to")
     )
 

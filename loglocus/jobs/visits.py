@@ -1,9 +1,10 @@
 """Visits: the views of one address and visitor that follow each other without a long pause."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglocus.functions.dates import MINUTE, time_slot
+from loglocus.functions.dates import MINUTE, time_slot, utc_date
+from loglocus.jobs.page_views import timed
 from loglocus.operators.range_index import RangeCover
 
 # The longest pause, in seconds, that does not end a visit.
@@ -17,23 +18,36 @@ def visits(views: DataFrame, cover: RangeCover, gap: int = VISIT_GAP) -> DataFra
     that even the busiest client brings only one row per slot to the window that joins them.
     """
     slots = (
-        views.dropna(subset=["ip", "ts"])
+        timed(views)
         .groupBy("ip", "visitor_id", time_slot("ts", gap).alias("slot"))
-        .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) AS views"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("views"))
     )
-    return join_visits(cover.attach(slots, skewed=True), gap)
+    return join_visits(cover.attach(slots, hot_keys_from=views), gap)
 
 
 def join_visits(parts: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Join partial visits of a client that overlap or lie at most ``gap`` seconds apart."""
-    in_time = "PARTITION BY ip, visitor_id ORDER BY first_ts, last_ts"
-    active_until = f"max(last_ts) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    paused = f"unix_micros(first_ts) - unix_micros({active_until}) > {gap * 10**6}"
-    numbered = parts.selectExpr("*", f"{paused} AS paused").selectExpr("*", f"count_if(paused) OVER ({in_time}) AS visit")
-    joined = numbered.groupBy("ip", "visitor_id", "visit").agg(
-        F.expr("min(first_ts) AS first_ts"),
-        F.expr("max(last_ts) AS last_ts"),
-        F.expr("sum(views) AS views"),
-        F.expr("bool_or(covered) AS covered"),
+    in_time = Window.partitionBy("ip", "visitor_id").orderBy("first_ts", "last_ts")
+    active_until = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("after_pause", F.unix_micros("first_ts") - F.unix_micros(active_until) > gap * 10**6)
+        .withColumn("visit", F.count_if("after_pause").over(in_time))
+        .groupBy("ip", "visitor_id", "visit")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("views").alias("views"),
+            F.bool_or("covered").alias("covered"),
+        )
+        .drop("visit")
     )
-    return joined.drop("visit")
+
+
+def daily_visit_coverage(views: DataFrame, cover: RangeCover) -> DataFrame:
+    """The share of covered visits per UTC day of their start. Unlike views, a crawler's burst counts once."""
+    days = (
+        visits(views, cover)
+        .groupBy(utc_date("first_ts").alias("visit_date"))
+        .agg(F.count("*").alias("visits"), F.count_if("covered").alias("covered_visits"))
+    )
+    return days.withColumn("coverage", F.col("covered_visits") / F.col("visits"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.text import split_fields
 from loglocus.operators.skew import first_in_group
 
@@ -21,20 +22,19 @@ def words_of_line() -> Column:
 def word_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Each ``word`` with its ``occurrences``, overall or for each value of ``keys``."""
     words = lines.select(*keys, F.explode(words_of_line()).alias("word"))
-    return words.groupBy(*keys, "word").agg(F.expr("count(*) AS occurrences"))
+    return words.groupBy(*keys, "word").agg(F.count("*").alias("occurrences"))
 
 
 def totals(lines: DataFrame) -> DataFrame:
     """``total_lines``, ``total_words`` and ``distinct_words``, from one pass."""
     # Every line gives exactly one row at position 0, or a row of nulls if it has no words.
     words = lines.select(F.posexplode_outer(words_of_line()).alias("position", "word"))
-    counts = words.groupBy("word").agg(
-        F.expr("count_if(coalesce(position, 0) = 0) AS lines"), F.expr("count(position) AS occurrences")
-    )
-    return counts.selectExpr(
-        "coalesce(sum(lines), 0) AS total_lines",
-        "coalesce(sum(occurrences), 0) AS total_words",
-        "count(word) AS distinct_words",
+    opens_line = F.zeroifnull("position") == 0
+    counts = words.groupBy("word").agg(F.count_if(opens_line).alias("lines"), F.count("position").alias("occurrences"))
+    return counts.agg(
+        sum_or_zero("lines").alias("total_lines"),
+        sum_or_zero("occurrences").alias("total_words"),
+        F.count("word").alias("distinct_words"),
     )
 
 
@@ -48,4 +48,4 @@ def top_words(lines: DataFrame, limit: int = 10) -> DataFrame:
 def line_matches(lines: DataFrame, searches: Sequence[str] = ("a", "b")) -> DataFrame:
     """``total_lines``, and ``lines_with_<text>`` for each literal search text, from one pass."""
     matches = (F.count_if(F.contains("line", F.lit(text))).alias(f"lines_with_{text}") for text in searches)
-    return lines.agg(F.expr("count(*) AS total_lines"), *matches)
+    return lines.agg(F.count("*").alias("total_lines"), *matches)

@@ -1,4 +1,10 @@
 """Models and scores learned from the logs."""
 
-# Addresses divisible by five are held out of training, so that a model is judged on unseen ones.
-HELD_OUT = "ip % 5 = 0"
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples to train on, and those held out to judge the model: the ones whose ``ip`` is divisible by five."""
+    is_held_out = F.col("ip") % 5 == 0
+    return examples.where(~is_held_out), examples.where(is_held_out)

@@ -1,48 +1,64 @@
 """Score addresses by how unlike human browsing their page views are.
 
 Volume alone would condemn every gateway, so behaviour is measured per *client*, one cookie and
-user agent, and averaged over the address's views. A gateway full of people then looks like a person.
+user agent, and averaged over the address. A gateway full of people then looks like a person.
+
+Activity is counted in *hits*: the seconds in which a client viewed a page. A row that was
+delivered again falls into the same second, and so says nothing more about the client.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglocus.functions.aggregates import distinct_up_to_64
 from loglocus.functions.dates import MINUTE, time_slot
+from loglocus.jobs.page_views import timed
 
 # The value at which each signal alone gives a score of one half.
-SUSPICIOUS = {
-    "views_per_minute": 8,
-    "views_per_hour": 45,
-    "hours_per_day": 16,
-}
+SUSPICIOUS = {"hits_per_minute": 8, "hits_per_hour": 45, "hours_per_day": 16}
 # How sharply evidence rises around that value: half of it scores 0.06, twice as much 0.94.
-_STEEPNESS = 4
+STEEPNESS = 4
 
 
-def automation_scores(views: DataFrame) -> DataFrame:
-    """One row per address with timed views: ``views``, the signals, ``score`` in 0-1 and ``is_automated``.
+def behaviour(views: DataFrame) -> DataFrame:
+    """One row per address with timed views: its ``hits`` and three signals.
 
-    The signals describe the client behind a typical view: how many views it made in that minute
-    (speed) and in that hour (persistence), and in how many hours of that day it was active (no
-    sleep). Rows that were delivered again count once, since they say nothing about the client.
+    The signals describe the client behind a typical hit: how many hits it made in that minute
+    (speed) and in that hour (persistence), and in how many hours of that day it was active (no sleep).
     """
-    timed = views.dropna(subset=["ip", "ts"])
-    events = timed.selectExpr("ip", "xxhash64(ua, visitor_id) AS client", "ts", "event_id").distinct()
-    minutes = events.groupBy("ip", "client", time_slot("ts", MINUTE).alias("minute")).count()
-    hours = minutes.groupBy("ip", "client", F.expr("floor(minute / 60) AS hour")).agg(
-        F.expr("sum(count) AS views"), F.expr("sum(double(count) * count) AS minute_load")
+    hits = F.col("hits")
+    minutes = (
+        timed(views)
+        .groupBy("ip", F.xxhash64("ua", "visitor_id").alias("client"), time_slot("ts", MINUTE).alias("minute"))
+        .agg(distinct_up_to_64(F.pmod(F.unix_seconds("ts"), MINUTE)).alias("hits"))
+        .withColumns({"hour": F.floor(F.col("minute") / 60), "day": F.floor(F.col("minute") / 1440)})
+    )
+    # One shuffle serves the hours and the days: a client has at most 1,440 rows a day.
+    client_day = ("ip", "client", "day")
+    hours = (
+        minutes.repartition(*client_day)
+        .groupBy(*client_day, "hour")
+        .agg(F.sum(hits).alias("hits"), F.sum(hits * hits).alias("minute_load"))
     )
-    days = hours.groupBy("ip", "client", F.expr("floor(hour / 24) AS day")).agg(
-        F.expr("sum(views) AS views"),
-        F.expr("sum(minute_load) AS minute_load"),
-        F.expr("sum(double(views) * views) AS hour_load"),
-        F.expr("count(*) AS hours"),
+    days = hours.groupBy(*client_day).agg(
+        F.sum(hits).alias("hits"),
+        F.sum("minute_load").alias("minute_load"),
+        F.sum(hits * hits).alias("hour_load"),
+        F.count("*").alias("hours"),
     )
-    signals = days.groupBy("ip").agg(
-        F.expr("sum(views) AS views"),
-        F.expr("sum(minute_load) / sum(views) AS views_per_minute"),
-        F.expr("sum(hour_load) / sum(views) AS views_per_hour"),
-        F.expr("sum(hours * views) / sum(views) AS hours_per_day"),
+    return days.groupBy("ip").agg(
+        F.sum(hits).alias("hits"),
+        (F.sum("minute_load") / F.sum(hits)).alias("hits_per_minute"),
+        (F.sum("hour_load") / F.sum(hits)).alias("hits_per_hour"),
+        (F.sum(hits * F.col("hours")) / F.sum(hits)).alias("hours_per_day"),
     )
-    innocence = " / ".join(f"(1 + pow({signal} / {level}, {_STEEPNESS}))" for signal, level in SUSPICIOUS.items())
-    return signals.selectExpr("*", f"1 - 1 / {innocence} AS score").selectExpr("*", "score >= 0.5 AS is_automated")
+
+
+def automation_scores(views: DataFrame) -> DataFrame:
+    """:func:`behaviour` with a ``score`` in 0-1, which any one signal can raise, and ``is_automated``."""
+    looks_human = (1 / (1 + F.pow(F.col(signal) / level, STEEPNESS)) for signal, level in SUSPICIOUS.items())
+    scored = behaviour(views).withColumn("score", 1 - reduce(operator.mul, looks_human))
+    return scored.withColumn("is_automated", F.col("score") >= 0.5)

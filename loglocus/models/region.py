@@ -1,10 +1,11 @@
 """Predict the region of an address from the located addresses around it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglocus.jobs.range_proposals import address_regions
-from loglocus.models import HELD_OUT
+from loglocus.functions.addresses import block_start
+from loglocus.jobs.ad_log import address_regions
+from loglocus.models import split_examples
 from loglocus.sinks.versioned import VersionedFolder
 from loglocus.workspace import materialize, materialize_measured
 
@@ -16,7 +17,8 @@ class RegionModel:
     """A table of prefixes and their regions; an address takes that of its longest known prefix.
 
     A prefix's region is the commonest among its examples. Most prefixes have few examples, so ties
-    are frequent, and go to the region that is commoner in the next wider prefix.
+    are frequent, and go to the region that is commoner in the next wider prefix. An address without
+    a known prefix takes the commonest region of all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -24,39 +26,51 @@ class RegionModel:
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from distinct numeric ``ip`` with ``region_name``, and store the model."""
-        # Everything below runs within one /16, which has at most 65,536 examples.
-        counts = examples.groupBy(F.expr(f"{_block(24)} AS ip"), "region_name").count().withColumn("network", F.expr(_block(16)))
-        support = ", ".join(
-            f"-sum(count) OVER (PARTITION BY network, region_name, {_block(length)})" for length in PREFIX_LENGTHS
-        )
-        ranked = counts.repartition("network").selectExpr("*", f"array({support}) AS ranks")
-        prefixes = (
-            ranked.selectExpr("*", f"posexplode(array{PREFIX_LENGTHS}) AS (level, prefix_length)")
-            .groupBy("network", "prefix_length", F.expr(f"{_block('prefix_length')} AS block_start"))
-            .agg(F.expr("min_by(region_name, struct(slice(ranks, level + 1, size(ranks)), region_name)) AS region"))
-        )
         commonest = examples.groupBy("region_name").count().orderBy(F.desc("count"), "region_name").first()
-        self._store.commit({"prefixes": prefixes.drop("network")}, {"fallback": commonest and commonest.region_name})
+        fallback = commonest.region_name if commonest else None
+        self._store.commit({"prefixes": _prefix_regions(examples)}, {"fallback": fallback})
 
     def predict(self, addresses: DataFrame) -> DataFrame:
         """Add ``predicted_region`` to rows with distinct numeric ``ip``."""
-        probes = addresses.selectExpr("*", f"explode(array{PREFIX_LENGTHS}) AS prefix_length").selectExpr(
-            "*", f"{_block('prefix_length')} AS block_start"
+        longest_known = F.max_by("region", F.when(F.isnotnull("region"), F.col("prefix_length")))
+        return (
+            addresses.withColumn("prefix_length", F.explode(F.lit(list(PREFIX_LENGTHS))))
+            .withColumn("block_start", block_start("ip", "prefix_length"))
+            .join(self._store.read("prefixes"), ["prefix_length", "block_start"], "left")
+            .groupBy(*addresses.columns)
+            .agg(F.coalesce(longest_known, F.lit(self._store.notes()["fallback"])).alias("predicted_region"))
         )
-        matches = probes.join(self._store.read("prefixes"), ["prefix_length", "block_start"], "left")
-        longest = F.expr("max_by(region, prefix_length) FILTER (WHERE region IS NOT NULL)")
-        fallback = F.lit(self._store.notes()["fallback"])
-        return matches.groupBy(*addresses.columns).agg(F.coalesce(longest, fallback).alias("predicted_region"))
 
 
 def train_and_test(requests: DataFrame, path: str) -> tuple[DataFrame, float | None]:
     """Store a model of the ad log's single-region addresses; return held-out predictions and accuracy."""
-    examples = materialize(address_regions(requests).where("region_name IS NOT NULL"))
+    training, held_out = split_examples(materialize(address_regions(requests).where("region_name IS NOT NULL")))
     model = RegionModel(requests.sparkSession, path)
-    model.fit(examples.where(f"NOT {HELD_OUT}"))
-    accuracy = F.expr("avg(int(region_name <=> predicted_region))")
-    return materialize_measured(model.predict(examples.where(HELD_OUT)), accuracy)
+    model.fit(training)
+    is_right = F.col("region_name").eqNullSafe(F.col("predicted_region"))
+    return materialize_measured(model.predict(held_out), F.avg(is_right.cast("int")))
 
 
-def _block(prefix_length: int | str) -> str:
-    return f"(ip & shiftleft(-1L, 32 - {prefix_length}))"
+def _prefix_regions(examples: DataFrame) -> DataFrame:
+    """``prefix_length``, ``block_start`` and ``region`` of every prefix that has examples."""
+    narrowest, widest = PREFIX_LENGTHS[0], PREFIX_LENGTHS[-1]
+    # After this shuffle everything runs within one /16, which has at most 65,536 examples.
+    counts = (
+        examples.groupBy(block_start("ip", narrowest).alias("ip"), "region_name")
+        .count()
+        .withColumn("network", block_start("ip", widest))
+        .repartition("network")
+    )
+    # The region's examples in each enclosing prefix, negated so that the best region sorts first.
+    ranks = (
+        -F.sum("count").over(Window.partitionBy("network", "region_name", block_start("ip", length)))
+        for length in PREFIX_LENGTHS
+    )
+    ranks_from_this_level = F.slice("ranks", F.col("level") + 1, len(PREFIX_LENGTHS))
+    return (
+        counts.withColumn("ranks", F.array(*ranks))
+        .select("*", F.posexplode(F.lit(list(PREFIX_LENGTHS))).alias("level", "prefix_length"))
+        .groupBy("network", "prefix_length", block_start("ip", "prefix_length").alias("block_start"))
+        .agg(F.min_by("region_name", F.struct(ranks_from_this_level, "region_name")).alias("region"))
+        .drop("network")
+    )

@@ -2,10 +2,12 @@
 
 This is k-means, started from the blocks' busiest quarter of the day. Every step can only improve
 on that obvious grouping, and the result is the same on every run; the DataFrame k-means of MLlib
-cannot be given a start, and so promises neither.
+cannot be given a start, and so promises neither. A step is one aggregation, of which only the four
+mean profiles are collected.
 """
 
-import math
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,18 +30,23 @@ Means = Mapping[int, Sequence[float]]
 
 def hourly_profiles(views: DataFrame, min_views: int = 20) -> DataFrame:
     """``block``, ``views``, the ``profile`` of its shares per UTC hour and its ``busiest_quarter``."""
-    timed = views.where(is_ipv4("ip") & F.isnotnull("ts"))
-    hours = timed.groupBy(subnet_number("ip").alias("block"), F.pmod(time_slot("ts", HOUR), HOURS).alias("hour")).count()
-    by_hour = ", ".join(f"sum(if(hour = {hour}, count, 0))" for hour in range(HOURS))
-    by_quarter = ", ".join(f"sum(if(hour DIV {HOURS // CLUSTERS} = {part}, count, 0))" for part in range(CLUSTERS))
-    blocks = hours.groupBy("block").agg(
-        F.expr("sum(count) AS views"), F.expr(f"array({by_hour}) AS hours"), F.expr(f"array({by_quarter}) AS quarters")
+    views_by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    blocks = (
+        views.where(is_ipv4("ip") & F.isnotnull("ts"))
+        .groupBy(subnet_number("ip").alias("block"), F.pmod(time_slot("ts", HOUR), HOURS).alias("hour"))
+        .count()
+        .groupBy("block")
+        .agg(F.sum("count").alias("views"), views_by_hour.alias("hours"))
+        .where(F.col("views") >= min_views)
     )
-    return blocks.where(f"views >= {min_views}").selectExpr(
+    by_hour = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.zeroifnull(F.col("hours")[hour]))
+    width = HOURS // CLUSTERS
+    quarters = F.array(*(_array_sum(F.slice("by_hour", start + 1, width)) for start in range(0, HOURS, width)))
+    return blocks.withColumn("by_hour", by_hour).select(
         "block",
         "views",
-        "transform(hours, count -> count / views) AS profile",
-        "int(array_position(quarters, array_max(quarters))) - 1 AS busiest_quarter",
+        F.transform("by_hour", lambda count: count / F.col("views")).alias("profile"),
+        (F.array_position(quarters, F.array_max(quarters)) - 1).cast("int").alias("busiest_quarter"),
     )
 
 
@@ -53,34 +60,41 @@ def cluster_subnets(views: DataFrame, path: str) -> DataFrame:
     means, _ = _step(profiles, cluster, cluster)
     while means:
         centres = _with_missing_centres(profiles, means)
-        nearest = _nearest(centres)["cluster_id"]
+        nearest = _nearest(centres).cluster_id
         next_means, moved = _step(profiles, cluster, nearest)
         if len(centres) == len(means) and moved <= SETTLED_SHARE * blocks:
             break
         cluster, means = nearest, next_means
+
     assigned = profiles.withColumn("cluster_id", cluster)
-    VersionedFolder(views.sparkSession, path).commit({"clusters": _summaries(assigned)})
-    distance = F.coalesce(*(F.when(F.col("cluster_id") == key, _distance(mean)) for key, mean in means.items()), F.lit(math.nan))
+    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
+    clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("subnets"), mean_profile.alias("mean_profile"))
+    VersionedFolder(views.sparkSession, path).commit({"clusters": clusters})
+    distances = F.array(*(_distance(means.get(cluster_id, ())) for cluster_id in range(CLUSTERS)))
+    distance = F.get(distances, "cluster_id")
     return assigned.select(subnet_name("block").alias("subnet"), "views", "cluster_id", distance.alias("distance"))
 
 
 def _step(profiles: DataFrame, old: Column, new: Column) -> tuple[Means, int]:
     """The means of the clusters ``new``, and how many blocks were in another cluster in ``old``."""
-    assigned = profiles.withColumns({"cluster_id": new, "old_id": old})
-    clusters = _summaries(assigned, F.expr("count_if(cluster_id != old_id) AS moved")).collect()
-    return {row.cluster_id: row.mean_profile for row in clusters}, sum(row.moved for row in clusters)
-
-
-def _summaries(assigned: DataFrame, *more: Column) -> DataFrame:
-    mean = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
-    return assigned.groupBy("cluster_id").agg(F.expr("count(*) AS subnets"), F.expr(f"array({mean}) AS mean_profile"), *more)
+    hours = (
+        profiles.withColumns({"cluster_id": new, "old_id": old})
+        .select("cluster_id", "old_id", F.posexplode("profile").alias("hour", "share"))
+        .groupBy("cluster_id", "hour")
+        .agg(F.avg("share").alias("mean"), F.count_if(F.col("cluster_id") != F.col("old_id")).alias("moved"))
+        .collect()
+    )
+    means = defaultdict(list)
+    for row in sorted(hours):
+        means[row.cluster_id].append(row.mean)
+    return dict(means), sum(row.moved for row in hours if row.hour == 0)
 
 
 def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
     """Restart each empty cluster at the profile that lies farthest from all centres, if any lies apart."""
     centres = dict(means)
     for empty in sorted(set(range(CLUSTERS)).difference(means)):
-        distances = profiles.select(_nearest(centres)["distance"].alias("distance"), "block", "profile")
+        distances = profiles.select(_nearest(centres).distance.alias("distance"), "block", "profile")
         farthest = distances.orderBy(F.desc("distance"), "block").first()
         if farthest.distance < _SAME_PROFILE:
             break
@@ -89,11 +103,20 @@ def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
 
 
 def _nearest(centres: Means) -> Column:
-    options = (F.struct(_distance(centre).alias("distance"), F.lit(key).alias("cluster_id")) for key, centre in centres.items())
+    """The struct of ``distance`` and ``cluster_id`` of the centre that is nearest to ``profile``."""
+    options = (
+        F.struct(_distance(centre).alias("distance"), F.lit(cluster_id).alias("cluster_id"))
+        for cluster_id, centre in centres.items()
+    )
     return F.array_min(F.array(*options))
 
 
 def _distance(centre: Sequence[float]) -> Column:
-    shares = ", ".join(f"{share!r}D" for share in centre)
-    squares = f"zip_with(profile, array({shares}), (a, b) -> (a - b) * (a - b))"
-    return F.expr(f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))")
+    """The Euclidean distance of ``profile`` from a centre."""
+    # One JSON text is one call to the JVM, whereas a list takes a call for every number.
+    shares = F.from_json(F.lit(json.dumps(centre)), "array<double>")
+    return F.sqrt(_array_sum(F.zip_with("profile", shares, lambda a, b: (a - b) * (a - b))))
+
+
+def _array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -1,42 +1,46 @@
 """Recognize from page views alone the addresses that the ad log will show to be shared."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.functions.dates import utc_date
+from loglocus.functions.aggregates import distinct_up_to_64
+from loglocus.functions.dates import DAY, time_slot
 from loglocus.jobs.ad_log import numbered, valid_records
 from loglocus.jobs.directory import MAX_RECORDS
-from loglocus.models import HELD_OUT
-from loglocus.operators.ordered import OrderedRows, total
+from loglocus.models import split_examples
 from loglocus.sinks.versioned import VersionedFolder
 from loglocus.workspace import materialize
 
-# Each browser behind an address gives the ad log another record, so browsers weigh most.
-FEATURES = {
-    "log_views": "ln(views)",
-    "log_browsers": "ln(browsers)",
-    "log_visitors": "ln(1 + visitors)",
-    "log_days": "ln(1 + days)",
-    "many_browsers": f"double(browsers > {MAX_RECORDS})",
-}
+FEATURES = ("log_views", "log_browsers", "log_visitors", "log_days", "many_browsers")
 
 
 def address_features(views: DataFrame) -> DataFrame:
-    """``ip`` and the :data:`FEATURES` of its page views."""
-    clients = (
+    """``ip`` and the :data:`FEATURES` of its page views, from one aggregation.
+
+    Each browser behind an address gives the ad log another record, so browsers weigh most. What
+    matters is to tell few from many, so the distinct counts may level off.
+    """
+    counts = (
         views.where("ip IS NOT NULL")
-        .groupBy("ip", "visitor_id", F.expr("xxhash64(ua) AS browser"), utc_date("ts").alias("day"))
-        .count()
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("views"),
+            _variety(F.xxhash64("ua")).alias("browsers"),
+            _variety(F.when(F.col("visitor_id") != 0, F.xxhash64("visitor_id"))).alias("visitors"),
+            distinct_up_to_64(time_slot("ts", DAY)).alias("days"),
+        )
     )
-    counts = clients.groupBy("ip").agg(
-        F.expr("sum(count) AS views"),
-        F.expr("count(DISTINCT browser) AS browsers"),
-        F.expr("count(DISTINCT nullif(visitor_id, 0)) AS visitors"),
-        F.expr("count(DISTINCT day) AS days"),
+    return counts.select(
+        "ip",
+        F.log("views").alias("log_views"),
+        F.log("browsers").alias("log_browsers"),
+        F.log1p("visitors").alias("log_visitors"),
+        F.log1p("days").alias("log_days"),
+        (F.col("browsers") > MAX_RECORDS).cast("double").alias("many_browsers"),
     )
-    return counts.selectExpr("ip", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))
 
 
 class SharedIpModel:
@@ -50,33 +54,48 @@ class SharedIpModel:
 
         Without examples of both kinds there is nothing to learn, and the model ranks by views.
         """
+        # The features are small counts, so most examples are alike. Each kind is weighted instead of repeated.
+        kinds = materialize(examples.groupBy(*FEATURES, "is_shared").count())
         intercept, weights = 0.0, {"log_views": 1.0}
-        if examples.selectExpr("bool_or(is_shared) AND NOT bool_and(is_shared)").first()[0]:
-            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-            regression = LogisticRegression(regParam=0.001, tol=1e-4)
-            fitted = regression.fit(vectors.selectExpr("features", "double(is_shared) AS label"))
-            intercept, weights = fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+        if _has_both_classes(kinds):
+            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_labelled(kinds))
+            fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(vectors)
+            intercept = fitted.intercept
+            weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
         self._store.commit({}, {"intercept": intercept, "weights": weights})
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score`` to :func:`address_features`: the probability that the address is shared."""
         model = self._store.notes()
-        terms = " + ".join(f"{weight!r}D * {name}" for name, weight in model["weights"].items())
-        return features.selectExpr("*", f"1 / (1 + exp(-({model['intercept']!r}D + {terms}))) AS score")
+        log_odds = model["intercept"] + sum(weight * F.col(name) for name, weight in model["weights"].items())
+        return features.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a shared address outscores another, ties counting half; None without both kinds."""
-    levels = scored.groupBy("score").agg(F.expr("count_if(is_shared) AS shared"), F.expr("count_if(NOT is_shared) AS others"))
-    ranked = OrderedRows.by(levels, "score").before(outscored=total("others")).rows
-    return ranked.selectExpr("try_divide(sum(shared * (outscored + others / 2)), double(sum(shared)) * sum(others))").first()[0]
+    if not _has_both_classes(scored):
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(_labelled(scored))
 
 
 def train_and_test(views: DataFrame, requests: DataFrame, path: str) -> tuple[DataFrame, float | None]:
     """Store a model of the addresses in both logs; return held-out scores and their area under the ROC curve."""
-    labels = numbered(valid_records(requests)).groupBy("ip").agg(F.expr(f"count(*) > {MAX_RECORDS} AS is_shared"))
-    examples = materialize(address_features(views).join(labels, "ip"))
+    labels = numbered(valid_records(requests)).groupBy("ip").agg((F.count("*") > MAX_RECORDS).alias("is_shared"))
+    training, held_out = split_examples(materialize(address_features(views).join(labels, "ip")))
     model = SharedIpModel(views.sparkSession, path)
-    model.fit(examples.where(f"NOT {HELD_OUT}"))
-    scored = model.score(examples.where(HELD_OUT)).select("ip", "is_shared", "score")
+    model.fit(training)
+    scored = model.score(held_out).select("ip", "is_shared", "score")
     return scored, area_under_roc(scored)
+
+
+def _variety(value_hash: Column) -> Column:
+    """About how many different values there are. Two parts of the hash seldom both confuse the same values."""
+    return F.greatest(distinct_up_to_64(value_hash), distinct_up_to_64(F.shiftright(value_hash, 6)))
+
+
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("label", F.col("is_shared").cast("double"))
+
+
+def _has_both_classes(examples: DataFrame) -> bool:
+    return bool(examples.agg(F.bool_or("is_shared") & ~F.bool_and("is_shared")).first()[0])

@@ -5,33 +5,41 @@ which no node and no tie has more than a few rows. Components may be of any size
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglocus.operators.skew import rows_per_task, spread_join, with_group_totals
-from loglocus.workspace import materialize_counted, materialize_measured
+from loglocus.limits import rows_per_task
+from loglocus.operators.skew import spread_join, with_group_totals
+from loglocus.workspace import materialize, materialize_counted, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, which is the id of an arbitrary node of the same component.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis"): every node joins the neighbour that hashes lowest, which removes a constant share
-    of the nodes per pass even along a chain. The passes stop once a task can take what is left.
+    analysis"): every node joins the neighbour that hashes lowest, its *leader*, which removes a
+    constant share of the nodes per pass even along a chain. The passes stop once the edges between
+    leaders are few enough for one task, and the result is then handed back down through the leaders.
     """
-    edges, size = materialize_counted(links.selectExpr("node AS a", "min(node) OVER (PARTITION BY tie) AS b"))
-    contractions = []
-    while not contractions or size > rows_per_task(links.sparkSession):
-        leaders, nodes = materialize_counted(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append((leaders, nodes))
-        edges, size = materialize_counted(_contract(edges.where("a != b"), leaders, size))
-    components = _components_in_task(edges)
-    for leaders, nodes in reversed(contractions):
-        joined = spread_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], row_count=nodes)
-        components = joined.selectExpr("node", "coalesce(component, leader) AS component")
+    # Each tie becomes a star around its smallest node, rather than all pairs of its nodes.
+    hub = F.min("node").over(Window.partitionBy("tie"))
+    edges = materialize(links.select(F.col("node").alias("a"), hub.alias("b")))
+    passes = []
+    for seed in count():
+        leaders = materialize(_choose_leaders(edges, seed))
+        passes.append(leaders)
+        edges, edge_count = materialize_counted(_edges_between(leaders, edges.where("a != b")))
+        if edge_count <= rows_per_task(links.sparkSession):
+            break
+    components = _union_find(edges)
+    for leaders in reversed(passes):
+        joined = spread_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
+        components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
@@ -43,66 +51,75 @@ def nearest_sources(links: DataFrame) -> DataFrame:
     at no cost per hop, and only those too large for that take a shuffle per hop.
     """
     limit = rows_per_task(links.sparkSession)
-    seeded = links.selectExpr("*", "min(if(is_source, node, NULL)) OVER (PARTITION BY tie) AS source")
-    remaining, size = materialize_counted(seeded.where("NOT is_source").select("node", "tie", "source"))
+    source_of_tie = F.min(F.when(F.col("is_source"), F.col("node"))).over(Window.partitionBy("tie"))
+    seeded = links.withColumn("source", source_of_tie).where("NOT is_source").select("node", "tie", "source")
+    remaining, link_count = materialize_counted(seeded)
     grouped = remaining.join(connected_components(remaining), "node")
-    if size <= limit:
-        return _search_in_tasks(grouped, size, limit)
-    grouped, size = materialize_counted(grouped)
-    sized = with_group_totals(grouped, ["component"], F.expr(f"count(*) > {limit} AS is_large"), row_count=size)
-    sized, any_large = materialize_measured(sized, F.bool_or("is_large"))
-    found = [_search_in_tasks(sized.where("NOT is_large"), size, limit)]
+    tasks = max(link_count // limit + 1, links.sparkSession.sparkContext.defaultParallelism)
+    if link_count <= limit:
+        return _search_in_tasks(grouped, tasks)
+
+    is_large = F.col("size") > limit
+    sized = with_group_totals(materialize(grouped), ["component"], size=F.count("*"))
+    sized, any_large = materialize_measured(sized, F.bool_or(is_large))
+    found = [_search_in_tasks(sized.where(~is_large), tasks)]
     if any_large:
-        found += _search_hop_by_hop(sized.where("is_large"))
+        found.extend(_search_hop_by_hop(sized.where(is_large), limit))
     return reduce(DataFrame.unionByName, found)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
-def _contract(edges: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
+
+def _edges_between(leaders: DataFrame, edges: DataFrame) -> DataFrame:
     contracted = edges
     for end in ("a", "b"):
-        leader_of_end = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
-        contracted = spread_join(contracted, leader_of_end, [end], "inner", key_rows=edges, row_count=size)
+        contracted = spread_join(contracted, leaders.toDF(end, f"leader_{end}"), [end], "inner", key_rows=edges)
+    ends = ("leader_a", "leader_b")
     crossing = contracted.where("leader_a != leader_b")
-    return crossing.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
+    return crossing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    """The components of edges that have been counted and fit one task."""
 
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
-        def root(node):
+        def root(node: int) -> int:
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = parents[parent]
                 node = parent
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
                 parents[root(a)] = root(b)
         nodes = list(parents)
         columns = {"node": nodes, "component": [root(node) for node in nodes]}
         yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+
 
+def _search_in_tasks(links: DataFrame, tasks: int, first_hop: int = 1) -> DataFrame:
+    """Breadth-first search within bundles of whole components, none of which is too large for a task."""
 
-def _search_in_tasks(links: DataFrame, size: int, limit: int) -> DataFrame:
-    def breadth_first(table: pa.Table) -> pa.Table:
-        nodes_of, ties_of, frontier = defaultdict(list), defaultdict(list), {}
-        for node, tie, source in zip(*(table[name].to_pylist() for name in ("node", "tie", "source"))):
+    def search(bundle: pa.Table) -> pa.Table:
+        nodes_of, ties_of, starts = defaultdict(list), defaultdict(list), set()
+        for node, tie, source in zip(*(bundle[name].to_pylist() for name in ("node", "tie", "source")), strict=True):
             nodes_of[tie].append(node)
             ties_of[node].append(tie)
             if source is not None:
-                frontier[tie] = source
+                starts.add((first_hop, source, tie))
         # The queue stays ordered by hops and source, so the first visit to a node is its best.
-        queue = sorted((1, source, tie) for tie, source in frontier.items())
-        found = []
+        queue, found = sorted(starts), []
         for hops, source, tie in queue:
             for node in nodes_of.pop(tie, ()):
                 if node in ties_of:
@@ -111,19 +128,22 @@ def _search_in_tasks(links: DataFrame, size: int, limit: int) -> DataFrame:
         found.extend({"node": node} for node in ties_of)
         return pa.Table.from_pylist(found, pa.schema({"node": pa.int64(), "hops": pa.int32(), "source": pa.int64()}))
 
-    bundles = max(size // limit + 1, links.sparkSession.sparkContext.defaultParallelism)
-    bundled = links.selectExpr("node", "tie", "source", f"pmod(xxhash64(component), {bundles}) AS bundle")
-    return bundled.groupBy("bundle").applyInArrow(breadth_first, "node bigint, hops int, source bigint")
+    bundled = links.select("node", "tie", "source", F.pmod(F.xxhash64("component"), tasks).alias("bundle"))
+    return bundled.groupBy("bundle").applyInArrow(search, "node bigint, hops int, source bigint")
 
 
-def _search_hop_by_hop(links: DataFrame) -> list[DataFrame]:
-    found = []
-    while True:
-        reached = links.selectExpr("node", "tie", "min(source) OVER (PARTITION BY node) AS reached_from")
-        passed_on = reached.selectExpr("*", "min(reached_from) OVER (PARTITION BY tie) AS source")
-        step, advanced = materialize_measured(passed_on, F.count("reached_from"))
+def _search_hop_by_hop(links: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """Yield the nodes that each hop reaches, until the links that are left fit a task or lead nowhere."""
+    for hops in count(1):
+        reached = links.withColumn("reached_from", F.min("source").over(Window.partitionBy("node")))
+        passed_on = reached.withColumn("source", F.min("reached_from").over(Window.partitionBy("tie")))
+        progress = F.array(F.count("reached_from"), F.count_if(F.isnull("reached_from")))
+        step, (advanced, left) = materialize_measured(passed_on, progress)
         if not advanced:
-            return [*found, step.selectExpr("node", "NULL AS hops", "source").distinct()]
-        arrivals = step.where("reached_from IS NOT NULL")
-        found.append(arrivals.selectExpr("node", f"{len(found) + 1} AS hops", "reached_from AS source").distinct())
-        links = step.where("reached_from IS NULL")
+            yield step.select("node", F.lit(None).alias("hops"), "source").distinct()
+            return
+        arrivals, links = step.where("reached_from IS NOT NULL"), step.where("reached_from IS NULL")
+        yield arrivals.select("node", F.lit(hops).alias("hops"), F.col("reached_from").alias("source")).distinct()
+        if left <= limit:
+            yield _search_in_tasks(links, tasks=1, first_hop=hops + 1)
+            return

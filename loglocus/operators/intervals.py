@@ -12,51 +12,51 @@ BIGINT_MAX = 2**63 - 1
 
 def merge_intervals(intervals: DataFrame) -> DataFrame:
     """Join intervals that overlap or touch; ``parts`` counts those that went into each result."""
-    starts = intervals.groupBy("ip_from").agg(F.expr("max(ip_to) AS ip_to"), F.expr("count(*) AS parts"))
-    opens_run = "reach IS NULL OR try_subtract(ip_from, 1) > reach"
-    scanned = (
-        OrderedRows.by(starts, "ip_from")
-        .before(reach=largest("ip_to"))
-        .before(run_start=largest(f"if({opens_run}, ip_from, NULL)"))
-    )
-    return scanned.rows.groupBy(F.expr(f"if({opens_run}, ip_from, run_start) AS ip_from")).agg(
-        F.expr("max(ip_to) AS ip_to"), F.expr("sum(parts) AS parts")
+    starts = intervals.groupBy("ip_from").agg(F.max("ip_to").alias("ip_to"), F.count("*").alias("parts"))
+    opens_run = F.isnull("reach") | (F.try_subtract("ip_from", F.lit(1)) > F.col("reach"))
+    opened = F.when(opens_run, F.col("ip_from"))
+    scanned = OrderedRows.by(starts, "ip_from").before(reach=largest("ip_to")).before(last_opened=largest(opened))
+    return scanned.rows.groupBy(F.coalesce(opened, "last_opened").alias("ip_from")).agg(
+        F.max("ip_to").alias("ip_to"), F.sum("parts").alias("parts")
     )
 
 
 def boundaries(intervals: DataFrame) -> DataFrame:
     """Every ``position`` at which an interval begins or has just ended. Nothing changes in between."""
-    ends = intervals.selectExpr("explode(array(ip_from, try_add(ip_to, 1))) AS position")
+    ends = intervals.select(F.explode(F.array("ip_from", F.try_add("ip_to", F.lit(1)))).alias("position"))
     return ends.where("position IS NOT NULL").distinct()
 
 
 def constant_runs(steps: DataFrame, values: Sequence[str]) -> DataFrame:
     """The longest intervals of equal ``values``, where each step holds from its ``position`` to the next."""
-    value = f"struct({', '.join(values)})"
+    value = F.struct(*values)
     changes = (
         OrderedRows.by(steps.select("position", *values), "position")
-        .before(previous=largest(f"struct(position, {value} AS value)"))
-        .where(f"previous.value IS DISTINCT FROM {value}")
+        .before(previous=largest(F.struct("position", value.alias("value"))))
+        .where(~value.eqNullSafe(F.col("previous.value")))
         .after(next_change=smallest("position"))
     )
-    return changes.rows.selectExpr("position AS ip_from", f"coalesce(next_change - 1, {BIGINT_MAX}) AS ip_to", *values)
+    end = F.coalesce(F.col("next_change") - 1, F.lit(BIGINT_MAX))
+    return changes.rows.select(F.col("position").alias("ip_from"), end.alias("ip_to"), *values)
 
 
 def aligned_blocks(intervals: DataFrame) -> DataFrame:
-    """Cover intervals of 32-bit addresses with the fewest aligned blocks: ``block_start``, ``prefix_length``.
+    """Cover intervals of 32-bit addresses with the fewest aligned blocks.
 
-    Of the blocks of one size inside an interval, only the first and the last can lack the sibling
-    with which they would make a larger block.
+    Each interval becomes rows with ``block_start``, ``prefix_length`` and ``addresses``. Of the
+    blocks of one size inside an interval, only the first and the last can lack the sibling with
+    which they would make a larger block, so only these two are looked at.
     """
     sizes = intervals.selectExpr("*", "explode(sequence(0, length(bin(ip_to - ip_from + 1)) - 1)) AS bits")
     inside = sizes.selectExpr(
         "*", "shiftright(ip_from - 1, bits) + 1 AS first_block", "shiftright(ip_to + 1, bits) - 1 AS last_block"
-    ).where("first_block <= last_block")
-    unpaired = inside.selectExpr(
-        "*",
-        """explode(array(if(first_block % 2 = 1, first_block, NULL),
-                         if(last_block % 2 = 0, last_block, NULL))) AS block""",
-    ).where("block IS NOT NULL")
-    return unpaired.selectExpr(
-        *intervals.columns, "shiftleft(block, bits) AS block_start", "32 - bits AS prefix_length"
+    )
+    first, last = F.col("first_block"), F.col("last_block")
+    unpaired = F.explode(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
+    blocks = inside.where(first <= last).withColumn("block", unpaired).where("block IS NOT NULL")
+    return blocks.selectExpr(
+        *intervals.columns,
+        "shiftleft(block, bits) AS block_start",
+        "32 - bits AS prefix_length",
+        "shiftleft(1L, bits) AS addresses",
     )

@@ -8,38 +8,43 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loglocus.functions import ColumnOrName
 from loglocus.workspace import materialize, materialize_measured
 
 
 class Fold(NamedTuple):
-    """An aggregate over the SQL expression ``value``, and how two partial results combine."""
+    """An aggregate over ``value``, and how two of its partial results combine."""
 
-    value: str
-    aggregate: Callable[[Column], Column]
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def total(value: str) -> Fold:
+def total(value: ColumnOrName) -> Fold:
     """The sum of ``value``, 0 over no rows."""
     return Fold(value, F.sum, lambda one, another: F.zeroifnull(one) + F.zeroifnull(another))
 
 
-def smallest(value: str) -> Fold:
+def smallest(value: ColumnOrName) -> Fold:
     """The least ``value``, null over no rows."""
     return Fold(value, F.min, F.least)
 
 
-def largest(value: str) -> Fold:
+def largest(value: ColumnOrName) -> Fold:
     """The greatest ``value``, null over no rows."""
     return Fold(value, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in one global order, to which aggregates of all earlier or later rows can be added."""
+    """Rows in one global order, to which aggregates of all earlier or later rows can be added.
+
+    For example, ``OrderedRows.by(counts, "ip").before(lower=total("views")).rows`` gives each
+    address the views of all lower ones.
+    """
 
     sliced: DataFrame
     order: Sequence[str]
@@ -58,8 +63,8 @@ class OrderedRows:
         """The rows with all columns added so far."""
         return self.sliced.drop("_slice")
 
-    def where(self, condition: str) -> Self:
-        """Keep the rows that meet a SQL condition."""
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def before(self, **folds: Fold) -> Self:
@@ -71,21 +76,23 @@ class OrderedRows:
         return self._scan(folds, F.desc)
 
     def _scan(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> Self:
-        earlier = (Window.unboundedPreceding, -1)
-        in_slice = Window.partitionBy("_slice").orderBy(*map(direction, self.order)).rowsBetween(*earlier)
-        partial = {name: fold.aggregate(F.expr(fold.value)) for name, fold in folds.items()}
-        scanned = self.sliced.withColumns({name: value.over(in_slice) for name, value in partial.items()})
+        in_slice = _earlier_rows(Window.partitionBy("_slice").orderBy(*map(direction, self.order)))
+        own = {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
+        scanned = self._with_carry(self.sliced.withColumns(own), folds, direction)
+        combined = {name: fold.combine(F.col(f"_carry.{name}"), F.col(name)) for name, fold in folds.items()}
+        return replace(self, sliced=scanned.withColumns(combined).drop("_carry"))
+
+    def _with_carry(self, rows: DataFrame, folds: dict[str, Fold], direction: Callable[[str], Column]) -> DataFrame:
+        """Add the struct ``_carry``: each fold taken over all the slices before the row's own."""
         if not self.has_cuts:
-            alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()}
-            return replace(self, sliced=scanned.withColumns(alone))
+            return rows.withColumn("_carry", F.struct(*(F.lit(None).alias(name) for name in folds)))
+        summaries = self.sliced.groupBy("_slice").agg(
+            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        )
         # This window and broadcast hold one row per shuffle partition.
-        over_slices = Window.orderBy(direction("_slice")).rowsBetween(*earlier)
-        summaries = self.sliced.groupBy("_slice").agg(*(value.alias(name) for name, value in partial.items()))
-        carried = (fold.aggregate(F.col(name)).over(over_slices).alias(name) for name, fold in folds.items())
-        carries = summaries.select("_slice", F.struct(*carried).alias("_carry"))
-        combined = {name: fold.combine(F.col(f"_carry.{name}"), F.col(name)) for name, fold in folds.items()}
-        joined = scanned.join(F.broadcast(carries), "_slice", "left")
-        return replace(self, sliced=joined.withColumns(combined).drop("_carry"))
+        earlier_slices = _earlier_rows(Window.orderBy(direction("_slice")))
+        carry = F.struct(*(fold.aggregate(name).over(earlier_slices).alias(name) for name, fold in folds.items()))
+        return rows.join(F.broadcast(summaries.select("_slice", carry.alias("_carry"))), "_slice", "left")
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:
@@ -93,9 +100,21 @@ def sort_and_number(rows: DataFrame, order: Sequence[str], position: str) -> Dat
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     # This window and broadcast hold one row per shuffle partition.
-    sizes = sliced.groupBy("_slice").agg(F.expr("count(*) AS size"), F.expr("max(_serial) AS last"))
-    offsets = sizes.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last AS _offset")
-    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, F.expr("_serial + _offset").alias(position))
+    last_position = F.sum("size").over(Window.orderBy("_slice"))
+    offsets = sizes.select("_slice", (last_position - F.col("last_serial")).alias("_offset"))
+    numbered = sliced.join(F.broadcast(offsets), "_slice")
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(position))
+
+
+def number_runs(rows: DataFrame, value: Column, window: WindowSpec) -> DataFrame:
+    """Add ``run``, which rises by one wherever ``value`` changes along an ordered window of bounded size."""
+    marked = rows.withColumn("_changed", ~value.eqNullSafe(F.lag(value).over(window)))
+    return marked.withColumn("run", F.count_if("_changed").over(window)).drop("_changed")
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,46 +1,83 @@
-"""Summaries of 32-bit addresses as network prefixes of mixed lengths."""
+"""Summaries of 32-bit addresses as network prefixes of mixed lengths. A *network* is a /16 block."""
+
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglocus.functions.addresses import block_start
+from loglocus.functions.aggregates import sum_or_zero
 from loglocus.workspace import materialize_measured
 
+NETWORK_LENGTH = 16
+
 
 def heavy_prefixes(counts: DataFrame, one_in: int) -> DataFrame:
     """The hierarchical heavy hitters of distinct ``ip`` with ``views``, exactly.
 
     A block is reported if at least one view in ``one_in`` lies in it and in no smaller reported
     block. The columns are ``block_start``, ``prefix_length``, ``views`` and ``own_views``.
+
+    At most ``one_in`` blocks of a length can hold that many views. This bounds both the broadcast
+    of busy networks and the candidates that meet in the last task.
     """
-    counts, all_views = materialize_measured(counts.select("ip", "views"), F.sum("views"))
-    threshold = max(-(-(all_views or 0) // one_in), 1)
-    networks = counts.groupBy(F.expr("ip & -65536 AS ip")).agg(F.expr("sum(views) AS views"))
-    # At most ``one_in`` blocks of a length reach the threshold. That bounds this broadcast, and the
-    # candidates that meet in the last task.
-    busy = F.broadcast(networks.where(f"views >= {threshold}").selectExpr("ip AS network"))
-    in_busy = counts.join(busy, F.expr("(ip & -65536) = network"), "left_semi")
-    by_length = in_busy.selectExpr("*", "explode(sequence(17, 32)) AS prefix_length").unionByName(
-        networks.selectExpr("*", "explode(sequence(0, 16)) AS prefix_length")
+    counts, all_views = materialize_measured(counts.select("ip", "views"), sum_or_zero("views"))
+    threshold = max((all_views + one_in - 1) // one_in, 1)
+    is_heavy, network = F.col("views") >= threshold, block_start("ip", NETWORK_LENGTH)
+
+    networks = counts.groupBy(network.alias("ip")).agg(F.sum("views").alias("views"))
+    busy_networks = networks.where(is_heavy).select(F.col("ip").alias("busy"))
+    in_busy_networks = counts.join(F.broadcast(busy_networks), network == F.col("busy"), "left_semi")
+    wide = _for_each_length(networks, 0, NETWORK_LENGTH)
+    narrow = _for_each_length(in_busy_networks, NETWORK_LENGTH + 1, 32)
+    blocks = (
+        wide.unionByName(narrow)
+        .groupBy(block_start("ip", "prefix_length").alias("block_start"), "prefix_length")
+        .agg(F.sum("views").alias("views"))
     )
-    candidates = (
-        by_length.groupBy(F.expr("ip & shiftleft(-1L, 32 - prefix_length) AS block_start"), "prefix_length")
-        .agg(F.expr("sum(views) AS views"))
-        .where(f"views >= {threshold}")
+    return _discount_nested(blocks.where(is_heavy), threshold)
+
+
+def pure_prefixes(labelled: DataFrame) -> DataFrame:
+    """The largest blocks, up to /16, in which all of the distinct ``ip`` have the same ``label``.
+
+    An address with a null label spoils every block around it. The columns are ``block_start``,
+    ``prefix_length``, ``label`` and ``ips``. Each address takes the shortest prefix that parts it
+    from its *rivals*, the nearest addresses on either side with another label.
+    """
+    rows = labelled.select("ip", "label", block_start("ip", NETWORK_LENGTH).alias("network"))
+    rows = _with_rival(rows, "rival_below", F.asc("ip"))
+    rows = _with_rival(rows, "rival_above", F.desc("ip"))
+    prefix_length = F.greatest(F.lit(NETWORK_LENGTH), _parting_length("rival_below"), _parting_length("rival_above"))
+    return (
+        rows.where("label IS NOT NULL")
+        .withColumn("prefix_length", prefix_length)
+        .groupBy("network", block_start("ip", "prefix_length").alias("block_start"), "prefix_length", "label")
+        .agg(F.count("*").alias("ips"))
+        .drop("network")
     )
 
-    def discount(batches):
+
+def _for_each_length(rows: DataFrame, shortest: int, longest: int) -> DataFrame:
+    return rows.withColumn("prefix_length", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+
+
+def _discount_nested(candidates: DataFrame, threshold: int) -> DataFrame:
+    """Go from small blocks to large, keeping those that stay heavy without the kept blocks inside them."""
+
+    def discount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [block for batch in batches for block in batch.to_pylist()]
-        claimed, reported = {}, []
-        for block in sorted(blocks, key=lambda block: -block["prefix_length"]):
+        claimed, reported = Counter(), []
+        for block in sorted(blocks, key=lambda block: block["prefix_length"], reverse=True):
             length = block["prefix_length"]
             prefix = block["block_start"] >> (32 - length)
-            inside = claimed.get((length, prefix), 0)
-            if block["views"] - inside >= threshold:
-                reported.append({**block, "own_views": block["views"] - inside})
-                inside = block["views"]
-            parent = (length - 1, prefix >> 1)
-            claimed[parent] = claimed.get(parent, 0) + inside
+            own_views = block["views"] - claimed[length, prefix]
+            if own_views >= threshold:
+                reported.append({**block, "own_views": own_views})
+                claimed[length, prefix] += own_views
+            claimed[length - 1, prefix >> 1] += claimed[length, prefix]
         if reported:
             yield pa.RecordBatch.from_pylist(reported)
 
@@ -48,22 +85,15 @@ def heavy_prefixes(counts: DataFrame, one_in: int) -> DataFrame:
     return candidates.repartition(1).mapInArrow(discount, schema)
 
 
-def pure_prefixes(labelled: DataFrame) -> DataFrame:
-    """The largest blocks, up to /16, in which all of the distinct ``ip`` have the same ``label``.
+def _with_rival(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    # A network has at most 65,536 rows.
+    along = Window.partitionBy("network").orderBy(order)
+    same_label = F.lag("label").over(along) == F.col("label")
+    at_changes = rows.withColumn(name, F.when(same_label, None).otherwise(F.lag("ip").over(along)))
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_changes.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
 
-    An address with a null label spoils every block around it. The columns are ``block_start``,
-    ``prefix_length``, ``label`` and ``ips``. Each address takes the shortest prefix that parts it
-    from the nearest differing address on either side; the windows hold one /16 each.
-    """
-    upward = "PARTITION BY network ORDER BY ip"
-    downward = "PARTITION BY network ORDER BY ip DESC"
-    rows = labelled.selectExpr("ip", "label", "shiftright(ip, 16) AS network")
-    for side, window in (("below", upward), ("above", downward)):
-        rows = rows.selectExpr(
-            "*", f"if(lag(label) OVER ({window}) = label, NULL, lag(ip) OVER ({window})) AS next_{side}"
-        ).selectExpr("*", f"last(next_{side}, true) OVER ({window} ROWS UNBOUNDED PRECEDING) AS rival_{side}")
-    lengths = rows.where("label IS NOT NULL").selectExpr(
-        "*", "greatest(16, 33 - length(bin(ip ^ rival_below)), 33 - length(bin(ip ^ rival_above))) AS prefix_length"
-    )
-    block_start = F.expr("ip & shiftleft(-1L, 32 - prefix_length) AS block_start")
-    return lengths.groupBy("network", block_start, "prefix_length", "label").agg(F.expr("count(*) AS ips")).drop("network")
+
+def _parting_length(rival: str) -> Column:
+    """The shortest prefix of ``ip`` that the rival does not share."""
+    return 33 - F.length(F.bin(F.col("ip").bitwiseXOR(F.col(rival))))

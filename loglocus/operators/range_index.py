@@ -1,11 +1,8 @@
-"""Find the ranges that hold a number by equi-joins, for ranges of any width, nesting or repetition.
-
-The 64-bit line is seen at four *tiers*, whose *units* are 1, 2^16, 2^32 and 2^48 numbers wide.
-256 neighbouring units, its *slots*, make a *cell*; at the lowest tier a cell is a /24 block. A
-range is cut into the widest whole units it holds, so even one of 2^63 numbers gives only a few
-hundred pieces, and an ordinary one gives one or two. The pieces in a cell are then reduced to
-disjoint ones. A number lies in one cell per tier, and so meets at most one row per tier: a lookup
-never multiplies rows and never compares a number with a range that lies elsewhere.
+"""Look numbers up in a table of ranges by equi-joins, however wide, nested or repeated the ranges are.
+
+The ranges are cut into the pieces of :mod:`loglocus.operators.cells`, and the pieces of each cell
+are reduced to disjoint ones. A number then meets at most one row per tier, so a lookup never
+multiplies rows and never compares a number with a range that lies elsewhere.
 """
 
 from abc import ABC, abstractmethod
@@ -13,163 +10,127 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglocus.operators.skew import fits_broadcast, spread_join
+from loglocus.limits import fits_broadcast
+from loglocus.operators.cells import SLOTS, TIERS, cell_and_slot, cell_pieces, tier_of
+from loglocus.operators.skew import spread_join
 from loglocus.workspace import materialize_measured
 
-TIERS = range(4)
-
-_EVERY_TIER = f"explode(sequence(0, {TIERS[-1]})) AS tier"
-_TIER_OF_CELL = f"pmod(_cell, {len(TIERS)})"
-_FIXED_ROW_BYTES = 64
-
-
-def cell_pieces(ranges: DataFrame) -> DataFrame:
-    """Cut each range into disjoint pieces, adding their ``cell``, ``first_slot`` and ``last_slot``."""
-    whole_units = (
-        ranges.selectExpr("*", _EVERY_TIER)
-        .selectExpr("*", "16 * tier AS bits", "shiftleft(1L, 16 * tier) - 1 AS rest")
-        .selectExpr(
-            "*",
-            "shiftright(ip_from, bits) + if((ip_from & rest) = 0, 0, 1) AS first_unit",
-            "shiftright(ip_to, bits) - if((ip_to & rest) = rest, 0, 1) AS last_unit",
-        )
-        .where("first_unit <= last_unit")
-    )
-    # Only the two ends can fall short of a unit of the next tier, which takes everything else.
-    ends = (
-        whole_units.selectExpr("*", "explode(array_distinct(array(first_unit & -65536, last_unit & -65536))) AS base")
-        .selectExpr("*", "greatest(first_unit, base) AS low", "least(last_unit, base + 65535) AS high")
-        .where("high - low < 65535")
-    )
-    return ends.selectExpr("*", "explode(sequence(shiftright(low, 8), shiftright(high, 8))) AS block").selectExpr(
-        *ranges.columns,
-        f"block * {len(TIERS)} + tier AS cell",
-        "cast(greatest(low - block * 256, 0) AS int) AS first_slot",
-        "cast(least(high - block * 256, 255) AS int) AS last_slot",
-    )
-
-
-def cell_slots(rows: DataFrame, number: str) -> DataFrame:
-    """Repeat each row for every tier, adding the ``cell`` and ``slot`` of its column ``number``."""
-    return rows.selectExpr("*", _EVERY_TIER).selectExpr(
-        *rows.columns, f"{_cell(number, 'tier')} AS cell", f"{_slot(number, 'tier')} AS slot"
-    )
-
-
-def _cell(number: str, tier: int | str) -> str:
-    return f"shiftright(cast({number} AS bigint), 16 * {tier} + 8) * {len(TIERS)} + {tier}"
+# What a row of an index takes in a broadcast, and what each text adds to its own bytes.
+_ROW_BYTES = 64
+_TEXT_BYTES = 16
 
 
-def _slot(number: str, tier: int | str) -> str:
-    return f"cast(shiftright(cast({number} AS bigint), 16 * {tier}) & 255 AS int)"
+class RangeIndex(ABC):
+    """A materialized table of cells whose size is measured. Tiers that fit are broadcast, others shuffled."""
 
-
-class _CellIndex(ABC):
-    """A materialized table of cells. What fits is broadcast, tier by tier; the rest is shuffled."""
-
-    def __init__(self, cells: DataFrame, row_bytes: str):
-        sizes = ", ".join(f"sum(if({_TIER_OF_CELL} = {tier}, {row_bytes}, 0))" for tier in TIERS)
-        self._cells, measured = materialize_measured(cells, F.expr(f"array({sizes})"))
-        self._tier_bytes = {tier: size for tier, size in enumerate(measured) if size} or {0: 0}
-        self.is_broadcast = fits_broadcast(cells.sparkSession, sum(self._tier_bytes.values()))
+    def __init__(self, cells: DataFrame, row_bytes: Column):
+        tier = tier_of("_cell")
+        sizes = F.array(*(F.sum(F.when(tier == number, row_bytes)) for number in TIERS))
+        self._cells, measured = materialize_measured(cells, sizes)
+        # Empty tiers need no join, but one must remain to give the result its columns.
+        self._tier_bytes = {number: size for number, size in enumerate(measured) if size} or {0: 0}
+        self._is_broadcast = fits_broadcast(cells.sparkSession, sum(self._tier_bytes.values()))
 
     @abstractmethod
-    def attach(self, rows: DataFrame, number: str = "ip", *, skewed: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
         """Add what the index knows about each row's ``number``, keeping the rows as they are.
 
-        Pass ``skewed`` unless each number has only a few rows, as after grouping by it.
+        If one number may have very many rows, pass ``hot_keys_from``: the rows themselves, or the log
+        they were derived from. An index too large to broadcast samples it to salt the hot numbers.
         """
 
-    def tally(self, views: DataFrame) -> DataFrame:
-        """:meth:`attach` for log rows that will be aggregated; each result row stands for ``views`` rows.
+    def tally(self, rows: DataFrame, count: str = "views") -> DataFrame:
+        """:meth:`attach` for rows that will be aggregated; each result row stands for ``count`` of them.
 
-        A broadcast index is consulted as the log is scanned. Otherwise equal rows are counted
+        A broadcast index is consulted as the rows are scanned. Otherwise equal rows are counted
         first, so that a busy address crosses the shuffle once.
         """
-        if self.is_broadcast:
-            return self.attach(views.selectExpr("*", "1L AS views"))
-        return self.attach(views.groupBy(*views.columns).agg(F.count("*").alias("views")))
+        if self._is_broadcast:
+            return self.attach(rows.withColumn(count, F.lit(1)))
+        return self.attach(rows.groupBy(*rows.columns).agg(F.count("*").alias(count)), hot_keys_from=rows)
 
-    def _probe(self, rows: DataFrame, number: str, skewed: bool, holds_slot: str, answer: str) -> DataFrame:
+    def _probe(
+        self, rows: DataFrame, number: str, hot_keys_from: DataFrame | None, holds_slot: Column, answer: str
+    ) -> DataFrame:
         """Add ``_answer``: the least ``answer`` among the cell rows that hold the number, or null."""
-        holds = F.expr(holds_slot)
-        in_cell = F.expr(f"_at = _cell AND {holds_slot}")
-        probed = rows.selectExpr("*", "NULL AS _answer")
+        holds_number = (F.col("_at") == F.col("_cell")) & holds_slot
+        probed = rows.withColumn("_answer", F.lit(None))
         for tier, size in self._tier_bytes.items():
-            position = (f"{_cell(number, tier)} AS _at", f"{_slot(number, tier)} AS _slot")
-            probed = probed.selectExpr("*", *position)
+            cell, slot = cell_and_slot(number, tier)
+            probed = probed.withColumns({"_at": cell, "_slot": slot})
             # When all tiers fit, they share one broadcast of the whole table.
-            cells = self._cells if self.is_broadcast else self._cells.where(f"{_TIER_OF_CELL} = {tier}")
-            if fits_broadcast(rows.sparkSession, size):
-                probed = probed.join(F.broadcast(cells), in_cell, "left")
-            elif tier == 0 and not skewed:
-                probed = probed.join(cells.hint("merge"), in_cell, "left")
+            cells = self._cells if self._is_broadcast else self._cells.where(tier_of("_cell") == tier)
+            if self._is_broadcast or fits_broadcast(rows.sparkSession, size):
+                probed = probed.join(F.broadcast(cells), holds_number, "left")
+            elif tier == 0 and hot_keys_from is None:
+                probed = probed.join(cells.hint("merge"), holds_number, "left")
             else:
                 # Above the lowest tier, even distinct numbers can all lie in one cell.
+                keys = (rows if hot_keys_from is None else hot_keys_from).select(cell.alias("_at"))
                 cells = cells.withColumnRenamed("_cell", "_at")
-                probed = spread_join(probed, cells, ["_at"], condition=holds, key_rows=rows.selectExpr(*position))
-            probed = probed.withColumn("_answer", F.expr(f"least(_answer, {answer})"))
-            probed = probed.drop("_at", "_slot", *self._cells.columns)
+                probed = spread_join(probed, cells, ["_at"], condition=holds_slot, key_rows=keys)
+            probed = probed.withColumn("_answer", F.least("_answer", answer)).drop("_at", "_slot", *cells.columns)
         return probed
 
 
-class RangeCover(_CellIndex):
-    """Tells whether any range holds a number. Each cell is a 256-bit map of its slots."""
+class RangeCover(RangeIndex):
+    """Tells whether any range holds a number. Each cell is a map of its slots in four 64-bit words."""
 
     def __init__(self, ranges: DataFrame):
-        words = [
-            F.expr(
-                f"""bit_or(if(first_slot > {start + 63} OR last_slot < {start}, 0L,
-                              shiftleft(-1L, greatest(first_slot - {start}, 0))
-                              & shiftrightunsigned(-1L, greatest({start + 63} - last_slot, 0))))
-                    AS _bits{start}"""
-            )
-            for start in range(0, 256, 64)
-        ]
-        cells = cell_pieces(ranges.select("ip_from", "ip_to")).groupBy(F.expr("cell AS _cell")).agg(*words)
-        super().__init__(cells, str(_FIXED_ROW_BYTES))
-
-    def attach(self, rows: DataFrame, number: str = "ip", *, skewed: bool = False) -> DataFrame:
+        pieces = cell_pieces(ranges.select("ip_from", "ip_to"))
+        words = (F.bit_or(_slot_bits(word)).alias(f"_word{word}") for word in range(SLOTS // 64))
+        super().__init__(pieces.groupBy(F.col("cell").alias("_cell")).agg(*words), F.lit(_ROW_BYTES))
+
+    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
         """Add ``covered``, which is false for a null number."""
-        word = "CASE _slot DIV 64 WHEN 0 THEN _bits0 WHEN 1 THEN _bits64 WHEN 2 THEN _bits128 ELSE _bits192 END"
-        probed = self._probe(rows, number, skewed, f"bit_get({word}, _slot % 64) = 1", "_bits0")
-        return probed.selectExpr("* EXCEPT (_answer)", "_answer IS NOT NULL AS covered")
+        word = F.expr("CASE _slot DIV 64 WHEN 0 THEN _word0 WHEN 1 THEN _word1 WHEN 2 THEN _word2 ELSE _word3 END")
+        holds_slot = F.bit_get(word, F.col("_slot") % 64) == 1
+        probed = self._probe(rows, number, hot_keys_from, holds_slot, "_word0")
+        return probed.withColumn("covered", F.isnotnull("_answer")).drop("_answer")
 
 
-class RangeLookup(_CellIndex):
+class RangeLookup(RangeIndex):
     """Finds the range with the lowest ``line_id`` that holds a number, and its text columns ``carried``."""
 
     def __init__(self, ranges: DataFrame, *carried: str):
-        pieces = (
-            cell_pieces(ranges.select("line_id", "ip_from", "ip_to"))
-            .groupBy("cell", "first_slot", "last_slot")
-            .agg(F.expr("min(line_id) AS line_id"))
-        )
-        # 256 slots allow 32,896 different pieces, which bounds the list however many ranges meet.
-        cells = pieces.groupBy("cell").agg(F.expr("collect_list(struct(first_slot, last_slot, line_id)) AS pieces"))
-        segments = (
-            cells.selectExpr(
-                "*", "sort_array(array_union(pieces.first_slot, transform(pieces, p -> p.last_slot + 1))) AS cuts"
-            )
-            .selectExpr(
-                "cell AS _cell",
-                """inline(transform(cuts, (cut, i) -> struct(
-                       cut AS _first_slot,
-                       get(cuts, i + 1) - 1 AS _last_slot,
-                       array_min(transform(pieces, p -> if(p.first_slot <= cut AND cut <= p.last_slot,
-                                                           p.line_id, NULL))) AS line_id)))""",
-            )
-            .where("line_id IS NOT NULL")
-        )
+        segments = _first_line_segments(cell_pieces(ranges.select("line_id", "ip_from", "ip_to")))
         if carried:
             segments = segments.join(ranges.select("line_id", *carried), "line_id", "left")
-        text_bytes = [f"16L + coalesce(octet_length(_range.{name}), 0)" for name in carried]
-        super().__init__(
-            segments.select("_cell", "_first_slot", "_last_slot", F.struct("line_id", *carried).alias("_range")),
-            " + ".join([str(_FIXED_ROW_BYTES), *text_bytes]),
-        )
+        cells = segments.select("_cell", "_first_slot", "_last_slot", F.struct("line_id", *carried).alias("_range"))
+        text_bytes = (_TEXT_BYTES + F.zeroifnull(F.octet_length(f"_range.{name}")) for name in carried)
+        super().__init__(cells, sum(text_bytes, start=F.lit(_ROW_BYTES)))
 
-    def attach(self, rows: DataFrame, number: str = "ip", *, skewed: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
         """Add ``line_id`` and the carried columns, all null where no range holds the number."""
-        probed = self._probe(rows, number, skewed, "_first_slot <= _slot AND _slot <= _last_slot", "_range")
-        return probed.selectExpr("* EXCEPT (_answer)", "_answer.*")
+        holds_slot = F.col("_slot").between(F.col("_first_slot"), F.col("_last_slot"))
+        return self._probe(rows, number, hot_keys_from, holds_slot, "_range").select("*", "_answer.*").drop("_answer")
+
+
+def _slot_bits(word: int) -> Column:
+    """The bits that a piece sets in one of the words of its cell."""
+    low, high = 64 * word, 64 * word + 63
+    return F.expr(
+        f"""CASE WHEN last_slot < {low} OR first_slot > {high} THEN 0L
+                 ELSE shiftleft(-1L, greatest(first_slot - {low}, 0))
+                      & shiftrightunsigned(-1L, greatest({high} - last_slot, 0)) END"""
+    )
+
+
+def _first_line_segments(pieces: DataFrame) -> DataFrame:
+    """Cut each cell wherever a piece begins or ends, and give each segment the lowest line that holds it."""
+    distinct = pieces.groupBy("cell", "first_slot", "last_slot").agg(F.min("line_id").alias("line_id"))
+    # 256 slots allow 32,896 different pieces, which bounds the list however many ranges meet in a cell.
+    cells = distinct.groupBy("cell").agg(F.collect_list(F.struct("first_slot", "last_slot", "line_id")).alias("pieces"))
+    cuts = F.sort_array(F.array_union("pieces.first_slot", F.transform("pieces", lambda piece: piece.last_slot + 1)))
+
+    def segment(cut: Column, index: Column) -> Column:
+        holders = F.filter("pieces", lambda piece: cut.between(piece.first_slot, piece.last_slot))
+        last_slot = F.get("cuts", index + 1) - 1
+        line_id = F.array_min(holders.line_id)
+        return F.struct(cut.alias("_first_slot"), last_slot.alias("_last_slot"), line_id.alias("line_id"))
+
+    return (
+        cells.withColumn("cuts", cuts)
+        .select(F.col("cell").alias("_cell"), F.inline(F.transform("cuts", segment)))
+        .where("line_id IS NOT NULL")
+    )

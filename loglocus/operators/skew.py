@@ -1,31 +1,44 @@
-"""Joins and group filters for data in which one key may hold most of the rows."""
+"""Joins and group operations for data in which one key may hold most of the rows.
 
-import operator
+A key is *hot* if it has more rows than one task should be given. Hot keys are found in a sample.
+The sample only chooses the plan: every row is processed whether or not its key was found.
+"""
+
+import math
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES_SETTING = "spark.loglocus.broadcastBytes"
-ROWS_PER_TASK_SETTING = "spark.loglocus.rowsPerTask"
+from loglocus.functions import ColumnOrName
+from loglocus.limits import rows_per_task
+
+# Only the hottest keys are treated apart. Any other has less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+# How often a key that is just hot is expected to occur in the sample.
+_SAMPLE_HITS = 100
 
-_DEFAULT_BROADCAST_BYTES = 128 * 2**20
-_DEFAULT_ROWS_PER_TASK = 500_000
-# Bounds the broadcast list of hot keys. Keys that are less hot are simply joined unsplit.
-_MAX_HOT_KEYS = 10_000
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A condition that holds for the rows with a hot key, and how many tasks the hottest key needs."""
 
-def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    condition: Column
+    tasks: int
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one group a single task may be given."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot values of ``keys``, or None if there are none. This reads the keys but shuffles only a sample."""
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(_SAMPLE_HITS / limit, 1.0)
+    fingerprint = F.xxhash64(*keys)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
+    hottest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return None
+    tasks = math.ceil(hottest[0]["count"] / fraction / limit)
+    return HotKeys(fingerprint.isin([row.fingerprint for row in hottest]), tasks)
 
 
 def spread_join(
@@ -36,42 +49,44 @@ def spread_join(
     *,
     condition: Column | None = None,
     key_rows: DataFrame | None = None,
-    row_count: int | None = None,
 ) -> DataFrame:
-    """A left or inner equi-join that spreads each hot key of ``rows`` over as many tasks as it needs.
+    """A left or inner equi-join that salts the hot keys of ``rows``, and only those.
 
-    Only the rows of ``other`` that have a hot key are copied. ``condition`` further restricts the
-    matches. Finding the hot keys takes a pass over the keys: ``key_rows`` can offer a cheaper source
-    of them, and a known ``row_count`` that one task can take skips it.
+    ``condition`` further restricts the matches. ``rows`` is read twice, unless ``key_rows`` offers
+    a cheaper source of the same keys.
     """
-    matches = [F.col(key) == F.col(f"_other{key}") for key in keys]
-    if row_count is None or row_count > rows_per_task(rows.sparkSession):
-        hot = F.broadcast(_hot_keys(rows if key_rows is None else key_rows, keys))
-        is_hot = F.xxhash64(*keys) == F.col("_hot_key")
+    if hot := find_hot_keys(rows if key_rows is None else key_rows, keys):
         # Unlike a random number, a row's partition is the same when a lost task is run again.
-        salt = F.expr("coalesce(spark_partition_id() % _ways, 0)")
-        every_salt = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
-        rows = rows.join(hot, is_hot, "left").withColumn("_salt", salt).drop("_hot_key", "_ways")
-        other = other.join(hot, is_hot, "left").withColumn("_other_salt", every_salt).drop("_hot_key", "_ways")
-        matches.append(F.expr("_salt = _other_salt"))
+        rows = rows.withColumn("_salt", F.when(hot.condition, F.spark_partition_id() % hot.tasks).otherwise(0))
+        last_salt = F.when(hot.condition, hot.tasks - 1).otherwise(0)
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other_key) for key, other_key in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    renamed = {key: f"_other{key}" for key in keys}
-    joined = rows.join(other.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
-    return joined.drop("_salt", "_other_salt", *renamed.values())
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], *totals: Column, row_count: int | None = None
-) -> DataFrame:
-    """Add aggregates of its group to every row, like a window that never gathers a group in one task.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of its group to every row, without gathering a hot group in one task.
 
-    Keys must not be null. ``rows`` is read more than once, so materialize it if it is costly.
+    Ordinary groups use a window. Hot groups are aggregated apart, and their rows stay where they
+    are. ``rows`` is read more than once, so materialize it if it is costly.
     """
-    return spread_join(rows, rows.groupBy(*keys).agg(*totals), keys, "inner", row_count=row_count)
-
-
-def first_in_group(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int, position: str) -> DataFrame:
+    in_group = Window.partitionBy(*keys)
+    windowed = {name: total.over(in_group) for name, total in totals.items()}
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumns(windowed)
+    hot_rows = rows.where(hot.condition).withColumn("_group", F.struct(*keys))
+    hot_totals = hot_rows.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    # This broadcast has one row per hot key.
+    completed = hot_rows.join(F.broadcast(hot_totals), "_group").drop("_group")
+    return rows.where(~hot.condition).withColumns(windowed).unionByName(completed)
+
+
+def first_in_group(rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, position: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``.
 
     Spark applies such a limit before the shuffle as well as after it, up to the size set in
@@ -79,7 +94,7 @@ def first_in_group(rows: DataFrame, key: str, order: Sequence[Column | str], lim
     of a group, however large the group is.
     """
     numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return numbered.where(f"{position} <= {limit}")
+    return numbered.where(F.col(position) <= limit)
 
 
 def small_groups(rows: DataFrame, key: str, limit: int, size: str) -> DataFrame:
@@ -89,11 +104,5 @@ def small_groups(rows: DataFrame, key: str, limit: int, size: str) -> DataFrame:
         evidence = first_in_group(rows, key, [key], limit + 1, "_position").drop("_position")
         sized = evidence.withColumn(size, F.count("*").over(Window.partitionBy(key)))
     else:
-        sized = with_group_totals(rows, [key], F.count("*").alias(size))
-    return sized.where(f"{size} <= {limit}")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
-    ways = counts.selectExpr("_hot_key", f"ceil(count / {rows_per_task(rows.sparkSession)}) AS _ways")
-    return ways.where("_ways > 1").orderBy(F.desc("_ways"), "_hot_key").limit(_MAX_HOT_KEYS)
+        sized = with_group_totals(rows, [key], **{size: F.count("*")})
+    return sized.where(F.col(size) <= limit)

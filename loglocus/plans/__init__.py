@@ -13,3 +13,5 @@ from datetime import date
 # The month that the monthly queries report on, and the day on which its directory is published.
 YEAR, MONTH = "2018", "07"
 RUN_DATE = date(2018, 8, 5)
+# The month against which that directory is checked afterwards.
+NEXT_MONTH = "08"

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import archive, directory
 from loglocus.jobs.ad_log import valid_records
+from loglocus.jobs.place_history import PlaceHistory, run_changes
+from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.plans import MONTH, RUN_DATE, YEAR, sql
 from loglocus.sources.tables import read_log, read_table
 from loglocus.workspace import scratch_folder
@@ -37,7 +39,7 @@ SELECT line_id, run_date, status, kept[1] AS ip, kept[2] AS city_name, kept[3] A
 
 def directory_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge one month's directory into the standing one, and return it with the outcome of each row."""
-    standing = archive.StandingDirectory(spark, output or scratch_folder(spark))
+    standing = StandingDirectory(spark, output or scratch_folder(spark))
     standing.start_from(read_table(spark, tables, "past_entries"))
     requests = read_log(spark, tables, "ad_requests").month(YEAR, MONTH)
     return standing.merge(directory.entries(valid_records(requests)), RUN_DATE)
@@ -55,7 +57,7 @@ FROM entries WHERE ip NOT IN (SELECT ip FROM standing WHERE run_date > DATE '{RU
 
 def directory_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store and return the history of each address's place, with its periods of validity."""
-    history = archive.PlaceHistory(spark, output or scratch_folder(spark))
+    history = PlaceHistory(spark, output or scratch_folder(spark))
     history.merge(read_table(spark, tables, "past_entries"))
     return history.read()
 
@@ -70,3 +72,21 @@ numbered AS (
 SELECT ip, city_name, region_name, min(run_date) AS valid_from,
        lead(min(run_date)) OVER (PARTITION BY ip ORDER BY min(run_date)) AS valid_to, count(*) AS observations
 FROM numbered GROUP BY ip, city_name, region_name, series"""
+
+
+def directory_run_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """How many addresses each published run adds, moves, confirms or leaves ambiguous."""
+    return run_changes(read_table(spark, tables, "past_entries"))
+
+
+DIRECTORY_RUN_CHANGES_SQL = """
+WITH listed AS (
+    SELECT ip, run_date, count(DISTINCT place) AS places, min(place) AS place
+    FROM (SELECT *, to_json([city_name, region_name])::VARCHAR AS place FROM past_entries) GROUP BY ALL)
+SELECT listed.run_date, count(*) AS listed_ips, count(*) FILTER (listed.places > 1) AS ambiguous_ips,
+       count(*) FILTER (listed.places = 1 AND earlier.ip IS NULL) AS new_ips,
+       count(*) FILTER (listed.places = 1 AND listed.place != earlier.place) AS moved_ips,
+       count(*) FILTER (listed.places = 1 AND listed.place = earlier.place) AS unchanged_ips
+FROM listed ASOF LEFT JOIN (FROM listed WHERE places = 1) AS earlier
+    ON listed.ip = earlier.ip AND listed.run_date > earlier.run_date
+GROUP BY 1"""

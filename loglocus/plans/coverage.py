@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglocus.jobs import coverage
+from loglocus.jobs import coverage, visits
 from loglocus.jobs.backfill import CoverageBackfill
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import MONTH, YEAR, sql
@@ -131,3 +131,18 @@ SELECT strftime(start, '%Y-%m') AS view_month, covered, count(*) AS active_ips,
        count(*) FILTER (EXISTS (
            SELECT 1 FROM active e WHERE e.ip = a.ip AND e.start + INTERVAL 1 MONTH = a.start)) AS retained_ips
 FROM active a GROUP BY 1, 2"""
+
+
+def visit_coverage_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily coverage counted in visits rather than page views, so that a few busy clients do not decide it."""
+    return visits.daily_visit_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
+
+
+VISIT_COVERAGE_BY_DAY_SQL = f"""
+WITH {sql.VIEWS},
+first_views AS (
+    SELECT * FROM marked WHERE ip IS NOT NULL AND ts IS NOT NULL
+    QUALIFY coalesce(utc > lag(utc) OVER (PARTITION BY ip, visitor_id ORDER BY utc) + INTERVAL 30 MINUTES, true))
+SELECT utc::DATE AS visit_date, count(*) AS visits, count(*) FILTER (covered) AS covered_visits,
+       covered_visits / visits AS coverage
+FROM first_views GROUP BY 1"""

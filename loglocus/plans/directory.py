@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglocus.jobs import directory
+from loglocus.jobs import directory, directory_review
 from loglocus.jobs.ad_log import valid_binary_records, valid_records
 from loglocus.jobs.backfill import DirectoryBackfill
 from loglocus.jobs.directory import Rule
-from loglocus.plans import MONTH, RUN_DATE, YEAR, sql
+from loglocus.plans import MONTH, NEXT_MONTH, RUN_DATE, YEAR, sql
 from loglocus.sinks.exports import read_directory_csv
 from loglocus.sources.tables import read_log, read_table
 from loglocus.workspace import scratch_folder
@@ -35,7 +35,7 @@ def ip_directory_from_binary_file(spark: SparkSession, tables: str, output: str
 
 def directory_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """How much of one month's ad log each cleaning rule leaves."""
-    return directory.run_summary(read_log(spark, tables, "ad_requests").month(YEAR, MONTH))
+    return directory_review.run_summary(read_log(spark, tables, "ad_requests").month(YEAR, MONTH))
 
 
 DIRECTORY_RUN_SUMMARY_SQL = f"""
@@ -63,7 +63,7 @@ SELECT scope AS log_month, ip, city_name, region_name FROM entries WHERE scope I
 
 def overfrequent_ips(spark: SparkSession, tables: str) -> DataFrame:
     """The shared addresses that the directory leaves out for having too many distinct records."""
-    return directory.overfrequent_ips(_all_records(spark, tables))
+    return directory_review.overfrequent_ips(_all_records(spark, tables))
 
 
 OVERFREQUENT_IPS_SQL = f"""
@@ -73,7 +73,7 @@ SELECT ip, ip_records AS records, count(*) AS regions FROM keys WHERE ip_records
 
 def rare_ip_records_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """The records of addresses seen once or twice, sorted; SQL sees them as the view ``rare_ip_records``."""
-    return directory.sorted_rare_records(_all_records(spark, tables))
+    return directory_review.sorted_rare_records(_all_records(spark, tables))
 
 
 RARE_IP_RECORDS_SORTED_SQL = f"""
@@ -84,7 +84,7 @@ FROM records WHERE ip_records <= 2"""
 
 def rare_ip_preview(spark: SparkSession, tables: str) -> DataFrame:
     """The first 1000 records of addresses seen once, and of addresses seen twice."""
-    return directory.preview(_all_records(spark, tables))
+    return directory_review.preview(_all_records(spark, tables))
 
 
 RARE_IP_PREVIEW_SQL = f"""
@@ -97,7 +97,7 @@ FROM records WHERE ip_records <= 2 QUALIFY preview_position <= 1000"""
 
 def directory_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """The addresses that the directory drops because their records name two cities in one region."""
-    return directory.conflicts(_all_records(spark, tables))
+    return directory_review.conflicts(_all_records(spark, tables))
 
 
 DIRECTORY_CONFLICTS_SQL = f"""
@@ -107,7 +107,7 @@ SELECT ip, region_name, first_city, second_city FROM keys WHERE ip_records = 2 A
 
 def directory_cutoff_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """How the directory's size and conflicts change with the limit on records per address."""
-    return directory.cutoff_sweep(_all_records(spark, tables))
+    return directory_review.cutoff_sweep(_all_records(spark, tables))
 
 
 DIRECTORY_CUTOFF_SWEEP_SQL = f"""
@@ -119,7 +119,7 @@ FROM generate_series(1, 10) AS cutoffs(cutoff) LEFT JOIN keys ON ip_records <= c
 
 def ip_majority_location(spark: SparkSession, tables: str) -> DataFrame:
     """A place for each over-frequent address, by the vote of its records."""
-    return directory.majority_places(_all_records(spark, tables))
+    return directory_review.majority_places(_all_records(spark, tables))
 
 
 IP_MAJORITY_LOCATION_SQL = f"""
@@ -129,6 +129,21 @@ FROM records WHERE ip_records > 2 GROUP BY ip, city_name, region_name, ip_record
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY votes DESC, region_name, city_name) = 1"""
 
 
+def directory_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the next month's directory confirms one month's entries, by the records behind them."""
+    log = read_log(spark, tables, "ad_requests")
+    return directory_review.backtest(valid_records(log.month(YEAR, MONTH)), valid_records(log.month(YEAR, NEXT_MONTH)))
+
+
+DIRECTORY_BACKTEST_SQL = f"""
+WITH {sql.directory("ad_requests", scope=sql.LOG_MONTH)},
+later AS (SELECT * FROM entries WHERE scope = '{YEAR}_{NEXT_MONTH}')
+SELECT records, count(*) AS entries, count(*) FILTER (ip IN (SELECT ip FROM later)) AS listed_again,
+       count(*) FILTER ([ip, region_name] IN (SELECT [ip, region_name] FROM later)) AS same_region,
+       count(*) FILTER ([ip, region_name, city_name] IN (SELECT [ip, region_name, city_name] FROM later)) AS same_place
+FROM entries WHERE scope = '{YEAR}_{MONTH}' GROUP BY records"""
+
+
 def _all_records(spark: SparkSession, tables: str) -> DataFrame:
     return valid_records(read_table(spark, tables, "ad_requests"))
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.jobs import coverage, directory, locate
 from loglocus.jobs.ad_log import valid_records
 from loglocus.operators.range_index import RangeCover
-from loglocus.plans import sql
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.plans import MONTH, YEAR, sql
+from loglocus.sources.tables import read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 _LOCATED = f"""{sql.VIEWS},
@@ -30,8 +30,8 @@ def traffic_by_place(spark: SparkSession, tables: str) -> DataFrame:
 
 TRAFFIC_BY_PLACE_SQL = f"""
 WITH {_LOCATED}
-SELECT ['city', 'region', 'total'][grouping(region_name) + grouping(city_name) + 1] AS breakdown, region_name, city_name,
-       count(*) AS views, count(DISTINCT ip) AS ips, count(DISTINCT visitor_id) AS visitors
+SELECT ['city', 'region', 'total'][grouping(region_name) + grouping(city_name) + 1] AS breakdown,
+       region_name, city_name, count(*) AS views, count(DISTINCT ip) AS ips, count(DISTINCT visitor_id) AS visitors
 FROM located GROUP BY ROLLUP (region_name, city_name) HAVING views > 0"""
 
 
@@ -49,6 +49,21 @@ FROM (SELECT DISTINCT number AS ip, city_name, region_name FROM entries) JOIN ma
 WHERE NOT covered GROUP BY ALL"""
 
 
+def coverage_with_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of one month's traffic the range file locates, and how much that month's directory adds."""
+    views = read_log(spark, tables, "page_views").month(YEAR, MONTH)
+    entries = directory.entries(valid_records(read_log(spark, tables, "ad_requests").month(YEAR, MONTH)))
+    return locate.sources_of_places(coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables))), entries)
+
+
+COVERAGE_WITH_DIRECTORY_SQL = f"""
+WITH {sql.VIEWS}, {sql.MONTH_DIRECTORY}
+SELECT CASE WHEN covered THEN 'range' WHEN ip IN (SELECT number FROM entries) THEN 'directory'
+            ELSE 'nothing' END AS located_by,
+       count(DISTINCT ip) AS ips, count(*) AS views, 100 * views / sum(views) OVER () AS view_percent
+FROM marked WHERE {sql.IN_MONTH} GROUP BY 1"""
+
+
 def page_view_directory_asof(spark: SparkSession, tables: str) -> DataFrame:
     """Each address's daily page views, located by the directory entry that was current on that day."""
     return locate.daily_places(read_table(spark, tables, "page_views"), read_table(spark, tables, "past_entries"))

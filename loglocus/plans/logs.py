@@ -46,7 +46,8 @@ def log_ip_overlap(spark: SparkSession, tables: str) -> DataFrame:
 LOG_IP_OVERLAP_SQL = f"""
 WITH viewing AS (SELECT ip AS number, count(*) AS n FROM page_views WHERE ip BETWEEN 0 AND 4294967295 GROUP BY 1),
 requesting AS (SELECT {sql.IP_NUMBER} AS number, count(*) AS n FROM ad_requests WHERE number IS NOT NULL GROUP BY 1)
-SELECT CASE WHEN viewing.n IS NULL THEN 'ads_only' WHEN requesting.n IS NULL THEN 'views_only' ELSE 'both' END AS presence,
+SELECT CASE WHEN viewing.n IS NULL THEN 'ads_only' WHEN requesting.n IS NULL THEN 'views_only'
+            ELSE 'both' END AS presence,
        count(*) AS ips, coalesce(sum(viewing.n), 0)::BIGINT AS views, coalesce(sum(requesting.n), 0)::BIGINT AS requests
 FROM viewing FULL JOIN requesting USING (number) GROUP BY 1"""
 

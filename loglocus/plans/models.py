@@ -4,8 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglocus.jobs import coverage
 from loglocus.models import automation, region, rhythm, shared_ips
-from loglocus.sources.tables import read_table
+from loglocus.operators.range_index import RangeCover
+from loglocus.sources.tables import read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -13,7 +15,8 @@ logger = logging.getLogger(__name__)
 
 def region_from_ip_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Learn and store a model of regions by address, and return its predictions for held-out addresses."""
-    predictions, accuracy = region.train_and_test(read_table(spark, tables, "ad_requests"), output or scratch_folder(spark))
+    requests = read_table(spark, tables, "ad_requests")
+    predictions, accuracy = region.train_and_test(requests, output or scratch_folder(spark))
     logger.info("held-out accuracy: %s", accuracy)
     return predictions
 
@@ -34,3 +37,10 @@ def subnet_rhythm_clusters(spark: SparkSession, tables: str, output: str | None
 def automated_ip_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How unlike human browsing each address's page views are, from 0 to 1."""
     return automation.automation_scores(read_table(spark, tables, "page_views"))
+
+
+def coverage_by_automation(spark: SparkSession, tables: str) -> DataFrame:
+    """Coverage of the addresses that browse like people, apart from those that behave like crawlers."""
+    views = read_table(spark, tables, "page_views")
+    ips = coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables)))
+    return coverage.by_automation(ips, automation.automation_scores(views))

@@ -19,7 +19,8 @@ def range_file_validate(spark: SparkSession, tables: str, output: str | None = N
 
 RANGE_FILE_VALIDATE_SQL = f"""
 WITH {sql.RANGES}
-SELECT line_id, CASE WHEN ip_from <= ip_to THEN 'ok' WHEN ip_from > ip_to THEN 'inverted' ELSE 'malformed' END AS status,
+SELECT line_id,
+       CASE WHEN ip_from <= ip_to THEN 'ok' WHEN ip_from > ip_to THEN 'inverted' ELSE 'malformed' END AS status,
        ip_from, ip_to
 FROM range_lines LEFT JOIN ranges_lines USING (line_id)"""
 
@@ -56,7 +57,8 @@ RANGE_EDITION_DIFF_SQL = f"""
 WITH {sql.RANGES}, {sql.NEXT_RANGES},
 {sql.runs("FROM ranges UNION ALL FROM next_ranges", sql.label_at("ranges") + ", " + sql.label_at("next_ranges"))}
 SELECT first::BIGINT AS ip_from, last::BIGINT AS ip_to, labels[1] AS old_label, labels[2] AS new_label,
-       CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed' ELSE 'relabelled' END AS change_kind
+       CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed'
+            ELSE 'relabelled' END AS change_kind
 FROM runs WHERE labels[1] IS DISTINCT FROM labels[2]"""
 
 
@@ -73,6 +75,24 @@ FROM ranges a JOIN ranges b ON a.ip_from <= b.ip_to AND b.ip_from <= a.ip_to
 WHERE a.line_id < b.line_id AND a.label != b.label AND a.label != '' AND b.label != ''"""
 
 
+def range_shadowed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines that earlier ones hide completely, and that can be deleted without changing any lookup."""
+    return range_upkeep.shadowed(read_ranges(spark, tables))
+
+
+RANGE_SHADOWED_LINES_SQL = f"""
+WITH {sql.RANGES},
+openings AS (
+    SELECT line_id, ip_from AS position FROM ranges
+    UNION
+    SELECT own.line_id, earlier.ip_to + 1 FROM ranges own JOIN ranges earlier
+        ON earlier.line_id < own.line_id AND earlier.ip_to >= own.ip_from AND earlier.ip_to < own.ip_to),
+exposed AS (
+    SELECT line_id FROM openings WHERE NOT EXISTS (
+        SELECT 1 FROM ranges WHERE ranges.line_id < openings.line_id AND position BETWEEN ip_from AND ip_to))
+SELECT * FROM ranges ANTI JOIN exposed USING (line_id)"""
+
+
 def range_usage(spark: SparkSession, tables: str) -> DataFrame:
     """The traffic of every range, to find busy, unused and shadowed lines."""
     return range_upkeep.usage(read_ranges(spark, tables), read_table(spark, tables, "page_views"))

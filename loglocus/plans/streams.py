@@ -6,12 +6,12 @@ from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql
 from loglocus.plans.words import WORD_COUNT_SQL
 from loglocus.sources.tables import read_ranges, stream_table
-from loglocus.streaming.activity import IpBursts, IpSessions
+from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
 from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
-from loglocus.streaming.words import LiveWordCount
+from loglocus.streaming.sessions import IpSessions
 from loglocus.workspace import scratch_folder
 
 

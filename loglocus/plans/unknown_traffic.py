@@ -57,7 +57,8 @@ def heavy_unknown_prefixes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _HOPS = f"""links AS (
-    SELECT * FROM (SELECT DISTINCT ip, visitor_id FROM page_views WHERE visitor_id IS NOT NULL AND NOT {sql.private("ip")})
+    SELECT * FROM (SELECT DISTINCT ip, visitor_id FROM page_views)
+    WHERE visitor_id IS NOT NULL AND NOT {sql.private("ip")}
     QUALIFY count(*) OVER (PARTITION BY ip) <= 20 AND count(*) OVER (PARTITION BY visitor_id) <= 20),
 steps AS (SELECT DISTINCT a.ip, b.ip AS neighbour FROM links a JOIN links b USING (visitor_id))"""
 

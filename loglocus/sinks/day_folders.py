@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.functions import ColumnOrName
+from loglocus.functions import ColumnOrName, as_column
 from loglocus.functions.dates import utc_date
 from loglocus.sources.files import Files, escape_glob
 
@@ -15,7 +15,13 @@ UNDATED = "undated"
 
 def day_folder(ts: ColumnOrName) -> Column:
     """The folder of a timestamp: its UTC day as ``YYYY_MM_DD``, or ``undated`` for null."""
-    return F.coalesce(F.replace(utc_date(ts).cast("string"), F.lit("-"), F.lit("_")), F.lit(UNDATED))
+    return _folder_of(utc_date(ts))
+
+
+def days_of(rows: DataFrame, *times: ColumnOrName) -> list[str]:
+    """The folders of all the given times in the rows: one name per calendar day."""
+    days = rows.select(F.explode(F.array(*map(utc_date, times))).alias("day")).distinct()
+    return [row.folder for row in days.select(_folder_of("day").alias("folder")).collect()]
 
 
 class DayFolders:
@@ -49,8 +55,13 @@ class DayFolders:
         stored = self.days()
         for name in self._files.folder_names(staging):
             day = name.removeprefix("day=")
-            if day not in stored:
-                self._files.move(f"{staging}/{name}", f"{self._path}/{day}")
-                continue
-            for part in self._files.matching(f"{staging}/{name}", "part-*"):
-                self._files.move(part, f"{self._path}/{day}/{part.rpartition('/')[2]}")
+            source, target = f"{staging}/{name}", f"{self._path}/{day}"
+            if day in stored:
+                for part in self._files.matching(source, "part-*"):
+                    self._files.move(f"{source}/{part}", f"{target}/{part}")
+            else:
+                self._files.move(source, target)
+
+
+def _folder_of(day: ColumnOrName) -> Column:
+    return F.coalesce(F.replace(as_column(day).cast("string"), F.lit("-"), F.lit("_")), F.lit(UNDATED))

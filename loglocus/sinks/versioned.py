@@ -2,12 +2,13 @@
 
 Each change goes to a new folder and counts only once a marker file stands beside it. That needs
 neither an atomic rename nor a deletion, so it is as safe on an object store as on HDFS. One job
-at a time may write to a path.
+at a time may write to a path. How long to keep older versions is left to whoever owns the path.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,17 @@ from pyspark.sql.types import StructType
 from loglocus.errors import InputError
 from loglocus.sources.files import Files, escape_glob
 
+MARKER_SUFFIX = ".committed"
+
 _MANIFEST = "_manifest.json"
-_MARKER = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A complete version: its number, counted from 1, and the folder that holds its tables."""
+
+    number: int
+    folder: str
 
 
 class VersionedFolder:
@@ -28,95 +38,55 @@ class VersionedFolder:
         self._files = Files(spark)
         self._path = path
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the complete versions by number, oldest first."""
-        folders = (marker.rpartition("/")[0] for marker in self._files.matching(self._path, f"v*/{_MARKER}"))
-        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+    def version(self, number: int | None = None) -> Version | None:
+        """The complete version with this number, by default the newest; None if there is none."""
+        pattern = "v*" if number is None else f"{_version_name(number)}-*"
+        marker = self._files.last_matching(self._path, f"{pattern}{MARKER_SUFFIX}")
+        if marker is None:
+            return None
+        name = marker.removesuffix(MARKER_SUFFIX)
+        return Version(int(name.removeprefix("v").partition("-")[0]), f"{self._path}/{name}")
+
+    def newest_number(self) -> int:
+        """The number of the newest complete version, or 0."""
+        newest = self.version()
+        return newest.number if newest else 0
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self.versions())
+        return self.version() is not None
 
     def commit(
         self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None, number: int | None = None
     ) -> None:
         """Store a new version. Readers see the one before until everything is written."""
-        number = number or max(self.versions(), default=0) + 1
-        folder = f"{self._path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._path}/{_version_name(number or self.newest_number() + 1)}-{uuid.uuid4().hex[:8]}"
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._files.write_text(f"{folder}/{_MANIFEST}", json.dumps({"schemas": schemas, "notes": notes or {}}))
-        self._files.write_text(f"{folder}/{_MARKER}", "")
+        self._files.write_text(f"{folder}{MARKER_SUFFIX}", "")
 
     def read(self, table: str) -> DataFrame:
-        """A table of the current version. Later commits do not disturb the returned rows."""
-        folder, manifest = self._current()
+        """A table of the newest version. Later commits do not disturb the returned rows."""
+        folder, manifest = self._newest_manifest()
+        if table not in manifest["schemas"]:
+            raise InputError(f"{self._path} has no table {table}; it has {', '.join(manifest['schemas']) or 'none'}")
         schema = StructType.fromJson(manifest["schemas"][table])
         return self._spark.read.schema(schema).parquet(escape_glob(f"{folder}/{table}"))
 
     def notes(self) -> dict[str, Any]:
-        """The notes of the current version."""
-        return self._current()[1]["notes"]
+        """The notes of the newest version."""
+        _, manifest = self._newest_manifest()
+        return manifest["notes"]
 
-    def _current(self) -> tuple[str, dict[str, Any]]:
-        versions = self.versions()
-        if not versions:
+    def _newest_manifest(self) -> tuple[str, dict[str, Any]]:
+        newest = self.version()
+        if not newest:
             raise InputError(f"nothing is stored in {self._path} yet")
-        folder = versions[max(versions)]
-        return folder, json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))
+        return newest.folder, json.loads(self._files.read_text(f"{newest.folder}/{_MANIFEST}"))
 
 
-class ChangeTable:
-    """A table that a stream keeps current by storing only what each micro-batch changes.
-
-    ``merge`` reduces the changes of several batches to one row per key, for instance by adding up
-    counts; it must accept its own output. Every 8th batch is stored merged with the 7 before it,
-    every 64th with the 63 before it, and so on. So both the folders that a reader opens and the
-    times that a row is rewritten grow only with the logarithm of the stream's age.
-    """
-
-    MERGE_FACTOR = 8
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        self._spark = spark
-        self._store = VersionedFolder(spark, path)
-        self._schema = schema
-        self._merge = merge
-
-    def has(self, batch_id: int) -> bool:
-        """Whether a batch was stored already, as happens when Spark replays it after a stop."""
-        return batch_id + 1 in self._store.versions()
-
-    def add(self, batch_id: int, changes: DataFrame) -> None:
-        """Store a batch's changes, which hold one row per key. A replayed batch is ignored."""
-        number, versions = batch_id + 1, self._store.versions()
-        if number in versions:
-            return
-        absorbed = [versions[live] for live in self._live(batch_id) if live > number - self._span(number)]
-        if absorbed:
-            changes = self._merge(changes.unionByName(self._rows(absorbed)))
-        self._store.commit({"rows": changes}, number=number)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``keys``."""
-        versions = self._store.versions()
-        folders = [versions[live] for live in self._live(max(versions, default=0))]
-        rows = self._rows(folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self._merge(rows) if len(folders) > 1 else rows
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(escape_glob(f"{folder}/rows") for folder in folders))
-
-    def _span(self, number: int) -> int:
-        """How many batches the version ``number`` holds."""
-        span = 1
-        while number % (span * self.MERGE_FACTOR) == 0:
-            span *= self.MERGE_FACTOR
-        return span
-
-    def _live(self, number: int) -> list[int]:
-        """The versions that together hold the first ``number`` batches."""
-        return [number, *self._live(number - self._span(number))] if number else []
+def _version_name(number: int) -> str:
+    # Padded, so that names sort as their numbers do.
+    return f"v{number:010d}"

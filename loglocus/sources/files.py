@@ -1,7 +1,9 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import re
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +30,13 @@ class Files:
         return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
     def matching(self, folder: str, pattern: str) -> list[str]:
-        """The paths below ``folder`` that match a glob pattern, sorted."""
-        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
-        return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+        """The names inside ``folder`` that match a glob pattern, sorted."""
+        return [entry.getPath().getName() for entry in self._glob(folder, pattern)]
+
+    def last_matching(self, folder: str, pattern: str) -> str | None:
+        """The last of :meth:`matching`, if any. The other names never leave the JVM, however many they are."""
+        entries = self._glob(folder, pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -70,6 +76,10 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
 
-    def _locate(self, path: str):
+    def _glob(self, folder: str, pattern: str) -> Sequence[JavaObject]:
+        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
+        return system.globStatus(location) or ()
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

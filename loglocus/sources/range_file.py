@@ -1,45 +1,50 @@
-"""The file of known address ranges: lines of ``ip_from,ip_to[,label]``, both bounds included."""
+"""The file of known address ranges: lines of ``ip_from,ip_to[,label]``, both bounds included.
+
+A line is ``malformed`` unless its first two fields, untrimmed, are signed 64-bit decimals, and
+``inverted`` if the first is the larger. All other lines are ``ok``, and are what jobs call *ranges*.
+The label is everything after the second comma.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
+from loglocus.functions.text import field
 from loglocus.sources.text import read_numbered_lines
 
+# A cast alone would also accept padded bounds. It is still needed, to reject those beyond 64 bits.
 _TWO_NUMBERS = r"^[+-]?[0-9]++,[+-]?[0-9]++(?:,|\z)"
 
 
-def parse_range_lines(lines: DataFrame) -> DataFrame:
-    """Give each ``line_id`` and ``line`` its ``status``, ``ip_from``, ``ip_to`` and ``label``.
-
-    A line is ``malformed`` unless its first two fields, untrimmed, are signed 64-bit decimals, and
-    ``inverted`` if the first is the larger; the rest are ``ok``. The label is everything after the
-    second comma.
-    """
-    numbers = lines.selectExpr(
+def usable_ranges(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``ip_from``, ``ip_to`` and ``label`` of the ``ok`` rows among ``line_id`` and ``line``."""
+    line = F.col("line")
+    ranges = lines.where(line.rlike(_TWO_NUMBERS)).select(
         "line_id",
-        "line",
-        "try_cast(substring_index(line, ',', 1) AS bigint) AS low",
-        "try_cast(substring_index(substring_index(line, ',', 2), ',', -1) AS bigint) AS high",
-    )
-    checked = numbers.selectExpr(
-        "*", f"low IS NOT NULL AND high IS NOT NULL AND line RLIKE r'{_TWO_NUMBERS}' AS well_formed"
+        field(line, ",", 1).try_cast("bigint").alias("ip_from"),
+        field(line, ",", 2).try_cast("bigint").alias("ip_to"),
+        F.substr(line, F.length(F.substring_index(line, ",", 2)) + 2).alias("label"),
     )
-    return checked.selectExpr(
+    return ranges.where("ip_from <= ip_to")
+
+
+def parse_range_lines(lines: DataFrame) -> DataFrame:
+    """Every ``line_id`` and ``line`` with its ``status``, and with ``ip_from`` and ``ip_to`` unless malformed."""
+    line, low, high = F.col("line"), F.col("low"), F.col("high")
+    has_numbers = line.rlike(_TWO_NUMBERS)
+    bounds = {
+        "low": F.when(has_numbers, field(line, ",", 1).try_cast("bigint")),
+        "high": F.when(has_numbers, field(line, ",", 2).try_cast("bigint")),
+    }
+    return lines.withColumns(bounds).select(
         "line_id",
         "line",
-        "CASE WHEN NOT well_formed THEN 'malformed' WHEN low > high THEN 'inverted' ELSE 'ok' END AS status",
-        "if(well_formed, low, NULL) AS ip_from",
-        "if(well_formed, high, NULL) AS ip_to",
-        "substring(line, length(substring_index(line, ',', 2)) + 2) AS label",
+        F.when(low <= high, "ok").when(low > high, "inverted").otherwise("malformed").alias("status"),
+        F.when(high.isNotNull(), low).alias("ip_from"),
+        F.when(low.isNotNull(), high).alias("ip_to"),
     )
 
 
-def usable_ranges(parsed: DataFrame) -> DataFrame:
-    """``line_id``, ``ip_from``, ``ip_to`` and ``label`` of the ``ok`` lines: what jobs call *ranges*."""
-    return parsed.where("status = 'ok'").select("line_id", "ip_from", "ip_to", "label")
-
-
 def reject_malformed(parsed: DataFrame) -> None:
     """Raise an error that names the first malformed line, if there is one."""
     first = parsed.where("status = 'malformed'").orderBy("line_id").first()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.functions.dates import HOUR, slot_start, time_slot
-from loglocus.jobs.coverage import coverage_by
+from loglocus.jobs.coverage import coverage_by, with_coverage
 from loglocus.operators.range_index import RangeCover
-from loglocus.sinks.versioned import ChangeTable
+from loglocus.sinks.changes import ChangeTable
 from loglocus.sources.files import Files, escape_glob
 from loglocus.streaming.job import StreamJob
 
@@ -18,7 +18,7 @@ class HourlyCoverage(StreamJob):
         super().__init__(spark, output)
         self._cover = cover
         schema = "hour_start timestamp, views bigint, covered_views bigint"
-        self._hours = ChangeTable(spark, f"{output}/hours", schema, self._add_up)
+        self._hours = ChangeTable(spark, f"{output}/hours", schema, _added_up)
 
     def prepare(self, views: DataFrame) -> DataFrame:
         return views.where("ts IS NOT NULL").select("ip", slot_start(time_slot("ts", HOUR), HOUR).alias("hour_start"))
@@ -27,18 +27,15 @@ class HourlyCoverage(StreamJob):
         self._hours.add(batch_id, coverage_by(batch, self._cover, "hour_start"))
 
     def read(self) -> DataFrame:
-        return self._hours.read().selectExpr("*", "covered_views / views AS coverage")
-
-    @staticmethod
-    def _add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy("hour_start").agg(F.expr("sum(views) AS views"), F.expr("sum(covered_views) AS covered_views"))
+        return with_coverage(self._hours.read())
 
 
 class UnknownIpFeed(StreamJob):
     """Appends each unknown ``ip`` once to ``<output>/announced``, with an ``event_id`` as evidence.
 
     The folder is its own memory: whatever it holds, even from a batch that was cut short, is not
-    announced again.
+    announced again. Views are grouped before they are shuffled, whereas Spark's streaming
+    ``dropDuplicates`` would send every view of a gateway to one task.
     """
 
     def __init__(self, spark: SparkSession, output: str, cover: RangeCover):
@@ -51,9 +48,13 @@ class UnknownIpFeed(StreamJob):
         return views.where("ip IS NOT NULL").select("ip", "event_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        addresses = batch.groupBy("ip").agg(F.expr("min(event_id) AS event_id"))
+        addresses = batch.groupBy("ip").agg(F.min("event_id").alias("event_id"))
         unknown = self._cover.attach(addresses).where("NOT covered").drop("covered")
         unknown.join(self.read(), "ip", "left_anti").write.parquet(self._folder, mode="append")
 
     def read(self) -> DataFrame:
         return self._spark.read.schema("ip bigint, event_id bigint").parquet(escape_glob(self._folder))
+
+
+def _added_up(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hour_start").agg(F.sum("views").alias("views"), F.sum("covered_views").alias("covered_views"))

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglocus.functions.locations import PLACE
 from loglocus.jobs import directory
 from loglocus.jobs.ad_log import RECORD, is_valid
 from loglocus.operators.skew import first_in_group
-from loglocus.sinks.versioned import ChangeTable
+from loglocus.sinks.changes import ChangeTable
 from loglocus.streaming.job import StreamJob
 from loglocus.workspace import materialize
 
+_RECORDS = "ip string, ua string, location string"
+_STATEMENTS = "ip string, places array<struct<city_name: string, region_name: string>>, batch_id bigint"
+
 
 class LiveDirectory(StreamJob):
     """Each batch restates the entries of the addresses it mentions; stating none withdraws them.
@@ -19,9 +23,8 @@ class LiveDirectory(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._records = ChangeTable(spark, f"{output}/records", "ip string, ua string, location string", _evidence)
-        schema = "ip string, places array<struct<city_name: string, region_name: string>>, batch_id bigint"
-        self._entries = ChangeTable(spark, f"{output}/entries", schema, _latest_statements)
+        self._records = ChangeTable(spark, f"{output}/records", _RECORDS, _evidence)
+        self._statements = ChangeTable(spark, f"{output}/entries", _STATEMENTS, _latest_statements)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.select(*RECORD).where(is_valid())
@@ -31,17 +34,22 @@ class LiveDirectory(StreamJob):
         self._records.add(batch_id, arrived)
         mentioned = arrived.select("ip").distinct()
         entries = directory.entries(self._records.read(mentioned))
-        places = entries.groupBy("ip").agg(F.expr("collect_list(struct(city_name, region_name)) AS places"))
-        self._entries.add(batch_id, mentioned.join(places, "ip", "left").selectExpr("*", f"{batch_id}L AS batch_id"))
+        # An address has at most two entries.
+        places = entries.groupBy("ip").agg(F.collect_list(F.struct(*PLACE)).alias("places"))
+        statements = mentioned.join(places, "ip", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._statements.add(batch_id, statements)
 
     def read(self) -> DataFrame:
-        return self._entries.read().selectExpr("ip", "inline(places)")
+        return self._statements.read().select("ip", F.inline("places"))
 
 
 def _evidence(records: DataFrame) -> DataFrame:
+    """The distinct records of each address, up to the one that proves it shared."""
     first = first_in_group(records.distinct(), "ip", ["ua", "location"], directory.MAX_RECORDS + 1, "position")
     return first.drop("position")
 
 
 def _latest_statements(statements: DataFrame) -> DataFrame:
-    return statements.groupBy("ip").agg(F.expr("max_by(places, batch_id) AS places"), F.expr("max(batch_id) AS batch_id"))
+    return statements.groupBy("ip").agg(
+        F.max_by("places", "batch_id").alias("places"), F.max("batch_id").alias("batch_id")
+    )

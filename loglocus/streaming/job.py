@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-No job drops a row for being late, so none has a watermark, and what must be remembered never
-expires. Where that memory grows with the log, it is kept in Parquet and not in Spark's state
-store, which would hold all of it on the executors for ever.
+The logs deliver rows days late, and by default no job drops a row for that. Running counts live in
+Spark's state store. Where a late row needs whole earlier rows, as for redeliveries and matches,
+those are kept in Parquet instead, since the state store would end up holding the entire log.
 """
 
 from abc import ABC, abstractmethod
@@ -10,6 +10,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loglocus.session import default_settings
+
+# State that never expires has to live on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream whose result and progress live in ``output``. Starting it there again resumes it."""
@@ -35,14 +45,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new rows every ``interval``, or without one, all that are there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._output}/checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with default_settings(self._spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""

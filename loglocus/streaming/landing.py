@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.sinks.day_folders import DayFolders, day_folder
+from loglocus.sinks.day_folders import DayFolders, day_folder, days_of
 from loglocus.streaming.job import StreamJob
 
 VIEW_SCHEMA = "event_id bigint, ip bigint, ts timestamp, visitor_id bigint, site string, url_path string, ua string"
@@ -26,11 +26,15 @@ class PageViewLanding(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
         if self._log.days():
-            days = batch.select(F.collect_set(day_folder("ts"))).first()[0]
-            # Narrowing by id first keeps the bulk of those days out of the comparison of whole rows.
-            landed = self._log.read(days).join(batch.select("event_id").distinct(), "event_id", "left_semi")
+            landed = self._landed_lookalikes(batch)
             new = new.join(landed, [new[name].eqNullSafe(landed[name]) for name in new.columns], "left_anti")
         self._log.append(new)
 
     def read(self) -> DataFrame:
         return self._log.read().withColumn("day_dir", day_folder("ts"))
+
+    def _landed_lookalikes(self, batch: DataFrame) -> DataFrame:
+        """The landed views that hash like one of the batch. Only these few are compared in full."""
+        fingerprint = F.xxhash64(*batch.columns)
+        arriving = batch.select(fingerprint.alias("fingerprint")).distinct()
+        return self._log.read(days_of(batch, "ts")).join(arriving, fingerprint == F.col("fingerprint"), "left_semi")

@@ -1,57 +1,80 @@
-"""Locate page views by the ad request that the page triggers."""
+"""Locate page views by the ad request that the page triggers.
 
-from pyspark.sql import DataFrame, SparkSession
+Both logs become one stream of *events*: a view has an ``event_id``, a request a ``location``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglocus.functions.dates import MINUTE, time_slot
+from loglocus.functions.dates import MINUTE, slot_start, time_slot
+from loglocus.functions.locations import PLACE
 from loglocus.jobs.ad_log import is_valid, numbered, with_place
-from loglocus.sinks.versioned import ChangeTable
-from loglocus.streaming.history import AddressHistory
+from loglocus.jobs.page_views import timed
+from loglocus.sinks.changes import ChangeTable
+from loglocus.sinks.day_folders import DayFolders, days_of
 from loglocus.streaming.job import StreamJob
 
+_EVENTS = "ip bigint, ts timestamp, event_id bigint, location string"
+_MATCHES = (
+    "event_id bigint, ip bigint, view_ts timestamp, "
+    "request_ts timestamp, location string, city_name string, region_name string"
+)
+
 
 class ViewAdMatch(StreamJob):
     """Gives each view the place of the first valid request from its address within ``wait`` seconds.
 
     Either side may arrive first, and an earlier request that arrives later corrects the match.
-    Views and requests are merged in time order rather than joined, so a gateway's views are never
-    paired with all of its requests.
+    A stream-stream join would pair a gateway's every view with its every request. Here each
+    address is cut into *slots* of ``wait`` seconds, whose events are merged in time order.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait: int = 5 * MINUTE):
         super().__init__(spark, output)
         self._wait = wait
-        events = "ip bigint, ts timestamp, event_id bigint, location string"
-        self._events = AddressHistory(spark, f"{output}/events", events, wait)
-        matches = "event_id bigint, ip bigint, view_ts timestamp, request struct<ts: timestamp, location: string>"
-        self._matches = ChangeTable(spark, f"{output}/matches", matches, _earliest)
+        self._events = DayFolders(spark, f"{output}/events", _EVENTS)
+        self._matches = ChangeTable(spark, f"{output}/matches", _MATCHES, _earliest)
 
     def prepare(self, views: DataFrame, requests: DataFrame) -> DataFrame:
-        located = numbered(requests.where("ts IS NOT NULL").where(is_valid())).select("ip", "ts", "location")
-        timed = views.dropna(subset=["ip", "ts"]).select("ip", "ts", "event_id")
-        return timed.unionByName(located, allowMissingColumns=True)
+        located = numbered(timed(requests).where(is_valid())).select("ip", "ts", "location")
+        return timed(views).select("ip", "ts", "event_id").unionByName(located, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._events.add_and_look_back(batch.distinct(), batch_id)
-        # An address is split into slots of time. A request also serves the slot before its own.
-        slotted = events.withColumn("own_slot", time_slot("ts", self._wait)).selectExpr(
-            "*", "explode(if(location IS NULL, array(own_slot), array(own_slot, own_slot - 1))) AS slot"
-        )
-        followed = slotted.selectExpr(
-            "*",
-            """min(if(location IS NULL, NULL, struct(ts, location, is_new)))
-               OVER (PARTITION BY ip, slot ORDER BY ts DESC) AS next""",
-        )
-        changed = followed.where(
-            f"location IS NULL AND next.ts <= ts + INTERVAL {self._wait} SECONDS AND (is_new OR next.is_new)"
-        )
-        matches = changed.selectExpr("event_id", "ip", "ts AS view_ts", "struct(next.ts, next.location) AS request")
-        self._matches.add(batch_id, matches.distinct())
+        events = batch.withColumn("is_new", F.lit(True))
+        if self._events.days():
+            events = events.unionByName(self._earlier_events_near(batch).withColumn("is_new", F.lit(False)))
+        # This also absorbs the events that a replayed batch has stored twice.
+        distinct = events.groupBy(*batch.columns).agg(F.bool_or("is_new").alias("is_new"))
+        self._matches.add(batch_id, self._new_matches(distinct))
+        self._events.append(batch)
 
     def read(self) -> DataFrame:
-        matches = self._matches.read().selectExpr("* EXCEPT (request)", "request.ts AS request_ts", "request.location")
-        return with_place(matches).drop("location")
+        return self._matches.read().drop("location")
+
+    def _earlier_events_near(self, batch: DataFrame) -> DataFrame:
+        """The stored events in or next to a slot that the batch touches. Only their days are read."""
+        slot = time_slot("ts", self._wait)
+        touched = batch.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        days = days_of(batch, slot_start(slot - 1, self._wait), "ts", slot_start(slot + 2, self._wait))
+        return self._events.read(days).withColumn("slot", slot).join(touched, ["ip", "slot"], "left_semi").drop("slot")
+
+    def _new_matches(self, events: DataFrame) -> DataFrame:
+        """The matches among distinct events in which the view or the request is new."""
+        is_view, slot = F.isnull("location"), time_slot("ts", self._wait)
+        # A request also serves the views of the slot before its own.
+        slots = F.when(is_view, F.array(slot)).otherwise(F.array(slot, slot - 1))
+        from_now_on = Window.partitionBy("ip", "slot").orderBy(F.desc("ts"))
+        next_request = F.min(F.when(~is_view, F.struct("ts", "location", "is_new"))).over(from_now_on)
+        is_in_time = F.unix_micros("request.ts") - F.unix_micros("ts") <= self._wait * 10**6
+        matches = (
+            events.withColumn("slot", F.explode(slots))
+            .withColumn("request", next_request)
+            .where(is_view & is_in_time & (F.col("is_new") | F.col("request.is_new")))
+            .selectExpr("event_id", "ip", "ts AS view_ts", "request.ts AS request_ts", "request.location")
+        )
+        return with_place(matches)
 
 
 def _earliest(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("event_id", "ip", "view_ts").agg(F.expr("min(request) AS request"))
+    request = F.min(F.struct("request_ts", "location", *PLACE)).alias("request")
+    return matches.groupBy("event_id", "ip", "view_ts").agg(request).select("event_id", "ip", "view_ts", "request.*")

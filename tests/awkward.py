@@ -26,8 +26,8 @@ LOCATIONS = [
 BAD_LOCATIONS = [None, "", ",", ",,", "Alva", "Alva,", "Alva,,"]
 BAD_IPS = [None, "", " 9.0.0.1", "9.0.0.1\n", "9.0.0", "9.0.0.1.", "9.0.0.256", "9.0.0.0001", "::1", "9.0.0.١"]
 BAD_RANGE_LINES = [
-    *("", "ip_from,ip_to,label", "# note", "5", "5,", ",5", "1;9", " 1,9", "1, 9", "1,9 ", '"1","9"', "1.0,9", "1e1,99"),
-    *("1,9223372036854775808", "-9223372036854775809,0", "+-1,9", "١,9", "1,9L", "0x1,9", "1_0,99"),
+    *("", "ip_from,ip_to,label", "# note", "5", "5,", ",5", "1;9", " 1,9", "1, 9", "1,9 ", '"1","9"', "1.0,9"),
+    *("1e1,99", "1,9223372036854775808", "-9223372036854775809,0", "+-1,9", "١,9", "1,9L", "0x1,9", "1_0,99"),
 ]
 CSV_LINES = [
     *("ip,city_name,region_name", "", ",,", "9.0.0.1,Alva,North", "9.0.0.1,Alva,North", '"9.0.0.2","A,b","say ""hi"""'),
@@ -114,7 +114,11 @@ def ad_requests(random):
         for _ in range(700)
     ]
     # Blocks in which a place wins the vote, only draws, and has too few voters.
-    ballots = {"12.0.0": [(1, 0), (2, 0), (3, 2)], "12.0.1": [(1, 0), (2, 0), (3, 2), (3, 3)], "12.0.2": [(1, 0), (2, 0)]}
+    ballots = {
+        "12.0.0": [(1, 0), (2, 0), (3, 2)],
+        "12.0.1": [(1, 0), (2, 0), (3, 2), (3, 3)],
+        "12.0.2": [(1, 0), (2, 0)],
+    }
     voters = [
         (f"{block}.{host}", "one", LOCATIONS[choice], None, "2018_07_01")
         for block, votes in ballots.items()

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loglocus.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from loglocus.limits import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 
 # Nothing is broadcast, partitions stay apart, a few rows make a key hot, and the clock is far from UTC.
 LARGE_SCALE = {

@@ -8,9 +8,12 @@ import pytest
 
 from loglocus.cli import main
 from loglocus.functions.dates import run_date_suffix
-from loglocus.jobs.archive import PlaceHistory, StandingDirectory
+from loglocus.functions.locations import PLACE
+from loglocus.jobs.archive import ARCHIVE_COLUMNS
 from loglocus.jobs.incremental import IpCounts
 from loglocus.jobs.locate import place_lookup
+from loglocus.jobs.place_history import PlaceHistory
+from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.plans import ad_log, archive, coverage, directory, locate, logs, range_proposals, ranges, streams, words
 from loglocus.sinks.exports import read_directory_csv
 from loglocus.sources.range_file import read_range_file, usable_ranges
@@ -110,8 +113,9 @@ def test_a_directory_from_a_binary_file_is_dated_today_and_loads_into_the_archiv
     assert (tmp_path / "published" / f"directory{run_date_suffix(today)}").is_dir()
     for _ in range(2):
         run("directory-load", tmp_path / "published", tmp_path / "store")
-    stored = spark.read.parquet(str(tmp_path / "store" / "archive")).select("ip", "city_name", "region_name", "run_date")
-    assert rows_of(stored) == bag((*row, today) for row in directory.ip_directory_from_binary_file(spark, sample_tables).collect())
+    stored = spark.read.parquet(str(tmp_path / "store" / "archive")).select(*ARCHIVE_COLUMNS)
+    entries = directory.ip_directory_from_binary_file(spark, sample_tables).collect()
+    assert rows_of(stored) == bag((*entry, today) for entry in entries)
 
 
 def test_backfills_report_what_they_did(run, site, tmp_path):
@@ -152,7 +156,8 @@ def test_checked_and_flattened_ranges(spark, run, site, holds, tmp_path):
     usable = f"SELECT ip_from, ip_to FROM ({ranges.RANGE_FILE_VALIDATE_SQL}) WHERE status = 'ok'"
     holds(tmp_path / "checked" / "part=accepted", usable)
     quarantine = spark.read.parquet(str(tmp_path / "checked" / "part=quarantine"))
-    assert sorted(row.line for row in quarantine.where("status = 'malformed'").collect()) == sorted(awkward.BAD_RANGE_LINES)
+    malformed = quarantine.where("status = 'malformed'").collect()
+    assert sorted(row.line for row in malformed) == sorted(awkward.BAD_RANGE_LINES)
     run("ranges-flatten", site.ranges, tmp_path / "flat")
     holds(tmp_path / "flat", ranges.RANGE_FLATTEN_SQL)
 
@@ -161,7 +166,7 @@ def test_ranges_from_the_directory_locate_their_addresses(spark, run, site, hold
     run("directory-ranges", site.ads, tmp_path / "ranges")
     written = usable_ranges(read_range_file(spark, str(tmp_path / "ranges"), strict=True))
     located = place_lookup(written).attach(written.select("ip_from", "ip_to"), "ip_from")
-    on_one_line = ", ".join(rf"regexp_replace({name}, '[\r\n]', ' ', 'g') AS {name}" for name in ("city_name", "region_name"))
+    on_one_line = ", ".join(rf"regexp_replace({name}, '[\r\n]', ' ', 'g') AS {name}" for name in PLACE)
     holds(located, f"SELECT ip_from, ip_to, {on_one_line} FROM ({range_proposals.DIRECTORY_TO_RANGES_SQL})")
 
 

@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
-from loglocus.operators.sketches import BloomTable, frequent_value_counts
+from loglocus.jobs.estimates import heavy_ips
+from loglocus.operators.bloom import BloomTable
 from loglocus.plans import estimates, sql
 from loglocus.plans.coverage import IP_VIEW_COUNTS_SQL
-from tests.support import frame, settings, sql_rows
+from tests.support import frame, sql_rows
 
 
 def about(count):
@@ -35,19 +36,19 @@ def test_heavy_ips(spark, tables):
     for row in found:
         assert row.total_views == total
         assert 4000 * counts[row.ip] >= 3 * total
-        assert 0 <= counts[row.ip] - row.approx_views <= total / 4000
+        assert 0 <= row.approx_views - counts[row.ip] <= total / 4000
 
 
-def test_frequent_values_with_far_more_values_than_counters(spark):
+def test_heavy_ips_among_far_more_addresses_than_the_sketch_tracks(spark):
     random = Random(3)
-    values = [int(random.paretovariate(0.3)) % 10**6 for _ in range(20_000)]
-    numbers = frame(spark, "n bigint", [(value,) for value in values]).repartition(4)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
-        bounds = dict(frequent_value_counts(numbers, counters=50).collect())
-    assert bounds.pop(None) == len(values)
-    assert len(bounds) <= 4 * 50
-    for value, count in Counter(values).items():
-        assert 0 <= count - bounds.get(value, 0) <= len(values) / 51
+    counts = Counter(int(random.paretovariate(0.2)) % 10**6 for _ in range(20_000))
+    views = frame(spark, "ip bigint", [(ip,) for ip in counts.elements()]).repartition(20)
+    found = {row.ip: row for row in heavy_ips(views, one_in=25).collect()}
+    assert {ip for ip, count in counts.items() if count >= 20_000 / 25} <= found.keys()
+    assert len(found) >= 3
+    for ip, row in found.items():
+        assert row.total_views == 20_000
+        assert 0 <= row.approx_views - counts[ip] <= 20_000 / 100
 
 
 def test_coverage_from_sample(spark, tables):
@@ -76,7 +77,8 @@ def test_views_per_ip_quantiles(spark, tables):
 
 
 def test_published_ip_filter(spark, tables):
-    truth = dict(sql_rows(tables, "SELECT DISTINCT ip, ip IN (SELECT ip FROM past_entries) FROM ad_requests WHERE ip NOTNULL"))
+    is_published = "SELECT DISTINCT ip, ip IN (SELECT ip FROM past_entries) FROM ad_requests WHERE ip IS NOT NULL"
+    truth = dict(sql_rows(tables, is_published))
     verdicts = estimates.approx_published_ip_filter(spark, tables).collect()
     assert sorted(ip for ip, _ in verdicts) == sorted(truth)
     assert all(verdict is True for ip, verdict in verdicts if truth[ip])

@@ -20,7 +20,8 @@ def evaluate(spark, kind, inputs, expression):
 
 @pytest.mark.parametrize("separator", [",", " ", ".", "_", "|", "x"])
 def test_split_drops_only_trailing_empty_fields(spark, separator):
-    cases = {"": [""], ",": [], ",,": [], "a": ["a"], "a,,": ["a"], ",b": ["", "b"], "a,,c,": ["a", "", "c"], ",\n": ["", "\n"]}
+    cases = {"": [""], ",": [], ",,": [], "a": ["a"], "a,,": ["a"]}
+    cases |= {",b": ["", "b"], "a,,c,": ["a", "", "c"], ",\n": ["", "\n"]}
     expected = {text.replace(",", separator): fields for text, fields in cases.items()} | {None: None}
     assert evaluate(spark, "string", expected, split_fields("value", separator)) == expected
 
@@ -81,5 +82,6 @@ def test_run_dates_survive_the_trip_through_a_file_name(spark):
     assert dates.run_date_suffix(date(2018, 8, 5)) == "_5_AUGUST_2018"
     days = [date(2016, month, day) for month in range(1, 13) for day in (1, 29)]
     expected = {f"directory{dates.run_date_suffix(day)}.csv": day for day in days}
-    expected |= dict.fromkeys(["x_30_FEBRUARY_2018.csv", "x_05_MAY_2018.csv", "x_5_MAY_2018.csv.bak", "x_5_MA_2018.csv"])
+    undated = ["x_30_FEBRUARY_2018.csv", "x_05_MAY_2018.csv", "x_5_MAY_2018.csv.bak", "x_5_MA_2018.csv"]
+    expected |= dict.fromkeys(undated)
     assert evaluate(spark, "string", expected, dates.run_date_of("value")) == expected

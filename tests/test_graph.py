@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
+from loglocus.limits import ROWS_PER_TASK_SETTING
 from loglocus.operators.graph import connected_components, nearest_sources
-from loglocus.operators.skew import ROWS_PER_TASK_SETTING
 from tests.awkward import MAX, MIN
 from tests.support import bag, frame, rows_of, settings
 
@@ -31,7 +31,8 @@ def distances(links, start):
 @pytest.mark.parametrize("task_size", ["30", "100000"])
 def test_components_of_a_long_chain_and_a_sparse_graph(spark, task_size):
     random = Random(1)
-    links = {*chain([MIN, *range(1000, 3000), MAX], 1000), *((random.randrange(300), random.randrange(300)) for _ in range(280))}
+    sparse = [(random.randrange(300), random.randrange(300)) for _ in range(280)]
+    links = {*chain([MIN, *range(1000, 3000), MAX], 1000), *sparse}
     with settings(spark, {ROWS_PER_TASK_SETTING: task_size}):
         found = connected_components(frame(spark, "node bigint, tie bigint", links)).collect()
     assert sorted(node for node, _ in found) == sorted({node for node, _ in links})

@@ -36,7 +36,8 @@ def test_numbering_follows_utf8_bytes_with_nulls_first(spark, either_scale):
 
 def test_merged_intervals_are_the_runs_of_held_numbers(spark, either_scale):
     random = Random(2)
-    intervals = [(start, start + random.randrange(6)) for start in random.choices(range(-300, 300), k=150)] + [(-90, 200)]
+    intervals = [(start, start + random.randrange(6)) for start in random.choices(range(-300, 300), k=150)]
+    intervals.append((-90, 200))
     held = sorted({number for low, high in intervals for number in range(low, high + 1)})
     runs = [[number for _, number in run] for _, run in groupby(enumerate(held), lambda pair: pair[1] - pair[0])]
     expected = [(run[0], run[-1], sum(low in run for low, _ in intervals)) for run in runs]

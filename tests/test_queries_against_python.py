@@ -72,7 +72,8 @@ def test_city_spelling_variants(spark, tables):
 
 
 def test_stream_unknown_ips(spark, tables):
-    evidence = set(sql_rows(tables, f"WITH {sql.VIEWS} SELECT ip, event_id FROM marked WHERE NOT covered AND ip NOTNULL"))
+    unknown_views = f"WITH {sql.VIEWS} SELECT ip, event_id FROM marked WHERE NOT covered AND ip IS NOT NULL"
+    evidence = set(sql_rows(tables, unknown_views))
     announced = list(rows_of(stream_unknown_ips(spark, tables)).elements())
     assert sorted(ip for ip, _ in announced) == sorted({ip for ip, _ in evidence})
     assert evidence.issuperset(announced)

@@ -1,11 +1,12 @@
 """Every named query that has a SQL statement beside it returns the rows of that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loglocus.cli.query import named_queries
-from tests.support import bag, rows_of, run_sql
+from loglocus.plans.catalog import named_queries
+from tests.support import LARGE_SCALE, bag, rows_of, run_sql, settings
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -13,14 +14,35 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+RUNS = {
+    "sample": ("sample_tables", {}),
+    "awkward": ("awkward_tables", {}),
+    "awkward_at_large_scale": ("awkward_tables", LARGE_SCALE),
+    "empty": ("empty_tables", {}),
+}
+
+
+@pytest.fixture(scope="module", params=RUNS)
+def run(request, spark):
+    """A folder of tables and the selected queries' results on it. Small queries are quicker side by side."""
+    fixture, values = RUNS[request.param]
+    tables = request.getfixturevalue(fixture)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def result_of(name):
+        result = QUERIES[name](spark, tables)
+        return result.columns, rows_of(result)
+
+    with settings(spark, values), ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(result_of, name) for name in selected}
+    return tables, results
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, tables, name):
+def test_query_equals_its_statement(run, name):
+    tables, results = run
     columns, expected = run_sql(tables, STATEMENTS[name])
-    result = QUERIES[name](spark, tables)
-    assert result.columns == columns
-    assert rows_of(result) == bag(expected)
+    assert results[name].result() == (columns, bag(expected))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

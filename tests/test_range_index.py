@@ -4,8 +4,9 @@ from random import Random
 
 import pytest
 
-from loglocus.operators.range_index import RangeCover, RangeLookup, cell_pieces
-from loglocus.operators.skew import BROADCAST_BYTES_SETTING
+from loglocus.limits import BROADCAST_BYTES_SETTING
+from loglocus.operators.cells import cell_pieces
+from loglocus.operators.range_index import RangeCover, RangeLookup
 from tests.awkward import MAX, MIN
 from tests.support import bag, frame, rows_of, settings
 
@@ -41,7 +42,7 @@ def test_lookups_equal_a_scan(spark, either_scale, seed):
     table, rows = frame(spark, RANGES, ranges), frame(spark, "ip bigint", [(number,) for number in numbers])
     expected = [(number, *first_holder(ranges, number)) for number in numbers]
 
-    assert rows_of(RangeLookup(table, "label").attach(rows, skewed=True)) == bag(expected)
+    assert rows_of(RangeLookup(table, "label").attach(rows, hot_keys_from=rows)) == bag(expected)
     assert rows_of(RangeCover(table).attach(rows)) == bag((ip, line_id is not None) for ip, line_id, _ in expected)
 
 

@@ -6,16 +6,19 @@ from datetime import date
 import pytest
 
 from loglocus.errors import InputError
-from loglocus.jobs.archive import PlaceHistory, StandingDirectory, load_published
+from loglocus.jobs.archive import load_published
 from loglocus.jobs.backfill import CoverageBackfill, DirectoryBackfill
 from loglocus.jobs.estimates import DailyIpSketches, ip_estimates
 from loglocus.jobs.incremental import IpCounts
+from loglocus.jobs.place_history import PlaceHistory
+from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans.archive import DIRECTORY_HISTORY_SQL
 from loglocus.plans.coverage import COVERAGE_MONTHLY_BACKFILL_SQL, UNKNOWN_IP_EXPORT_SQL
 from loglocus.plans.directory import DIRECTORY_MONTHLY_BACKFILL_SQL
 from loglocus.plans.estimates import approx_distinct_ips
 from loglocus.plans.logs import IP_COUNTS_INCREMENTAL_SQL
+from loglocus.sinks.versioned import MARKER_SUFFIX
 from loglocus.sources.files import Files
 from loglocus.sources.logs import TableLog
 from loglocus.sources.tables import SCHEMAS, read_log, read_ranges, read_table
@@ -28,7 +31,7 @@ def stopping_before_commit(path_part):
     write_text = Files.write_text
 
     def fail(files, path, text):
-        if path_part in path and path.endswith("_COMMITTED"):
+        if path_part in path and path.endswith(MARKER_SUFFIX):
             raise OSError("power cut")
         write_text(files, path, text)
 
@@ -107,7 +110,7 @@ def test_merging_into_the_standing_directory_is_atomic_and_repeatable(spark, tmp
     assert sorted(outcomes.collect()) == [("1", "replaced"), ("2", "kept"), ("3", "kept"), ("4", "inserted")]
     merged = bag([("1", "new", "r", today), *archive[2:], ("4", "new", "r", today)])
     assert rows_of(standing.read()) == merged
-    standing.merge(entries, today)
+    assert rows_of(standing.merge(entries, today).select("ip", "outcome")) == rows_of(outcomes)
     assert rows_of(standing.read()) == merged
 
 

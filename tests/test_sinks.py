@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
+from loglocus.sinks.changes import ChangeTable
 from loglocus.sinks.exports import read_directory_csv, write_directory_csv
 from loglocus.sinks.replace import SUPERSEDED
-from loglocus.sinks.versioned import ChangeTable, VersionedFolder
+from loglocus.sinks.versioned import VersionedFolder
 from loglocus.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.support import bag, frame, rows_of
 

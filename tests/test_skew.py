@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loglocus.operators.skew import small_groups, spread_join, with_group_totals
+from loglocus.operators.skew import find_hot_keys, small_groups, spread_join, with_group_totals
 from tests.support import rows_of, settings
 
 
@@ -26,10 +26,22 @@ def test_spread_join_splits_identical_copies(spark, large_scale, lopsided):
     assert max(rows for _, rows in tasks.collect()) <= 750
 
 
-def test_group_totals_equal_a_window(large_scale, lopsided):
-    rows = lopsided.dropna()
-    expected = rows.selectExpr("*", "count(*) OVER (PARTITION BY key)")
-    assert rows_of(with_group_totals(rows, ["key"], F.count("*"))) == rows_of(expected)
+def test_group_totals_equal_a_window(either_scale, lopsided):
+    expected = lopsided.selectExpr("*", "count(*) OVER (PARTITION BY key)")
+    assert rows_of(with_group_totals(lopsided, ["key"], size=F.count("*"))) == rows_of(expected)
+
+
+def test_group_totals_leave_a_hot_group_where_it_is(large_scale, lopsided):
+    hot_rows = with_group_totals(lopsided, ["key"], size=F.count("*")).withColumn("task", F.spark_partition_id())
+    assert max(rows for _, rows in hot_rows.where("size = 1500").groupBy("task").count().collect()) == 50
+
+
+def test_a_sample_finds_the_hot_key_and_no_other(spark):
+    rows = spark.range(6_000_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
+    hot = find_hot_keys(rows, ["key"])
+    assert rows.where(hot.condition).distinct().collect() == [(-1,)]
+    assert hot.tasks in (4, 5)
+    assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
 @pytest.mark.parametrize("optimizer_threshold", ["1000", "-1"])

@@ -46,7 +46,10 @@ def test_narrow_addresses_are_read_as_bigint(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [({"ip": ["a"], "ua": ["b"]}, "no column location"), ({"ip": [1], "ua": ["b"], "location": ["c"]}, "ip must be string")],
+    [
+        ({"ip": ["a"], "ua": ["b"]}, "no column location"),
+        ({"ip": [1], "ua": ["b"], "location": ["c"]}, "ip must be string"),
+    ],
 )
 def test_the_ad_log_must_have_its_text_columns(spark, tmp_path, columns, complaint):
     make_folder(tmp_path, "2018_07_01", **columns)

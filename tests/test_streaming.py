@@ -8,17 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql, streams
-from loglocus.sinks.versioned import ChangeTable
+from loglocus.sinks.changes import ChangeTable
 from loglocus.sources.arrivals import read_arrivals
 from loglocus.sources.files import Files
 from loglocus.sources.logs import PAGE_VIEW_COLUMNS, FolderLog
 from loglocus.sources.tables import SCHEMAS, read_ranges
-from loglocus.streaming.activity import IpBursts, IpSessions
+from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
 from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
-from loglocus.streaming.words import LiveWordCount
+from loglocus.streaming.sessions import IpSessions
 from tests import awkward
 from tests.support import bag, rows_of, sql_rows, write_file
 
@@ -73,7 +73,8 @@ def test_shuffled_batches_and_a_replay_end_in_the_batch_result(spark, awkward_ta
         stop_after_storing(deliver_and_restart(1)).catch_up(*sources)
     result = deliver_and_restart(2).catch_up(*sources)
 
-    assert rows_of(result.drop("event_id") if kind is UnknownIpFeed else result) == bag(sql_rows(awkward_tables, statement))
+    compared = result.drop("event_id") if kind is UnknownIpFeed else result
+    assert rows_of(compared) == bag(sql_rows(awkward_tables, statement))
 
 
 def test_landing_completes_a_half_filed_batch_and_feeds_the_batch_jobs(spark, awkward_tables, tmp_path):
