@@ -14,6 +14,7 @@ from loglocus.jobs.directory import MAX_RECORDS, Rule
 from loglocus.jobs.place_history import PlaceHistory
 from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.sources.logs import read_binary_ad_log
+from loglocus.sources.published import read_archive, read_published
 from loglocus.workspace import materialize
 
 PREVIEW_ROWS = 1000
@@ -64,7 +65,7 @@ def to_ranges(spark: SparkSession, args: Namespace) -> None:
 @commands.declare("directory-load", argument("published", "published CSV file, or folder of them"), common.STORE)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Add published directories to STORE/archive, and their bad lines to STORE/quarantine."""
-    parsed = archive.load_published(archive.read_published(spark, args.published), args.store)
+    parsed = archive.load_published(read_published(spark, args.published), args.store)
     parsed.groupBy("status").count().orderBy("status").show()
 
 
@@ -81,7 +82,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     requests = common.ad_log_of(spark, args).month(args.year, args.month)
     standing = StandingDirectory(spark, args.store)
     if args.archive:
-        standing.start_from(spark.read.parquet(args.archive))
+        standing.start_from(read_archive(spark, args.archive))
     merged = standing.merge(directory.entries(valid_records(requests)), args.run_date or date.today())
     merged.groupBy("outcome").count().orderBy("outcome").show()
 
@@ -89,7 +90,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 @commands.declare("directory-history", argument("archive", "archive table of published entries"), common.STORE)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Extend the history of each address's place by the archive's new runs."""
-    common.print_names("merged runs", PlaceHistory(spark, args.store).merge(spark.read.parquet(args.archive)))
+    common.print_names("merged runs", PlaceHistory(spark, args.store).merge(read_archive(spark, args.archive)))
 
 
 def _publish(records: DataFrame, args: Namespace) -> None:

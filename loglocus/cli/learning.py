@@ -10,6 +10,7 @@ from loglocus.jobs.estimates import DailyIpSketches, PublishedIpFilter, ip_estim
 from loglocus.models import region, rhythm, shared_ips
 from loglocus.operators.range_index import RangeCover
 from loglocus.sinks.exports import write_table
+from loglocus.sources.published import read_archive
 
 commands = common.Commands()
 
@@ -31,7 +32,7 @@ def estimate_ips(spark: SparkSession, args: Namespace) -> None:
 @commands.declare("sketch-published", argument("archive", "archive table of published entries"), common.STORE)
 def sketch_published(spark: SparkSession, args: Namespace) -> None:
     """Store a compact summary of all published addresses."""
-    PublishedIpFilter(spark, args.store).rebuild(spark.read.parquet(args.archive))
+    PublishedIpFilter(spark, args.store).rebuild(read_archive(spark, args.archive))
 
 
 @commands.declare("screen-ips", common.AD_LOG, common.STORE, common.NEW_OUTPUT, common.FOLDERS)

@@ -1,15 +1,21 @@
 """Subcommands that run any of the named queries, and that read what other subcommands have stored."""
 
+import inspect
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglocus import plans
 from loglocus.cli import common
 from loglocus.cli.common import argument
+from loglocus.errors import InputError
 from loglocus.plans.catalog import named_queries
 from loglocus.sinks.exports import write_table
 from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sources.tables import SCHEMAS
 
+_INPUTS = [argument(f"--{name.replace('_', '-')}", f"the site's {name}", metavar="PATH") for name in SCHEMAS]
 _RESULT = (
     argument("--output", "new folder for the whole result, as Parquet"),
     argument("--show", "how many rows to print (default: %(default)s)", type=int, default=20),
@@ -21,12 +27,25 @@ commands = common.Commands()
 @commands.declare(
     "query",
     argument("name", "one of %(choices)s", choices=sorted(named_queries()), metavar="name"),
-    argument("tables", "folder of Parquet tables such as page_views.parquet"),
+    argument("tables", "folder of Parquet tables such as page_views.parquet; or name each input's files", nargs="?"),
+    *_INPUTS,
+    argument("--year", f"for a monthly query (default: {plans.YEAR})"),
+    argument("--month", f"for a monthly query (default: {plans.MONTH})"),
+    argument("--run-date", f"for a query that publishes (default: {plans.RUN_DATE})", type=date.fromisoformat),
+    argument("--store", "where a query that stores something keeps it (default: a scratch folder)"),
     *_RESULT,
 )
 def run_query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the named queries over a folder of tables."""
-    _deliver(named_queries()[args.name](spark, args.tables), args)
+    """Run one of the named queries, over a folder of tables or over a site's own files."""
+    query = named_queries()[args.name]
+    paths = {name: path for name in SCHEMAS if (path := getattr(args, name))}
+    if bool(paths) == bool(args.tables):
+        raise InputError("give either a folder of tables or the paths of the inputs")
+    offered = {"year": args.year, "month": args.month, "run_date": args.run_date, "output": args.store}
+    options = {name: value for name, value in offered.items() if value}
+    if unused := options.keys() - inspect.signature(query).parameters.keys():
+        raise InputError(f"{args.name} has no {' and no '.join(sorted(unused))}")
+    _deliver(query(spark, args.tables or paths, **options), args)
 
 
 @commands.declare("stored", common.STORE, argument("table", "name of the table, such as report or entries"), *_RESULT)

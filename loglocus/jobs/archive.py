@@ -1,31 +1,21 @@
 """The archive of published directories: their CSV lines as a typed table, divided by run date."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad
 from loglocus.functions.aggregates import only_value
 from loglocus.functions.dates import run_date_of
 from loglocus.functions.locations import PLACE
-from loglocus.sinks.exports import DIRECTORY_COLUMNS
 from loglocus.sources.files import Files, escape_glob
-from loglocus.sources.text import path_element, read_numbered_lines
+from loglocus.sources.published import ARCHIVE_COLUMNS, DIRECTORY_COLUMNS
 from loglocus.workspace import materialize
 
-ARCHIVE_COLUMNS = (*DIRECTORY_COLUMNS, "run_date")
-
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _CSV_FIELD = '("(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the CSV files below ``path``; a folder of parts counts as ``<folder>.csv``."""
-    name = path_element(-1)
-    whole = F.when(name.startswith("part-"), F.concat(path_element(-2), F.lit(".csv"))).otherwise(name)
-    return read_numbered_lines(spark, path, whole)
-
-
 def parse_published(lines: DataFrame) -> DataFrame:
     """Add ``run_date``, ``status`` and, for ``ok`` lines, the three fields.
 

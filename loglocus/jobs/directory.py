@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from loglocus.jobs.ad_log import with_place
 from loglocus.operators.skew import small_groups
-from loglocus.sinks.exports import DIRECTORY_COLUMNS, write_directory_csv
+from loglocus.sinks.exports import write_directory_csv
+from loglocus.sources.published import DIRECTORY_COLUMNS
 
 # The most records that an address may have and still be rare.
 MAX_RECORDS = 2

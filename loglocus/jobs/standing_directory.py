@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.jobs.archive import ARCHIVE_COLUMNS
 from loglocus.operators.skew import with_group_totals
 from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sources.published import ARCHIVE_COLUMNS
 from loglocus.workspace import materialize
 
 _TABLE = "entries"

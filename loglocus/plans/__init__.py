@@ -1,8 +1,9 @@
-"""The jobs as ready-made queries over a folder of tables.
+"""The jobs as ready-made queries.
 
-Every public function of these modules takes ``(spark, tables)`` and returns a DataFrame. One that
-stores something also takes ``output``; without it, a scratch folder in the cluster's shared folder
-is used for as long as the application runs.
+Every public function of the query modules takes ``(spark, tables)`` and returns a DataFrame.
+``tables`` is a folder of Parquet tables, or the paths of a site's own dated folders and text files;
+see :mod:`loglocus.sources.tables`. A query that stores something also takes ``output``; without
+it, a scratch folder in the cluster's shared folder is used for as long as the application runs.
 
 Beside most queries stands a constant ``..._SQL`` that states the same result in DuckDB's SQL, in
 the plainest way and without regard to cost. The tests compare the two.
@@ -10,8 +11,6 @@ the plainest way and without regard to cost. The tests compare the two.
 
 from datetime import date
 
-# The month that the monthly queries report on, and the day on which its directory is published.
+# Unless told otherwise: the month that monthly queries report on, and the day on which its directory is published.
 YEAR, MONTH = "2018", "07"
 RUN_DATE = date(2018, 8, 5)
-# The month against which that directory is checked afterwards.
-NEXT_MONTH = "08"

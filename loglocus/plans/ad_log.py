@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import ad_log, places
 from loglocus.plans import sql
-from loglocus.sources.tables import read_table
+from loglocus.sources.tables import Tables, read_table
 from loglocus.workspace import scratch_folder
 
 
-def ad_log_distinct_records(spark: SparkSession, tables: str) -> DataFrame:
+def ad_log_distinct_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """The distinct records of the ad log, with how often and when each came."""
     return ad_log.record_history(read_table(spark, tables, "ad_requests"))
 
@@ -18,7 +18,7 @@ SELECT ip, ua, location, count(*) AS copies, min({sql.UTC_TS}) AS first_ts, max(
 FROM ad_requests GROUP BY ALL"""
 
 
-def ad_log_validate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ad_log_validate(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the usable ad requests, quarantine the others, and return the verdict on each."""
     stored = ad_log.store_checked(read_table(spark, tables, "ad_requests"), output or scratch_folder(spark))
     return stored.select("ip", "ua", "location", "log_dir", "verdict")
@@ -33,7 +33,7 @@ SELECT ip, ua, location, log_dir,
 FROM requests"""
 
 
-def ip_text_to_number(spark: SparkSession, tables: str) -> DataFrame:
+def ip_text_to_number(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ad log's dotted addresses as numbers, with the private ones flagged."""
     return ad_log.address_table(read_table(spark, tables, "ad_requests"))
 
@@ -44,7 +44,7 @@ SELECT DISTINCT ip, number AS ip_number, {sql.dotted("number")} AS canonical_ip,
 FROM requests WHERE ip IS NOT NULL"""
 
 
-def location_split(spark: SparkSession, tables: str) -> DataFrame:
+def location_split(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each location text of the ad log, split into city and region."""
     return ad_log.location_table(read_table(spark, tables, "ad_requests"))
 
@@ -57,12 +57,12 @@ SELECT location,
 FROM requests WHERE location IS NOT NULL GROUP BY ALL"""
 
 
-def city_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+def city_spelling_variants(spark: SparkSession, tables: Tables) -> DataFrame:
     """A preferred spelling for city names that differ only in case, spaces or accents."""
     return places.spelling_variants(read_table(spark, tables, "ad_requests"))
 
 
-def short_location_region_fill(spark: SparkSession, tables: str) -> DataFrame:
+def short_location_region_fill(spark: SparkSession, tables: Tables) -> DataFrame:
     """The real region of ``city,country`` locations, from full locations elsewhere in the log."""
     return places.regions_of_short_locations(read_table(spark, tables, "ad_requests"))
 
@@ -80,7 +80,7 @@ SELECT city_name, country, short_requests, count(region) AS candidate_regions,
 FROM short LEFT JOIN complete USING (city_name, country) GROUP BY ALL"""
 
 
-def ip_location_moves(spark: SparkSession, tables: str) -> DataFrame:
+def ip_location_moves(spark: SparkSession, tables: Tables) -> DataFrame:
     """The days on which an address's reported region differs from that of its previous active day."""
     return places.region_moves(read_table(spark, tables, "ad_requests"))
 

@@ -1,5 +1,7 @@
 """Published directories over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import archive, directory
@@ -7,11 +9,11 @@ from loglocus.jobs.ad_log import valid_records
 from loglocus.jobs.place_history import PlaceHistory, run_changes
 from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.plans import MONTH, RUN_DATE, YEAR, sql
-from loglocus.sources.tables import read_log, read_table
+from loglocus.sources.tables import Tables, read_log, read_table
 from loglocus.workspace import scratch_folder
 
 
-def directory_csv_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def directory_csv_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Load published CSV lines into the archive, quarantine bad ones, and return the outcome for each."""
     parsed = archive.load_published(read_table(spark, tables, "export_lines"), output or scratch_folder(spark))
     return parsed.select("line_id", "run_date", "status", "ip", "city_name", "region_name")
@@ -37,12 +39,19 @@ judged AS (
 SELECT line_id, run_date, status, kept[1] AS ip, kept[2] AS city_name, kept[3] AS region_name FROM judged"""
 
 
-def directory_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def directory_upsert(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    year: str = YEAR,
+    month: str = MONTH,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
     """Merge one month's directory into the standing one, and return it with the outcome of each row."""
     standing = StandingDirectory(spark, output or scratch_folder(spark))
     standing.start_from(read_table(spark, tables, "past_entries"))
-    requests = read_log(spark, tables, "ad_requests").month(YEAR, MONTH)
-    return standing.merge(directory.entries(valid_records(requests)), RUN_DATE)
+    requests = read_log(spark, tables, "ad_requests").month(year, month)
+    return standing.merge(directory.entries(valid_records(requests)), run_date)
 
 
 DIRECTORY_UPSERT_SQL = f"""
@@ -55,7 +64,7 @@ SELECT ip, city_name, region_name, DATE '{RUN_DATE}', if(ip IN (SELECT ip FROM s
 FROM entries WHERE ip NOT IN (SELECT ip FROM standing WHERE run_date > DATE '{RUN_DATE}')"""
 
 
-def directory_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def directory_history(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store and return the history of each address's place, with its periods of validity."""
     history = PlaceHistory(spark, output or scratch_folder(spark))
     history.merge(read_table(spark, tables, "past_entries"))
@@ -74,7 +83,7 @@ SELECT ip, city_name, region_name, min(run_date) AS valid_from,
 FROM numbered GROUP BY ip, city_name, region_name, series"""
 
 
-def directory_run_changes(spark: SparkSession, tables: str) -> DataFrame:
+def directory_run_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many addresses each published run adds, moves, confirms or leaves ambiguous."""
     return run_changes(read_table(spark, tables, "past_entries"))
 

@@ -20,8 +20,9 @@ from loglocus.plans import (
     unknown_traffic,
     words,
 )
+from loglocus.sources.tables import Tables
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Tables], DataFrame]
 
 MODULES = (
     coverage,

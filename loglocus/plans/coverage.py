@@ -6,7 +6,7 @@ from loglocus.jobs import coverage, visits
 from loglocus.jobs.backfill import CoverageBackfill
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import MONTH, YEAR, sql
-from loglocus.sources.tables import read_log, read_ranges, read_table
+from loglocus.sources.tables import Tables, read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 _REPORT_COLUMNS = """count(*) AS all_rows, count(*) FILTER (covered) AS covered_rows,
@@ -14,18 +14,20 @@ _REPORT_COLUMNS = """count(*) AS all_rows, count(*) FILTER (covered) AS covered_
     100 * covered_rows / nullif(all_rows, 0) AS coverage_percent"""
 
 
-def ip_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
+def ip_coverage_report(spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """The share of one month's page views that comes from addresses inside the known ranges."""
-    views = read_log(spark, tables, "page_views").month(YEAR, MONTH)
+    views = read_log(spark, tables, "page_views").month(year, month)
     return coverage.coverage_report(coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables))))
 
 
 IP_COVERAGE_REPORT_SQL = f"WITH {sql.VIEWS} SELECT {_REPORT_COLUMNS} FROM marked WHERE {sql.IN_MONTH}"
 
 
-def unknown_ip_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def unknown_ip_export(
+    spark: SparkSession, tables: Tables, output: str | None = None, year: str = YEAR, month: str = MONTH
+) -> DataFrame:
     """Write one month's unknown addresses to a text folder, and return its lines."""
-    views = read_log(spark, tables, "page_views").month(YEAR, MONTH)
+    views = read_log(spark, tables, "page_views").month(year, month)
     ips = coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables)))
     return coverage.export_unknown_ips(ips, output or scratch_folder(spark))
 
@@ -35,7 +37,7 @@ WITH {sql.VIEWS}
 SELECT DISTINCT ip FROM marked WHERE {sql.IN_MONTH} AND NOT covered AND ip IS NOT NULL"""
 
 
-def coverage_monthly_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def coverage_monthly_backfill(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the report and the unknown addresses of every unfinished month, and return all reports."""
     cover = RangeCover(read_ranges(spark, tables))
     backfill = CoverageBackfill(read_log(spark, tables, "page_views"), cover, output or scratch_folder(spark))
@@ -48,7 +50,7 @@ WITH {sql.VIEWS}
 SELECT {sql.LOG_MONTH} AS log_month, {_REPORT_COLUMNS} FROM marked WHERE log_month IS NOT NULL GROUP BY 1"""
 
 
-def ip_view_counts(spark: SparkSession, tables: str) -> DataFrame:
+def ip_view_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The page views of each address, and whether a known range holds it."""
     return coverage.ip_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -56,7 +58,7 @@ def ip_view_counts(spark: SparkSession, tables: str) -> DataFrame:
 IP_VIEW_COUNTS_SQL = f"WITH {sql.VIEWS} SELECT ip, count(*) AS views, covered FROM marked GROUP BY ALL"
 
 
-def coverage_edition_change(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_edition_change(spark: SparkSession, tables: Tables) -> DataFrame:
     """The traffic that gains or loses coverage with the next edition of the range file."""
     before, after = (RangeCover(read_ranges(spark, tables, name)) for name in ("range_lines", "range_lines_next"))
     return coverage.edition_change(read_table(spark, tables, "page_views"), before, after)
@@ -70,7 +72,7 @@ SELECT covered AS covered_before,
 FROM marked GROUP BY 1, 2"""
 
 
-def coverage_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_daily_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Coverage day by day, flagging days that fall well below the week before."""
     return coverage.daily_trend(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -86,7 +88,7 @@ FROM days
 WINDOW week AS (ORDER BY view_date RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 
 
-def coverage_by_site_and_month(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_by_site_and_month(spark: SparkSession, tables: Tables) -> DataFrame:
     """Coverage by site and month, with subtotals and a grand total."""
     return coverage.by_site_and_month(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -100,7 +102,7 @@ FROM (SELECT *, strftime(utc, '%Y-%m') AS view_month FROM marked)
 GROUP BY CUBE (site, view_month) HAVING views > 0"""
 
 
-def coverage_by_address_class(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_by_address_class(spark: SparkSession, tables: Tables) -> DataFrame:
     """Coverage of public addresses, apart from missing, broken, private and reserved ones."""
     return coverage.by_address_class(ip_view_counts(spark, tables))
 
@@ -117,7 +119,7 @@ SELECT CASE WHEN ip IS NULL THEN 'missing'
 FROM marked GROUP BY 1"""
 
 
-def ip_monthly_churn(spark: SparkSession, tables: str) -> DataFrame:
+def ip_monthly_churn(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many known and unknown addresses are new or come back each month."""
     return coverage.monthly_churn(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -133,7 +135,7 @@ SELECT strftime(start, '%Y-%m') AS view_month, covered, count(*) AS active_ips,
 FROM active a GROUP BY 1, 2"""
 
 
-def visit_coverage_by_day(spark: SparkSession, tables: str) -> DataFrame:
+def visit_coverage_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily coverage counted in visits rather than page views, so that a few busy clients do not decide it."""
     return visits.daily_visit_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 

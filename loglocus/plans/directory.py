@@ -1,41 +1,62 @@
 """The directory of addresses and places."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import directory, directory_review
 from loglocus.jobs.ad_log import valid_binary_records, valid_records
 from loglocus.jobs.backfill import DirectoryBackfill
 from loglocus.jobs.directory import Rule
-from loglocus.plans import MONTH, NEXT_MONTH, RUN_DATE, YEAR, sql
-from loglocus.sinks.exports import read_directory_csv
-from loglocus.sources.tables import read_log, read_table
+from loglocus.plans import MONTH, RUN_DATE, YEAR, sql
+from loglocus.sources.logs import month_after
+from loglocus.sources.published import read_directory_csv
+from loglocus.sources.tables import Tables, read_log, read_table
 from loglocus.workspace import scratch_folder
 
 
-def ip_directory_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ip_directory_export(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    year: str = YEAR,
+    month: str = MONTH,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
     """Publish one month's directory as CSV, dropping cities that disagree, and return the file's rows."""
-    return _published(valid_records(read_log(spark, tables, "ad_requests").month(YEAR, MONTH)), Rule.AGREE, output)
+    requests = read_log(spark, tables, "ad_requests").month(year, month)
+    return _published(valid_records(requests), Rule.AGREE, output, run_date)
 
 
 IP_DIRECTORY_EXPORT_SQL = f"WITH {sql.MONTH_DIRECTORY} SELECT ip, city_name, region_name FROM entries"
 
 
-def ip_directory_export_literal(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ip_directory_export_literal(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    year: str = YEAR,
+    month: str = MONTH,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
     """Publish one month's directory, dropping every address and region that was seen in two records."""
-    return _published(valid_records(read_log(spark, tables, "ad_requests").month(YEAR, MONTH)), Rule.LITERAL, output)
+    requests = read_log(spark, tables, "ad_requests").month(year, month)
+    return _published(valid_records(requests), Rule.LITERAL, output, run_date)
 
 
 IP_DIRECTORY_EXPORT_LITERAL_SQL = f"{IP_DIRECTORY_EXPORT_SQL} WHERE records = 1"
 
 
-def ip_directory_from_binary_file(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ip_directory_from_binary_file(
+    spark: SparkSession, tables: Tables, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Publish the directory of a single log file whose text is stored as raw bytes."""
-    return _published(valid_binary_records(read_table(spark, tables, "ad_dump")), Rule.AGREE, output)
+    return _published(valid_binary_records(read_table(spark, tables, "ad_dump")), Rule.AGREE, output, run_date)
 
 
-def directory_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+def directory_run_summary(spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """How much of one month's ad log each cleaning rule leaves."""
-    return directory_review.run_summary(read_log(spark, tables, "ad_requests").month(YEAR, MONTH))
+    return directory_review.run_summary(read_log(spark, tables, "ad_requests").month(year, month))
 
 
 DIRECTORY_RUN_SUMMARY_SQL = f"""
@@ -49,7 +70,7 @@ SELECT (SELECT count(*) FROM requests) AS rows_read,
        (SELECT count(*) FROM keys WHERE ip_records <= 2 AND cities > 1) AS conflicting_keys"""
 
 
-def directory_monthly_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def directory_monthly_backfill(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the directory of every unfinished month, and return the entries of all months."""
     backfill = DirectoryBackfill(read_log(spark, tables, "ad_requests"), output or scratch_folder(spark))
     backfill.run()
@@ -61,7 +82,7 @@ WITH {sql.directory("ad_requests", scope=sql.LOG_MONTH)}
 SELECT scope AS log_month, ip, city_name, region_name FROM entries WHERE scope IS NOT NULL"""
 
 
-def overfrequent_ips(spark: SparkSession, tables: str) -> DataFrame:
+def overfrequent_ips(spark: SparkSession, tables: Tables) -> DataFrame:
     """The shared addresses that the directory leaves out for having too many distinct records."""
     return directory_review.overfrequent_ips(_all_records(spark, tables))
 
@@ -71,7 +92,7 @@ WITH {sql.DIRECTORY}
 SELECT ip, ip_records AS records, count(*) AS regions FROM keys WHERE ip_records > 2 GROUP BY 1, 2"""
 
 
-def rare_ip_records_sorted(spark: SparkSession, tables: str) -> DataFrame:
+def rare_ip_records_sorted(spark: SparkSession, tables: Tables) -> DataFrame:
     """The records of addresses seen once or twice, sorted; SQL sees them as the view ``rare_ip_records``."""
     return directory_review.sorted_rare_records(_all_records(spark, tables))
 
@@ -82,7 +103,7 @@ SELECT ip, ua, location, ip_records, row_number() OVER (ORDER BY ip, ua NULLS FI
 FROM records WHERE ip_records <= 2"""
 
 
-def rare_ip_preview(spark: SparkSession, tables: str) -> DataFrame:
+def rare_ip_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     """The first 1000 records of addresses seen once, and of addresses seen twice."""
     return directory_review.preview(_all_records(spark, tables))
 
@@ -95,7 +116,7 @@ SELECT ip_records,
 FROM records WHERE ip_records <= 2 QUALIFY preview_position <= 1000"""
 
 
-def directory_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+def directory_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The addresses that the directory drops because their records name two cities in one region."""
     return directory_review.conflicts(_all_records(spark, tables))
 
@@ -105,7 +126,7 @@ WITH {sql.DIRECTORY}
 SELECT ip, region_name, first_city, second_city FROM keys WHERE ip_records = 2 AND cities = 2"""
 
 
-def directory_cutoff_sweep(spark: SparkSession, tables: str) -> DataFrame:
+def directory_cutoff_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the directory's size and conflicts change with the limit on records per address."""
     return directory_review.cutoff_sweep(_all_records(spark, tables))
 
@@ -117,7 +138,7 @@ SELECT cutoff::INT AS max_records, count(DISTINCT ip) AS kept_ips, count(*) FILT
 FROM generate_series(1, 10) AS cutoffs(cutoff) LEFT JOIN keys ON ip_records <= cutoff GROUP BY cutoff"""
 
 
-def ip_majority_location(spark: SparkSession, tables: str) -> DataFrame:
+def ip_majority_location(spark: SparkSession, tables: Tables) -> DataFrame:
     """A place for each over-frequent address, by the vote of its records."""
     return directory_review.majority_places(_all_records(spark, tables))
 
@@ -129,25 +150,26 @@ FROM records WHERE ip_records > 2 GROUP BY ip, city_name, region_name, ip_record
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY votes DESC, region_name, city_name) = 1"""
 
 
-def directory_backtest(spark: SparkSession, tables: str) -> DataFrame:
+def directory_backtest(spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """How often the next month's directory confirms one month's entries, by the records behind them."""
     log = read_log(spark, tables, "ad_requests")
-    return directory_review.backtest(valid_records(log.month(YEAR, MONTH)), valid_records(log.month(YEAR, NEXT_MONTH)))
+    requests, later_requests = log.month(year, month), log.month(*month_after(year, month))
+    return directory_review.backtest(valid_records(requests), valid_records(later_requests))
 
 
 DIRECTORY_BACKTEST_SQL = f"""
 WITH {sql.directory("ad_requests", scope=sql.LOG_MONTH)},
-later AS (SELECT * FROM entries WHERE scope = '{YEAR}_{NEXT_MONTH}')
+later AS (SELECT * FROM entries WHERE scope = '2018_08')
 SELECT records, count(*) AS entries, count(*) FILTER (ip IN (SELECT ip FROM later)) AS listed_again,
        count(*) FILTER ([ip, region_name] IN (SELECT [ip, region_name] FROM later)) AS same_region,
        count(*) FILTER ([ip, region_name, city_name] IN (SELECT [ip, region_name, city_name] FROM later)) AS same_place
-FROM entries WHERE scope = '{YEAR}_{MONTH}' GROUP BY records"""
+FROM entries WHERE scope = '2018_07' GROUP BY records"""
 
 
-def _all_records(spark: SparkSession, tables: str) -> DataFrame:
+def _all_records(spark: SparkSession, tables: Tables) -> DataFrame:
     return valid_records(read_table(spark, tables, "ad_requests"))
 
 
-def _published(records: DataFrame, rule: Rule, output: str | None) -> DataFrame:
+def _published(records: DataFrame, rule: Rule, output: str | None, run_date: date) -> DataFrame:
     spark = records.sparkSession
-    return read_directory_csv(spark, directory.publish(records, output or scratch_folder(spark), RUN_DATE, rule).folder)
+    return read_directory_csv(spark, directory.publish(records, output or scratch_folder(spark), run_date, rule).folder)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import coverage, estimates
 from loglocus.operators.range_index import RangeCover
-from loglocus.sources.tables import read_log, read_ranges, read_table
+from loglocus.sources.tables import Tables, read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 
-def approx_distinct_ips(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def approx_distinct_ips(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate distinct and unknown addresses per day, month and overall."""
     store = output or scratch_folder(spark)
     sketches = estimates.DailyIpSketches(spark, store, RangeCover(read_ranges(spark, tables)))
@@ -16,29 +16,29 @@ def approx_distinct_ips(spark: SparkSession, tables: str, output: str | None = N
     return estimates.ip_estimates(spark, store)
 
 
-def approx_heavy_ips(spark: SparkSession, tables: str) -> DataFrame:
+def approx_heavy_ips(spark: SparkSession, tables: Tables) -> DataFrame:
     """The addresses with a thousandth of all page views or more, found without counting every address."""
     return estimates.heavy_ips(read_table(spark, tables, "page_views"))
 
 
-def approx_coverage_from_sample(spark: SparkSession, tables: str) -> DataFrame:
+def approx_coverage_from_sample(spark: SparkSession, tables: Tables) -> DataFrame:
     """Coverage estimated from a random tenth of the page views, with its margin of error."""
     return estimates.sampled_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
 
-def approx_views_per_ip_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_views_per_ip_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Approximate quantiles of page views per address, for known and for unknown addresses."""
     ips = coverage.ip_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
     return estimates.views_per_ip_quantiles(ips)
 
 
-def approx_published_ip_filter(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def approx_published_ip_filter(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store a compact summary of all published addresses, and screen the ad log's addresses against it."""
     published = estimates.PublishedIpFilter(spark, output or scratch_folder(spark))
     published.rebuild(read_table(spark, tables, "past_entries"))
     return published.screen(read_table(spark, tables, "ad_requests"))
 
 
-def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+def approx_distinct_words(spark: SparkSession, tables: Tables) -> DataFrame:
     """The estimated vocabulary of each text file and of all files together."""
     return estimates.vocabulary_sizes(read_table(spark, tables, "text_lines"))

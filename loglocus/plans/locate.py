@@ -6,14 +6,14 @@ from loglocus.jobs import coverage, directory, locate
 from loglocus.jobs.ad_log import valid_records
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import MONTH, YEAR, sql
-from loglocus.sources.tables import read_log, read_ranges, read_table
+from loglocus.sources.tables import Tables, read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 _LOCATED = f"""{sql.VIEWS},
 located AS (SELECT * FROM marked LEFT JOIN (SELECT line_id, {sql.place("label")} FROM ranges) USING (line_id))"""
 
 
-def page_view_locate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def page_view_locate(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the page-view log with the city and region from the range file, and return the stored places."""
     views, ranges = read_table(spark, tables, "page_views"), read_ranges(spark, tables)
     stored = locate.store_located(views, ranges, output or scratch_folder(spark))
@@ -23,7 +23,7 @@ def page_view_locate(spark: SparkSession, tables: str, output: str | None = None
 PAGE_VIEW_LOCATE_SQL = f"WITH {_LOCATED} SELECT event_id, ip, log_dir, line_id, city_name, region_name FROM located"
 
 
-def traffic_by_place(spark: SparkSession, tables: str) -> DataFrame:
+def traffic_by_place(spark: SparkSession, tables: Tables) -> DataFrame:
     """Page views, addresses and visitors per city and region, with a grand total."""
     return locate.traffic_by_place(read_table(spark, tables, "page_views"), read_ranges(spark, tables))
 
@@ -35,7 +35,7 @@ SELECT ['city', 'region', 'total'][grouping(region_name) + grouping(city_name) +
 FROM located GROUP BY ROLLUP (region_name, city_name) HAVING views > 0"""
 
 
-def unknown_ips_located(spark: SparkSession, tables: str) -> DataFrame:
+def unknown_ips_located(spark: SparkSession, tables: Tables) -> DataFrame:
     """Places from the ad log's directory for page-view addresses that the range file misses."""
     ips = coverage.ip_coverage(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
     entries = directory.entries(valid_records(read_table(spark, tables, "ad_requests")))
@@ -49,10 +49,10 @@ FROM (SELECT DISTINCT number AS ip, city_name, region_name FROM entries) JOIN ma
 WHERE NOT covered GROUP BY ALL"""
 
 
-def coverage_with_directory(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_with_directory(spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """How much of one month's traffic the range file locates, and how much that month's directory adds."""
-    views = read_log(spark, tables, "page_views").month(YEAR, MONTH)
-    entries = directory.entries(valid_records(read_log(spark, tables, "ad_requests").month(YEAR, MONTH)))
+    views = read_log(spark, tables, "page_views").month(year, month)
+    entries = directory.entries(valid_records(read_log(spark, tables, "ad_requests").month(year, month)))
     return locate.sources_of_places(coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables))), entries)
 
 
@@ -64,7 +64,7 @@ SELECT CASE WHEN covered THEN 'range' WHEN ip IN (SELECT number FROM entries) TH
 FROM marked WHERE {sql.IN_MONTH} GROUP BY 1"""
 
 
-def page_view_directory_asof(spark: SparkSession, tables: str) -> DataFrame:
+def page_view_directory_asof(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each address's daily page views, located by the directory entry that was current on that day."""
     return locate.daily_places(read_table(spark, tables, "page_views"), read_table(spark, tables, "past_entries"))
 

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.jobs import log_audit
 from loglocus.jobs.incremental import IpCounts
 from loglocus.plans import MONTH, YEAR, sql
-from loglocus.sources.tables import read_log, read_table
+from loglocus.sources.tables import Tables, read_log, read_table
 from loglocus.workspace import scratch_folder
 
 
-def log_folder_inventory(spark: SparkSession, tables: str) -> DataFrame:
+def log_folder_inventory(spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH) -> DataFrame:
     """The folders of both logs with their sizes, and which of them one month's run selects."""
     logs = {name: read_log(spark, tables, name) for name in ("page_views", "ad_requests")}
-    return log_audit.folder_inventory(logs, YEAR, MONTH)
+    return log_audit.folder_inventory(logs, year, month)
 
 
 LOG_FOLDER_INVENTORY_SQL = f"""
@@ -22,7 +22,7 @@ FROM (SELECT 'page_views' AS log_name, log_dir FROM page_views UNION ALL SELECT
 GROUP BY log_name, log_dir"""
 
 
-def log_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
+def log_delivery_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many rows of each page-view folder are repeats, late or undated."""
     return log_audit.delivery_audit(read_table(spark, tables, "page_views"))
 
@@ -38,7 +38,7 @@ SELECT log_dir, folder_date, count(*) AS row_count, count(*) FILTER (nth > 1) AS
 FROM copies GROUP BY ALL"""
 
 
-def log_ip_overlap(spark: SparkSession, tables: str) -> DataFrame:
+def log_ip_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the addresses of the two logs overlap, and so how much page traffic the ad log could locate."""
     return log_audit.address_overlap(read_table(spark, tables, "page_views"), read_table(spark, tables, "ad_requests"))
 
@@ -52,7 +52,7 @@ SELECT CASE WHEN viewing.n IS NULL THEN 'ads_only' WHEN requesting.n IS NULL THE
 FROM viewing FULL JOIN requesting USING (number) GROUP BY 1"""
 
 
-def ip_counts_incremental(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ip_counts_incremental(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Merge the new page-view folders into a standing table of views per address, and return it."""
     counts = IpCounts(spark, output or scratch_folder(spark))
     counts.catch_up(read_log(spark, tables, "page_views"), folders_per_delivery=35)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.jobs import coverage
 from loglocus.models import automation, region, rhythm, shared_ips
 from loglocus.operators.range_index import RangeCover
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.sources.tables import Tables, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 
-def region_from_ip_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def region_from_ip_model(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Learn and store a model of regions by address, and return its predictions for held-out addresses."""
     requests = read_table(spark, tables, "ad_requests")
     predictions, accuracy = region.train_and_test(requests, output or scratch_folder(spark))
@@ -21,7 +21,7 @@ def region_from_ip_model(spark: SparkSession, tables: str, output: str | None =
     return predictions
 
 
-def shared_ip_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def shared_ip_classifier(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Learn and store a model of shared addresses, and return its scores for held-out addresses."""
     views, requests = read_table(spark, tables, "page_views"), read_table(spark, tables, "ad_requests")
     scores, area = shared_ips.train_and_test(views, requests, output or scratch_folder(spark))
@@ -29,17 +29,17 @@ def shared_ip_classifier(spark: SparkSession, tables: str, output: str | None =
     return scores
 
 
-def subnet_rhythm_clusters(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def subnet_rhythm_clusters(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Cluster busy subnets by their daily rhythm, and store each cluster's mean profile."""
     return rhythm.cluster_subnets(read_table(spark, tables, "page_views"), output or scratch_folder(spark))
 
 
-def automated_ip_scores(spark: SparkSession, tables: str) -> DataFrame:
+def automated_ip_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """How unlike human browsing each address's page views are, from 0 to 1."""
     return automation.automation_scores(read_table(spark, tables, "page_views"))
 
 
-def coverage_by_automation(spark: SparkSession, tables: str) -> DataFrame:
+def coverage_by_automation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Coverage of the addresses that browse like people, apart from those that behave like crawlers."""
     views = read_table(spark, tables, "page_views")
     ips = coverage.ip_coverage(views, RangeCover(read_ranges(spark, tables)))

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.jobs import directory, range_proposals
 from loglocus.jobs.ad_log import valid_records
 from loglocus.plans import sql
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.sources.tables import Tables, read_ranges, read_table
 from loglocus.workspace import materialize, scratch_folder
 
 
-def subnet_location_consensus(spark: SparkSession, tables: str) -> DataFrame:
+def subnet_location_consensus(spark: SparkSession, tables: Tables) -> DataFrame:
     """Places for whole subnets whose addresses agree, and whether the range file lists them."""
     return range_proposals.subnet_consensus(read_table(spark, tables, "ad_requests"), read_ranges(spark, tables))
 
@@ -24,7 +24,7 @@ FROM (SELECT start, city_name, region_name, count(*) AS votes FROM ballots GROUP
 WHERE 2 * votes > total_votes"""
 
 
-def ad_location_vs_ranges(spark: SparkSession, tables: str) -> DataFrame:
+def ad_location_vs_ranges(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far the ad log confirms each range's place, to find stale or wrong lines."""
     records = valid_records(read_table(spark, tables, "ad_requests"))
     return range_proposals.range_agreement(records, read_ranges(spark, tables))
@@ -39,7 +39,7 @@ SELECT line_id, count(*) AS records, count(*) FILTER (seen.region_name = listed.
 FROM seen JOIN listed USING (line_id) WHERE listed.city_name IS NOT NULL GROUP BY 1"""
 
 
-def directory_to_ranges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def directory_to_ranges(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Compress the directory into labelled ranges, write them as a range file, and return them."""
     entries = directory.entries(valid_records(read_table(spark, tables, "ad_requests")))
     ranges = materialize(range_proposals.ranges_from_directory(entries))
@@ -60,7 +60,7 @@ SELECT min(number) AS ip_from, max(number) AS ip_to, city_name, region_name, cou
 FROM runs GROUP BY block, run, city_name, region_name"""
 
 
-def region_prefix_aggregation(spark: SparkSession, tables: str) -> DataFrame:
+def region_prefix_aggregation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The largest network prefixes whose observed addresses all point to one region."""
     return range_proposals.region_prefixes(read_table(spark, tables, "ad_requests"))
 

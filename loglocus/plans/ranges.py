@@ -6,11 +6,11 @@ from loglocus.jobs import range_upkeep
 from loglocus.plans import sql
 from loglocus.sinks.exports import write_range_file, write_table
 from loglocus.sources.range_file import parse_range_lines
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.sources.tables import Tables, read_ranges, read_table
 from loglocus.workspace import materialize, scratch_folder
 
 
-def range_file_validate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def range_file_validate(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the usable lines of the range file, quarantine the others, and return the status of each."""
     parsed = parse_range_lines(read_table(spark, tables, "range_lines"))
     stored = range_upkeep.store_checked(parsed, output or scratch_folder(spark))
@@ -25,7 +25,7 @@ SELECT line_id,
 FROM range_lines LEFT JOIN ranges_lines USING (line_id)"""
 
 
-def range_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def range_merge(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Write the fewest ranges that cover the same addresses as a range file, and return them."""
     merged = materialize(range_upkeep.merged(read_ranges(spark, tables)))
     write_range_file(merged, output or scratch_folder(spark))
@@ -38,7 +38,7 @@ SELECT first::BIGINT AS ip_from, last::BIGINT AS ip_to, count(*) AS source_lines
 FROM runs JOIN ranges ON ranges.ip_from BETWEEN first AND last GROUP BY first, last"""
 
 
-def range_flatten(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def range_flatten(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store and return a lookup table in which every address has at most one label."""
     return write_table(range_upkeep.flattened(read_ranges(spark, tables)), output or scratch_folder(spark))
 
@@ -48,7 +48,7 @@ WITH {sql.RANGES}, {sql.runs("FROM ranges", sql.label_at("ranges"))}
 SELECT first::BIGINT AS ip_from, last::BIGINT AS ip_to, labels[1] AS label FROM runs WHERE labels[1] IS NOT NULL"""
 
 
-def range_edition_diff(spark: SparkSession, tables: str) -> DataFrame:
+def range_edition_diff(spark: SparkSession, tables: Tables) -> DataFrame:
     """The addresses that the next edition of the range file adds, removes or relabels."""
     return range_upkeep.edition_diff(read_ranges(spark, tables), read_ranges(spark, tables, "range_lines_next"))
 
@@ -62,7 +62,7 @@ SELECT first::BIGINT AS ip_from, last::BIGINT AS ip_to, labels[1] AS old_label,
 FROM runs WHERE labels[1] IS DISTINCT FROM labels[2]"""
 
 
-def range_overlap_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+def range_overlap_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The pairs of ranges that claim the same addresses under different labels."""
     return range_upkeep.label_conflicts(read_ranges(spark, tables))
 
@@ -75,7 +75,7 @@ FROM ranges a JOIN ranges b ON a.ip_from <= b.ip_to AND b.ip_from <= a.ip_to
 WHERE a.line_id < b.line_id AND a.label != b.label AND a.label != '' AND b.label != ''"""
 
 
-def range_shadowed_lines(spark: SparkSession, tables: str) -> DataFrame:
+def range_shadowed_lines(spark: SparkSession, tables: Tables) -> DataFrame:
     """The lines that earlier ones hide completely, and that can be deleted without changing any lookup."""
     return range_upkeep.shadowed(read_ranges(spark, tables))
 
@@ -93,7 +93,7 @@ exposed AS (
 SELECT * FROM ranges ANTI JOIN exposed USING (line_id)"""
 
 
-def range_usage(spark: SparkSession, tables: str) -> DataFrame:
+def range_usage(spark: SparkSession, tables: Tables) -> DataFrame:
     """The traffic of every range, to find busy, unused and shadowed lines."""
     return range_upkeep.usage(read_ranges(spark, tables), read_table(spark, tables, "page_views"))
 
@@ -105,6 +105,6 @@ SELECT ranges.line_id, count(ip) AS views, count(DISTINCT ip) AS ips,
 FROM ranges LEFT JOIN marked ON ip BETWEEN ip_from AND ip_to GROUP BY 1"""
 
 
-def range_to_cidr(spark: SparkSession, tables: str) -> DataFrame:
+def range_to_cidr(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each range as CIDR blocks, for tools that accept only prefixes."""
     return range_upkeep.as_cidr(read_ranges(spark, tables))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql
 from loglocus.plans.words import WORD_COUNT_SQL
-from loglocus.sources.tables import read_ranges, stream_table
+from loglocus.sources.tables import Tables, read_ranges, stream_table
 from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
@@ -15,7 +15,7 @@ from loglocus.streaming.sessions import IpSessions
 from loglocus.workspace import scratch_folder
 
 
-def stream_page_view_landing(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_page_view_landing(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Land page views in one folder per event day, without redelivered rows."""
     return PageViewLanding(spark, output or scratch_folder(spark)).catch_up(stream_table(spark, tables, "page_views"))
 
@@ -26,7 +26,7 @@ SELECT DISTINCT event_id, ip, utc AS ts, visitor_id, site, url_path, ua,
 FROM (SELECT *, {sql.UTC_TS} AS utc FROM page_views)"""
 
 
-def stream_coverage_by_hour(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_coverage_by_hour(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep a table of hourly range coverage current."""
     job = HourlyCoverage(spark, output or scratch_folder(spark), RangeCover(read_ranges(spark, tables)))
     return job.catch_up(stream_table(spark, tables, "page_views"))
@@ -39,13 +39,13 @@ SELECT date_trunc('hour', utc) AS hour_start, count(*) AS views, count(*) FILTER
 FROM marked WHERE ts IS NOT NULL GROUP BY 1"""
 
 
-def stream_unknown_ips(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_unknown_ips(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Announce each address outside the known ranges once, when it first appears."""
     job = UnknownIpFeed(spark, output or scratch_folder(spark), RangeCover(read_ranges(spark, tables)))
     return job.catch_up(stream_table(spark, tables, "page_views"))
 
 
-def stream_ip_directory(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_ip_directory(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep the directory current, withdrawing entries that turn out to be shared or conflicting."""
     return LiveDirectory(spark, output or scratch_folder(spark)).catch_up(stream_table(spark, tables, "ad_requests"))
 
@@ -53,7 +53,7 @@ def stream_ip_directory(spark: SparkSession, tables: str, output: str | None = N
 STREAM_IP_DIRECTORY_SQL = f"WITH {sql.DIRECTORY} SELECT ip, city_name, region_name FROM entries"
 
 
-def stream_ip_bursts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_ip_bursts(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep a table of the ten-minute windows in which an address sent at least 20 page views."""
     return IpBursts(spark, output or scratch_folder(spark)).catch_up(stream_table(spark, tables, "page_views"))
 
@@ -67,7 +67,7 @@ FROM (SELECT ip, unnest([step, step - INTERVAL 5 MINUTES]) AS window_start FROM
 GROUP BY ALL HAVING views >= 20"""
 
 
-def stream_ip_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_ip_sessions(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep a table of visits per address and visitor, each marked as covered or not."""
     job = IpSessions(spark, output or scratch_folder(spark), RangeCover(read_ranges(spark, tables)))
     return job.catch_up(stream_table(spark, tables, "page_views"))
@@ -83,7 +83,7 @@ SELECT ip, visitor_id, min(utc) AS first_ts, max(utc) AS last_ts, count(*) AS vi
 FROM numbered GROUP BY ip, visitor_id, visit, covered"""
 
 
-def stream_view_ad_match(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_view_ad_match(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Locate page views by the ad request that follows from the same address within five minutes."""
     job = ViewAdMatch(spark, output or scratch_folder(spark))
     return job.catch_up(stream_table(spark, tables, "page_views"), stream_table(spark, tables, "ad_requests"))
@@ -97,7 +97,7 @@ JOIN valid ON number = viewed.ip AND {sql.UTC_TS} BETWEEN view_ts AND view_ts +
 QUALIFY row_number() OVER (PARTITION BY event_id, viewed.ip, view_ts ORDER BY ts, location) = 1"""
 
 
-def stream_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Keep a table of word counts current."""
     return LiveWordCount(spark, output or scratch_folder(spark)).catch_up(stream_table(spark, tables, "text_lines"))
 

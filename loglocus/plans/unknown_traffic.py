@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.jobs import linked_ips, unknown_traffic
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql
-from loglocus.sources.tables import read_ranges, read_table
+from loglocus.sources.tables import Tables, read_ranges, read_table
 
 
-def top_unknown_subnets(spark: SparkSession, tables: str) -> DataFrame:
+def top_unknown_subnets(spark: SparkSession, tables: Tables) -> DataFrame:
     """The 100 subnets whose addition to the range file would raise coverage most."""
     return unknown_traffic.top_subnets(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -23,7 +23,7 @@ SELECT (row_number() OVER best)::INT AS subnet_rank, {sql.dotted("start")} || '/
 FROM blocks WINDOW best AS (ORDER BY views DESC, start) QUALIFY subnet_rank <= 100"""
 
 
-def unknown_ip_nearest_range(spark: SparkSession, tables: str) -> DataFrame:
+def unknown_ip_nearest_range(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each unknown address, the closest known range on either side."""
     return unknown_traffic.nearest_ranges(read_table(spark, tables, "page_views"), read_ranges(spark, tables))
 
@@ -36,7 +36,7 @@ SELECT * FROM (SELECT DISTINCT ip FROM marked WHERE NOT covered AND ip IS NOT NU
 ASOF LEFT JOIN ends ON ip > below_end ASOF LEFT JOIN starts ON ip < above_start"""
 
 
-def range_gaps_by_traffic(spark: SparkSession, tables: str) -> DataFrame:
+def range_gaps_by_traffic(spark: SparkSession, tables: Tables) -> DataFrame:
     """The holes that the range file leaves in the IPv4 space, with the traffic in each."""
     return unknown_traffic.gaps(read_table(spark, tables, "page_views"), read_ranges(spark, tables))
 
@@ -51,7 +51,7 @@ SELECT gap_from, gap_to, count(ip) AS views, count(DISTINCT ip) AS ips
 FROM gaps LEFT JOIN page_views ON ip BETWEEN gap_from AND gap_to GROUP BY ALL"""
 
 
-def heavy_unknown_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+def heavy_unknown_prefixes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Unknown traffic as a short list of prefixes of mixed sizes, each with half a percent of its own."""
     return unknown_traffic.heavy_blocks(read_table(spark, tables, "page_views"), RangeCover(read_ranges(spark, tables)))
 
@@ -63,7 +63,7 @@ _HOPS = f"""links AS (
 steps AS (SELECT DISTINCT a.ip, b.ip AS neighbour FROM links a JOIN links b USING (visitor_id))"""
 
 
-def linked_ip_groups(spark: SparkSession, tables: str) -> DataFrame:
+def linked_ip_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of addresses that the same visitors use, directly or through chains."""
     return linked_ips.ip_groups(read_table(spark, tables, "page_views"))
 
@@ -74,7 +74,7 @@ reach(origin, ip) AS (SELECT ip, ip FROM links UNION SELECT origin, neighbour FR
 SELECT origin AS ip, min(reach.ip) AS group_ip, count(DISTINCT reach.ip) AS group_size FROM reach GROUP BY origin"""
 
 
-def unknown_ip_label_spread(spark: SparkSession, tables: str) -> DataFrame:
+def unknown_ip_label_spread(spark: SparkSession, tables: Tables) -> DataFrame:
     """A label for unknown addresses, from the nearest known address that shared visitors lead to."""
     return linked_ips.spread_labels(read_table(spark, tables, "page_views"), read_ranges(spark, tables))
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import words
-from loglocus.sources.tables import read_table
+from loglocus.sources.tables import Tables, read_table
 
 _WORDS = """words AS (
     SELECT file_name, unnest(string_split(regexp_replace(line, ' +$', ''), ' ')) AS word
     FROM text_lines WHERE NOT regexp_full_match(line, ' +'))"""
 
 
-def word_count(spark: SparkSession, tables: str) -> DataFrame:
+def word_count(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each word occurs."""
     return words.word_counts(read_table(spark, tables, "text_lines"))
 
@@ -18,7 +18,7 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
 WORD_COUNT_SQL = f"WITH {_WORDS} SELECT word, count(*) AS occurrences FROM words GROUP BY word"
 
 
-def word_totals(spark: SparkSession, tables: str) -> DataFrame:
+def word_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The numbers of lines, words and distinct words."""
     return words.totals(read_table(spark, tables, "text_lines"))
 
@@ -29,7 +29,7 @@ SELECT (SELECT count(*) FROM text_lines) AS total_lines, count(*) AS total_words
 FROM words"""
 
 
-def top_words_per_file(spark: SparkSession, tables: str) -> DataFrame:
+def top_words_per_file(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten most frequent words of each file."""
     return words.top_words(read_table(spark, tables, "text_lines"))
 
@@ -41,7 +41,7 @@ SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY count(*) D
 FROM words WHERE word != '' GROUP BY file_name, word QUALIFY word_rank <= 10"""
 
 
-def line_match_counts(spark: SparkSession, tables: str) -> DataFrame:
+def line_match_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The numbers of all lines, of lines that contain ``a`` and of lines that contain ``b``."""
     return words.line_matches(read_table(spark, tables, "text_lines"))
 

@@ -9,8 +9,7 @@ from loglocus.errors import InputError
 from loglocus.functions.dates import run_date_suffix
 from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import Files, escape_glob
-
-DIRECTORY_COLUMNS = ("ip", "city_name", "region_name")
+from loglocus.sources.published import DIRECTORY_COLUMNS
 
 
 def require_free(spark: SparkSession, folder: str) -> None:
@@ -51,7 +50,7 @@ def write_directory_csv(entries: DataFrame, output: str, run_date: date, name: s
     """Publish entries as ``<output>/<name>_5_AUGUST_2018``, in place of that day's earlier run.
 
     Every part is RFC 4180 CSV with a header. As that format asks, a line feed inside a name is
-    written as CRLF too; :func:`read_directory_csv` turns it back.
+    written as CRLF too; :func:`loglocus.sources.published.read_directory_csv` turns it back.
     """
     dated_name = f"{name}{run_date_suffix(run_date)}"
     with replacing_folders(entries.sparkSession, output) as staging:
@@ -65,11 +64,3 @@ def write_directory_csv(entries: DataFrame, output: str, run_date: date, name: s
             ignoreTrailingWhiteSpace=False,
         )
     return f"{output}/{dated_name}"
-
-
-def read_directory_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of a folder that :func:`write_directory_csv` wrote."""
-    schema = ", ".join(f"{name} string" for name in DIRECTORY_COLUMNS)
-    # Unless the escape's own escape is named, the parser takes NUL for it and drops that character.
-    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)
-    return reader.csv(escape_glob(folder), schema).fillna("")

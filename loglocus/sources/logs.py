@@ -34,6 +34,12 @@ def in_month(year: str, month: str) -> Column:
     return (folder == f"{year}_{month}") | folder.startswith(f"{year}_{month}_")
 
 
+def month_after(year: str, month: str) -> tuple[str, str]:
+    """The year and month that follow, spelled as in folder names."""
+    years_on, index = divmod(int(month), 12)
+    return f"{int(year) + years_on:04d}", f"{index + 1:02d}"
+
+
 def folders_by_month(folders: Sequence[str]) -> tuple[dict[str, list[str]], list[str]]:
     """Group folder names under their ``YYYY_MM``, and list apart those that name no month."""
     months, undated = {}, []

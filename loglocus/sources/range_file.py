@@ -52,9 +52,14 @@ def reject_malformed(parsed: DataFrame) -> None:
         raise InputError(f"range line {first.line_id} is malformed: {first.line!r}")
 
 
+def read_range_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id``, counted from 1, and ``line`` of a range file, or of a folder of its parts."""
+    return read_numbered_lines(spark, path, F.lit(path)).select("line_id", "line")
+
+
 def read_range_file(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Parse a range file, or a folder of its parts. With ``strict``, a malformed line is an error."""
-    parsed = parse_range_lines(read_numbered_lines(spark, path, F.lit(path)))
+    parsed = parse_range_lines(read_range_lines(spark, path))
     if strict:
         reject_malformed(parsed)
     return parsed

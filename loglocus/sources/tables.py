@@ -1,11 +1,30 @@
-"""A folder of Parquet tables, each a file or folder called ``<name>.parquet``."""
+"""The inputs of the named queries, which come in either of two forms.
+
+* A folder of Parquet tables, each a file or folder called ``<name>.parquet``.
+* A mapping from names to the files as a site keeps them: dated folders for the two logs, text for
+  range files, published CSV files and plain text, and Parquet for ``ad_dump`` and ``past_entries``.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglocus.sources.arrivals import read_arrivals
+from loglocus.errors import InputError
+from loglocus.sources.arrivals import read_arrivals, read_arriving_lines
 from loglocus.sources.files import escape_glob
-from loglocus.sources.logs import TableLog
-from loglocus.sources.range_file import parse_range_lines, usable_ranges
+from loglocus.sources.logs import (
+    AD_REQUEST_COLUMNS,
+    PAGE_VIEW_COLUMNS,
+    DatedLog,
+    FolderLog,
+    TableLog,
+    read_binary_ad_log,
+)
+from loglocus.sources.published import read_archive, read_published
+from loglocus.sources.range_file import read_range_lines, usable_ranges
+from loglocus.sources.text import read_lines
+
+Tables = str | Mapping[str, str]
 
 SCHEMAS = {
     "page_views": (
@@ -21,28 +40,49 @@ SCHEMAS = {
     "text_lines": "line_id bigint, file_name string, line string",
 }
 
-
-def table_path(tables: str, name: str) -> str:
-    """Where a table lies."""
-    return f"{tables}/{name}.parquet"
+_LOG_COLUMNS = {"page_views": PAGE_VIEW_COLUMNS, "ad_requests": AD_REQUEST_COLUMNS}
+_FILE_READERS = {
+    "ad_dump": read_binary_ad_log,
+    "range_lines": read_range_lines,
+    "range_lines_next": read_range_lines,
+    "past_entries": read_archive,
+    "export_lines": read_published,
+    "text_lines": read_lines,
+}
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table_path(tables, name)))
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """All rows of an input."""
+    if not isinstance(tables, Mapping):
+        return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{tables}/{name}.parquet"))
+    if name in _LOG_COLUMNS:
+        return read_log(spark, tables, name).read()
+    return _FILE_READERS[name](spark, _path_of(tables, name))
 
 
-def read_log(spark: SparkSession, tables: str, name: str) -> TableLog:
-    """A log table, for jobs that work folder by folder."""
+def read_log(spark: SparkSession, tables: Tables, name: str) -> DatedLog:
+    """A log, for jobs that read only some of its folders."""
+    if isinstance(tables, Mapping):
+        return FolderLog(spark, _path_of(tables, name), _LOG_COLUMNS[name])
     return TableLog(read_table(spark, tables, name))
 
 
-def read_ranges(spark: SparkSession, tables: str, name: str = "range_lines") -> DataFrame:
-    """The usable ranges of a table of range-file lines."""
-    return usable_ranges(parse_range_lines(read_table(spark, tables, name)))
+def read_ranges(spark: SparkSession, tables: Tables, name: str = "range_lines") -> DataFrame:
+    """The usable ranges of a range file."""
+    return usable_ranges(read_table(spark, tables, name))
+
+
+def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """A log or ``text_lines`` as a stream of its files."""
+    if not isinstance(tables, Mapping):
+        # A file stream accepts a folder or a pattern, and only the pattern also matches a single file.
+        return read_arrivals(spark, f"{escape_glob(str(tables))}/{{{name}.parquet}}", SCHEMAS[name])
+    if name in _LOG_COLUMNS:
+        return read_arrivals(spark, f"{escape_glob(_path_of(tables, name))}/*", SCHEMAS[name])
+    return read_arriving_lines(spark, _path_of(tables, name))
 
 
-def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table's files as a stream."""
-    # A file stream accepts a folder or a pattern, and only the pattern also matches a single file.
-    return read_arrivals(spark, f"{escape_glob(str(tables))}/{{{name}.parquet}}", SCHEMAS[name])
+def _path_of(paths: Mapping[str, str], name: str) -> str:
+    if name not in paths:
+        raise InputError(f"the input {name} is needed, but no path was given for it")
+    return paths[name]

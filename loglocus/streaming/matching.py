@@ -3,16 +3,18 @@
 Both logs become one stream of *events*: a view has an ``event_id``, a request a ``location``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.dates import MINUTE, slot_start, time_slot
 from loglocus.functions.locations import PLACE
 from loglocus.jobs.ad_log import is_valid, numbered, with_place
 from loglocus.jobs.page_views import timed
+from loglocus.operators.skew import HotKeys, find_hot_keys
 from loglocus.sinks.changes import ChangeTable
 from loglocus.sinks.day_folders import DayFolders, days_of
 from loglocus.streaming.job import StreamJob
+from loglocus.workspace import materialize
 
 _EVENTS = "ip bigint, ts timestamp, event_id bigint, location string"
 _MATCHES = (
@@ -26,7 +28,8 @@ class ViewAdMatch(StreamJob):
 
     Either side may arrive first, and an earlier request that arrives later corrects the match.
     A stream-stream join would pair a gateway's every view with its every request. Here each
-    address is cut into *slots* of ``wait`` seconds, whose events are merged in time order.
+    address is cut into *slots* of ``wait`` seconds, whose events are merged in time order. The views
+    of a slot that is still too busy for one task are dealt out to several.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait: int = 5 * MINUTE):
@@ -42,10 +45,9 @@ class ViewAdMatch(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.withColumn("is_new", F.lit(True))
         if self._events.days():
-            events = events.unionByName(self._earlier_events_near(batch).withColumn("is_new", F.lit(False)))
-        # This also absorbs the events that a replayed batch has stored twice.
-        distinct = events.groupBy(*batch.columns).agg(F.bool_or("is_new").alias("is_new"))
-        self._matches.add(batch_id, self._new_matches(distinct))
+            earlier = materialize(self._earlier_events_near(batch))
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        self._matches.add(batch_id, self._new_matches(events))
         self._events.append(batch)
 
     def read(self) -> DataFrame:
@@ -59,15 +61,19 @@ class ViewAdMatch(StreamJob):
         return self._events.read(days).withColumn("slot", slot).join(touched, ["ip", "slot"], "left_semi").drop("slot")
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
-        """The matches among distinct events in which the view or the request is new."""
+        """The matches in which the view or the request is new."""
         is_view, slot = F.isnull("location"), time_slot("ts", self._wait)
+        hot = find_hot_keys(events.where(is_view).withColumn("slot", slot), ["ip", "slot"])
+        # This also absorbs the events that a replayed batch has stored twice.
+        distinct = events.groupBy("ip", "ts", "event_id", "location").agg(F.bool_or("is_new").alias("is_new"))
         # A request also serves the views of the slot before its own.
         slots = F.when(is_view, F.array(slot)).otherwise(F.array(slot, slot - 1))
-        from_now_on = Window.partitionBy("ip", "slot").orderBy(F.desc("ts"))
+        from_now_on = Window.partitionBy("ip", "slot", "salt").orderBy(F.desc("ts"))
         next_request = F.min(F.when(~is_view, F.struct("ts", "location", "is_new"))).over(from_now_on)
         is_in_time = F.unix_micros("request.ts") - F.unix_micros("ts") <= self._wait * 10**6
         matches = (
-            events.withColumn("slot", F.explode(slots))
+            distinct.withColumn("slot", F.explode(slots))
+            .withColumn("salt", F.explode(_salts(hot, is_view)) if hot else F.lit(0))
             .withColumn("request", next_request)
             .where(is_view & is_in_time & (F.col("is_new") | F.col("request.is_new")))
             .selectExpr("event_id", "ip", "ts AS view_ts", "request.ts AS request_ts", "request.location")
@@ -75,6 +81,13 @@ class ViewAdMatch(StreamJob):
         return with_place(matches)
 
 
+def _salts(hot: HotKeys, is_view: Column) -> Column:
+    """In a hot slot, a view goes to one of the tasks and a request to all of them."""
+    own = F.pmod(F.hash("event_id", "ts"), hot.tasks)
+    in_hot_slot = F.when(is_view, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(hot.tasks - 1)))
+    return F.when(hot.condition, in_hot_slot).otherwise(F.lit([0]))
+
+
 def _earliest(matches: DataFrame) -> DataFrame:
     request = F.min(F.struct("request_ts", "location", *PLACE)).alias("request")
     return matches.groupBy("event_id", "ip", "view_ts").agg(request).select("event_id", "ip", "view_ts", "request.*")

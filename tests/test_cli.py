@@ -9,13 +9,12 @@ import pytest
 from loglocus.cli import main
 from loglocus.functions.dates import run_date_suffix
 from loglocus.functions.locations import PLACE
-from loglocus.jobs.archive import ARCHIVE_COLUMNS
 from loglocus.jobs.incremental import IpCounts
 from loglocus.jobs.locate import place_lookup
 from loglocus.jobs.place_history import PlaceHistory
 from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.plans import ad_log, archive, coverage, directory, locate, logs, range_proposals, ranges, streams, words
-from loglocus.sinks.exports import read_directory_csv
+from loglocus.sources.published import ARCHIVE_COLUMNS, read_directory_csv
 from loglocus.sources.range_file import read_range_file, usable_ranges
 from tests import awkward
 from tests.support import bag, files_in, rows_of, run_sql, sql_rows, text_of, write_log_folders
@@ -223,3 +222,40 @@ def test_sketches_and_models_answer_from_what_is_stored(spark, run, site, tmp_pa
 def test_a_named_query(run, site, holds, tmp_path):
     assert "total_words" in run("query", "word_totals", site.tables, "--output", tmp_path / "totals")
     holds(tmp_path / "totals", words.WORD_TOTALS_SQL)
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("coverage_daily_trend", coverage.COVERAGE_DAILY_TREND_SQL),
+        ("coverage_with_directory", locate.COVERAGE_WITH_DIRECTORY_SQL),
+        ("log_delivery_audit", logs.LOG_DELIVERY_AUDIT_SQL),
+        ("page_view_directory_asof", locate.PAGE_VIEW_DIRECTORY_ASOF_SQL),
+        ("stream_ip_directory", streams.STREAM_IP_DIRECTORY_SQL),
+        ("top_words_per_file", words.TOP_WORDS_PER_FILE_SQL),
+    ],
+    ids=lambda value: value if value.isidentifier() else "sql",
+)
+def test_named_queries_run_on_the_files_of_a_site(run, site, holds, tmp_path, name, statement):
+    inputs = {
+        "--page-views": site.views,
+        "--ad-requests": site.ads,
+        "--range-lines": site.ranges,
+        "--past-entries": f"{site.tables}/past_entries.parquet",
+        "--text-lines": site.text,
+    }
+    run("query", name, *(f"{option}={path}" for option, path in inputs.items()), "--output", tmp_path / "result")
+    holds(tmp_path / "result", statement)
+
+
+def test_a_named_query_takes_another_month_and_keeps_what_it_stores(run, site, holds, tmp_path):
+    run("query", "directory_upsert", site.tables, "--month", "08", "--store", tmp_path / "store")
+    run("stored", tmp_path / "store", "entries", "--output", tmp_path / "copy")
+    holds(tmp_path / "copy", archive.DIRECTORY_UPSERT_SQL.replace("2018_07", "2018_08"))
+    assert "has no table report" in run("stored", tmp_path / "store", "report", status=1)
+
+
+def test_a_named_query_says_what_it_lacks_or_cannot_use(run, site):
+    assert "give either" in run("query", "word_count", status=1)
+    assert "range_lines is needed" in run("query", "ip_view_counts", "--page-views", site.views, status=1)
+    assert "word_count has no month" in run("query", "word_count", site.tables, "--month", "08", status=1)

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from loglocus.functions import addresses, dates
+from loglocus.functions import addresses, aggregates, dates
 from loglocus.functions.locations import is_location, place_columns
 from loglocus.functions.text import decode_utf8, split_fields
 from tests.awkward import BAD_IPS, BAD_LOCATIONS
@@ -85,3 +85,22 @@ def test_run_dates_survive_the_trip_through_a_file_name(spark):
     undated = ["x_30_FEBRUARY_2018.csv", "x_05_MAY_2018.csv", "x_5_MAY_2018.csv.bak", "x_5_MA_2018.csv"]
     expected |= dict.fromkeys(undated)
     assert evaluate(spark, "string", expected, dates.run_date_of("value")) == expected
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], (0, None, None, 0)),
+        ([("a", 3), ("a", 67)], (67, "a", "a", 1)),
+        ([("b", 2), ("a", 2), ("c", -1), (None, 9)], (9, None, "a", 3)),
+    ],
+)
+def test_aggregates(spark, rows, expected):
+    table = frame(spark, "name string, weight bigint", rows)
+    found = table.agg(
+        aggregates.sum_or_zero("weight", where=table.weight > 5),
+        aggregates.only_value("name"),
+        aggregates.commonest("name", "weight"),
+        aggregates.distinct_up_to_64("weight"),
+    )
+    assert found.collect() == [expected]

@@ -7,14 +7,15 @@ from ipaddress import IPv4Network
 import numpy as np
 import pytest
 
-from loglocus.models.automation import automation_scores
+from loglocus.models.automation import automation_scores, behaviour
 from loglocus.models.region import RegionModel
 from loglocus.models.rhythm import cluster_subnets
 from loglocus.models.shared_ips import SharedIpModel, address_features, area_under_roc
 from loglocus.plans import models, sql
+from loglocus.plans.coverage import IP_VIEW_COUNTS_SQL
 from loglocus.sinks.versioned import VersionedFolder
 from loglocus.sources.tables import SCHEMAS, read_table
-from tests.support import frame, rows_of, sql_rows
+from tests.support import bag, frame, rows_of, sql_rows
 
 MIDNIGHT = datetime(2018, 7, 1, tzinfo=UTC)
 
@@ -140,3 +141,26 @@ def test_every_timed_address_is_scored(spark, tables):
     scores = sorted(models.automated_ip_scores(spark, tables).collect())
     assert [row[:1] for row in scores] == expected
     assert sum(row.is_automated for row in scores) <= 0.02 * len(scores)
+
+
+def test_behaviour_equals_a_count_of_each_clients_seconds(spark, tables):
+    statement = """
+        WITH hits AS (
+            SELECT DISTINCT ip, visitor_id, ua, floor(epoch(ts)) AS second FROM page_views WHERE ip + second NOTNULL),
+        seen AS (
+            SELECT ip, count(*) OVER (PARTITION BY ip, visitor_id, ua, floor(second / 60)) AS in_minute,
+                   count(*) OVER (PARTITION BY ip, visitor_id, ua, floor(second / 3600)) AS in_hour,
+                   count(DISTINCT floor(second / 3600))
+                       OVER (PARTITION BY ip, visitor_id, ua, floor(second / 86400)) AS hours
+            FROM hits)
+        SELECT ip, count(*), avg(in_minute), avg(in_hour), avg(hours) FROM seen GROUP BY ip"""
+    assert rows_of(behaviour(read_table(spark, tables, "page_views"))) == bag(sql_rows(tables, statement))
+
+
+def test_coverage_is_split_by_the_automation_flag(spark, tables):
+    automated = {row.ip for row in models.automated_ip_scores(spark, tables).where("is_automated").collect()}
+    totals = defaultdict(lambda: np.zeros(4, int))
+    for ip, views, covered in sql_rows(tables, IP_VIEW_COUNTS_SQL):
+        totals[ip in automated] += (views, views * covered, 1, not covered)
+    expected = [(flag, *figures.tolist(), figures[1] / figures[0]) for flag, figures in totals.items()]
+    assert rows_of(models.coverage_by_automation(spark, tables)) == bag(expected)

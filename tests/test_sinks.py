@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.sinks.changes import ChangeTable
-from loglocus.sinks.exports import read_directory_csv, write_directory_csv
+from loglocus.sinks.exports import write_directory_csv
 from loglocus.sinks.replace import SUPERSEDED
 from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sources.published import read_directory_csv
 from loglocus.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.support import bag, frame, rows_of
 
@@ -90,6 +91,21 @@ def test_a_change_table_counts_each_batch_once_and_keeps_few_folders_live(spark,
         assert len(table.read().inputFiles()) == (batch_id + 1).bit_count()
 
 
+def test_a_change_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    for batch_id in range(2):
+        table.add(batch_id, spark.range(3))
+    with pytest.raises(InputError, match="holds 2 batches"):
+        table.add(0, spark.range(3))
+
+
+def test_the_newest_version_is_found_beyond_nine(spark, tmp_path):
+    store = VersionedFolder(spark, str(tmp_path))
+    for run in range(1, 13):
+        store.commit({}, {"run": run})
+    assert (store.newest_number(), store.notes()) == (12, {"run": 12})
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark)).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
     assert scratch_folder(spark) != scratch_folder(spark)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.sources.logs import AD_REQUEST_COLUMNS, PAGE_VIEW_COLUMNS, FolderLog, folders_by_month
+from loglocus.sources.logs import AD_REQUEST_COLUMNS, PAGE_VIEW_COLUMNS, FolderLog, folders_by_month, month_after
 from loglocus.sources.range_file import read_range_file
 from loglocus.sources.text import path_element, read_lines, read_numbered_lines
 from tests.support import bag, rows_of, settings
@@ -74,6 +74,10 @@ def test_folders_by_month():
     assert skipped == undated
 
 
+def test_the_month_after_december_is_in_the_next_year():
+    assert (month_after("2018", "07"), month_after("2018", "12")) == (("2018", "08"), ("2019", "01"))
+
+
 def test_lines_keep_their_blanks_and_their_file(spark, tmp_path):
     (tmp_path / "my notes.txt").write_bytes(b" a \r\n\nb")
     assert rows_of(read_lines(spark, str(tmp_path))) == bag(("my notes.txt", line) for line in (" a ", "", "b"))

@@ -1,10 +1,12 @@
 """Streams end in the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import os
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql, streams
@@ -16,11 +18,12 @@ from loglocus.sources.tables import SCHEMAS, read_ranges
 from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
+from loglocus.streaming.job import STATE_SETTINGS
 from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
 from loglocus.streaming.sessions import IpSessions
 from tests import awkward
-from tests.support import bag, rows_of, sql_rows, write_file
+from tests.support import bag, rows_of, settings, sql_rows, write_file, write_tables
 
 UNKNOWN_IPS_SQL = f"WITH {sql.VIEWS} SELECT DISTINCT ip FROM marked WHERE NOT covered AND ip IS NOT NULL"
 JOBS = {
@@ -111,3 +114,37 @@ def test_the_directory_withdraws_entries_even_for_files_that_look_old(spark, tmp
     assert after("a", 0, ("1.1.1.1", "x", "Alva,N,XA"), ("2.2.2.2", "x", "Alva,N,XA")) == ["1.1.1.1", "2.2.2.2"]
     assert after("b", 30, ("1.1.1.1", "x", "Brin,N,XA"), ("2.2.2.2", "y", "Alva,N,XA")) == ["2.2.2.2"]
     assert after("c", 60, ("2.2.2.2", "z", "Alva,N,XA")) == []
+
+
+def test_the_views_of_one_busy_minute_are_matched_in_several_tasks(spark, large_scale, tmp_path):
+    noon = datetime(2018, 7, 1, 12, tzinfo=UTC)
+    views = [(n, awkward.HOT_IP, noon + timedelta(seconds=n % 60), 1, "", "", "", "2018_07_01") for n in range(600)]
+    requests = [
+        ("203.0.113.77", "", f"City {second},XA", noon + timedelta(seconds=second), "2018_07_01")
+        for second in (0, 20, 40, 350)
+    ]
+    tables = write_tables(tmp_path, {"page_views": views, "ad_requests": requests})
+    matches = streams.stream_view_ad_match(spark, tables)
+    assert rows_of(matches) == bag(sql_rows(tables, streams.STREAM_VIEW_AD_MATCH_SQL))
+    assert max(rows for _, rows in matches.groupBy(F.input_file_name()).count().collect()) < 300
+
+
+@pytest.mark.parametrize(("max_lateness", "burst_days"), [(None, {1, 19, 20}), ("7 days", {19, 20})])
+def test_bursts_ignore_late_views_only_when_told_to(spark, tmp_path, max_lateness, burst_days):
+    views = arriving(spark, tmp_path, "page_views")
+    job = IpBursts(spark, str(tmp_path / "store"), min_views=1, max_lateness=max_lateness)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for name, days in (("first", [20]), ("late", [1, 19])):
+            rows = [(day, 7, datetime(2018, 7, day, 12, tzinfo=UTC), 1, "", "", "", "2018_07_20") for day in days]
+            write_file(tmp_path / "page_views" / f"{name}.parquet", "page_views", rows)
+            bursts = job.catch_up(views)
+    assert {start.day for _, start, _ in rows_of(bursts)} == burst_days
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    lines = arriving(spark, tmp_path, "text_lines")
+    write_file(tmp_path / "text_lines" / "a.parquet", "text_lines", [(1, "a.txt", "one word")])
+    query = LiveWordCount(spark, str(tmp_path / "store")).start(lines)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert [key for key in STATE_SETTINGS if spark.conf.get(key, None)] == []
