@@ -6,7 +6,6 @@ cannot be given a start, and so promises neither. A step is one aggregation, of
 mean profiles are collected.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -41,7 +40,7 @@ def hourly_profiles(views: DataFrame, min_views: int = 20) -> DataFrame:
     )
     by_hour = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.zeroifnull(F.col("hours")[hour]))
     width = HOURS // CLUSTERS
-    quarters = F.array(*(_array_sum(F.slice("by_hour", start + 1, width)) for start in range(0, HOURS, width)))
+    quarters = F.array(*(_array_sum(f"slice(by_hour, {start + 1}, {width})") for start in range(0, HOURS, width)))
     return blocks.withColumn("by_hour", by_hour).select(
         "block",
         "views",
@@ -113,10 +112,10 @@ def _nearest(centres: Means) -> Column:
 
 def _distance(centre: Sequence[float]) -> Column:
     """The Euclidean distance of ``profile`` from a centre."""
-    # One JSON text is one call to the JVM, whereas a list takes a call for every number.
-    shares = F.from_json(F.lit(json.dumps(centre)), "array<double>")
-    return F.sqrt(_array_sum(F.zip_with("profile", shares, lambda a, b: (a - b) * (a - b))))
+    shares = ", ".join(f"{share!r}D" for share in centre)
+    squares = f"zip_with(profile, array({shares}), (a, b) -> (a - b) * (a - b))"
+    return F.sqrt(_array_sum(squares))
 
 
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _array_sum(numbers: str) -> Column:
+    return F.expr(f"aggregate({numbers}, 0D, (total, number) -> total + number)")

@@ -34,26 +34,25 @@ def cell_pieces(ranges: DataFrame) -> DataFrame:
         .selectExpr("*", "greatest(first_unit, base) AS low", "least(last_unit, base + 65535) AS high")
         .where("high - low < 65535")
     )
-    blocks = ends.withColumn("block", F.explode(F.sequence(F.shiftright("low", 8), F.shiftright("high", 8))))
-    first_unit_of_cell = F.col("block") * SLOTS
-    return blocks.select(
+    blocks = ends.selectExpr("*", "explode(sequence(shiftright(low, 8), shiftright(high, 8))) AS block")
+    return blocks.selectExpr(
         *ranges.columns,
-        (F.col("block") * len(TIERS) + F.col("tier")).alias("cell"),
-        F.greatest(F.col("low") - first_unit_of_cell, F.lit(0)).cast("int").alias("first_slot"),
-        F.least(F.col("high") - first_unit_of_cell, F.lit(SLOTS - 1)).cast("int").alias("last_slot"),
+        f"{_cell('block', 'tier')} AS cell",
+        "cast(greatest(low - block * 256, 0) AS int) AS first_slot",
+        "cast(least(high - block * 256, 255) AS int) AS last_slot",
     )
 
 
 def cell_slots(rows: DataFrame, number: str) -> DataFrame:
     """Repeat each row for every tier, adding the ``cell`` and ``slot`` of its column ``number``."""
     cell, slot = cell_and_slot(number, "tier")
-    return _for_each_tier(rows).withColumns({"cell": cell, "slot": slot}).drop("tier")
+    return _for_each_tier(rows).selectExpr(*rows.columns, f"{cell} AS cell", f"{slot} AS slot")
 
 
-def cell_and_slot(number: str, tier: int | str) -> tuple[Column, Column]:
-    """Where the column ``number`` lies at a tier, which is given as a number or as a column's name."""
+def cell_and_slot(number: str, tier: int | str) -> tuple[str, str]:
+    """SQL expressions for where the column ``number`` lies at a tier, given as a number or a column's name."""
     unit = f"shiftright(cast({number} AS bigint), 16 * {tier})"
-    return F.expr(f"shiftright({unit}, 8) * {len(TIERS)} + {tier}"), F.expr(f"cast({unit} & 255 AS int)")
+    return _cell(f"shiftright({unit}, 8)", tier), f"cast({unit} & 255 AS int)"
 
 
 def tier_of(cell: str) -> Column:
@@ -61,5 +60,10 @@ def tier_of(cell: str) -> Column:
     return F.pmod(cell, len(TIERS))
 
 
+def _cell(block: str, tier: int | str) -> str:
+    """One number for a tier's block of 256 units, so that the cells of all tiers share a single join key."""
+    return f"{block} * {len(TIERS)} + {tier}"
+
+
 def _for_each_tier(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("tier", F.explode(F.lit(list(TIERS))))
+    return rows.selectExpr("*", f"explode(sequence(0, {TIERS[-1]})) AS tier")

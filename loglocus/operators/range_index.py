@@ -6,6 +6,7 @@ multiplies rows and never compares a number with a range that lies elsewhere.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,50 @@ from loglocus.operators.skew import spread_join
 from loglocus.workspace import materialize_measured
 
 # What a row of an index takes in a broadcast, and what each text adds to its own bytes.
-_ROW_BYTES = 64
+_ROW_BYTES = 96
 _TEXT_BYTES = 16
 
 
 class RangeIndex(ABC):
-    """A materialized table of cells whose size is measured. Tiers that fit are broadcast, others shuffled."""
+    """A materialized table of ``cell`` and ``entry``, whose size is measured as it is built.
+
+    Tiers that fit are broadcast, and the others are joined by a shuffle.
+    """
 
     def __init__(self, cells: DataFrame, row_bytes: Column):
-        tier = tier_of("_cell")
-        sizes = F.array(*(F.sum(F.when(tier == number, row_bytes)) for number in TIERS))
-        self._cells, measured = materialize_measured(cells, sizes)
+        sizes = F.array(*(F.expr(f"sum(if(tier = {tier}, bytes, 0))") for tier in TIERS))
+        sized = cells.withColumns({"tier": tier_of("cell"), "bytes": row_bytes})
+        self._cells, measured = materialize_measured(sized, sizes)
         # Empty tiers need no join, but one must remain to give the result its columns.
-        self._tier_bytes = {number: size for number, size in enumerate(measured) if size} or {0: 0}
+        self._tier_bytes = {tier: size for tier, size in enumerate(measured) if size} or {0: 0}
         self._is_broadcast = fits_broadcast(cells.sparkSession, sum(self._tier_bytes.values()))
 
-    @abstractmethod
     def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
         """Add what the index knows about each row's ``number``, keeping the rows as they are.
 
         If one number may have very many rows, pass ``hot_keys_from``: the rows themselves, or the log
         they were derived from. An index too large to broadcast samples it to salt the hot numbers.
         """
+        probed = rows
+        for tier, size in self._tier_bytes.items():
+            key, entry = f"_cell{tier}", f"_entry{tier}"
+            cell, slot = cell_and_slot(number, tier)
+            holds_slot = self._holds(entry, slot)
+            holds_number = F.expr(f"{cell} = {key} AND {holds_slot}")
+            # When all tiers fit, they share one broadcast of the whole table.
+            cells = self._cells if self._is_broadcast else self._cells.where(F.col("tier") == tier)
+            cells = cells.selectExpr(f"cell AS {key}", f"entry AS {entry}")
+            if self._is_broadcast or fits_broadcast(rows.sparkSession, size):
+                probed = probed.join(F.broadcast(cells), holds_number, "left")
+            elif tier == 0 and hot_keys_from is None:
+                probed = probed.join(cells.hint("merge"), holds_number, "left")
+            else:
+                # Above the lowest tier, even distinct numbers can all lie in one cell.
+                sampled = (rows if hot_keys_from is None else hot_keys_from).selectExpr(f"{cell} AS {key}")
+                keyed = probed.withColumn(key, F.expr(cell))
+                probed = spread_join(keyed, cells.hint("merge"), [key], condition=F.expr(holds_slot), key_rows=sampled)
+        keys, entries = ([f"{name}{tier}" for tier in self._tier_bytes] for name in ("_cell", "_entry"))
+        return probed.withColumns(self._answer(entries)).drop(*keys, *entries)
 
     def tally(self, rows: DataFrame, count: str = "views") -> DataFrame:
         """:meth:`attach` for rows that will be aggregated; each result row stands for ``count`` of them.
@@ -49,61 +72,53 @@ class RangeIndex(ABC):
             return self.attach(rows.withColumn(count, F.lit(1)))
         return self.attach(rows.groupBy(*rows.columns).agg(F.count("*").alias(count)), hot_keys_from=rows)
 
-    def _probe(
-        self, rows: DataFrame, number: str, hot_keys_from: DataFrame | None, holds_slot: Column, answer: str
-    ) -> DataFrame:
-        """Add ``_answer``: the least ``answer`` among the cell rows that hold the number, or null."""
-        holds_number = (F.col("_at") == F.col("_cell")) & holds_slot
-        probed = rows.withColumn("_answer", F.lit(None))
-        for tier, size in self._tier_bytes.items():
-            cell, slot = cell_and_slot(number, tier)
-            probed = probed.withColumns({"_at": cell, "_slot": slot})
-            # When all tiers fit, they share one broadcast of the whole table.
-            cells = self._cells if self._is_broadcast else self._cells.where(tier_of("_cell") == tier)
-            if self._is_broadcast or fits_broadcast(rows.sparkSession, size):
-                probed = probed.join(F.broadcast(cells), holds_number, "left")
-            elif tier == 0 and hot_keys_from is None:
-                probed = probed.join(cells.hint("merge"), holds_number, "left")
-            else:
-                # Above the lowest tier, even distinct numbers can all lie in one cell.
-                keys = (rows if hot_keys_from is None else hot_keys_from).select(cell.alias("_at"))
-                cells = cells.withColumnRenamed("_cell", "_at")
-                probed = spread_join(probed, cells, ["_at"], condition=holds_slot, key_rows=keys)
-            probed = probed.withColumn("_answer", F.least("_answer", answer)).drop("_at", "_slot", *cells.columns)
-        return probed
+    @abstractmethod
+    def _holds(self, entry: str, slot: str) -> str:
+        """The SQL condition that an entry holds a slot of its cell."""
+
+    @abstractmethod
+    def _answer(self, entries: Sequence[str]) -> dict[str, Column]:
+        """The columns to add, from each tier's entry that holds the number, which is null if none does."""
 
 
 class RangeCover(RangeIndex):
-    """Tells whether any range holds a number. Each cell is a map of its slots in four 64-bit words."""
+    """Adds ``covered``: whether any range holds the number, and false for null.
+
+    A cell's entry is a map of its slots in four 64-bit words.
+    """
 
     def __init__(self, ranges: DataFrame):
-        pieces = cell_pieces(ranges.select("ip_from", "ip_to"))
-        words = (F.bit_or(_slot_bits(word)).alias(f"_word{word}") for word in range(SLOTS // 64))
-        super().__init__(pieces.groupBy(F.col("cell").alias("_cell")).agg(*words), F.lit(_ROW_BYTES))
+        words = F.array(*(F.bit_or(_slot_bits(word)) for word in range(SLOTS // 64)))
+        super().__init__(cell_pieces(ranges).groupBy("cell").agg(words.alias("entry")), F.lit(_ROW_BYTES))
 
-    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
-        """Add ``covered``, which is false for a null number."""
-        word = F.expr("CASE _slot DIV 64 WHEN 0 THEN _word0 WHEN 1 THEN _word1 WHEN 2 THEN _word2 ELSE _word3 END")
-        holds_slot = F.bit_get(word, F.col("_slot") % 64) == 1
-        probed = self._probe(rows, number, hot_keys_from, holds_slot, "_word0")
-        return probed.withColumn("covered", F.isnotnull("_answer")).drop("_answer")
+    def _holds(self, entry: str, slot: str) -> str:
+        return f"bit_get({entry}[shiftright({slot}, 6)], {slot} & 63) = 1"
+
+    def _answer(self, entries: Sequence[str]) -> dict[str, Column]:
+        return {"covered": F.coalesce(*entries).isNotNull()}
 
 
 class RangeLookup(RangeIndex):
-    """Finds the range with the lowest ``line_id`` that holds a number, and its text columns ``carried``."""
+    """Adds the lowest ``line_id`` that holds the number and that line's text columns ``carried``, or nulls.
+
+    A cell has an entry for each *segment*: a run of slots that the same line wins.
+    """
 
     def __init__(self, ranges: DataFrame, *carried: str):
-        segments = _first_line_segments(cell_pieces(ranges.select("line_id", "ip_from", "ip_to")))
+        self._columns = ("line_id", *carried)
+        segments = _segments(cell_pieces(ranges))
         if carried:
-            segments = segments.join(ranges.select("line_id", *carried), "line_id", "left")
-        cells = segments.select("_cell", "_first_slot", "_last_slot", F.struct("line_id", *carried).alias("_range"))
-        text_bytes = (_TEXT_BYTES + F.zeroifnull(F.octet_length(f"_range.{name}")) for name in carried)
+            segments = segments.join(ranges.select(*self._columns), "line_id", "left")
+        cells = segments.select("cell", F.struct(*self._columns, "first_slot", "last_slot").alias("entry"))
+        text_bytes = (_TEXT_BYTES + F.zeroifnull(F.octet_length(f"entry.{name}")) for name in carried)
         super().__init__(cells, sum(text_bytes, start=F.lit(_ROW_BYTES)))
 
-    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
-        """Add ``line_id`` and the carried columns, all null where no range holds the number."""
-        holds_slot = F.col("_slot").between(F.col("_first_slot"), F.col("_last_slot"))
-        return self._probe(rows, number, hot_keys_from, holds_slot, "_range").select("*", "_answer.*").drop("_answer")
+    def _holds(self, entry: str, slot: str) -> str:
+        return f"{entry}.first_slot <= {slot} AND {slot} <= {entry}.last_slot"
+
+    def _answer(self, entries: Sequence[str]) -> dict[str, Column]:
+        first_line = F.least(*entries) if len(entries) > 1 else F.col(entries[0])
+        return {name: first_line[name] for name in self._columns}
 
 
 def _slot_bits(word: int) -> Column:
@@ -116,21 +131,22 @@ def _slot_bits(word: int) -> Column:
     )
 
 
-def _first_line_segments(pieces: DataFrame) -> DataFrame:
+def _segments(pieces: DataFrame) -> DataFrame:
     """Cut each cell wherever a piece begins or ends, and give each segment the lowest line that holds it."""
     distinct = pieces.groupBy("cell", "first_slot", "last_slot").agg(F.min("line_id").alias("line_id"))
     # 256 slots allow 32,896 different pieces, which bounds the list however many ranges meet in a cell.
     cells = distinct.groupBy("cell").agg(F.collect_list(F.struct("first_slot", "last_slot", "line_id")).alias("pieces"))
-    cuts = F.sort_array(F.array_union("pieces.first_slot", F.transform("pieces", lambda piece: piece.last_slot + 1)))
-
-    def segment(cut: Column, index: Column) -> Column:
-        holders = F.filter("pieces", lambda piece: cut.between(piece.first_slot, piece.last_slot))
-        last_slot = F.get("cuts", index + 1) - 1
-        line_id = F.array_min(holders.line_id)
-        return F.struct(cut.alias("_first_slot"), last_slot.alias("_last_slot"), line_id.alias("line_id"))
-
+    cuts = F.expr("sort_array(array_union(pieces.first_slot, transform(pieces, piece -> piece.last_slot + 1)))")
+    between_cuts = F.expr(
+        """transform(cuts, (cut, index) -> struct(
+               cut AS first_slot,
+               get(cuts, index + 1) - 1 AS last_slot,
+               array_min(filter(pieces, p -> p.first_slot <= cut AND cut <= p.last_slot).line_id) AS line_id))"""
+    )
+    # Most cells have a single piece, which is their only segment.
+    has_several = F.size("pieces") > 1
     return (
-        cells.withColumn("cuts", cuts)
-        .select(F.col("cell").alias("_cell"), F.inline(F.transform("cuts", segment)))
+        cells.withColumn("cuts", F.when(has_several, cuts))
+        .select("cell", F.inline(F.when(has_several, between_cuts).otherwise(F.col("pieces"))))
         .where("line_id IS NOT NULL")
     )

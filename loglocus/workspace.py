@@ -14,14 +14,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder. Only a single-machine session that names none gets a temporary one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="loglocus-")
+        folder = _temporary_folder_in(spark, tempfile.gettempdir())
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -29,9 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A free path inside the shared folder. What is written there lasts until the application ends."""
-    parent = f"{shared_folder(spark).rstrip('/')}/loglocus-{uuid.uuid4().hex}"
-    Files(spark).make_temporary_folder(parent)
-    return f"{parent}/output"
+    return f"{_temporary_folder_in(spark, shared_folder(spark))}/output"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,3 +48,9 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     return materialize_measured(rows, F.count("*"))
+
+
+def _temporary_folder_in(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/loglocus-{uuid.uuid4().hex}"
+    Files(spark).make_temporary_folder(folder)
+    return folder

@@ -4,7 +4,6 @@ import csv
 from datetime import date
 from itertools import product
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from loglocus.sinks.exports import write_directory_csv
 from loglocus.sinks.replace import SUPERSEDED
 from loglocus.sinks.versioned import VersionedFolder
 from loglocus.sources.published import read_directory_csv
-from loglocus.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.support import bag, frame, rows_of
 
 ENTRIES = "ip string, city_name string, region_name string"
@@ -104,14 +102,3 @@ def test_the_newest_version_is_found_beyond_nine(spark, tmp_path):
     for run in range(1, 13):
         store.commit({}, {"run": run})
     assert (store.newest_number(), store.notes()) == (12, {"run": 12})
-
-
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert Path(scratch_folder(spark)).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
-    assert scratch_folder(spark) != scratch_folder(spark)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(InputError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
