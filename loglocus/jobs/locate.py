@@ -26,7 +26,11 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
 
     Folders that occur in ``views`` are replaced; the others stay as they are.
     """
-    located = place_lookup(ranges).attach(views, hot_keys_from=views)
+    places = place_lookup(ranges)
+    located = places.attach(views, hot_keys_from=views)
+    if not places.is_broadcast:
+        # The join has mixed the folders, and every task would write a small file to each of them.
+        located = located.hint("rebalance", "log_dir")
     with replacing_folders(views.sparkSession, output) as staging:
         located.write.partitionBy("log_dir").parquet(staging, mode="append")
     return views.sparkSession.read.schema(located.schema).parquet(escape_glob(output))

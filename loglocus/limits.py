@@ -6,17 +6,16 @@ BROADCAST_BYTES_SETTING = "spark.loglocus.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.loglocus.rowsPerTask"
 
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# The default in a session that has turned Spark's automatic broadcasts off, and so is wary of them.
+WARY_BROADCAST_BYTES = 256 * 2**10
 DEFAULT_ROWS_PER_TASK = 500_000
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor.
-
-    A session that has turned Spark's own broadcast joins off gets none from this check either.
-    """
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether a table of this measured size may be sent to every executor."""
+    is_wary = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = WARY_BROADCAST_BYTES if is_wary else DEFAULT_BROADCAST_BYTES
+    return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

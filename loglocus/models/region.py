@@ -1,16 +1,23 @@
 """Predict the region of an address from the located addresses around it."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import block_start
+from loglocus.functions.aggregates import commonest
 from loglocus.jobs.ad_log import address_regions
 from loglocus.models import split_examples
 from loglocus.sinks.versioned import VersionedFolder
 from loglocus.workspace import materialize, materialize_measured
 
-# From narrow to wide. Networks are seldom split below /24, and say little about each other beyond /16.
-PREFIX_LENGTHS = (24, 23, 22, 21, 20, 16)
+# Networks are seldom split below a /24, and say little about each other beyond a /16.
+SUBNET, NETWORK = 24, 16
+PREFIX_LENGTHS = (SUBNET, 23, 22, 21, 20, NETWORK)
+# By how many standard errors neighbouring subnets must beat a blind guess for wider prefixes to be used.
+CLEAR_GAIN = 3
 
 
 class RegionModel:
@@ -18,7 +25,8 @@ class RegionModel:
 
     A prefix's region is the commonest among its examples. Most prefixes have few examples, so ties
     are frequent, and go to the region that is commoner in the next wider prefix. An address without
-    a known prefix takes the commonest region of all.
+    a known prefix takes the commonest region of all. Where the examples do not show that neighbouring
+    subnets share regions, the model keeps to subnets alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,19 +34,26 @@ class RegionModel:
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from distinct numeric ``ip`` with ``region_name``, and store the model."""
-        commonest = examples.groupBy("region_name").count().orderBy(F.desc("count"), "region_name").first()
-        fallback = commonest.region_name if commonest else None
-        self._store.commit({"prefixes": _prefix_regions(examples)}, {"fallback": fallback})
+        counts = materialize(
+            examples.groupBy(block_start("ip", SUBNET).alias("subnet"), "region_name")
+            .count()
+            .withColumn("network", block_start("subnet", NETWORK))
+        )
+        regions = counts.groupBy("region_name").agg(F.sum("count").alias("count"))
+        fallback = regions.agg(commonest("region_name", "count")).first()[0]
+        lengths = PREFIX_LENGTHS if _neighbours_help(counts, fallback) else (SUBNET,)
+        self._store.commit({"prefixes": _prefix_regions(counts, lengths)}, {"fallback": fallback, "lengths": lengths})
 
     def predict(self, addresses: DataFrame) -> DataFrame:
         """Add ``predicted_region`` to rows with distinct numeric ``ip``."""
+        notes = self._store.notes()
         longest_known = F.max_by("region", F.when(F.isnotnull("region"), F.col("prefix_length")))
         return (
-            addresses.withColumn("prefix_length", F.explode(F.lit(list(PREFIX_LENGTHS))))
+            addresses.withColumn("prefix_length", F.explode(F.lit(notes["lengths"])))
             .withColumn("block_start", block_start("ip", "prefix_length"))
             .join(self._store.read("prefixes"), ["prefix_length", "block_start"], "left")
             .groupBy(*addresses.columns)
-            .agg(F.coalesce(longest_known, F.lit(self._store.notes()["fallback"])).alias("predicted_region"))
+            .agg(F.coalesce(longest_known, F.lit(notes["fallback"])).alias("predicted_region"))
         )
 
 
@@ -51,26 +66,30 @@ def train_and_test(requests: DataFrame, path: str) -> tuple[DataFrame, float | N
     return materialize_measured(model.predict(held_out), F.avg(is_right.cast("int")))
 
 
-def _prefix_regions(examples: DataFrame) -> DataFrame:
+def _neighbours_help(counts: DataFrame, fallback: str | None) -> bool:
+    """Whether a subnet's lower neighbour tells its region clearly more often than ``fallback`` does: a sign test."""
+    subnets = counts.groupBy("network", "subnet").agg(commonest("region_name", "count").alias("region"))
+    compared = subnets.withColumn("neighbour", F.lag("region").over(Window.partitionBy("network").orderBy("subnet")))
+    disputed = compared.where(F.col("neighbour") != fallback)
+    region = F.col("region")
+    wins, losses = disputed.agg(F.count_if(region == F.col("neighbour")), F.count_if(region == fallback)).first()
+    return wins - losses > CLEAR_GAIN * math.sqrt(wins + losses)
+
+
+def _prefix_regions(counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """``prefix_length``, ``block_start`` and ``region`` of every prefix that has examples."""
-    narrowest, widest = PREFIX_LENGTHS[0], PREFIX_LENGTHS[-1]
-    # After this shuffle everything runs within one /16, which has at most 65,536 examples.
-    counts = (
-        examples.groupBy(block_start("ip", narrowest).alias("ip"), "region_name")
-        .count()
-        .withColumn("network", block_start("ip", widest))
-        .repartition("network")
-    )
-    # The region's examples in each enclosing prefix, negated so that the best region sorts first.
+    # The region's examples in each enclosing prefix, from narrow to wide, negated so that the best sorts first.
     ranks = (
-        -F.sum("count").over(Window.partitionBy("network", "region_name", block_start("ip", length)))
-        for length in PREFIX_LENGTHS
+        -F.sum("count").over(Window.partitionBy("network", "region_name", block_start("subnet", length)))
+        for length in lengths
     )
-    ranks_from_this_level = F.slice("ranks", F.col("level") + 1, len(PREFIX_LENGTHS))
+    ranks_from_this_level = F.slice("ranks", F.col("level") + 1, len(lengths))
+    # One shuffle serves all steps: a network has at most 65,536 examples.
     return (
-        counts.withColumn("ranks", F.array(*ranks))
-        .select("*", F.posexplode(F.lit(list(PREFIX_LENGTHS))).alias("level", "prefix_length"))
-        .groupBy("network", "prefix_length", block_start("ip", "prefix_length").alias("block_start"))
+        counts.repartition("network")
+        .withColumn("ranks", F.array(*ranks))
+        .select("*", F.posexplode(F.lit(list(lengths))).alias("level", "prefix_length"))
+        .groupBy("network", "prefix_length", block_start("subnet", "prefix_length").alias("block_start"))
         .agg(F.min_by("region_name", F.struct(ranks_from_this_level, "region_name")).alias("region"))
         .drop("network")
     )

@@ -1,5 +1,7 @@
 """Recognize from page views alone the addresses that the ad log will show to be shared."""
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +17,10 @@ from loglocus.sinks.versioned import VersionedFolder
 from loglocus.workspace import materialize
 
 FEATURES = ("log_views", "log_browsers", "log_visitors", "log_days", "many_browsers")
+# The weights that rank addresses by their views alone.
+BY_VIEWS = {"intercept": 0.0, "log_views": 1.0}
+# How much area under the ROC curve a regression must add to that ranking.
+CLEAR_GAIN = 0.02
 
 
 def address_features(views: DataFrame) -> DataFrame:
@@ -52,30 +58,26 @@ class SharedIpModel:
     def fit(self, examples: DataFrame) -> None:
         """Learn from :func:`address_features` with ``is_shared``, and store the model.
 
-        Without examples of both kinds there is nothing to learn, and the model ranks by views.
+        Busy addresses are often shared, so views alone are a fair guide. Unless the examples show
+        that the regression ranks them clearly better, the model ranks by views.
         """
         # The features are small counts, so most examples are alike. Each kind is weighted instead of repeated.
-        kinds = materialize(examples.groupBy(*FEATURES, "is_shared").count())
-        intercept, weights = 0.0, {"log_views": 1.0}
+        kinds = materialize(examples.groupBy(*FEATURES, "is_shared").agg(F.count("*").alias("weight")))
+        weights = BY_VIEWS
         if _has_both_classes(kinds):
-            vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_labelled(kinds))
-            fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(vectors)
-            intercept = fitted.intercept
-            weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
-        self._store.commit({}, {"intercept": intercept, "weights": weights})
+            learned = _regression_weights(kinds)
+            if _weighted_area(_scored(kinds, learned)) > _weighted_area(_scored(kinds, BY_VIEWS)) + CLEAR_GAIN:
+                weights = learned
+        self._store.commit({}, {"weights": weights})
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add ``score`` to :func:`address_features`: the probability that the address is shared."""
-        model = self._store.notes()
-        log_odds = model["intercept"] + sum(weight * F.col(name) for name, weight in model["weights"].items())
-        return features.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        """Add ``score`` to :func:`address_features`: from 0 to 1, and higher for an address likelier to be shared."""
+        return _scored(features, self._store.notes()["weights"])
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a shared address outscores another, ties counting half; None without both kinds."""
-    if not _has_both_classes(scored):
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(_labelled(scored))
+    return _weighted_area(scored.withColumn("weight", F.lit(1))) if _has_both_classes(scored) else None
 
 
 def train_and_test(views: DataFrame, requests: DataFrame, path: str) -> tuple[DataFrame, float | None]:
@@ -93,6 +95,22 @@ def _variety(value_hash: Column) -> Column:
     return F.greatest(distinct_up_to_64(value_hash), distinct_up_to_64(F.shiftright(value_hash, 6)))
 
 
+def _regression_weights(kinds: DataFrame) -> dict[str, float]:
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_labelled(kinds))
+    fitted = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(vectors)
+    return {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))}
+
+
+def _scored(features: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    log_odds = weights["intercept"] + sum(weights[name] * F.col(name) for name in FEATURES if name in weights)
+    return features.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+
+def _weighted_area(scored: DataFrame) -> float:
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight", numBins=0)
+    return evaluator.evaluate(_labelled(scored))
+
+
 def _labelled(examples: DataFrame) -> DataFrame:
     return examples.withColumn("label", F.col("is_shared").cast("double"))
 

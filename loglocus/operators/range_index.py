@@ -33,7 +33,7 @@ class RangeIndex(ABC):
         self._cells, measured = materialize_measured(sized, sizes)
         # Empty tiers need no join, but one must remain to give the result its columns.
         self._tier_bytes = {tier: size for tier, size in enumerate(measured) if size} or {0: 0}
-        self._is_broadcast = fits_broadcast(cells.sparkSession, sum(self._tier_bytes.values()))
+        self.is_broadcast = fits_broadcast(cells.sparkSession, sum(self._tier_bytes.values()))
 
     def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
         """Add what the index knows about each row's ``number``, keeping the rows as they are.
@@ -48,9 +48,9 @@ class RangeIndex(ABC):
             holds_slot = self._holds(entry, slot)
             holds_number = F.expr(f"{cell} = {key} AND {holds_slot}")
             # When all tiers fit, they share one broadcast of the whole table.
-            cells = self._cells if self._is_broadcast else self._cells.where(F.col("tier") == tier)
+            cells = self._cells if self.is_broadcast else self._cells.where(F.col("tier") == tier)
             cells = cells.selectExpr(f"cell AS {key}", f"entry AS {entry}")
-            if self._is_broadcast or fits_broadcast(rows.sparkSession, size):
+            if self.is_broadcast or fits_broadcast(rows.sparkSession, size):
                 probed = probed.join(F.broadcast(cells), holds_number, "left")
             elif tier == 0 and hot_keys_from is None:
                 probed = probed.join(cells.hint("merge"), holds_number, "left")
@@ -68,7 +68,7 @@ class RangeIndex(ABC):
         A broadcast index is consulted as the rows are scanned. Otherwise equal rows are counted
         first, so that a busy address crosses the shuffle once.
         """
-        if self._is_broadcast:
+        if self.is_broadcast:
             return self.attach(rows.withColumn(count, F.lit(1)))
         return self.attach(rows.groupBy(*rows.columns).agg(F.count("*").alias(count)), hot_keys_from=rows)
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from ipaddress import IPv4Network
+from random import Random
 
 import numpy as np
 import pytest
@@ -55,11 +56,16 @@ def test_region_model_beats_the_subnet_majority(spark, tables):
     assert sum(region == predicted for _, region, predicted in predictions) >= baseline
 
 
-def test_stored_region_model_backs_off_to_wider_prefixes(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("subnets_per_region", "expected"),
+    [(20, {3: "c", 60_000: "c", 2**31: "a"}), (1, {3: "b", 60_000: "a", 2**31: "a"})],
+)
+def test_stored_region_model_backs_off_only_where_neighbours_agree(spark, tmp_path, subnets_per_region, expected):
     examples = [(1, "b"), (2, "c"), (257, "c"), (70_000, "a"), (70_001, "a"), (70_002, "a")]
+    examples += [(2**20 + 256 * subnet, "axyz"[subnet // subnets_per_region % 4]) for subnet in range(80)]
     RegionModel(spark, str(tmp_path)).fit(frame(spark, "ip bigint, region_name string", examples))
     predicted = RegionModel(spark, str(tmp_path)).predict(frame(spark, "ip bigint", [(3,), (60_000,), (2**31,)]))
-    assert dict(predicted.collect()) == {3: "c", 60_000: "c", 2**31: "a"}
+    assert dict(predicted.collect()) == expected
 
 
 def test_shared_ip_scores_beat_the_view_count(spark, tables, tmp_path):
@@ -84,6 +90,16 @@ def test_shared_ip_scores_beat_the_view_count(spark, tables, tmp_path):
         assert area_under_roc(result) == pytest.approx(area)
 
 
+def test_shared_ip_model_ranks_by_views_when_nothing_else_helps(spark, tmp_path):
+    random = Random(1)
+    views = views_at(spark, [(ip, random.randrange(4), 0) for ip in range(600) for _ in range(1 + ip % 6)])
+    examples = address_features(views).selectExpr("*", "ip % 6 >= 3 AND ip % 7 > 0 AS is_shared")
+    model = SharedIpModel(spark, str(tmp_path))
+    model.fit(examples)
+    scores = rows_of(model.score(examples).selectExpr("1 + ip % 6", "score").distinct())
+    assert scores == bag((count, count / (count + 1)) for count in range(1, 7))
+
+
 def test_rhythm_clusters_are_settled_and_beat_the_busiest_quarter(spark, tables, tmp_path):
     hours = defaultdict(lambda: np.zeros(24))
     timed = f"SELECT ip >> 8, hour({sql.UTC_TS}) FROM page_views WHERE ts NOTNULL AND ip BETWEEN 0 AND 4294967295"
