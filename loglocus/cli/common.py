@@ -50,6 +50,7 @@ RANGE_FILE = (
 )
 VIEW_LOG = argument("view_log", "folder that holds the dated Parquet folders of the page-view log")
 AD_LOG = argument("ad_log", "folder that holds the dated Parquet folders of the ad log")
+STRICT_IPS = argument("--strict", "stop at a malformed address instead of setting it aside", action="store_true")
 MONTH = (
     argument("year", "year as the folder names spell it, such as 2018"),
     argument("month", "month as the folder names spell it, such as 07"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglocus.cli import common
 from loglocus.cli.common import argument
 from loglocus.jobs import archive, directory, directory_review, range_proposals
-from loglocus.jobs.ad_log import valid_binary_records, valid_records
+from loglocus.jobs.ad_log import reject_bad_ips, valid_binary_records, valid_records
 from loglocus.jobs.backfill import DirectoryBackfill
 from loglocus.jobs.directory import MAX_RECORDS, Rule
 from loglocus.jobs.place_history import PlaceHistory
@@ -37,10 +37,13 @@ _PUBLISHING = (
 commands = common.Commands()
 
 
-@commands.declare("directory", common.AD_LOG, *common.MONTH, *_PUBLISHING)
+@commands.declare("directory", common.AD_LOG, *common.MONTH, *_PUBLISHING, common.STRICT_IPS)
 def publish_month(spark: SparkSession, args: Namespace) -> None:
     """Publish one month's address-to-city directory as CSV."""
-    _publish(valid_records(common.ad_log_of(spark, args).month(args.year, args.month)), args)
+    requests = common.ad_log_of(spark, args).month(args.year, args.month)
+    if args.strict:
+        reject_bad_ips(requests)
+    _publish(valid_records(requests), args)
 
 
 @commands.declare("directory-from-file", argument("file", "Parquet file whose text may be raw bytes"), *_PUBLISHING)

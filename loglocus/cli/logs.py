@@ -5,7 +5,6 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from loglocus.cli import common
-from loglocus.cli.common import argument
 from loglocus.jobs import ad_log, log_audit
 from loglocus.jobs.incremental import IpCounts
 
@@ -20,13 +19,7 @@ def inventory(spark: SparkSession, args: Namespace) -> None:
     folders.show(sum(len(log.folders()) for log in logs.values()), truncate=False)
 
 
-@commands.declare(
-    "ad-log-check",
-    common.AD_LOG,
-    common.NEW_OUTPUT,
-    common.FOLDERS,
-    argument("--strict", "stop at a malformed address instead of quarantining it", action="store_true"),
-)
+@commands.declare("ad-log-check", common.AD_LOG, common.NEW_OUTPUT, common.FOLDERS, common.STRICT_IPS)
 def check_ad_log(spark: SparkSession, args: Namespace) -> None:
     """Store the valid ad requests as a table, and quarantine the others with the reason."""
     stored = ad_log.store_checked(common.ad_log_of(spark, args).read(args.folders), args.output, args.strict)

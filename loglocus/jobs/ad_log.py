@@ -80,12 +80,18 @@ def with_verdict(requests: DataFrame) -> DataFrame:
     return requests.withColumn("verdict", verdict)
 
 
+def reject_bad_ips(requests: DataFrame) -> None:
+    """Raise an error that names a request whose verdict is ``bad_ip``, if there is one."""
+    broken = with_verdict(requests).where("verdict = 'bad_ip'").select("ip", "log_dir").first()
+    if broken:
+        raise InputError(f"folder {broken.log_dir} has a malformed address: {broken.ip!r}")
+
+
 def store_checked(requests: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Store the valid requests and quarantine the others. With ``strict``, a ``bad_ip`` stops the job."""
-    judged = with_verdict(requests)
-    if strict and (broken := judged.where("verdict = 'bad_ip'").select("ip", "log_dir").first()):
-        raise InputError(f"folder {broken.log_dir} has a malformed address: {broken.ip!r}")
-    return write_with_quarantine(judged, F.col("verdict") == "valid", output)
+    if strict:
+        reject_bad_ips(requests)
+    return write_with_quarantine(with_verdict(requests), F.col("verdict") == "valid", output)
 
 
 def address_table(requests: DataFrame) -> DataFrame:

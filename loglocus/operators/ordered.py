@@ -48,7 +48,8 @@ class OrderedRows:
 
     sliced: DataFrame
     order: Sequence[str]
-    has_cuts: bool
+    slices: int
+    is_placed: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, *order: str) -> Self:
@@ -56,7 +57,7 @@ class OrderedRows:
         # The cuts come from a sample, so they are fixed by a checkpoint before anything relies on them.
         sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
         stored, last_slice = materialize_measured(sliced, F.max("_slice"))
-        return cls(stored, order, bool(last_slice))
+        return cls(stored, order, (last_slice or 0) + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,13 +79,15 @@ class OrderedRows:
     def _scan(self, folds: dict[str, Fold], direction: Callable[[str], Column]) -> Self:
         in_slice = _earlier_rows(Window.partitionBy("_slice").orderBy(*map(direction, self.order)))
         own = {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
-        scanned = self._with_carry(self.sliced.withColumns(own), folds, direction)
+        # The first scan gives each slice a task of its own, which hashing would not; later scans stay there.
+        placed = self.sliced if self.is_placed else self.sliced.repartitionById(self.slices, "_slice")
+        scanned = self._with_carry(placed.withColumns(own), folds, direction)
         combined = {name: fold.combine(F.col(f"_carry.{name}"), F.col(name)) for name, fold in folds.items()}
-        return replace(self, sliced=scanned.withColumns(combined).drop("_carry"))
+        return replace(self, sliced=scanned.withColumns(combined).drop("_carry"), is_placed=True)
 
     def _with_carry(self, rows: DataFrame, folds: dict[str, Fold], direction: Callable[[str], Column]) -> DataFrame:
         """Add the struct ``_carry``: each fold taken over all the slices before the row's own."""
-        if not self.has_cuts:
+        if self.slices == 1:
             return rows.withColumn("_carry", F.struct(*(F.lit(None).alias(name) for name in folds)))
         summaries = self.sliced.groupBy("_slice").agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())

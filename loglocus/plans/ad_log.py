@@ -18,9 +18,9 @@ SELECT ip, ua, location, count(*) AS copies, min({sql.UTC_TS}) AS first_ts, max(
 FROM ad_requests GROUP BY ALL"""
 
 
-def ad_log_validate(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def ad_log_validate(spark: SparkSession, tables: Tables, output: str | None = None, strict: bool = False) -> DataFrame:
     """Store the usable ad requests, quarantine the others, and return the verdict on each."""
-    stored = ad_log.store_checked(read_table(spark, tables, "ad_requests"), output or scratch_folder(spark))
+    stored = ad_log.store_checked(read_table(spark, tables, "ad_requests"), output or scratch_folder(spark), strict)
     return stored.select("ip", "ua", "location", "log_dir", "verdict")
 
 

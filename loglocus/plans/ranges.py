@@ -10,9 +10,11 @@ from loglocus.sources.tables import Tables, read_ranges, read_table
 from loglocus.workspace import materialize, scratch_folder
 
 
-def range_file_validate(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def range_file_validate(
+    spark: SparkSession, tables: Tables, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the usable lines of the range file, quarantine the others, and return the status of each."""
-    parsed = parse_range_lines(read_table(spark, tables, "range_lines"))
+    parsed = parse_range_lines(read_table(spark, tables, "range_lines"), strict)
     stored = range_upkeep.store_checked(parsed, output or scratch_folder(spark))
     return stored.select("line_id", "status", "ip_from", "ip_to")
 

@@ -28,28 +28,27 @@ def usable_ranges(lines: DataFrame) -> DataFrame:
     return ranges.where("ip_from <= ip_to")
 
 
-def parse_range_lines(lines: DataFrame) -> DataFrame:
-    """Every ``line_id`` and ``line`` with its ``status``, and with ``ip_from`` and ``ip_to`` unless malformed."""
+def parse_range_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Every ``line_id`` and ``line`` with its ``status``, and with ``ip_from`` and ``ip_to`` unless malformed.
+
+    With ``strict``, the first malformed line is an error.
+    """
     line, low, high = F.col("line"), F.col("low"), F.col("high")
     has_numbers = line.rlike(_TWO_NUMBERS)
     bounds = {
         "low": F.when(has_numbers, field(line, ",", 1).try_cast("bigint")),
         "high": F.when(has_numbers, field(line, ",", 2).try_cast("bigint")),
     }
-    return lines.withColumns(bounds).select(
+    parsed = lines.withColumns(bounds).select(
         "line_id",
         "line",
         F.when(low <= high, "ok").when(low > high, "inverted").otherwise("malformed").alias("status"),
         F.when(high.isNotNull(), low).alias("ip_from"),
         F.when(low.isNotNull(), high).alias("ip_to"),
     )
-
-
-def reject_malformed(parsed: DataFrame) -> None:
-    """Raise an error that names the first malformed line, if there is one."""
-    first = parsed.where("status = 'malformed'").orderBy("line_id").first()
-    if first:
+    if strict and (first := parsed.where("status = 'malformed'").orderBy("line_id").first()):
         raise InputError(f"range line {first.line_id} is malformed: {first.line!r}")
+    return parsed
 
 
 def read_range_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,8 +57,5 @@ def read_range_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_range_file(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Parse a range file, or a folder of its parts. With ``strict``, a malformed line is an error."""
-    parsed = parse_range_lines(read_range_lines(spark, path))
-    if strict:
-        reject_malformed(parsed)
-    return parsed
+    """:func:`parse_range_lines` for a range file, or a folder of its parts."""
+    return parse_range_lines(read_range_lines(spark, path), strict)

@@ -100,6 +100,7 @@ def test_directory_rules_replace_each_other(spark, run, site, holds, tmp_path):
     folder = str(tmp_path / "directory_5_AUGUST_2018")
     [summary] = sql_rows(site.tables, directory.DIRECTORY_RUN_SUMMARY_SQL)
 
+    assert "malformed address" in run(*command, "--strict", status=1)
     assert f"region_keys: {summary[5]}\n" in run(*command)
     holds(read_directory_csv(spark, folder), directory.IP_DIRECTORY_EXPORT_SQL)
     assert "preview_position" in run(*command, "--rule", "literal", "--preview")

@@ -28,6 +28,11 @@ def test_a_hot_leading_key_is_cut_into_slices(spark, large_scale):
     assert max(size for _, size in ordered.sliced.groupBy("_slice").count().collect()) < 2000
 
 
+def test_several_scans_share_one_task_per_slice(spark, large_scale):
+    scanned = OrderedRows.by(spark.range(5000), "id").before(sum=total("id")).after(next=smallest("id"))
+    assert scanned.sliced.where("_slice != spark_partition_id()").isEmpty()
+
+
 def test_numbering_follows_utf8_bytes_with_nulls_first(spark, either_scale):
     texts = [None, *sorted(["", "Ａ", "\U0001f3d4", *map(str, range(300))], key=str.encode)]
     rows = frame(spark, "text string", [(text,) for text in reversed(texts)])
