@@ -12,13 +12,18 @@ from loglocus.jobs.page_views import timed
 from loglocus.jobs.words import words_of_line
 from loglocus.operators.bloom import BloomTable
 from loglocus.operators.range_index import RangeCover
+from loglocus.session import default_settings
 from loglocus.sinks.versioned import VersionedFolder
+from loglocus.workspace import materialize
 
 # HyperLogLog sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 # The half-width of a 95% confidence interval, in standard errors.
 Z_95 = 1.96
 
+# By default a task that meets more than 128 groups sorts all its rows. It has room for 4096 sketches.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 class DailyIpSketches(StandingSummary):
     """A sketch of each UTC day's addresses and unknown addresses. Late rows join their own day's sketch."""
@@ -129,6 +134,8 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     files = words.groupBy("file_name").agg(
         F.count("word").alias("words"), F.hll_sketch_agg(word_hash, SKETCH_BITS).alias("sketch")
     )
+    with default_settings(lines.sparkSession, _MANY_SKETCHES):
+        files = materialize(files)
     alone_and_in_all = files.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
     # The row for all files is there even when there is no file.
     no_words = lines.sparkSession.range(1, numPartitions=1).toDF("words")

@@ -1,6 +1,6 @@
 """Places for page views, from the range file or from the directory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad
@@ -37,24 +37,41 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
 
 
 def traffic_by_place(views: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``views``, distinct ``ips`` and distinct ``visitors`` per city, per region and in total."""
+    """``views``, distinct ``ips`` and distinct ``visitors`` per city, per region and in total.
+
+    An address has one place, so addresses add up from level to level. A visitor may have several.
+    For each level it is therefore credited to just one of its cities, so that visitors add up too.
+    """
     places = place_lookup(ranges)
-    levels = ("region_name", "city_name")
-    breakdown = F.when(F.grouping_id() == 0, "city").when(F.grouping_id() == 1, "region").otherwise("total")
-    # An address has one place, so addresses add up from level to level. Visitors move, and do not.
-    by_address = (
-        places.attach(views_per_ip(views))
-        .rollup(*levels)
-        .agg(breakdown.alias("breakdown"), F.sum("views").alias("views"), F.count("ip").alias("ips"))
-    )
-    visitor_ips = views.where("visitor_id IS NOT NULL").select("ip", "visitor_id").distinct()
+    addresses = places.attach(views_per_ip(views))
+    by_address = addresses.groupBy(*PLACE).agg(F.sum("views").alias("views"), F.count("ip").alias("ips"))
+
+    located = places.tally(views.where("visitor_id IS NOT NULL").select("ip", "visitor_id"))
+    # A visitor has one row per city here.
+    by_region, region = Window.partitionBy("visitor_id").orderBy("region_name"), F.struct("region_name")
     by_visitor = (
-        places.attach(visitor_ips, hot_keys_from=views)
-        .rollup(*levels)
-        .agg(breakdown.alias("breakdown"), F.count_distinct("visitor_id").alias("visitors"))
+        located.select("visitor_id", *PLACE)
+        .distinct()
+        .withColumn("previous", F.lag(region).over(by_region))
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("city_visitors"),
+            F.count_if(~region.eqNullSafe(F.col("previous"))).alias("region_visitors"),
+            F.count_if(F.isnull("previous")).alias("total_visitors"),
+        )
+    )
+    levels = ("city", "region", "total")
+    return (
+        by_address.unionByName(by_visitor, allowMissingColumns=True)
+        .rollup("region_name", "city_name")
+        .agg(
+            _for_level(*map(F.lit, levels)).alias("breakdown"),
+            F.sum("views").alias("views"),
+            F.sum("ips").alias("ips"),
+            _for_level(*(sum_or_zero(f"{level}_visitors") for level in levels)).alias("visitors"),
+        )
+        .select("breakdown", "region_name", "city_name", "views", "ips", "visitors")
     )
-    figures = (sum_or_zero(name).alias(name) for name in ("views", "ips", "visitors"))
-    return by_address.unionByName(by_visitor, allowMissingColumns=True).groupBy("breakdown", *levels).agg(*figures)
 
 
 def locate_by_directory(addresses: DataFrame, entries: DataFrame) -> DataFrame:
@@ -94,3 +111,8 @@ def daily_places(views: DataFrame, archive: DataFrame) -> DataFrame:
         .where("views IS NOT NULL")
         .select("ip", "view_date", "views", "latest.run_date", "latest.place.*")
     )
+
+
+def _for_level(city: Column, region: Column, total: Column) -> Column:
+    """The value that belongs to a row's level in a rollup by region and city."""
+    return F.when(F.grouping("city_name") == 0, city).when(F.grouping("region_name") == 0, region).otherwise(total)

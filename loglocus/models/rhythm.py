@@ -9,6 +9,8 @@ mean profiles are collected.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,22 @@ Means = Mapping[int, Sequence[float]]
 
 def hourly_profiles(views: DataFrame, min_views: int = 20) -> DataFrame:
     """``block``, ``views``, the ``profile`` of its shares per UTC hour and its ``busiest_quarter``."""
-    views_by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    hour, width = F.col("hour"), HOURS // CLUSTERS
     blocks = (
         views.where(is_ipv4("ip") & F.isnotnull("ts"))
-        .groupBy(subnet_number("ip").alias("block"), F.pmod(time_slot("ts", HOUR), HOURS).alias("hour"))
-        .count()
-        .groupBy("block")
-        .agg(F.sum("count").alias("views"), views_by_hour.alias("hours"))
-        .where(F.col("views") >= min_views)
+        .withColumn("hour", F.pmod(time_slot("ts", HOUR), HOURS))
+        .groupBy(subnet_number("ip").alias("block"))
+        .agg(
+            F.count("*").alias("views"),
+            F.array(*(F.count_if(hour == number) for number in range(HOURS))).alias("hours"),
+            F.array(*(F.count_if(F.floor(hour / width) == number) for number in range(CLUSTERS))).alias("quarters"),
+        )
     )
-    by_hour = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.zeroifnull(F.col("hours")[hour]))
-    width = HOURS // CLUSTERS
-    quarters = F.array(*(_array_sum(f"slice(by_hour, {start + 1}, {width})") for start in range(0, HOURS, width)))
-    return blocks.withColumn("by_hour", by_hour).select(
+    return blocks.where(F.col("views") >= min_views).select(
         "block",
         "views",
-        F.transform("by_hour", lambda count: count / F.col("views")).alias("profile"),
-        (F.array_position(quarters, F.array_max(quarters)) - 1).cast("int").alias("busiest_quarter"),
+        F.transform("hours", lambda count: count / F.col("views")).alias("profile"),
+        _index_of(F.array_max("quarters"), F.col("quarters")).alias("busiest_quarter"),
     )
 
 
@@ -59,7 +60,8 @@ def cluster_subnets(views: DataFrame, path: str) -> DataFrame:
     means, _ = _step(profiles, cluster, cluster)
     while means:
         centres = _with_missing_centres(profiles, means)
-        nearest = _nearest(centres).cluster_id
+        distances = _distances(centres)
+        nearest = _index_of(F.array_min(distances), distances)
         next_means, moved = _step(profiles, cluster, nearest)
         if len(centres) == len(means) and moved <= SETTLED_SHARE * blocks:
             break
@@ -69,8 +71,7 @@ def cluster_subnets(views: DataFrame, path: str) -> DataFrame:
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
     clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("subnets"), mean_profile.alias("mean_profile"))
     VersionedFolder(views.sparkSession, path).commit({"clusters": clusters})
-    distances = F.array(*(_distance(means.get(cluster_id, ())) for cluster_id in range(CLUSTERS)))
-    distance = F.get(distances, "cluster_id")
+    distance = F.get(_distances(means), "cluster_id")
     return assigned.select(subnet_name("block").alias("subnet"), "views", "cluster_id", distance.alias("distance"))
 
 
@@ -93,7 +94,7 @@ def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
     """Restart each empty cluster at the profile that lies farthest from all centres, if any lies apart."""
     centres = dict(means)
     for empty in sorted(set(range(CLUSTERS)).difference(means)):
-        distances = profiles.select(_nearest(centres).distance.alias("distance"), "block", "profile")
+        distances = profiles.select(F.array_min(_distances(centres)).alias("distance"), "block", "profile")
         farthest = distances.orderBy(F.desc("distance"), "block").first()
         if farthest.distance < _SAME_PROFILE:
             break
@@ -101,21 +102,19 @@ def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
     return centres
 
 
-def _nearest(centres: Means) -> Column:
-    """The struct of ``distance`` and ``cluster_id`` of the centre that is nearest to ``profile``."""
-    options = (
-        F.struct(_distance(centre).alias("distance"), F.lit(cluster_id).alias("cluster_id"))
-        for cluster_id, centre in centres.items()
-    )
-    return F.array_min(F.array(*options))
+def _distances(centres: Means) -> Column:
+    """The Euclidean distances of ``profile`` from the centres, by cluster id; infinite for a cluster without one."""
+    matrix = np.array([centres.get(cluster_id, [np.inf] * HOURS) for cluster_id in range(CLUSTERS)])
 
+    @F.arrow_udf("array<double>")
+    def distances(profiles: pa.Array) -> pa.Array:
+        shares = profiles.flatten().to_numpy().reshape(len(profiles), 1, matrix.shape[1])
+        lengths = np.linalg.norm(shares - matrix, axis=2)
+        return pa.FixedSizeListArray.from_arrays(lengths.ravel(), len(matrix)).cast(pa.list_(pa.float64()))
 
-def _distance(centre: Sequence[float]) -> Column:
-    """The Euclidean distance of ``profile`` from a centre."""
-    shares = ", ".join(f"{share!r}D" for share in centre)
-    squares = f"zip_with(profile, array({shares}), (a, b) -> (a - b) * (a - b))"
-    return F.sqrt(_array_sum(squares))
+    return distances("profile")
 
 
-def _array_sum(numbers: str) -> Column:
-    return F.expr(f"aggregate({numbers}, 0D, (total, number) -> total + number)")
+def _index_of(value: Column, values: Column) -> Column:
+    """Where a value first occurs in an array, counted from 0."""
+    return (F.array_position(values, value) - 1).cast("int")

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,20 +91,17 @@ def _union_find(edges: DataFrame) -> DataFrame:
     """The components of edges that have been counted and fit one task."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parents[root(a)] = root(b)
-        nodes = list(parents)
-        columns = {"node": nodes, "component": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+            # Hang each root under the smallest one that an edge leads to, then flatten the trees.
+            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
     return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
 

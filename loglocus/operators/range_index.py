@@ -41,26 +41,12 @@ class RangeIndex(ABC):
         If one number may have very many rows, pass ``hot_keys_from``: the rows themselves, or the log
         they were derived from. An index too large to broadcast samples it to salt the hot numbers.
         """
-        probed = rows
-        for tier, size in self._tier_bytes.items():
-            key, entry = f"_cell{tier}", f"_entry{tier}"
-            cell, slot = cell_and_slot(number, tier)
-            holds_slot = self._holds(entry, slot)
-            holds_number = F.expr(f"{cell} = {key} AND {holds_slot}")
-            # When all tiers fit, they share one broadcast of the whole table.
-            cells = self._cells if self.is_broadcast else self._cells.where(F.col("tier") == tier)
-            cells = cells.selectExpr(f"cell AS {key}", f"entry AS {entry}")
-            if self.is_broadcast or fits_broadcast(rows.sparkSession, size):
-                probed = probed.join(F.broadcast(cells), holds_number, "left")
-            elif tier == 0 and hot_keys_from is None:
-                probed = probed.join(cells.hint("merge"), holds_number, "left")
-            else:
-                # Above the lowest tier, even distinct numbers can all lie in one cell.
-                sampled = (rows if hot_keys_from is None else hot_keys_from).selectExpr(f"{cell} AS {key}")
-                keyed = probed.withColumn(key, F.expr(cell))
-                probed = spread_join(keyed, cells.hint("merge"), [key], condition=F.expr(holds_slot), key_rows=sampled)
-        keys, entries = ([f"{name}{tier}" for tier in self._tier_bytes] for name in ("_cell", "_entry"))
-        return probed.withColumns(self._answer(entries)).drop(*keys, *entries)
+        probed, entries = rows, {tier: f"_entry{tier}" for tier in self._tier_bytes}
+        for tier, entry in entries.items():
+            # Above the lowest tier, even distinct numbers can all lie in one cell.
+            sampled = rows if hot_keys_from is None and tier > 0 else hot_keys_from
+            probed = self._join_tier(probed, number, tier, entry, sampled)
+        return probed.withColumns(self._answer(list(entries.values()))).drop(*entries.values())
 
     def tally(self, rows: DataFrame, count: str = "views") -> DataFrame:
         """:meth:`attach` for rows that will be aggregated; each result row stands for ``count`` of them.
@@ -72,6 +58,20 @@ class RangeIndex(ABC):
             return self.attach(rows.withColumn(count, F.lit(1)))
         return self.attach(rows.groupBy(*rows.columns).agg(F.count("*").alias(count)), hot_keys_from=rows)
 
+    def _join_tier(self, rows: DataFrame, number: str, tier: int, entry: str, sampled: DataFrame | None) -> DataFrame:
+        """Add the column ``entry``: the tier's entry that holds the number, or null."""
+        cell, slot = cell_and_slot(number, tier)
+        holds_slot = self._holds(entry, slot)
+        # When all tiers fit, they share one broadcast of the whole table.
+        cells = self._cells if self.is_broadcast else self._cells.where(F.col("tier") == tier)
+        cells = cells.selectExpr("cell AS _cell", f"entry AS {entry}")
+        fits = self.is_broadcast or fits_broadcast(rows.sparkSession, self._tier_bytes[tier])
+        cells = F.broadcast(cells) if fits else cells.hint("merge")
+        if fits or sampled is None:
+            return rows.join(cells, F.expr(f"{cell} = _cell AND {holds_slot}"), "left").drop("_cell")
+        keyed, keys = rows.withColumn("_cell", F.expr(cell)), sampled.select(F.expr(cell).alias("_cell"))
+        return spread_join(keyed, cells, ["_cell"], condition=F.expr(holds_slot), key_rows=keys).drop("_cell")
+
     @abstractmethod
     def _holds(self, entry: str, slot: str) -> str:
         """The SQL condition that an entry holds a slot of its cell."""

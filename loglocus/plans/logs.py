@@ -52,10 +52,12 @@ SELECT CASE WHEN viewing.n IS NULL THEN 'ads_only' WHEN requesting.n IS NULL THE
 FROM viewing FULL JOIN requesting USING (number) GROUP BY 1"""
 
 
-def ip_counts_incremental(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def ip_counts_incremental(
+    spark: SparkSession, tables: Tables, output: str | None = None, folders_per_delivery: int = 35
+) -> DataFrame:
     """Merge the new page-view folders into a standing table of views per address, and return it."""
     counts = IpCounts(spark, output or scratch_folder(spark))
-    counts.catch_up(read_log(spark, tables, "page_views"), folders_per_delivery=35)
+    counts.catch_up(read_log(spark, tables, "page_views"), folders_per_delivery)
     return counts.read()
 
 

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 # Spark would otherwise skip a file whose time stamp is a week behind the newest one seen.
 _ANY_AGE = "36500d"
+# A large backlog is worked off in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,5 +20,5 @@ def read_arriving_lines(spark: SparkSession, path: str, files_per_batch: int | N
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **batch_size)

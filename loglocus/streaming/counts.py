@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglocus.functions.dates import HOUR, MINUTE, slot_start, time_slot
 from loglocus.jobs.page_views import timed
 from loglocus.jobs.words import word_counts
 from loglocus.sinks.changes import ChangeTable
 from loglocus.streaming.job import StreamJob
 
+# A burst window starts at every step and lasts for two.
+_STEP = 5 * MINUTE
+
 
 class RunningCount(StreamJob):
     """A streaming aggregation whose last column is a count. Each batch stores the counts that it raised."""
@@ -55,11 +59,17 @@ class IpBursts(RunningCount):
         events = timed(views).select("ip", "ts")
         if self._max_lateness:
             events = events.withWatermark("ts", self._max_lateness)
+        # One row of state serves all the windows that start in an hour, since views come in clusters.
+        hours = events.withColumn("hour", F.window("ts", f"{HOUR + _STEP} seconds", f"{HOUR} seconds"))
+        steps = hours.withColumn("step", time_slot("ts", _STEP) - time_slot("hour.start", _STEP))
+        counts = F.array(*(F.count_if(F.col("step").between(first, first + 1)) for first in range(HOUR // _STEP)))
+        window_start = slot_start(time_slot("hour.start", _STEP) + F.col("first_step"), _STEP)
         return (
-            events.groupBy("ip", F.window("ts", "10 minutes", "5 minutes"))
-            .agg(F.count("*").alias("views"))
+            steps.groupBy("ip", "hour")
+            .agg(counts.alias("counts"))
+            .select("ip", "hour", F.posexplode("counts").alias("first_step", "views"))
             .where(F.col("views") >= self._min_views)
-            .select("ip", F.col("window.start").alias("window_start"), "views")
+            .select("ip", window_start.alias("window_start"), "views")
         )
 
 
