@@ -76,5 +76,8 @@ def _append_new_lines(lines: DataFrame, folder: str, *divided_by: str) -> None:
     spark = lines.sparkSession
     if Files(spark).exists(folder):
         stored = spark.read.schema(lines.schema).parquet(escape_glob(folder))
+        for column in divided_by:
+            # A load brings a few run dates, and only their folders need to be read.
+            stored = stored.where(F.col(column).isin([value for (value,) in lines.select(column).distinct().collect()]))
         lines = lines.join(stored, ["file_name", "line_id"], "left_anti")
     lines.hint("rebalance", *divided_by).write.partitionBy(*divided_by).parquet(folder, mode="append")

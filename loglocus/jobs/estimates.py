@@ -21,6 +21,8 @@ SKETCH_BITS = 14
 # The half-width of a 95% confidence interval, in standard errors.
 Z_95 = 1.96
 
+# The tasks' sketches of frequent addresses are merged in groups first, so that no task has to read them all.
+_MERGE_GROUPS = 256
 # By default a task that meets more than 128 groups sorts all its rows. It has room for 4096 sketches.
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
@@ -85,11 +87,9 @@ def heavy_ips(views: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     # A sketch that tracks this many items overestimates a count by at most 2.7 / tracked of all views.
     tracked = 12 * one_in
-    # The tasks' sketches are merged in groups first, so that no single task has to read them all.
-    group = F.spark_partition_id() % views.sparkSession.sparkContext.defaultParallelism
     sketches = (
         views.where("ip IS NOT NULL")
-        .groupBy(group)
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("sketch"), F.count("*").alias("views"))
     )
     # A global aggregate would also run on empty partitions, which approx_top_k_combine cannot do.

@@ -15,30 +15,24 @@ from loglocus.sinks.exports import write_range_file
 
 # The directory has no countries, and a label needs a third field for its second to be a region.
 UNKNOWN_COUNTRY = "-"
+# The fewest addresses that may speak for their /24 block.
+MIN_VOTERS = 3
 
 
-def subnet_consensus(requests: DataFrame, ranges: DataFrame, min_voters: int = 3) -> DataFrame:
+def subnet_consensus(requests: DataFrame, ranges: DataFrame, min_voters: int = MIN_VOTERS) -> DataFrame:
     """The /24 blocks in which one place has most votes, an address voting once for each place it names."""
-    ballots = reported_places(requests).distinct().withColumn("block", subnet_number("ip"))
-    # One pass gives a block a row for each of its voters and a row, with a null ip, for each of its places.
-    tallies = ballots.groupingSets([("block", "ip"), ("block", *PLACE)], "block", "ip", *PLACE).agg(
-        F.count("*").alias("votes")
+    return _agreed_blocks(requests, ranges, min_voters).select(
+        subnet_name("block").alias("subnet"), *PLACE, "votes", "total_votes", "is_listed"
     )
-    is_place = F.isnull("ip")
-    blocks = tallies.groupBy("block").agg(
-        F.count("ip").alias("voters"),
-        sum_or_zero("votes", where=is_place).alias("total_votes"),
-        F.max(F.when(is_place, F.struct("votes", *PLACE))).alias("winner"),
-    )
-    agreed = blocks.where(F.col("voters") >= min_voters).where("2 * winner.votes > total_votes")
-    listed_blocks = RangeCover(ranges.withColumns({end: subnet_number(end) for end in ("ip_from", "ip_to")}))
-    return listed_blocks.attach(agreed, "block").select(
-        subnet_name("block").alias("subnet"),
-        "winner.city_name",
-        "winner.region_name",
-        "winner.votes",
-        "total_votes",
-        F.col("covered").alias("is_listed"),
+
+
+def additions(requests: DataFrame, ranges: DataFrame, views: DataFrame, min_voters: int = MIN_VOTERS) -> DataFrame:
+    """The blocks of :func:`subnet_consensus` that no range touches, as ranges with the ``views`` they would gain."""
+    traffic = views.groupBy(subnet_number("ip").alias("block")).agg(F.count("*").alias("views"))
+    unlisted = _agreed_blocks(requests, ranges, min_voters).where("NOT is_listed")
+    first = F.shiftleft("block", 8)
+    return unlisted.join(traffic, "block", "left").select(
+        first.alias("ip_from"), (first + 255).alias("ip_to"), *PLACE, F.zeroifnull("views").alias("views")
     )
 
 
@@ -88,3 +82,21 @@ def region_prefixes(requests: DataFrame) -> DataFrame:
     """The largest blocks, up to /16, whose valid requests all name one region."""
     blocks = pure_prefixes(address_regions(requests).withColumnRenamed("region_name", "label"))
     return blocks.select(cidr("block_start", "prefix_length").alias("cidr"), F.col("label").alias("region_name"), "ips")
+
+
+def _agreed_blocks(requests: DataFrame, ranges: DataFrame, min_voters: int) -> DataFrame:
+    ballots = reported_places(requests).distinct().withColumn("block", subnet_number("ip"))
+    # One pass gives a block a row for each of its voters and a row, with a null ip, for each of its places.
+    tallies = ballots.groupingSets([("block", "ip"), ("block", *PLACE)], "block", "ip", *PLACE).agg(
+        F.count("*").alias("votes")
+    )
+    is_place = F.isnull("ip")
+    blocks = tallies.groupBy("block").agg(
+        F.count("ip").alias("voters"),
+        sum_or_zero("votes", where=is_place).alias("total_votes"),
+        F.max(F.when(is_place, F.struct("votes", *PLACE))).alias("winner"),
+    )
+    agreed = blocks.where(F.col("voters") >= min_voters).where("2 * winner.votes > total_votes")
+    listed_blocks = RangeCover(ranges.withColumns({end: subnet_number(end) for end in ("ip_from", "ip_to")}))
+    marked = listed_blocks.attach(agreed, "block")
+    return marked.select("block", "winner.*", "total_votes", F.col("covered").alias("is_listed"))

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName
@@ -89,20 +89,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 def first_in_group(rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, position: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``.
 
-    Spark applies such a limit before the shuffle as well as after it, up to the size set in
-    ``spark.sql.optimizer.windowGroupLimitThreshold``. So no task sends on more than ``limit`` rows
-    of a group, however large the group is.
+    Every task first cuts its own part of a group to ``limit`` rows, so no task ever receives a large
+    group. Spark does that by itself, without a further shuffle, for limits up to a threshold.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return numbered.where(F.col(position) <= limit)
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        rows = _first_rows(parts, Window.partitionBy(key, "_part").orderBy(*order), limit, position).drop("_part")
+    return _first_rows(rows, Window.partitionBy(key).orderBy(*order), limit, position)
 
 
 def small_groups(rows: DataFrame, key: str, limit: int, size: str) -> DataFrame:
     """The rows of all groups with at most ``limit`` rows, with the group's size in the column ``size``."""
-    if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # One row beyond the limit proves a group too large, so the others need not be shuffled.
-        evidence = first_in_group(rows, key, [key], limit + 1, "_position").drop("_position")
-        sized = evidence.withColumn(size, F.count("*").over(Window.partitionBy(key)))
-    else:
-        sized = with_group_totals(rows, [key], **{size: F.count("*")})
-    return sized.where(F.col(size) <= limit)
+    # One row beyond the limit proves a group too large, so the others need not be shuffled.
+    evidence = first_in_group(rows, key, [key], limit + 1, "_position").drop("_position")
+    return evidence.withColumn(size, F.count("*").over(Window.partitionBy(key))).where(F.col(size) <= limit)
+
+
+def _first_rows(rows: DataFrame, window: WindowSpec, limit: int, position: str) -> DataFrame:
+    return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= limit)

@@ -14,14 +14,31 @@ def subnet_location_consensus(spark: SparkSession, tables: Tables) -> DataFrame:
     return range_proposals.subnet_consensus(read_table(spark, tables, "ad_requests"), read_ranges(spark, tables))
 
 
-SUBNET_LOCATION_CONSENSUS_SQL = f"""
-WITH {sql.DIRECTORY}, {sql.RANGES},
+_AGREED = f"""{sql.DIRECTORY}, {sql.RANGES},
 ballots AS (SELECT DISTINCT number, number - number % 256 AS start, city_name, region_name FROM valid),
-blocks AS (SELECT start, count(*) AS total_votes FROM ballots GROUP BY 1 HAVING count(DISTINCT number) >= 3)
-SELECT {sql.dotted("start")} || '/24' AS subnet, city_name, region_name, votes, total_votes,
-       EXISTS (SELECT 1 FROM ranges WHERE ip_from <= start + 255 AND ip_to >= start) AS is_listed
-FROM (SELECT start, city_name, region_name, count(*) AS votes FROM ballots GROUP BY ALL) JOIN blocks USING (start)
-WHERE 2 * votes > total_votes"""
+blocks AS (SELECT start, count(*) AS total_votes FROM ballots GROUP BY 1 HAVING count(DISTINCT number) >= 3),
+agreed AS (
+    SELECT *, EXISTS (SELECT 1 FROM ranges WHERE ip_from <= start + 255 AND ip_to >= start) AS is_listed
+    FROM (SELECT start, city_name, region_name, count(*) AS votes FROM ballots GROUP BY ALL) JOIN blocks USING (start)
+    WHERE 2 * votes > total_votes)"""
+
+SUBNET_LOCATION_CONSENSUS_SQL = f"""
+WITH {_AGREED}
+SELECT {sql.dotted("start")} || '/24' AS subnet, city_name, region_name, votes, total_votes, is_listed FROM agreed"""
+
+
+def range_additions(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Write the agreed subnets that the range file lacks as lines to append, and return the views that each gains."""
+    requests, views = read_table(spark, tables, "ad_requests"), read_table(spark, tables, "page_views")
+    additions = materialize(range_proposals.additions(requests, read_ranges(spark, tables), views))
+    range_proposals.write_located_ranges(additions, output or scratch_folder(spark))
+    return additions
+
+
+RANGE_ADDITIONS_SQL = f"""
+WITH {_AGREED}
+SELECT start AS ip_from, start + 255 AS ip_to, city_name, region_name, count(ip) AS views
+FROM agreed LEFT JOIN page_views ON ip BETWEEN start AND start + 255 WHERE NOT is_listed GROUP BY ALL"""
 
 
 def ad_location_vs_ranges(spark: SparkSession, tables: Tables) -> DataFrame:

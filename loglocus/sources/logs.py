@@ -68,9 +68,9 @@ class DatedLog(ABC):
     def month(self, year: str, month: str) -> DataFrame:
         """The rows of the folders called ``<year>_<month>`` or ``<year>_<month>_...``."""
 
+    @abstractmethod
     def folder_sizes(self) -> DataFrame:
         """``log_dir`` and ``row_count`` of every folder."""
-        return self.read().groupBy("log_dir").agg(F.count("*").alias("row_count"))
 
 
 class TableLog(DatedLog):
@@ -89,6 +89,9 @@ class TableLog(DatedLog):
     def month(self, year: str, month: str) -> DataFrame:
         return self._rows.where(in_month(year, month))
 
+    def folder_sizes(self) -> DataFrame:
+        return self._rows.groupBy("log_dir").agg(F.count("*").alias("row_count"))
+
 
 class FolderLog(DatedLog):
     """A log kept as ``<base>/<folder>/*.parquet``. Folders that are not asked for are never opened."""
@@ -116,8 +119,13 @@ class FolderLog(DatedLog):
         return self.read(names)
 
     def folder_sizes(self) -> DataFrame:
-        listed = self.spark.createDataFrame([(name,) for name in self.folders()], "log_dir string")
-        return listed.join(super().folder_sizes(), "log_dir", "left").fillna(0)
+        names = self.folders()
+        # A stray folder may hold anything, so no column is read and a file that is not Parquet has no rows.
+        reader = self.spark.read.schema(StructType()).option("ignoreCorruptFiles", True)
+        rows = reader.parquet(*(escape_glob(f"{self._base}/{name}") for name in names))
+        sizes = rows.groupBy(path_element(-2).alias("log_dir")).agg(F.count("*").alias("row_count"))
+        listed = self.spark.createDataFrame([(name,) for name in names], "log_dir string")
+        return listed.join(sizes, "log_dir", "left").fillna(0)
 
 
 def read_binary_ad_log(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from loglocus.jobs import coverage, directory, range_upkeep, words
 from loglocus.jobs.ad_log import valid_records
 from loglocus.jobs.directory import Rule
 from loglocus.operators.range_index import RangeCover
+from loglocus.plans.range_proposals import range_additions
 from loglocus.sources.tables import read_ranges, read_table
 from tests.support import frame, rows_of
 
@@ -39,6 +40,14 @@ def test_first_hits_add_up_to_the_covered_rows(views, ranges):
     assert report.all_rows == views.count()
 
 
+def test_appending_the_additions_gains_the_views_they_promise(spark, sample_tables, tmp_path):
+    views, ranges = read_table(spark, sample_tables, "page_views"), read_ranges(spark, sample_tables)
+    promised = range_additions(spark, sample_tables, str(tmp_path / "lines")).agg(F.sum("views")).first()[0]
+    extended = ranges.unionByName(read_ranges(spark, {"range_lines": str(tmp_path / "lines")}))
+    change = coverage.edition_change(views, RangeCover(ranges), RangeCover(extended))
+    assert change.where("covered_before != covered_after").select("views").collect() == [(promised,)]
+
+
 def test_deleting_the_shadowed_lines_changes_no_label(ranges):
     needed = ranges.subtract(range_upkeep.shadowed(ranges))
     assert 0 < needed.count() < ranges.count()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loglocus.operators.skew import find_hot_keys, small_groups, spread_join, with_group_totals
+from loglocus.operators.skew import find_hot_keys, first_in_group, small_groups, spread_join, with_group_totals
 from tests.support import rows_of, settings
 
 
@@ -52,6 +52,13 @@ def test_small_groups_equal_a_window(spark, lopsided, optimizer_threshold):
         assert rows_of(small_groups(rows, "key", 2, "size")) == rows_of(expected)
 
 
+@pytest.mark.parametrize("limit", [3, 1001])
+def test_first_rows_of_a_group_equal_a_window(spark, limit):
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 10 = 0, id % 70, -1) AS key", "-id AS value")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value) AS n").where(f"n <= {limit}")
+    assert rows_of(first_in_group(rows, "key", ["value"], limit, "n")) == rows_of(expected)
+
+
 def test_large_groups_are_cut_short_before_the_shuffle(lopsided, capsys):
     small_groups(lopsided, "key", 2, "size").explain()
     plan = capsys.readouterr().out

@@ -67,6 +67,15 @@ def test_odd_folder_names_are_listed_and_read(spark, tmp_path):
     assert dict(sizes.collect()) == {**dict.fromkeys(names, 2), "empty": 0}
 
 
+def test_stray_folders_are_sized_whatever_they_hold(spark, tmp_path):
+    make_folder(tmp_path, "2018_07_01", ip=[1, 2])
+    make_folder(tmp_path, "0_other_table", word=["a", "b", "c"])
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "todo.txt").write_text("this file is not Parquet")
+    sizes = FolderLog(spark, str(tmp_path), PAGE_VIEW_COLUMNS).folder_sizes()
+    assert dict(sizes.collect()) == {"2018_07_01": 2, "0_other_table": 3, "notes": 0}
+
+
 def test_folders_by_month():
     undated = ["2018_7_09", "2018_075_1", "2018_13", "2018_00_01", "2018_07\n", "staging"]
     months, skipped = folders_by_month(["2018_07", "2018_07_14_retry", "2017_12_", *undated])
