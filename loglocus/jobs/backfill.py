@@ -57,6 +57,7 @@ class MonthlyBackfill(ABC):
 
         def store(month: str) -> None:
             self._folder(month).commit(self.tables_of(self._log.read(months[month])))
+            logger.info("stored %s from %d folders", month, len(months[month]))
 
         # Months overlap in time, so that one's last few tasks do not leave the cluster idle.
         with ThreadPoolExecutor(months_at_once) as pool:

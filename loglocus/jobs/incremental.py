@@ -1,5 +1,6 @@
 """Summaries that grow as log folders arrive, so that reports need not read the log again."""
 
+import logging
 from abc import ABC, abstractmethod
 from itertools import batched
 
@@ -11,6 +12,8 @@ from loglocus.sources.logs import DatedLog
 
 SUMMARY_TABLE = "summary"
 
+logger = logging.getLogger(__name__)
+
 
 class StandingSummary(ABC):
     """A stored summary together with the list of the folders that it includes.
@@ -43,6 +46,7 @@ class StandingSummary(ABC):
         new = sorted(set(log.folders()).difference(self.merged_folders()))
         for delivery in batched(new, folders_per_delivery):
             self._merge(log, list(delivery))
+            logger.info("merged the folders from %s to %s", delivery[0], delivery[-1])
         if not self._store.exists():
             self._merge(log, [])
         return new

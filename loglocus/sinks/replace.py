@@ -27,7 +27,14 @@ def replacing_folders(spark: SparkSession, output: str) -> Iterator[str]:
     yield staging
     standing = set(files.folder_names(output))
     for name in files.folder_names(staging):
-        if name in standing:
-            files.make_folder(kept)
-            files.move(f"{output}/{name}", f"{kept}/{name}")
-        files.move(f"{staging}/{name}", f"{output}/{name}")
+        new, target = f"{staging}/{name}", f"{output}/{name}"
+        if name not in standing:
+            files.move(new, target)
+            continue
+        files.make_folder(kept)
+        files.move(target, f"{kept}/{name}")
+        try:
+            files.move(new, target)
+        except BaseException:
+            files.move(f"{kept}/{name}", target)
+            raise

@@ -60,6 +60,7 @@ class IpBursts(RunningCount):
         if self._max_lateness:
             events = events.withWatermark("ts", self._max_lateness)
         # One row of state serves all the windows that start in an hour, since views come in clusters.
+        # It reaches one step into the next hour, where the last of those windows ends.
         hours = events.withColumn("hour", F.window("ts", f"{HOUR + _STEP} seconds", f"{HOUR} seconds"))
         steps = hours.withColumn("step", time_slot("ts", _STEP) - time_slot("hour.start", _STEP))
         counts = F.array(*(F.count_if(F.col("step").between(first, first + 1)) for first in range(HOUR // _STEP)))

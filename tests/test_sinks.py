@@ -13,6 +13,7 @@ from loglocus.sinks.changes import ChangeTable
 from loglocus.sinks.exports import write_directory_csv
 from loglocus.sinks.replace import SUPERSEDED
 from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sources.files import Files
 from loglocus.sources.published import read_directory_csv
 from tests.support import bag, frame, rows_of
 
@@ -51,6 +52,21 @@ def test_a_replaced_directory_is_kept_and_a_failed_rerun_replaces_nothing(spark,
     assert b"Alva" in csv_bytes(kept)
 
 
+def test_the_old_directory_returns_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    entries = frame(spark, ENTRIES, [("1.1.1.1", "Alva", "North")])
+    folder, move = write_directory_csv(entries, str(tmp_path), RUN_DATE), Files.move
+
+    def refuse_new_folders(files, source, target):
+        if "_staging" in source:
+            raise OSError("quota exceeded")
+        move(files, source, target)
+
+    monkeypatch.setattr(Files, "move", refuse_new_folders)
+    with pytest.raises(OSError, match="quota exceeded"):
+        write_directory_csv(entries.limit(0), str(tmp_path), RUN_DATE)
+    assert b"Alva" in csv_bytes(folder)
+
+
 def test_any_name_survives_the_csv(spark, tmp_path):
     names = ["".join(signs) for signs in product(["", "a", " ", '"', "\\", "\n", "\r", "\t", "#", "\x00"], repeat=3)]
     entries = [("1.1.1.1", name, name) for name in [*names, "x" * 2_000_000]]
