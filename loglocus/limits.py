@@ -9,15 +9,27 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # The default in a session that has turned Spark's automatic broadcasts off, and so is wary of them.
 WARY_BROADCAST_BYTES = 256 * 2**10
 DEFAULT_ROWS_PER_TASK = 500_000
+# Spark's own default for automatic broadcasts.
+_SPARK_BROADCAST_BYTES = 10 * 2**20
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor."""
-    is_wary = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    default = WARY_BROADCAST_BYTES if is_wary else DEFAULT_BROADCAST_BYTES
+    """Whether a table of this measured size may be sent to every executor.
+
+    Unless the library's own setting is given, a session that lowers Spark's threshold lowers this limit too.
+    """
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    default = DEFAULT_BROADCAST_BYTES
+    if threshold < _SPARK_BROADCAST_BYTES:
+        default = WARY_BROADCAST_BYTES if threshold < 0 else threshold
     return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one group a single task may be given."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,22 +20,26 @@ from loglocus.workspace import materialize, materialize_counted, materialize_mea
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, which is the id of an arbitrary node of the same component.
+    """``node`` and ``component``, which is the id of an arbitrary node of the same component."""
+    # Each tie becomes a star around its smallest node, rather than all pairs of its nodes.
+    hub = F.min("node").over(Window.partitionBy("tie"))
+    return components_of_edges(materialize(links.select(F.col("node").alias("a"), hub.alias("b"))))
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for both ends ``a`` and ``b`` of materialized edges; nodes may have any degree.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis"): every node joins the neighbour that hashes lowest, its *leader*, which removes a
     constant share of the nodes per pass even along a chain. The passes stop once the edges between
     leaders are few enough for one task, and the result is then handed back down through the leaders.
     """
-    # Each tie becomes a star around its smallest node, rather than all pairs of its nodes.
-    hub = F.min("node").over(Window.partitionBy("tie"))
-    edges = materialize(links.select(F.col("node").alias("a"), hub.alias("b")))
     passes = []
     for seed in count():
         leaders = materialize(_choose_leaders(edges, seed))
         passes.append(leaders)
         edges, edge_count = materialize_counted(_edges_between(leaders, edges.where("a != b")))
-        if edge_count <= rows_per_task(links.sparkSession):
+        if edge_count <= rows_per_task(edges.sparkSession):
             break
     components = _union_find(edges)
     for leaders in reversed(passes):

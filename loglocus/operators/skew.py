@@ -4,41 +4,78 @@ A key is *hot* if it has more rows than one task should be given. Hot keys are f
 The sample only chooses the plan: every row is processed whether or not its key was found.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName
-from loglocus.limits import rows_per_task
+from loglocus.limits import fits_broadcast, rows_per_task, shuffle_partitions
+from loglocus.workspace import materialize_measured
 
-# Only the hottest keys are treated apart. Any other has less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # How often a key that is just hot is expected to occur in the sample.
 _SAMPLE_HITS = 100
+_BYTES_PER_HOT_KEY = 32
+# So few hot keys are broadcast under any setting.
+_FEW_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A condition that holds for the rows with a hot key, and how many tasks the hottest key needs."""
-
-    condition: Column
-    tasks: int
+    """All hot values of some key columns, each with the number of parts into which it must be split."""
+
+    keys: Sequence[str]
+    table: DataFrame
+    count: int
+    most_parts: int
+
+    @classmethod
+    def of(cls, work: DataFrame, keys: Sequence[str], rows: Column) -> Self | None:
+        """From one row per key, of which ``rows`` tells how many rows it causes; None if no key is hot."""
+        parts = F.least(F.ceil(rows / rows_per_task(work.sparkSession)), F.lit(2**20)).cast("int")
+        hot = work.select(F.xxhash64(*keys).alias("_fingerprint"), parts.alias("_parts")).where("_parts > 1")
+        table, (count, most_parts) = materialize_measured(hot, F.array(F.count("*"), F.max("_parts")))
+        return cls(keys, table, count, most_parts) if count else None
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_parts``, the number of parts of each row's key, which is 1 unless the key is hot."""
+        keyed = rows.withColumn("_fingerprint", F.xxhash64(*self.keys))
+        if self.count <= _FEW_HOT_KEYS or fits_broadcast(rows.sparkSession, self.count * _BYTES_PER_HOT_KEY):
+            marked = keyed.join(F.broadcast(self.table), "_fingerprint", "left")
+        else:
+            lanes = F.lit(min(self.most_parts, shuffle_partitions(rows.sparkSession)))
+            copies = self.table.withColumn("_lane", each_part(lanes))
+            marked = keyed.withColumn("_lane", one_part(rows, lanes)).join(copies, ["_fingerprint", "_lane"], "left")
+        return marked.drop("_fingerprint", "_lane").fillna({"_parts": 1})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot values of ``keys``, or None if there are none. This reads the keys but shuffles only a sample."""
-    limit = rows_per_task(rows.sparkSession)
-    fraction = min(_SAMPLE_HITS / limit, 1.0)
-    fingerprint = F.xxhash64(*keys)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-    hottest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return None
-    tasks = math.ceil(hottest[0]["count"] / fraction / limit)
-    return HotKeys(fingerprint.isin([row.fingerprint for row in hottest]), tasks)
+    fraction = min(_SAMPLE_HITS / rows_per_task(rows.sparkSession), 1.0)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_hits"))
+    return HotKeys.of(sampled, keys, F.col("_hits") / fraction)
+
+
+def one_part(rows: DataFrame, parts: Column) -> Column:
+    """Deal rows out evenly over the numbers below ``parts``.
+
+    Rows that differ are parted by their content, and identical ones by the partition they lie in.
+    Unlike a random number, both stay the same when a lost task is run again.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, hashable)), parts).cast("int")
+
+
+def each_part(parts: Column) -> Column:
+    """Copy a row once for every number below ``parts``."""
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def spread_join(
@@ -55,11 +92,30 @@ def spread_join(
     ``condition`` further restricts the matches. ``rows`` is read twice, unless ``key_rows`` offers
     a cheaper source of the same keys.
     """
-    if hot := find_hot_keys(rows if key_rows is None else key_rows, keys):
-        # Unlike a random number, a row's partition is the same when a lost task is run again.
-        rows = rows.withColumn("_salt", F.when(hot.condition, F.spark_partition_id() % hot.tasks).otherwise(0))
-        last_salt = F.when(hot.condition, hot.tasks - 1).otherwise(0)
-        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    hot = find_hot_keys(rows if key_rows is None else key_rows, keys)
+    return salted_join(rows, other, keys, hot, how, condition)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: Column, how: str = "left"
+) -> DataFrame:
+    """Join wide rows with a table that is often small, so that the rows need not move if it is.
+
+    The table is materialized and measured by ``row_bytes``. If it is too large to broadcast, this is a spread join.
+    """
+    stored, size = materialize_measured(table, F.sum(row_bytes))
+    if fits_broadcast(rows.sparkSession, size or 0):
+        return salted_join(rows, F.broadcast(stored), keys, None, how, None)
+    return spread_join(rows, stored, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str, condition: Column | None
+) -> DataFrame:
+    """Join so that each part of a hot key gets some of its ``rows``, and all of its ``other`` rows."""
+    if hot:
+        rows = hot.with_parts(rows).withColumn("_salt", one_part(rows, F.col("_parts"))).drop("_parts")
+        other = hot.with_parts(other).withColumn("_salt", each_part(F.col("_parts"))).drop("_parts")
         keys = [*keys, "_salt"]
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key) == F.col(other_key) for key, other_key in renamed.items()]
@@ -71,19 +127,25 @@ def spread_join(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row, without gathering a hot group in one task.
 
-    Ordinary groups use a window. Hot groups are aggregated apart, and their rows stay where they
-    are. ``rows`` is read more than once, so materialize it if it is costly.
+    Ordinary groups use a window. Hot groups are aggregated apart, and their totals are joined back.
+    ``rows`` is read more than once, so materialize it if it is costly.
     """
     in_group = Window.partitionBy(*keys)
     windowed = {name: total.over(in_group) for name, total in totals.items()}
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.withColumns(windowed)
-    hot_rows = rows.where(hot.condition).withColumn("_group", F.struct(*keys))
+    marked = hot.with_parts(rows)
+    hot_rows = marked.where("_parts > 1").withColumn("_group", F.struct(*keys, "_parts")).drop("_parts")
     hot_totals = hot_rows.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
-    # This broadcast has one row per hot key.
-    completed = hot_rows.join(F.broadcast(hot_totals), "_group").drop("_group")
-    return rows.where(~hot.condition).withColumns(windowed).unionByName(completed)
+    if hot.count <= _FEW_HOT_KEYS:
+        completed = hot_rows.join(F.broadcast(hot_totals), "_group")
+    else:
+        parts = F.col("_group._parts")
+        copies = hot_totals.withColumn("_salt", each_part(parts))
+        completed = hot_rows.withColumn("_salt", one_part(rows, parts)).join(copies, ["_group", "_salt"])
+    ordinary = marked.where("_parts = 1").drop("_parts").withColumns(windowed)
+    return ordinary.unionByName(completed.drop("_group", "_salt"))
 
 
 def first_in_group(rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, position: str) -> DataFrame:

@@ -72,8 +72,7 @@ class ViewAdMatch(StreamJob):
         next_request = F.min(F.when(~is_view, F.struct("ts", "location", "is_new"))).over(from_now_on)
         is_in_time = F.unix_micros("request.ts") - F.unix_micros("ts") <= self._wait * 10**6
         matches = (
-            distinct.withColumn("slot", F.explode(slots))
-            .withColumn("salt", F.explode(_salts(hot, is_view)) if hot else F.lit(0))
+            _with_salt(distinct.withColumn("slot", F.explode(slots)), hot, is_view)
             .withColumn("request", next_request)
             .where(is_view & is_in_time & (F.col("is_new") | F.col("request.is_new")))
             .selectExpr("event_id", "ip", "ts AS view_ts", "request.ts AS request_ts", "request.location")
@@ -81,11 +80,12 @@ class ViewAdMatch(StreamJob):
         return with_place(matches)
 
 
-def _salts(hot: HotKeys, is_view: Column) -> Column:
+def _with_salt(events: DataFrame, hot: HotKeys | None, is_view: Column) -> DataFrame:
     """In a hot slot, a view goes to one of the tasks and a request to all of them."""
-    own = F.pmod(F.hash("event_id", "ts"), hot.tasks)
-    in_hot_slot = F.when(is_view, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(hot.tasks - 1)))
-    return F.when(hot.condition, in_hot_slot).otherwise(F.lit([0]))
+    if not hot:
+        return events.withColumn("salt", F.lit(0))
+    own, every = F.pmod(F.hash("event_id", "ts"), "_parts"), F.sequence(F.lit(0), F.col("_parts") - 1)
+    return hot.with_parts(events).withColumn("salt", F.explode(F.when(is_view, F.array(own)).otherwise(every)))
 
 
 def _earliest(matches: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.sources.files import Files
+from loglocus.session import default_settings
+from loglocus.sources.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,7 +37,23 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with releasing_shuffles(rows.sparkSession):
+        # A DataFrame reads that setting when it is made.
+        return rows.select("*").checkpoint()
+
+
+def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, by default a scratch folder, and return them from there."""
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark)
+    with releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs store their results, so that Spark may free their shuffle files as each one ends."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

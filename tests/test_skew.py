@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loglocus.operators.skew import find_hot_keys, first_in_group, small_groups, spread_join, with_group_totals
+from loglocus.operators.skew import (
+    find_hot_keys,
+    first_in_group,
+    lookup_join,
+    small_groups,
+    spread_join,
+    with_group_totals,
+)
 from tests.support import rows_of, settings
 
 
@@ -36,11 +43,35 @@ def test_group_totals_leave_a_hot_group_where_it_is(large_scale, lopsided):
     assert max(rows for _, rows in hot_rows.where("size = 1500").groupBy("task").count().collect()) == 50
 
 
+def test_spread_join_splits_a_key_that_lies_in_one_partition(spark, large_scale):
+    rows = spark.range(2000, numPartitions=1).selectExpr("0L AS key", "id AS value")
+    joined = spread_join(rows.checkpoint(), spark.range(3).toDF("key"), ["key"])
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) <= 800
+
+
+def test_thousands_of_hot_keys_are_all_split(spark, large_scale):
+    rows = spark.range(90_000).selectExpr("nullif(id % 1500, 7) AS key", "id AS value")
+    other = spark.range(1200).selectExpr("id AS key", "-id AS payload")
+    assert find_hot_keys(rows, ["key"]).count == 1500
+    assert rows_of(spread_join(rows, other, ["key"])) == rows_of(rows.join(other, "key", "left"))
+    expected = rows.selectExpr("*", "max(value) OVER (PARTITION BY key)")
+    assert rows_of(with_group_totals(rows, ["key"], top=F.max("value"))) == rows_of(expected)
+
+
+@pytest.mark.parametrize(("threshold", "is_broadcast"), [("10m", True), ("1k", False)])
+def test_a_lookup_heeds_a_lowered_broadcast_threshold(spark, lopsided, capsys, threshold, is_broadcast):
+    other = spark.range(1000).selectExpr("id AS key", "-id AS payload")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup_join(lopsided, other, ["key"], F.lit(16))
+        joined.explain()
+        assert rows_of(joined) == rows_of(lopsided.join(other, "key", "left"))
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
     rows = spark.range(6_000_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
-    hot = find_hot_keys(rows, ["key"])
-    assert rows.where(hot.condition).distinct().collect() == [(-1,)]
-    assert hot.tasks in (4, 5)
+    split = find_hot_keys(rows, ["key"]).with_parts(rows).where("_parts > 1").distinct().collect()
+    assert split in ([(-1, 4)], [(-1, 5)])
     assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
