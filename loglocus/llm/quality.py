@@ -22,6 +22,9 @@ from loglocus.llm.arrays import changes, from_binary, offsets, owners, scramble,
 from loglocus.llm.corpus import utf8
 from loglocus.llm.words import Words, hash_strings
 
+# A vote weighs its cosine to this power, so that a few close examples outweigh the distant ones that fill the ranks.
+VOTE_POWER = 4
+
 _WORD_FEATURES = 512
 _SHAPE_FEATURES = 511
 _FEATURES = _WORD_FEATURES + _SHAPE_FEATURES + 1
@@ -57,19 +60,22 @@ class QualityModel:
         # Among few examples, a wide neighbourhood would outvote every rare kind of text.
         return cls(projection, examples, labels, min(neighbours, math.isqrt(len(labels)) // 2 + 1))
 
+    def vectors(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The unit vector of each text in the latent space, or zero if it has no part in it."""
+        return _unit_rows(_term_weights(texts) @ self.projection)
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The mean label of each text's nearest examples, weighted by their cosines."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        vectors = _unit_rows(_term_weights(texts) @ self.projection)
-        blocks = np.array_split(vectors, len(vectors) * len(self.labels) // _PRODUCTS_PER_BLOCK + 1)
+        blocks = np.array_split(self.vectors(texts), len(texts) * len(self.labels) // _PRODUCTS_PER_BLOCK + 1)
         return np.concatenate([self._vote(block @ self.examples.T) for block in blocks])
 
     def _vote(self, cosines: np.ndarray) -> np.ndarray:
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _ROUNDING, _ROUNDING)
         text, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-        weights = cosines[text, example]
+        weights = cosines[text, example] ** VOTE_POWER
         votes, total = (np.bincount(text, part, len(cosines)) for part in (weights * self.labels[example], weights))
         return np.divide(votes, total, out=np.full(len(cosines), self.labels.mean()), where=total > 0).round(9)
 
