@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from loglocus.cli import common
 from loglocus.cli.common import argument
 from loglocus.jobs import words
-from loglocus.sinks.exports import write_table
 from loglocus.sources.text import read_lines
-from loglocus.workspace import materialize
+from loglocus.workspace import materialize, write_table
 
 _TEXT = argument("text", "text file, folder of them, or glob pattern")
 

@@ -6,6 +6,7 @@ The sample only chooses the plan: every row is processed whether or not its key
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName
 from loglocus.limits import fits_broadcast, rows_per_task, shuffle_partitions
-from loglocus.workspace import materialize_measured
+from loglocus.workspace import materialize, materialize_measured
 
 # How often a key that is just hot is expected to occur in the sample.
 _SAMPLE_HITS = 100
 _BYTES_PER_HOT_KEY = 32
-# So few hot keys are broadcast under any setting.
+# So few hot keys are written into the plan.
 _FEW_HOT_KEYS = 1000
 
 
@@ -42,7 +43,9 @@ class HotKeys:
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``_parts``, the number of parts of each row's key, which is 1 unless the key is hot."""
         keyed = rows.withColumn("_fingerprint", F.xxhash64(*self.keys))
-        if self.count <= _FEW_HOT_KEYS or fits_broadcast(rows.sparkSession, self.count * _BYTES_PER_HOT_KEY):
+        if self.count <= _FEW_HOT_KEYS:
+            marked = keyed.withColumn("_parts", self._listed_parts)
+        elif fits_broadcast(rows.sparkSession, self.count * _BYTES_PER_HOT_KEY):
             marked = keyed.join(F.broadcast(self.table), "_fingerprint", "left")
         else:
             lanes = F.lit(min(self.most_parts, shuffle_partitions(rows.sparkSession)))
@@ -50,6 +53,13 @@ class HotKeys:
             marked = keyed.withColumn("_lane", one_part(rows, lanes)).join(copies, ["_fingerprint", "_lane"], "left")
         return marked.drop("_fingerprint", "_lane").fillna({"_parts": 1})
 
+    @cached_property
+    def _listed_parts(self) -> Column:
+        """The parts of a few keys as an expression, which needs no join."""
+        fingerprints, parts = (", ".join(f"{value}L" for value in column) for column in zip(*self.table.collect()))
+        lookup = f"map_from_arrays(array({fingerprints}), array({parts}))[_fingerprint]"
+        return F.expr(f"CASE WHEN _fingerprint IN ({fingerprints}) THEN int({lookup}) END")
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot values of ``keys``, or None if there are none. This reads the keys but shuffles only a sample."""
@@ -58,6 +68,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys.of(sampled, keys, F.col("_hits") / fraction)
 
 
+def with_parts(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """:meth:`HotKeys.with_parts`, also where no key is hot."""
+    return hot.with_parts(rows) if hot else rows.withColumn("_parts", F.lit(1))
+
+
 def one_part(rows: DataFrame, parts: Column) -> Column:
     """Deal rows out evenly over the numbers below ``parts``.
 
@@ -124,6 +139,18 @@ def salted_join(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
 
 
+def placed_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], tasks: int, how: str, condition: Column | None = None
+) -> DataFrame:
+    """Join rows that agree in ``keys`` and in ``_task``, a number that says which of ``tasks`` tasks joins them.
+
+    Spark would size the tasks by their input and fill them by hash, whatever they have to put out.
+    """
+    numbered = (side.withColumn("_task", F.pmod("_task", tasks).cast("int")) for side in (rows, other))
+    rows, other = (side.repartitionById(tasks, "_task") for side in numbered)
+    return salted_join(rows, other.hint("merge"), [*keys, "_task"], None, how, condition).drop("_task")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row, without gathering a hot group in one task.
 
@@ -148,6 +175,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return ordinary.unionByName(completed.drop("_group", "_salt"))
 
 
+def join_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """:func:`with_group_totals` for keys without nulls, of which many may be large without being hot.
+
+    No group is gathered at all: the totals combine before the shuffle, and are stored and joined back.
+    Adaptive execution can split the large partitions of that join, as it cannot those of a window.
+    """
+    totalled = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return spread_join(rows, materialize(totalled), keys, "inner")
+
+
 def first_in_group(rows: DataFrame, key: str, order: Sequence[ColumnOrName], limit: int, position: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``.
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.jobs import range_upkeep
 from loglocus.plans import sql
-from loglocus.sinks.exports import write_range_file, write_table
+from loglocus.sinks.exports import write_range_file
 from loglocus.sources.range_file import parse_range_lines
 from loglocus.sources.tables import Tables, read_ranges, read_table
-from loglocus.workspace import materialize, scratch_folder
+from loglocus.workspace import materialize, scratch_folder, write_table
 
 
 def range_file_validate(

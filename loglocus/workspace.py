@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     with releasing_shuffles(rows.sparkSession):
         # A DataFrame reads that setting when it is made.
-        return rows.select("*").checkpoint()
+        return _with_bounded_estimate(rows.select("*").checkpoint())
 
 
 def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -68,6 +68,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a checkpoint's estimated size once it exceeds any real one.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a loop
+    their digits would grow exponentially, until planning took longer than the work.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+
+
 def _temporary_folder_in(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/loglocus-{uuid.uuid4().hex}"
     Files(spark).make_temporary_folder(folder)

@@ -7,7 +7,7 @@ import pytest
 
 from loglocus.errors import InputError
 from loglocus.session import default_settings
-from loglocus.workspace import CHECKPOINT_SETTING, materialize_counted, scratch_folder, shared_folder
+from loglocus.workspace import CHECKPOINT_SETTING, materialize, materialize_counted, scratch_folder, shared_folder
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
@@ -33,6 +33,14 @@ def test_materialized_rows_need_neither_their_source_nor_executor_storage(spark,
     assert len(set(shared.glob("*/rdd-*")) - earlier_checkpoints) == 1
 
 
+def test_size_estimates_do_not_pile_up_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert rows.count() == 3
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     defaults = {"spark.sql.shuffle.partitions": "77", "spark.sql.files.maxRecordsPerFile": "5"}
     with default_settings(spark, defaults):
