@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
+from loglocus.functions.csv_lines import CRLF, csv_line
 from loglocus.functions.dates import run_date_suffix
 from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import Files, escape_glob
 from loglocus.sources.published import DIRECTORY_COLUMNS
 
+# Spark numbers the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 def require_free(spark: SparkSession, folder: str) -> None:
     """Fail before any work is done if an output folder is taken."""
@@ -33,12 +37,6 @@ def write_range_file(ranges: DataFrame, folder: str) -> None:
     ranges.select(F.regexp_replace(F.concat_ws(",", *fields), "[\r\n]", " ")).write.text(folder)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new Parquet table and return what it holds."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
-
-
 def write_with_quarantine(rows: DataFrame, accepted: Column, folder: str) -> DataFrame:
     """Write the tables ``part=accepted`` and ``part=quarantine`` in one pass, and return both."""
     part = F.when(accepted, "accepted").otherwise("quarantine")
@@ -49,18 +47,20 @@ def write_with_quarantine(rows: DataFrame, accepted: Column, folder: str) -> Dat
 def write_directory_csv(entries: DataFrame, output: str, run_date: date, name: str = "directory") -> str:
     """Publish entries as ``<output>/<name>_5_AUGUST_2018``, in place of that day's earlier run.
 
-    Every part is RFC 4180 CSV with a header. As that format asks, a line feed inside a name is
-    written as CRLF too; :func:`loglocus.sources.published.read_directory_csv` turns it back.
+    Every part is RFC 4180 CSV with a header, and holds every name verbatim.
     """
-    dated_name = f"{name}{run_date_suffix(run_date)}"
+    dated_name, files = f"{name}{run_date_suffix(run_date)}", Files(entries.sparkSession)
+    header = ",".join(DIRECTORY_COLUMNS) + CRLF
+    opens_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    line = F.concat(F.when(opens_part, header).otherwise(""), csv_line(*DIRECTORY_COLUMNS))
     with replacing_folders(entries.sparkSession, output) as staging:
-        entries.select(*DIRECTORY_COLUMNS).write.csv(
-            f"{staging}/{dated_name}",
-            header=True,
-            lineSep="\r\n",
-            escape='"',
-            emptyValue="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        folder = f"{staging}/{dated_name}"
+        # A sample of everything keeps Spark from numbering a local table before it is cut into partitions.
+        lines = entries.sample(1.0).select(line)
+        lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=CRLF)
+        for part in files.matching(folder, "part-*.txt"):
+            # The first task writes a file even if it has no row to put the header before.
+            if part.startswith("part-00000-") and not files.size(f"{folder}/{part}"):
+                files.write_text(f"{folder}/{part}", header, overwrite=True)
+            files.move(f"{folder}/{part}", f"{folder}/{part.removesuffix('txt')}csv")
     return f"{output}/{dated_name}"

@@ -47,10 +47,15 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file, failing if it exists."""
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
         system, location = self._locate(path)
-        stream = system.create(location, False)
+        return system.getFileStatus(location).getLen()
+
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Create a small UTF-8 file. Without ``overwrite``, fail if it exists."""
+        system, location = self._locate(path)
+        stream = system.create(location, overwrite)
         try:
             stream.write(text.encode())
         finally:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglocus.functions.csv_lines import CRLF
 from loglocus.functions.locations import PLACE
 from loglocus.sources.files import escape_glob
 from loglocus.sources.text import path_element, read_numbered_lines
@@ -15,7 +16,8 @@ def read_directory_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of a CSV folder that this library has published."""
     schema = ", ".join(f"{name} string" for name in DIRECTORY_COLUMNS)
     # Unless the escape's own escape is named, the parser takes NUL for it and drops that character.
-    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)
+    # Unless the line end is named, it turns a CRLF inside a name into a line feed.
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True, lineSep=CRLF)
     return reader.csv(escape_glob(folder), schema).fillna("")
 
 

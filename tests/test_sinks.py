@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from io import StringIO
 from itertools import product
 from pathlib import Path
 
@@ -75,11 +76,12 @@ def test_any_name_survives_the_csv(spark, tmp_path):
 
 
 def test_other_programs_read_the_same_names(spark, tmp_path):
-    names = ["".join(signs) for signs in product(["", "á", " ", '"', "\\", "\r", "\t"], repeat=3)]
+    names = ["".join(signs) for signs in product(["", "á", " ", '"', "\\", "\n", "\r", "\t", ","], repeat=3)]
     entries = [["1.1.1.1", name, name] for name in names]
-    folder = write_directory_csv(frame(spark, ENTRIES, entries).coalesce(1), str(tmp_path), RUN_DATE)
-    with next(Path(folder).glob("*.csv")).open(newline="", encoding="utf-8") as part:
-        assert sorted(list(csv.reader(part))[1:]) == sorted(entries)
+    folder = write_directory_csv(frame(spark, ENTRIES, entries).repartition(3), str(tmp_path), RUN_DATE)
+    parts = [list(csv.reader(StringIO(part.read_bytes().decode(), newline=""))) for part in Path(folder).glob("*.csv")]
+    assert [part[0] for part in parts] == [["ip", "city_name", "region_name"]] * 3
+    assert sorted(row for part in parts for row in part[1:]) == sorted(entries)
 
 
 def test_a_failed_commit_leaves_the_old_version(spark, tmp_path):
