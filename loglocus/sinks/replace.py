@@ -5,12 +5,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loglocus.sources.files import Files
+from loglocus.sources.files import Files, escape_glob
 
 # Spark and Hive skip folders whose names begin with an underscore.
 SUPERSEDED = "_superseded"
+_STAGING = "_staging-"
+
+
+def is_housekeeping(name: str) -> bool:
+    """Whether a folder inside an output is one that :func:`replacing_folders` keeps for itself."""
+    return name == SUPERSEDED or name.startswith(_STAGING)
 
 
 @contextmanager
@@ -22,13 +28,12 @@ def replacing_folders(spark: SparkSession, output: str) -> Iterator[str]:
     """
     files = Files(spark)
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging, kept = f"{output}/_staging-{run}", f"{output}/{SUPERSEDED}/{run}"
+    staging, kept = f"{output}/{_STAGING}{run}", f"{output}/{SUPERSEDED}/{run}"
     files.make_temporary_folder(staging)
     yield staging
-    standing = set(files.folder_names(output))
     for name in files.folder_names(staging):
         new, target = f"{staging}/{name}", f"{output}/{name}"
-        if name not in standing:
+        if not files.exists(target):
             files.move(new, target)
             continue
         files.make_folder(kept)
@@ -38,3 +43,10 @@ def replacing_folders(spark: SparkSession, output: str) -> Iterator[str]:
         except BaseException:
             files.move(f"{kept}/{name}", target)
             raise
+
+
+def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Write the Parquet table ``<output>/<name>`` in place of an earlier one, and return what it holds."""
+    with replacing_folders(rows.sparkSession, output) as staging:
+        rows.write.parquet(f"{staging}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{output}/{name}"))

@@ -3,7 +3,11 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +22,21 @@ from pyspark.sql.types import (
 )
 
 from loglocus.errors import InputError
+from loglocus.sinks.replace import is_housekeeping
 from loglocus.sources.files import Files, escape_glob
 from loglocus.sources.text import path_element
+from loglocus.workspace import materialize
 
 # The columns that each log must have; any others are passed on as they are.
 PAGE_VIEW_COLUMNS = {"ip": LongType()}
 AD_REQUEST_COLUMNS = {"ip": StringType(), "ua": StringType(), "location": StringType()}
 
 _MONTH_FOLDER = re.compile(r"([0-9]{4}_(?:0[1-9]|1[0-2]))(?:_|\Z)")
+# What a column reads as in a file that lacks it. No log holds these values, and they lie at the ends of
+# their types' order, so the statistics of a file that has the column rule them out unread.
+_ABSENT_NUMBER = -(2**63) + 0x0AB5E47
+_ABSENT_TEXT = "\U0010ffff absent column"
+_FOLDERS_AT_ONCE = 16
 
 
 def in_month(year: str, month: str) -> Column:
@@ -105,7 +116,7 @@ class FolderLog(DatedLog):
         files = Files(self.spark)
         if not files.exists(self._base):
             raise InputError(f"the log folder {self._base} does not exist")
-        return files.folder_names(self._base)
+        return [name for name in files.folder_names(self._base) if not is_housekeeping(name)]
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         names = self.folders() if folders is None else folders
@@ -119,14 +130,24 @@ class FolderLog(DatedLog):
         return self.read(names)
 
     def folder_sizes(self) -> DataFrame:
+        """A stray folder may hold anything, and only its Parquet rows count. In a dated one, damage is an error."""
         names = self.folders()
-        # A stray folder may hold anything, so no column is read and a file that is not Parquet has no rows.
-        reader = self.spark.read.schema(StructType()).option("ignoreCorruptFiles", True)
-        rows = reader.parquet(*(escape_glob(f"{self._base}/{name}") for name in names))
-        sizes = rows.groupBy(path_element(-2).alias("log_dir")).agg(F.count("*").alias("row_count"))
+        _, strays = folders_by_month(names)
+        dated = [name for name in names if name not in strays]
+        try:
+            sizes = materialize(self._sizes(dated, tolerant=False).unionByName(self._sizes(strays, tolerant=True)))
+        except Py4JJavaError as error:
+            if damaged := re.search(r"error while reading file (\S+)\.", str(error)):
+                raise InputError(f"{damaged[1]} is damaged or is not Parquet") from error
+            raise
         listed = self.spark.createDataFrame([(name,) for name in names], "log_dir string")
         return listed.join(sizes, "log_dir", "left").fillna(0)
 
+    def _sizes(self, names: Sequence[str], tolerant: bool) -> DataFrame:
+        reader = self.spark.read.schema(StructType()).option("ignoreCorruptFiles", tolerant)
+        rows = reader.parquet(*(escape_glob(f"{self._base}/{name}") for name in names))
+        return rows.groupBy(path_element(-2).alias("log_dir")).agg(F.count("*").alias("row_count"))
+
 
 def read_binary_ad_log(spark: SparkSession, path: str) -> DataFrame:
     """``ip``, ``ua`` and ``location`` of one ad log file as bytes, whether or not it marks them as text."""
@@ -134,20 +155,51 @@ def read_binary_ad_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_checked(spark: SparkSession, paths: Sequence[str], required: Mapping[str, DataType]) -> DataFrame:
-    paths = [escape_glob(path) for path in paths]
+    """The rows of all paths with the union of their columns. Every file must have the required ones."""
+    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+        schemas = list(pool.map(partial(_checked_columns, spark, required), paths))
+    fields: dict[str, StructField] = {}
+    for path, columns in zip(paths, schemas, strict=True):
+        for name, kind in columns.items():
+            known = fields.setdefault(name.lower(), StructField(name, kind))
+            if isinstance(known.dataType, IntegralType) and isinstance(kind, IntegralType) and known.dataType != kind:
+                known.dataType = LongType()
+            elif known.dataType != kind:
+                raise InputError(f"column {name} is {kind.simpleString()} in {path}, unlike in earlier folders")
+    schema = StructType(list(fields.values()) or [StructField(*column) for column in required.items()])
+    _reject_incomplete_files(spark, paths, required)
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
+def _checked_columns(spark: SparkSession, required: Mapping[str, DataType], path: str) -> dict[str, DataType]:
+    """The columns of one file at a path, with the required ones in their wanted types; none if it is empty."""
     try:
-        stored = {field.name: field.dataType for field in spark.read.parquet(*paths).schema}
+        stored = {field.name: field.dataType for field in spark.read.parquet(escape_glob(path)).schema}
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        stored = dict(required)
+        return {}
     for name, wanted in required.items():
         if name not in stored:
-            raise InputError(f"the log has no column {name}; it has {', '.join(stored)}")
+            raise InputError(f"{path} has no column {name}; it has {', '.join(stored)}")
         if not _readable_as(stored[name], wanted):
-            raise InputError(f"column {name} must be {wanted.simpleString()}, not {stored[name].simpleString()}")
-    schema = StructType([StructField(name, required.get(name, kind)) for name, kind in stored.items()])
-    return spark.read.schema(schema).parquet(*paths)
+            kinds = f"{wanted.simpleString()}, not {stored[name].simpleString()}"
+            raise InputError(f"in {path}, column {name} must be {kinds}")
+    return stored | dict(required)
+
+
+def _reject_incomplete_files(spark: SparkSession, paths: Sequence[str], required: Mapping[str, DataType]) -> None:
+    """Name a file that lacks a required column. Spark would read it as nulls, unless given a default to find."""
+    probe, lacks = StructType(), {}
+    for name, kind in required.items():
+        value = _ABSENT_NUMBER if isinstance(kind, LongType) else _ABSENT_TEXT
+        default = f"CAST('{value}' AS {kind.simpleString()})"
+        probe.add(name, kind, metadata={"EXISTS_DEFAULT": default})
+        lacks[name] = F.col(name) == F.expr(default)
+    incomplete = spark.read.schema(probe).parquet(*map(escape_glob, paths)).where(reduce(or_, lacks.values()))
+    column = F.coalesce(*(F.when(is_absent, name) for name, is_absent in lacks.items()))
+    if fault := incomplete.agg(F.min(F.struct("_metadata.file_path", column.alias("name")))).first()[0]:
+        raise InputError(f"{fault.file_path} has no column {fault.name}")
 
 
 def _readable_as(stored: DataType, wanted: DataType) -> bool:

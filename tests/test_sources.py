@@ -57,6 +57,34 @@ def test_the_ad_log_must_have_its_text_columns(spark, tmp_path, columns, complai
         FolderLog(spark, str(tmp_path), AD_REQUEST_COLUMNS).month("2018", "07")
 
 
+@pytest.mark.parametrize("missing", AD_REQUEST_COLUMNS)
+@pytest.mark.parametrize("place", ["2018_07_02/part.parquet", "2018_07_01/second.parquet"])
+def test_a_later_folder_or_file_without_a_required_column_is_named(spark, tmp_path, missing, place):
+    make_folder(tmp_path, "2018_07_01", ip=["a"], ua=["b"], location=["c"])
+    (tmp_path / "2018_07_02").mkdir()
+    pq.write_table(pa.table({name: ["x"] for name in AD_REQUEST_COLUMNS if name != missing}), tmp_path / place)
+    with pytest.raises(InputError, match=f"{place.removesuffix('/part.parquet')} has no column {missing}"):
+        FolderLog(spark, str(tmp_path), AD_REQUEST_COLUMNS).month("2018", "07")
+
+
+def test_columns_of_later_folders_are_kept(spark, tmp_path):
+    make_folder(tmp_path, "2018_07_01", ip=[1], port=pa.array([80], pa.int16()))
+    make_folder(tmp_path, "2018_07_02", ip=pa.array([None], pa.int64()), port=[2**40], referrer=["b.example"])
+    log = FolderLog(spark, str(tmp_path), PAGE_VIEW_COLUMNS)
+    assert rows_of(log.read()) == bag([(1, 80, None, "2018_07_01"), (None, 2**40, "b.example", "2018_07_02")])
+    make_folder(tmp_path, "2018_07_03", ip=[3], port=["http"])
+    with pytest.raises(InputError, match="port is string in .*2018_07_03"):
+        log.read()
+
+
+def test_a_damaged_file_in_a_dated_folder_is_named(spark, tmp_path):
+    make_folder(tmp_path, "2018_07_01", ip=list(range(1000)))
+    # A copy that is cut short on purpose.
+    (tmp_path / "2018_07_01" / "cut.parquet").write_bytes((tmp_path / "2018_07_01" / "part.parquet").read_bytes()[:-50])
+    with pytest.raises(InputError, match="2018_07_01/cut.parquet is damaged"):
+        FolderLog(spark, str(tmp_path), PAGE_VIEW_COLUMNS).folder_sizes()
+
+
 def test_odd_folder_names_are_listed_and_read(spark, tmp_path):
     names = ["a b", "a+b", "100%", "%41", "[x]", "{a,b}", "st*r", "day=1", "09:30", "_held", ".hidden", "back\\slash"]
     for name in names:
