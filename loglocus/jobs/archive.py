@@ -1,20 +1,20 @@
 """The archive of published directories: their CSV lines as a typed table, divided by run date."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad
 from loglocus.functions.aggregates import only_value
+from loglocus.functions.csv_lines import csv_fields
 from loglocus.functions.dates import run_date_of
 from loglocus.functions.locations import PLACE
+from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import Files, escape_glob
 from loglocus.sources.published import ARCHIVE_COLUMNS, DIRECTORY_COLUMNS
 from loglocus.workspace import materialize
 
-# Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_CSV_FIELD = '("(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_LINE = rf"^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
-
 
 def parse_published(lines: DataFrame) -> DataFrame:
     """Add ``run_date``, ``status`` and, for ``ok`` lines, the three fields.
@@ -31,7 +31,7 @@ def parse_published(lines: DataFrame) -> DataFrame:
     )
     is_ok = F.col("status") == "ok"
     return (
-        lines.withColumns({"run_date": run_date_of("file_name"), "fields": _csv_fields(line)})
+        lines.withColumns({"run_date": run_date_of("file_name"), "fields": csv_fields(line)})
         .withColumn("status", status)
         .withColumns({name: F.when(is_ok, F.get(fields, index)) for index, name in enumerate(DIRECTORY_COLUMNS)})
         .drop("fields")
@@ -41,14 +41,15 @@ def parse_published(lines: DataFrame) -> DataFrame:
 def load_published(lines: DataFrame, output: str) -> DataFrame:
     """Add CSV lines to ``<output>/archive``, divided by run date, or to ``<output>/quarantine``.
 
-    A line that either table holds already is skipped, so a load can be repeated or resumed.
-    Returns all offered lines, parsed.
+    Afterwards the tables hold exactly the offered lines of each offered file. So a load can be repeated
+    or resumed, and a file that was published again replaces its earlier rows. Returns the lines, parsed.
     """
     parsed = materialize(parse_published(lines))
     accepted = parsed.where("status = 'ok'").select("file_name", "line_id", *ARCHIVE_COLUMNS)
     rejected = parsed.where("status != 'ok'").select("file_name", "line_id", "line", "status")
-    _append_new_lines(accepted, f"{output}/archive", "run_date")
-    _append_new_lines(rejected, f"{output}/quarantine")
+    offered = materialize(parsed.select("file_name", "run_date").distinct())
+    _update_archive(accepted, offered, f"{output}/archive")
+    _update_quarantine(rejected, offered, output)
     return parsed
 
 
@@ -57,27 +58,34 @@ def listings(archive: DataFrame) -> DataFrame:
     return archive.groupBy("ip", "run_date").agg(only_value(F.struct(*PLACE)).alias("place"))
 
 
-def _csv_fields(line: Column) -> Column:
-    """The unquoted fields of a line. A line with quotes has none unless it is exactly three proper fields."""
-    quoted = F.array(*(F.regexp_extract(line, _CSV_LINE, group) for group in (1, 2, 3)))
-    return (
-        F.when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_CSV_LINE), F.transform(quoted, _unquoted))
-        .otherwise(F.array())
-    )
+def _update_archive(lines: DataFrame, offered: DataFrame, folder: str) -> None:
+    """Only the folders of the offered files' run dates are read, and only these may be rewritten."""
+    spark = lines.sparkSession
+    days = [day for (day,) in offered.select("run_date").dropna().distinct().collect()]
+    rows, replaces = _changes(lines, offered, _stored(lines, folder).where(F.col("run_date").isin(days)))
+    with replacing_folders(spark, folder) if replaces else nullcontext(folder) as target:
+        rows.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(target, mode="append")
+        # A day that has lost all its rows is replaced by an empty folder.
+        for day in days if replaces else ():
+            Files(spark).make_folder(f"{target}/run_date={day}")
+
+
+def _update_quarantine(lines: DataFrame, offered: DataFrame, output: str) -> None:
+    rows, replaces = _changes(lines, offered, _stored(lines, f"{output}/quarantine"))
+    with replacing_folders(lines.sparkSession, output) if replaces else nullcontext(output) as target:
+        rows.hint("rebalance").write.parquet(f"{target}/quarantine", mode="append")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _changes(lines: DataFrame, offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows to write, and whether they replace the stored ones because some of those are outdated."""
+    earlier = stored.join(offered, "file_name", "left_semi")
+    if earlier.exceptAll(lines).isEmpty():
+        return lines.join(earlier, ["file_name", "line_id"], "left_anti"), False
+    return stored.join(offered, "file_name", "left_anti").unionByName(lines), True
 
 
-def _append_new_lines(lines: DataFrame, folder: str, *divided_by: str) -> None:
+def _stored(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
-    if Files(spark).exists(folder):
-        stored = spark.read.schema(lines.schema).parquet(escape_glob(folder))
-        for column in divided_by:
-            # A load brings a few run dates, and only their folders need to be read.
-            stored = stored.where(F.col(column).isin([value for (value,) in lines.select(column).distinct().collect()]))
-        lines = lines.join(stored, ["file_name", "line_id"], "left_anti")
-    lines.hint("rebalance", *divided_by).write.partitionBy(*divided_by).parquet(folder, mode="append")
+    if not Files(spark).exists(folder):
+        return lines.limit(0)
+    return spark.read.schema(lines.schema).parquet(escape_glob(folder))

@@ -136,3 +136,18 @@ def test_loading_published_lines_again_adds_only_what_is_missing(spark, awkward_
         stored = spark.read.parquet(str(tmp_path / table))
         assert rows_of(stored) == rows_of(parsed.where(condition).select(*stored.columns))
     assert {path.name for path in tmp_path.glob("archive/run_date=*")} == {"run_date=2016-02-29", "run_date=2018-02-02"}
+
+
+def test_a_file_that_was_published_again_replaces_its_rows(spark, tmp_path):
+    def load(name, *lines):
+        rows = [(number, f"{name}_2_FEBRUARY_2018.csv", f"{ip},Alva,North") for number, ip in enumerate(lines)]
+        load_published(frame(spark, SCHEMAS["export_lines"], rows), str(tmp_path))
+        archived = spark.read.schema("ip string").parquet(str(tmp_path / "archive")).collect()
+        return sorted(row.ip for row in archived), spark.read.parquet(str(tmp_path / "quarantine")).count()
+
+    assert load("directory", "1.1.1.1", "2.2.2.2", "broken") == (["1.1.1.1", "2.2.2.2"], 1)
+    assert load("directory", "broken", "broken") == ([], 2)
+    assert load("other", "5.5.5.5") == (["5.5.5.5"], 2)
+    for _ in range(2):
+        assert load("directory", "9.9.9.9", "1.1.1.1", "2.2.2.2") == (["1.1.1.1", "2.2.2.2", "5.5.5.5", "9.9.9.9"], 0)
+    assert load("directory", "2.2.2.2") == (["2.2.2.2", "5.5.5.5"], 0)
