@@ -2,6 +2,8 @@
 
 Volume alone would condemn every gateway, so behaviour is measured per *client*, one cookie and
 user agent, and averaged over the address. A gateway full of people then looks like a person.
+A crawler that takes a new cookie with every request would look like a crowd. So where nearly every
+cookie of an address and user agent makes a single hit, they all count as one client.
 
 Activity is counted in *hits*: the seconds in which a client viewed a page. A row that was
 delivered again falls into the same second, and so says nothing more about the client.
@@ -16,11 +18,15 @@ from pyspark.sql import functions as F
 from loglocus.functions.aggregates import distinct_up_to_64
 from loglocus.functions.dates import MINUTE, time_slot
 from loglocus.jobs.page_views import timed
+from loglocus.operators.skew import lookup_join
 
 # The value at which each signal alone gives a score of one half.
 SUSPICIOUS = {"hits_per_minute": 8, "hits_per_hour": 45, "hours_per_day": 16}
 # How sharply evidence rises around that value: half of it scores 0.06, twice as much 0.94.
 STEEPNESS = 4
+# Cookies tell nothing once at least so many of them, and this share of all, were used for a single hit.
+_THROWAWAYS = 20
+_THROWAWAY_SHARE = 0.9
 
 
 def behaviour(views: DataFrame) -> DataFrame:
@@ -30,9 +36,11 @@ def behaviour(views: DataFrame) -> DataFrame:
     (speed) and in that hour (persistence), and in how many hours of that day it was active (no sleep).
     """
     hits = F.col("hits")
+    events = timed(views).select("ip", F.xxhash64("ua").alias("agent"), "visitor_id", "ts")
+    client = F.xxhash64("agent", F.when(F.isnull("throwaways"), F.col("visitor_id")))
     minutes = (
-        timed(views)
-        .groupBy("ip", F.xxhash64("ua", "visitor_id").alias("client"), time_slot("ts", MINUTE).alias("minute"))
+        lookup_join(events, _cookie_changers(events), ["ip", "agent"], F.lit(64))
+        .groupBy("ip", client.alias("client"), time_slot("ts", MINUTE).alias("minute"))
         .agg(distinct_up_to_64(F.pmod(F.unix_seconds("ts"), MINUTE)).alias("hits"))
         .withColumns({"hour": F.floor(F.col("minute") / 60), "day": F.floor(F.col("minute") / 1440)})
     )
@@ -62,3 +70,14 @@ def automation_scores(views: DataFrame) -> DataFrame:
     looks_human = (1 / (1 + F.pow(F.col(signal) / level, STEEPNESS)) for signal, level in SUSPICIOUS.items())
     scored = behaviour(views).withColumn("score", 1 - reduce(operator.mul, looks_human))
     return scored.withColumn("is_automated", F.col("score") >= 0.5)
+
+
+def _cookie_changers(events: DataFrame) -> DataFrame:
+    """Each ``ip`` and ``agent`` whose cookies are nearly all ``throwaways``, seen in one second only."""
+    second = F.unix_seconds("ts")
+    cookies = events.groupBy("ip", "agent", "visitor_id").agg((F.min(second) == F.max(second)).alias("is_throwaway"))
+    agents = cookies.groupBy("ip", "agent").agg(
+        F.count_if("is_throwaway").alias("throwaways"), F.count("*").alias("all")
+    )
+    least = F.greatest(F.col("all") * _THROWAWAY_SHARE, F.lit(_THROWAWAYS))
+    return agents.where(F.col("throwaways") >= least).drop("all")

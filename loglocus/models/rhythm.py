@@ -6,11 +6,9 @@ cannot be given a start, and so promises neither. A step is one aggregation, of
 mean profiles are collected.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +66,7 @@ def cluster_subnets(views: DataFrame, path: str) -> DataFrame:
         cluster, means = nearest, next_means
 
     assigned = profiles.withColumn("cluster_id", cluster)
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
-    clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("subnets"), mean_profile.alias("mean_profile"))
+    clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("subnets"), _mean_profile())
     VersionedFolder(views.sparkSession, path).commit({"clusters": clusters})
     distance = F.get(_distances(means), "cluster_id")
     return assigned.select(subnet_name("block").alias("subnet"), "views", "cluster_id", distance.alias("distance"))
@@ -77,17 +74,14 @@ def cluster_subnets(views: DataFrame, path: str) -> DataFrame:
 
 def _step(profiles: DataFrame, old: Column, new: Column) -> tuple[Means, int]:
     """The means of the clusters ``new``, and how many blocks were in another cluster in ``old``."""
-    hours = (
-        profiles.withColumns({"cluster_id": new, "old_id": old})
-        .select("cluster_id", "old_id", F.posexplode("profile").alias("hour", "share"))
-        .groupBy("cluster_id", "hour")
-        .agg(F.avg("share").alias("mean"), F.count_if(F.col("cluster_id") != F.col("old_id")).alias("moved"))
-        .collect()
-    )
-    means = defaultdict(list)
-    for row in sorted(hours):
-        means[row.cluster_id].append(row.mean)
-    return dict(means), sum(row.moved for row in hours if row.hour == 0)
+    moved = F.count_if(F.col("cluster_id") != F.col("old_id")).alias("moved")
+    assigned = profiles.withColumns({"cluster_id": new, "old_id": old})
+    clusters = assigned.groupBy("cluster_id").agg(_mean_profile(), moved).collect()
+    return {row.cluster_id: row.mean_profile for row in clusters}, sum(row.moved for row in clusters)
+
+
+def _mean_profile() -> Column:
+    return F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))}) AS mean_profile")
 
 
 def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
@@ -104,15 +98,11 @@ def _with_missing_centres(profiles: DataFrame, means: Means) -> Means:
 
 def _distances(centres: Means) -> Column:
     """The Euclidean distances of ``profile`` from the centres, by cluster id; infinite for a cluster without one."""
-    matrix = np.array([centres.get(cluster_id, [np.inf] * HOURS) for cluster_id in range(CLUSTERS)])
 
-    @F.arrow_udf("array<double>")
-    def distances(profiles: pa.Array) -> pa.Array:
-        shares = profiles.flatten().to_numpy().reshape(len(profiles), 1, matrix.shape[1])
-        lengths = np.linalg.norm(shares - matrix, axis=2)
-        return pa.FixedSizeListArray.from_arrays(lengths.ravel(), len(matrix)).cast(pa.list_(pa.float64()))
+    def distance(centre: Sequence[float]) -> Column:
+        return F.sqrt(F.expr(" + ".join(f"pow(profile[{hour}] - {share!r}D, 2)" for hour, share in enumerate(centre))))
 
-    return distances("profile")
+    return F.array(*(distance(centres[one]) if one in centres else F.lit(math.inf) for one in range(CLUSTERS)))
 
 
 def _index_of(value: Column, values: Column) -> Column:

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.functions.aggregates import distinct_up_to_64
 from loglocus.functions.dates import DAY, time_slot
 from loglocus.jobs.ad_log import numbered, valid_records
 from loglocus.jobs.directory import MAX_RECORDS
@@ -23,23 +22,26 @@ BY_VIEWS = {"intercept": 0.0, "log_views": 1.0}
 CLEAR_GAIN = 0.02
 
 
-def address_features(views: DataFrame) -> DataFrame:
-    """``ip`` and the :data:`FEATURES` of its page views, from one aggregation.
+def address_counts(views: DataFrame) -> DataFrame:
+    """Each ``ip`` with its ``views`` and its distinct ``browsers``, ``visitors`` and ``days``.
 
-    Each browser behind an address gives the ad log another record, so browsers weigh most. What
-    matters is to tell few from many, so the distinct counts may level off.
+    Spark groups by address and value first, so a gateway is reduced before the shuffle and spread by its values.
     """
-    counts = (
+    return (
         views.where("ip IS NOT NULL")
         .groupBy("ip")
         .agg(
             F.count("*").alias("views"),
-            _variety(F.xxhash64("ua")).alias("browsers"),
-            _variety(F.when(F.col("visitor_id") != 0, F.xxhash64("visitor_id"))).alias("visitors"),
-            distinct_up_to_64(time_slot("ts", DAY)).alias("days"),
+            (F.count_distinct("ua") + F.max(F.isnull("ua").cast("int"))).alias("browsers"),
+            F.count_distinct(F.nullifzero("visitor_id")).alias("visitors"),
+            F.count_distinct(time_slot("ts", DAY)).alias("days"),
         )
     )
-    return counts.select(
+
+
+def address_features(views: DataFrame) -> DataFrame:
+    """``ip`` and its :data:`FEATURES`. Each browser gives the ad log another record, so browsers weigh most."""
+    return address_counts(views).select(
         "ip",
         F.log("views").alias("log_views"),
         F.log("browsers").alias("log_browsers"),
@@ -90,11 +92,6 @@ def train_and_test(views: DataFrame, requests: DataFrame, path: str) -> tuple[Da
     return scored, area_under_roc(scored)
 
 
-def _variety(value_hash: Column) -> Column:
-    """About how many different values there are. Two parts of the hash seldom both confuse the same values."""
-    return F.greatest(distinct_up_to_64(value_hash), distinct_up_to_64(F.shiftright(value_hash, 6)))
-
-
 def _regression_weights(kinds: DataFrame) -> dict[str, float]:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_labelled(kinds))
     fitted = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(vectors)

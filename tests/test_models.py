@@ -11,7 +11,7 @@ import pytest
 from loglocus.models.automation import automation_scores, behaviour
 from loglocus.models.region import RegionModel
 from loglocus.models.rhythm import cluster_subnets
-from loglocus.models.shared_ips import SharedIpModel, address_features, area_under_roc
+from loglocus.models.shared_ips import SharedIpModel, address_counts, address_features, area_under_roc
 from loglocus.plans import models, sql
 from loglocus.plans.coverage import IP_VIEW_COUNTS_SQL
 from loglocus.sinks.versioned import VersionedFolder
@@ -90,6 +90,15 @@ def test_shared_ip_scores_beat_the_view_count(spark, tables, tmp_path):
         assert area_under_roc(result) == pytest.approx(area)
 
 
+def test_a_gateways_visitors_and_days_are_counted_exactly_and_reduced_before_the_shuffle(spark, capsys):
+    rows = [(1, visitor, 86400 * (visitor % 200)) for visitor in range(5001)]
+    rows += [(2, 0, 86400 * day) for day in (0, 64, 128)]
+    counts = address_counts(views_at(spark, rows))
+    assert rows_of(counts) == bag([(1, 5001, 1, 5000, 200), (2, 3, 1, 0, 3)])
+    counts.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_shared_ip_model_ranks_by_views_when_nothing_else_helps(spark, tmp_path):
     random = Random(1)
     views = views_at(spark, [(ip, random.randrange(4), 0) for ip in range(600) for _ in range(1 + ip % 6)])
@@ -152,6 +161,15 @@ def test_automation_scores_flag_crawlers_but_not_gateways(spark):
     assert rows_of(automation_scores(views.union(views))) == rows_of(scores)
 
 
+def test_a_crawler_that_changes_its_cookie_is_flagged_and_the_gateways_are_not(spark, sample_tables):
+    busiest = "SELECT ip FROM page_views WHERE ip NOTNULL GROUP BY ip ORDER BY count(DISTINCT visitor_id) DESC LIMIT 3"
+    crawler = views_at(spark, [(7, 10**9 + page, 2 * page) for page in range(20_000)])
+    scores = automation_scores(read_table(spark, sample_tables, "page_views").union(crawler))
+    flagged = rows_of(scores.where("is_automated").select("ip"))
+    assert (7,) in flagged
+    assert flagged.keys().isdisjoint(sql_rows(sample_tables, busiest))
+
+
 def test_every_timed_address_is_scored(spark, tables):
     expected = sql_rows(tables, "SELECT DISTINCT ip FROM page_views WHERE ip NOTNULL AND ts NOTNULL ORDER BY ip")
     scores = sorted(models.automated_ip_scores(spark, tables).collect())
@@ -161,8 +179,14 @@ def test_every_timed_address_is_scored(spark, tables):
 
 def test_behaviour_equals_a_count_of_each_clients_seconds(spark, tables):
     statement = """
-        WITH hits AS (
+        WITH timed AS (
             SELECT DISTINCT ip, visitor_id, ua, floor(epoch(ts)) AS second FROM page_views WHERE ip + second NOTNULL),
+        cookies AS (SELECT *, count(*) OVER (PARTITION BY ip, ua, visitor_id) = 1 AS is_throwaway FROM timed),
+        hits AS (
+            SELECT DISTINCT ip, ua, second,
+                   if(count_if(is_throwaway) OVER agent >= greatest(20, 0.9 * count(DISTINCT [visitor_id]) OVER agent),
+                      NULL, visitor_id) AS visitor_id
+            FROM cookies WINDOW agent AS (PARTITION BY ip, ua)),
         seen AS (
             SELECT ip, count(*) OVER (PARTITION BY ip, visitor_id, ua, floor(second / 60)) AS in_minute,
                    count(*) OVER (PARTITION BY ip, visitor_id, ua, floor(second / 3600)) AS in_hour,
