@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_private
-from loglocus.operators.graph import connected_components, nearest_sources
+from loglocus.operators.graph import connected_components
+from loglocus.operators.nearest import nearest_sources
 from loglocus.operators.range_index import RangeLookup
 from loglocus.operators.skew import small_groups, with_group_totals
 from loglocus.workspace import materialize

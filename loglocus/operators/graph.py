@@ -1,12 +1,10 @@
 """Connectivity among nodes that are linked through shared *ties*, such as addresses through visitors.
 
-Both operators take distinct rows of ``node`` and ``tie``, two separate spaces of 64-bit ids, in
+*Links* are distinct rows of ``node`` and ``tie``, two separate spaces of 64-bit ids, in
 which no node and no tie has more than a few rows. Components may be of any size and diameter.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -15,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.limits import rows_per_task
-from loglocus.operators.skew import spread_join, with_group_totals
-from loglocus.workspace import materialize, materialize_counted, materialize_measured
+from loglocus.operators.skew import spread_join
+from loglocus.workspace import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,31 +46,6 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_sources(links: DataFrame) -> DataFrame:
-    """For links with a flag ``is_source`` on their node: ``node``, ``hops``, ``source`` of the other nodes.
-
-    ``source`` is the smallest source among the nearest ones; both are null if none can be reached.
-    Without the sources the graph falls apart. Its small components are searched many to a task,
-    at no cost per hop, and only those too large for that take a shuffle per hop.
-    """
-    limit = rows_per_task(links.sparkSession)
-    source_of_tie = F.min(F.when(F.col("is_source"), F.col("node"))).over(Window.partitionBy("tie"))
-    seeded = links.withColumn("source", source_of_tie).where("NOT is_source").select("node", "tie", "source")
-    remaining, link_count = materialize_counted(seeded)
-    grouped = remaining.join(connected_components(remaining), "node")
-    tasks = max(link_count // limit + 1, links.sparkSession.sparkContext.defaultParallelism)
-    if link_count <= limit:
-        return _search_in_tasks(grouped, tasks)
-
-    is_large = F.col("size") > limit
-    sized = with_group_totals(materialize(grouped), ["component"], size=F.count("*"))
-    sized, any_large = materialize_measured(sized, F.bool_or(is_large))
-    found = [_search_in_tasks(sized.where(~is_large), tasks)]
-    if any_large:
-        found.extend(_search_hop_by_hop(sized.where(is_large), limit))
-    return reduce(DataFrame.unionByName, found)
-
-
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
@@ -108,44 +81,3 @@ def _union_find(edges: DataFrame) -> DataFrame:
         yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
     return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
-def _search_in_tasks(links: DataFrame, tasks: int, first_hop: int = 1) -> DataFrame:
-    """Breadth-first search within bundles of whole components, none of which is too large for a task."""
-
-    def search(bundle: pa.Table) -> pa.Table:
-        nodes_of, ties_of, starts = defaultdict(list), defaultdict(list), set()
-        for node, tie, source in zip(*(bundle[name].to_pylist() for name in ("node", "tie", "source")), strict=True):
-            nodes_of[tie].append(node)
-            ties_of[node].append(tie)
-            if source is not None:
-                starts.add((first_hop, source, tie))
-        # The queue stays ordered by hops and source, so the first visit to a node is its best.
-        queue, found = sorted(starts), []
-        for hops, source, tie in queue:
-            for node in nodes_of.pop(tie, ()):
-                if node in ties_of:
-                    found.append({"node": node, "hops": hops, "source": source})
-                    queue.extend((hops + 1, source, onward) for onward in ties_of.pop(node))
-        found.extend({"node": node} for node in ties_of)
-        return pa.Table.from_pylist(found, pa.schema({"node": pa.int64(), "hops": pa.int32(), "source": pa.int64()}))
-
-    bundled = links.select("node", "tie", "source", F.pmod(F.xxhash64("component"), tasks).alias("bundle"))
-    return bundled.groupBy("bundle").applyInArrow(search, "node bigint, hops int, source bigint")
-
-
-def _search_hop_by_hop(links: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """Yield the nodes that each hop reaches, until the links that are left fit a task or lead nowhere."""
-    for hops in count(1):
-        reached = links.withColumn("reached_from", F.min("source").over(Window.partitionBy("node")))
-        passed_on = reached.withColumn("source", F.min("reached_from").over(Window.partitionBy("tie")))
-        progress = F.array(F.count("reached_from"), F.count_if(F.isnull("reached_from")))
-        step, (advanced, left) = materialize_measured(passed_on, progress)
-        if not advanced:
-            yield step.select("node", F.lit(None).alias("hops"), "source").distinct()
-            return
-        arrivals, links = step.where("reached_from IS NOT NULL"), step.where("reached_from IS NULL")
-        yield arrivals.select("node", F.lit(hops).alias("hops"), F.col("reached_from").alias("source")).distinct()
-        if left <= limit:
-            yield _search_in_tasks(links, tasks=1, first_hop=hops + 1)
-            return

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from loglocus.limits import ROWS_PER_TASK_SETTING
-from loglocus.operators.graph import connected_components, nearest_sources
+from loglocus.operators.graph import connected_components
+from loglocus.operators.nearest import nearest_sources
 from tests.awkward import MAX, MIN
 from tests.support import bag, frame, rows_of, settings
 
@@ -62,3 +63,9 @@ def test_a_long_chain_is_searched_from_both_ends(spark):
     links = [(node, tie, node in (0, 3000)) for node, tie in chain(range(3001))]
     found = nearest_sources(frame(spark, "node bigint, tie bigint, is_source boolean", links))
     assert rows_of(found) == bag((node, *min((node, 0), (3000 - node, 3000))) for node in range(1, 3000))
+
+
+def test_a_long_chain_that_fits_no_task_is_searched_by_shortcuts(spark, large_scale):
+    links = [(node, tie, node == 0) for node, tie in chain(range(2000))]
+    found = nearest_sources(frame(spark, "node bigint, tie bigint, is_source boolean", links))
+    assert rows_of(found) == bag((node, node, 0) for node in range(1, 2000))
