@@ -43,12 +43,10 @@ class ChangeTable:
             changes = self._merge(changes.unionByName(self._rows_of(absorbed)))
         self._store.commit({"rows": changes}, number=number)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``keys``."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         versions = self._live_versions(self._store.newest_number())
         rows = self._rows_of(versions)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if len(versions) > 1 else rows
 
     def _rows_of(self, versions: Sequence[int]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rows filed by day, so that a stream can look back at a few days without reading its history."""
+"""Rows filed by day, so that a stream can look back at a few moments without reading its history."""
 
 import uuid
 from collections.abc import Iterable
@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 
 from loglocus.functions import ColumnOrName, as_column
 from loglocus.functions.dates import utc_date
+from loglocus.operators.spans import covering_spans, is_in_spans
+from loglocus.session import default_settings
 from loglocus.sources.files import Files, escape_glob
 
 UNDATED = "undated"
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
+
 
 def day_folder(ts: ColumnOrName) -> Column:
     """The folder of a timestamp: its UTC day as ``YYYY_MM_DD``, or ``undated`` for null."""
     return _folder_of(utc_date(ts))
 
 
-def days_of(rows: DataFrame, *times: ColumnOrName) -> list[str]:
-    """The folders of all the given times in the rows: one name per calendar day."""
-    days = rows.select(F.explode(F.array(*map(utc_date, times))).alias("day")).distinct()
-    return [row.folder for row in days.select(_folder_of("day").alias("folder")).collect()]
-
-
 class DayFolders:
-    """Parquet files in ``<path>/YYYY_MM_DD``, by the rows' ``ts``: the layout of a dated log."""
+    """Parquet files in ``<path>/YYYY_MM_DD``, by the rows' ``ts``: the layout of a dated log.
+
+    Each file is sorted by ``ts`` and ``event_id`` and has small pages, so a reader can skip all but the pages it needs.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -40,6 +41,15 @@ class DayFolders:
         folders = (escape_glob(f"{self._path}/{day}") for day in sorted(wanted))
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def read_near(self, rows: DataFrame, seconds: int = 0) -> DataFrame:
+        """The stored rows within ``seconds`` of the time of any of the materialized ``rows``, and few others."""
+        margin, micros = seconds * 10**6, F.unix_micros("ts")
+        spans = [(low - margin, high + margin) for low, high in covering_spans(rows, micros)]
+        first, last = (utc_date(F.timestamp_micros(micros + shift)) for shift in (-margin, margin))
+        days = rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct().select(_folder_of("day"))
+        near = is_in_spans("ts", spans, "timestamp_micros({}L)".format)
+        return self.read(day for (day,) in days.collect()).where(near)
+
     def days(self) -> set[str]:
         """The days that have a folder."""
         return set(self._files.folder_names(self._path)) if self._files.exists(self._path) else set()
@@ -50,7 +60,10 @@ class DayFolders:
         self._files.make_temporary_folder(staging)
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
         filed = rows.withColumn("day", day_folder("ts")).hint("rebalance", "day")
-        filed.write.partitionBy("day").parquet(staging, mode="append")
+        writer = filed.sortWithinPartitions("day", "ts", "event_id").write.options(**_SMALL_PAGES).partitionBy("day")
+        # Spark's default type for timestamps has no statistics.
+        with default_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            writer.parquet(staging, mode="append")
         self._files.make_folder(self._path)
         stored = self.days()
         for name in self._files.folder_names(staging):

@@ -46,19 +46,15 @@ class LiveWordCount(RunningCount):
 class IpBursts(RunningCount):
     """The ten-minute windows, one starting every five minutes, in which an address has ``min_views``.
 
-    Without ``max_lateness`` every view counts however late it is, and so the state keeps growing.
-    With one, such as ``"7 days"``, Spark forgets older windows and ignores views that are later still.
+    Every view counts however late it is, so the state keeps growing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, min_views: int = 20, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, output: str, min_views: int = 20):
         super().__init__(spark, output, "ip bigint, window_start timestamp, views bigint")
         self._min_views = min_views
-        self._max_lateness = max_lateness
 
     def prepare(self, views: DataFrame) -> DataFrame:
         events = timed(views).select("ip", "ts")
-        if self._max_lateness:
-            events = events.withWatermark("ts", self._max_lateness)
         # One row of state serves all the windows that start in an hour, since views come in clusters.
         # It reaches one step into the next hour, where the last of those windows ends.
         hours = events.withColumn("hour", F.window("ts", f"{HOUR + _STEP} seconds", f"{HOUR} seconds"))

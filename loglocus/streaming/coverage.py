@@ -7,8 +7,10 @@ from loglocus.functions.dates import HOUR, slot_start, time_slot
 from loglocus.jobs.coverage import coverage_by, with_coverage
 from loglocus.operators.range_index import RangeCover
 from loglocus.sinks.changes import ChangeTable
+from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import Files, escape_glob
 from loglocus.streaming.job import StreamJob
+from loglocus.workspace import materialize
 
 
 class HourlyCoverage(StreamJob):
@@ -31,13 +33,15 @@ class HourlyCoverage(StreamJob):
 
 
 class UnknownIpFeed(StreamJob):
-    """Appends each unknown ``ip`` once to ``<output>/announced``, with an ``event_id`` as evidence.
+    """Adds each unknown ``ip`` once to ``<output>/announced/batch=<n>``, with an ``event_id`` as evidence.
 
-    The folder is its own memory: whatever it holds, even from a batch that was cut short, is not
-    announced again. Views are grouped before they are shuffled, whereas Spark's streaming
-    ``dropDuplicates`` would send every view of a gateway to one task.
+    The state store remembers the first and the last batch of every address, so a batch touches only its
+    own addresses. An aggregation combines a gateway's views before the shuffle, whereas Spark's
+    streaming ``dropDuplicates`` would send them all to one task.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str, cover: RangeCover):
         super().__init__(spark, output)
         self._cover = cover
@@ -45,15 +49,20 @@ class UnknownIpFeed(StreamJob):
         Files(spark).make_folder(self._folder)
 
     def prepare(self, views: DataFrame) -> DataFrame:
-        return views.where("ip IS NOT NULL").select("ip", "event_id")
+        # In a stream the current time is that of the batch, and stays the same if the batch is replayed.
+        arrivals = views.where("ip IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return arrivals.groupBy("ip").agg(F.min("event_id").alias("event_id"), is_new.alias("is_new"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        addresses = batch.groupBy("ip").agg(F.min("event_id").alias("event_id"))
-        unknown = self._cover.attach(addresses).where("NOT covered").drop("covered")
-        unknown.join(self.read(), "ip", "left_anti").write.parquet(self._folder, mode="append")
+        # Computing the batch advances the state, so this comes first even in a replay.
+        new, name = materialize(batch.where("is_new").drop("is_new")), f"batch={batch_id}"
+        if not Files(self._spark).exists(f"{self._folder}/{name}"):
+            with replacing_folders(self._spark, self._folder) as staging:
+                self._cover.attach(new).where("NOT covered").drop("covered").write.parquet(f"{staging}/{name}")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema("ip bigint, event_id bigint").parquet(escape_glob(self._folder))
+        return self._spark.read.schema("ip bigint, event_id bigint").parquet(escape_glob(self._folder)).drop("batch")
 
 
 def _added_up(hours: DataFrame) -> DataFrame:

@@ -1,39 +1,50 @@
 """The address directory, kept current while ad requests arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.functions.locations import PLACE
 from loglocus.jobs import directory
 from loglocus.jobs.ad_log import RECORD, is_valid
-from loglocus.operators.skew import first_in_group
 from loglocus.sinks.changes import ChangeTable
 from loglocus.streaming.job import StreamJob
 from loglocus.workspace import materialize
 
-_RECORDS = "ip string, ua string, location string"
 _STATEMENTS = "ip string, places array<struct<city_name: string, region_name: string>>, batch_id bigint"
 
 
 class LiveDirectory(StreamJob):
     """Each batch restates the entries of the addresses it mentions; stating none withdraws them.
 
-    Three records prove that an address is shared, so no more are remembered for any address.
+    The state store keeps a summary of fixed size per address, so a batch touches only its own addresses,
+    and a gateway's requests combine before the shuffle.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._records = ChangeTable(spark, f"{output}/records", _RECORDS, _evidence)
         self._statements = ChangeTable(spark, f"{output}/entries", _STATEMENTS, _latest_statements)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.select(*RECORD).where(is_valid())
+        """Each ``ip`` with its one or two ``records``, or with null once it has had a third.
+
+        The least and the greatest record are kept, and the union and the intersection of the bits of all
+        records' hashes. A third record changes these, but for a chance of (3/4) ** 256, or 1e-32.
+        """
+        record = F.struct(*RECORD)
+        least, greatest = F.min(record), F.max(record)
+        has_no_other = F.lit(True)
+        for seed in range(4):
+            every, one, other = (_record_hash(seed, value) for value in (record, least, greatest))
+            has_no_other &= (F.bit_or(every) == one.bitwiseOR(other)) & (F.bit_and(every) == one.bitwiseAND(other))
+        records = F.when(has_no_other, F.array_distinct(F.array(least, greatest)))
+        return requests.select(*RECORD).where(is_valid()).groupBy("ip").agg(records.alias("records"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_evidence(batch))
-        self._records.add(batch_id, arrived)
-        mentioned = arrived.select("ip").distinct()
-        entries = directory.entries(self._records.read(mentioned))
+        # Computing the batch advances the state, so this comes first even in a replay.
+        summaries = materialize(batch)
+        mentioned, entries = summaries.select("ip"), directory.entries(summaries.select(F.inline("records")))
         # An address has at most two entries.
         places = entries.groupBy("ip").agg(F.collect_list(F.struct(*PLACE)).alias("places"))
         statements = mentioned.join(places, "ip", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -43,10 +54,8 @@ class LiveDirectory(StreamJob):
         return self._statements.read().select("ip", F.inline("places"))
 
 
-def _evidence(records: DataFrame) -> DataFrame:
-    """The distinct records of each address, up to the one that proves it shared."""
-    first = first_in_group(records.distinct(), "ip", ["ua", "location"], directory.MAX_RECORDS + 1, "position")
-    return first.drop("position")
+def _record_hash(seed: int, record: Column) -> Column:
+    return F.xxhash64(F.lit(seed), record["ua"].isNull(), record["ua"], record["location"])
 
 
 def _latest_statements(statements: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What all streaming jobs share.
 
-The logs deliver rows days late, and by default no job drops a row for that. Running counts live in
+The logs deliver rows days late, and no job drops a row for that. What is known per key lives in
 Spark's state store. Where a late row needs whole earlier rows, as for redeliveries and matches,
 those are kept in Parquet instead, since the state store would end up holding the entire log.
 """

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglocus.sinks.day_folders import DayFolders, day_folder, days_of
+from loglocus.operators.spans import covering_spans, is_in_spans
+from loglocus.sinks.day_folders import UNDATED, DayFolders, day_folder
 from loglocus.streaming.job import StreamJob
+from loglocus.workspace import materialize
 
 VIEW_SCHEMA = "event_id bigint, ip bigint, ts timestamp, visitor_id bigint, site string, url_path string, ua string"
 
@@ -12,7 +14,7 @@ VIEW_SCHEMA = "event_id bigint, ip bigint, ts timestamp, visitor_id bigint, site
 class PageViewLanding(StreamJob):
     """Files each distinct view once under ``<output>/log/<day of the view>``, whenever it arrives.
 
-    All copies of a view have the same day, so the landed files of a batch's own days are all the
+    All copies of a view have the same time, so the landed rows at a batch's own times are all the
     memory that is needed. The same check makes a replayed batch add only what is still missing.
     """
 
@@ -26,7 +28,8 @@ class PageViewLanding(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
         if self._log.days():
-            landed = self._landed_lookalikes(batch)
+            new = materialize(new)
+            landed = self._landed_lookalikes(new)
             new = new.join(landed, [new[name].eqNullSafe(landed[name]) for name in new.columns], "left_anti")
         self._log.append(new)
 
@@ -37,4 +40,7 @@ class PageViewLanding(StreamJob):
         """The landed views that hash like one of the batch. Only these few are compared in full."""
         fingerprint = F.xxhash64(*batch.columns)
         arriving = batch.select(fingerprint.alias("fingerprint")).distinct()
-        return self._log.read(days_of(batch, "ts")).join(arriving, fingerprint == F.col("fingerprint"), "left_semi")
+        undated_ids = covering_spans(batch.where("ts IS NULL"), F.col("event_id"))
+        undated = self._log.read([UNDATED]).where(is_in_spans("event_id", undated_ids) | F.isnull("event_id"))
+        landed = self._log.read_near(batch).unionByName(undated)
+        return landed.join(arriving, fingerprint == F.col("fingerprint"), "left_semi")

@@ -6,13 +6,13 @@ Both logs become one stream of *events*: a view has an ``event_id``, a request a
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglocus.functions.dates import MINUTE, slot_start, time_slot
+from loglocus.functions.dates import MINUTE, time_slot
 from loglocus.functions.locations import PLACE
 from loglocus.jobs.ad_log import is_valid, numbered, with_place
 from loglocus.jobs.page_views import timed
 from loglocus.operators.skew import HotKeys, find_hot_keys
 from loglocus.sinks.changes import ChangeTable
-from loglocus.sinks.day_folders import DayFolders, days_of
+from loglocus.sinks.day_folders import DayFolders
 from loglocus.streaming.job import StreamJob
 from loglocus.workspace import materialize
 
@@ -43,6 +43,7 @@ class ViewAdMatch(StreamJob):
         return timed(views).select("ip", "ts", "event_id").unionByName(located, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         events = batch.withColumn("is_new", F.lit(True))
         if self._events.days():
             earlier = materialize(self._earlier_events_near(batch))
@@ -54,11 +55,11 @@ class ViewAdMatch(StreamJob):
         return self._matches.read().drop("location")
 
     def _earlier_events_near(self, batch: DataFrame) -> DataFrame:
-        """The stored events in or next to a slot that the batch touches. Only their days are read."""
+        """The stored events of the batch's addresses that lie close enough in time to match one of its own."""
         slot = time_slot("ts", self._wait)
         touched = batch.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        days = days_of(batch, slot_start(slot - 1, self._wait), "ts", slot_start(slot + 2, self._wait))
-        return self._events.read(days).withColumn("slot", slot).join(touched, ["ip", "slot"], "left_semi").drop("slot")
+        near = self._events.read_near(batch, self._wait)
+        return near.withColumn("slot", slot).join(touched, ["ip", "slot"], "left_semi").drop("slot")
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
         """The matches in which the view or the request is new."""

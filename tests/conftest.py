@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -128,6 +128,27 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def rows_read_from(spark, folder, action):
+    """How many rows the file scans below a folder deliver while ``action`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = newest_execution() + 1
+    action()
+    rows = {}
+    for execution in range(first, newest_execution() + 1):
+        values = {pair._1(): pair._2() for pair in as_list(store.executionMetrics(execution).toSeq())}
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and str(folder) in node.desc():
+                counters = (one.accumulatorId() for one in as_list(node.metrics()) if "output rows" in one.name())
+                rows |= {counter: int(values[counter].replace(",", "")) for counter in counters if counter in values}
+    return sum(rows.values())
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.12g}")

@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime, timedelta
+from ipaddress import IPv4Address
 from random import Random
 
 import pytest
@@ -23,7 +24,7 @@ from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
 from loglocus.streaming.sessions import IpSessions
 from tests import awkward
-from tests.support import bag, rows_of, settings, sql_rows, write_file, write_tables
+from tests.support import bag, rows_of, rows_read_from, settings, sql_rows, write_file, write_tables
 
 UNKNOWN_IPS_SQL = f"WITH {sql.VIEWS} SELECT DISTINCT ip FROM marked WHERE NOT covered AND ip IS NOT NULL"
 JOBS = {
@@ -129,16 +130,51 @@ def test_the_views_of_one_busy_minute_are_matched_in_several_tasks(spark, large_
     assert max(rows for _, rows in matches.groupBy(F.input_file_name()).count().collect()) < 300
 
 
-@pytest.mark.parametrize(("max_lateness", "burst_days"), [(None, {1, 19, 20}), ("7 days", {19, 20})])
-def test_bursts_ignore_late_views_only_when_told_to(spark, tmp_path, max_lateness, burst_days):
+def logs_between(first, end, step):
+    """Page views and ad requests of ever new addresses at some seconds of July."""
+    july = datetime(2018, 7, 1, tzinfo=UTC)
+    moments = [(2**24 + second, july + timedelta(seconds=second)) for second in range(first, end, step)]
+    return {
+        "page_views": [(ip, ip, ts, 1, "", "", "", "2018_07_01") for ip, ts in moments],
+        "ad_requests": [(str(IPv4Address(ip)), "", "Alva,XA", ts, "2018_07_01") for ip, ts in moments],
+    }
+
+
+@pytest.mark.parametrize("kind", [PageViewLanding, UnknownIpFeed, LiveDirectory, ViewAdMatch])
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, awkward_tables, tmp_path, kind):
+    inputs, _ = JOBS[kind]
+    cover = [RangeCover(read_ranges(spark, awkward_tables))] if kind is UnknownIpFeed else []
+
+    def rows_read_after(history):
+        folder = tmp_path / str(history)
+        folder.mkdir()
+        job, sources = kind(spark, str(folder / "store"), *cover), [arriving(spark, folder, table) for table in inputs]
+
+        def deliver(name, logs):
+            for table in inputs:
+                write_file(folder / table / f"{name}.parquet", table, logs[table])
+            query = job.start(*sources)
+            query.awaitTermination()
+            assert query.lastProgress.numInputRows == sum(len(logs[table]) for table in inputs)
+
+        deliver("history", logs_between(0, 2 * history, 2))
+        return rows_read_from(spark, folder / "store", lambda: deliver("late", logs_between(3000, 3100, 1)))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        young, old = rows_read_after(4000), rows_read_after(40_000)
+    assert old <= 1.1 * young < 4000
+    assert (old > 0) == (kind in (PageViewLanding, ViewAdMatch))
+
+
+def test_bursts_count_views_however_late_they_are(spark, tmp_path):
     views = arriving(spark, tmp_path, "page_views")
-    job = IpBursts(spark, str(tmp_path / "store"), min_views=1, max_lateness=max_lateness)
+    job = IpBursts(spark, str(tmp_path / "store"), min_views=1)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         for name, days in (("first", [20]), ("late", [1, 19])):
             rows = [(day, 7, datetime(2018, 7, day, 12, tzinfo=UTC), 1, "", "", "", "2018_07_20") for day in days]
             write_file(tmp_path / "page_views" / f"{name}.parquet", "page_views", rows)
             bursts = job.catch_up(views)
-    assert {start.day for _, start, _ in rows_of(bursts)} == burst_days
+    assert {start.day for _, start, _ in rows_of(bursts)} == {1, 19, 20}
 
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
