@@ -4,16 +4,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad
-from loglocus.functions.aggregates import sum_or_zero
+from loglocus.functions.aggregates import commonest, sum_or_zero
 from loglocus.functions.dates import utc_date
 from loglocus.functions.locations import PLACE, place_columns
 from loglocus.jobs.ad_log import numbered
 from loglocus.jobs.archive import listings
 from loglocus.jobs.coverage import with_view_percent
 from loglocus.jobs.page_views import timed, views_per_ip
+from loglocus.limits import shuffle_partitions
+from loglocus.operators.intervals import boundaries, constant_runs
 from loglocus.operators.range_index import RangeLookup
+from loglocus.operators.skew import HotKeys, each_part, one_part, placed_join, with_parts
+from loglocus.sinks.log_folders import write_log_folders
 from loglocus.sinks.replace import replacing_folders
 from loglocus.sources.files import escape_glob
+from loglocus.sources.logs import PAGE_VIEW_COLUMNS, FolderLog
+from loglocus.sources.text import path_element
+from loglocus.workspace import materialize
 
 
 def place_lookup(ranges: DataFrame) -> RangeLookup:
@@ -21,19 +28,41 @@ def place_lookup(ranges: DataFrame) -> RangeLookup:
     return RangeLookup(ranges.withColumns(place_columns("label")), *PLACE)
 
 
+def located_views(views: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The views with their place, such that each task holds the rows of few folders.
+
+    If the index is broadcast, the views stay where they are. Otherwise only the distinct addresses of
+    each folder are looked up, and the views cross one shuffle, into tasks set aside for their folder.
+    """
+    places = place_lookup(ranges)
+    if places.is_broadcast:
+        return places.attach(views)
+    counts = materialize(views.groupBy("log_dir", "ip").agg(F.count("*").alias("views")))
+    hot_ips = HotKeys.of(counts, ["log_dir", "ip"], F.col("views"))
+    folders = counts.groupBy("log_dir").agg(F.sum("views").alias("views"))
+    large_folders = HotKeys.of(folders, ["log_dir"], F.col("views"))
+
+    def placed(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = with_parts(rows, hot_ips).withColumn("_salt", salt).drop("_parts")
+        lane = F.pmod(F.hash("ip").cast("bigint") + F.col("_salt"), "_parts")
+        return with_parts(salted, large_folders).withColumn("_task", F.hash("log_dir") + lane).drop("_parts")
+
+    addresses = placed(places.attach(counts.drop("views")), each_part(F.col("_parts")))
+    tasks = max(shuffle_partitions(views.sparkSession), large_folders.most_parts if large_folders else 1)
+    dealt = placed(views, one_part(views, F.col("_parts")))
+    return placed_join(dealt, addresses, ["log_dir", "ip", "_salt"], tasks, "left")
+
+
 def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame:
-    """Write the views with their place to ``<output>/log_dir=<folder>``, and return all that is stored.
+    """Write the views with their place to ``<output>/<log_dir>``, as a log of its own, and return all that is stored.
 
     Folders that occur in ``views`` are replaced; the others stay as they are.
     """
-    places = place_lookup(ranges)
-    located = places.attach(views, hot_keys_from=views)
-    if not places.is_broadcast:
-        # The join has mixed the folders, and every task would write a small file to each of them.
-        located = located.hint("rebalance", "log_dir")
-    with replacing_folders(views.sparkSession, output) as staging:
-        located.write.partitionBy("log_dir").parquet(staging, mode="append")
-    return views.sparkSession.read.schema(located.schema).parquet(escape_glob(output))
+    spark, located = views.sparkSession, located_views(views.drop("line_id", *PLACE), ranges)
+    with replacing_folders(spark, output) as staging:
+        write_log_folders(located, staging)
+    folders = (escape_glob(f"{output}/{name}") for name in FolderLog(spark, output, PAGE_VIEW_COLUMNS).folders())
+    return spark.read.schema(located.drop("log_dir").schema).parquet(*folders).withColumn("log_dir", path_element(-2))
 
 
 def traffic_by_place(views: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -113,6 +142,43 @@ def daily_places(views: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def lookup_table(ranges: DataFrame, archive: DataFrame) -> DataFrame:
+    """Disjoint, maximal ranges with a place and its ``source``: the ``directory``, or else a ``range``.
+
+    The directory speaks for an address if its latest run gives exactly one place, with both names.
+    """
+    runs = listings(numbered(archive.where(is_dotted_quad("ip"))))
+    latest = runs.groupBy("ip").agg(F.max(F.struct("run_date", "place"))["place"].alias("listed"))
+    listed = materialize(latest.where("listed.city_name IS NOT NULL AND listed.region_name IS NOT NULL"))
+    positions = boundaries(ranges.select("ip_from", "ip_to").union(listed.select("ip", "ip")))
+    held = place_lookup(ranges).attach(positions, "position")
+    steps = held.join(listed.withColumnRenamed("ip", "position"), "position", "left")
+    source = F.when(F.isnotnull("listed"), "directory").when(F.isnotnull("line_id"), "range")
+    placed = steps.withColumns({"source": source, **{name: F.coalesce(f"listed.{name}", name) for name in PLACE}})
+    return constant_runs(placed, [*PLACE, "source"]).where("source IS NOT NULL")
+
+
+def visitor_homes(views: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The place in which each visitor was seen on most UTC days, its ``home_days``, and all its ``located_days``.
+
+    Ties go to the smallest region, then city. The placeholder cookie 0 is no visitor.
+    """
+    visits = timed(views).where("visitor_id != 0").select("ip", "visitor_id", utc_date("ts").alias("day"))
+    located = place_lookup(ranges).tally(visits).where("city_name IS NOT NULL")
+    # A set holds at most the places of the range file. Each day is credited to one of its places, so that days add up.
+    days = located.groupBy("visitor_id", "day").agg(F.collect_set(F.struct("region_name", "city_name")).alias("places"))
+    seen = days.select("visitor_id", F.posexplode("places").alias("position", "place"))
+    places = seen.groupBy("visitor_id", "place").agg(
+        F.count("*").alias("days"), F.count_if(F.col("position") == 0).alias("own_days")
+    )
+    homes = places.groupBy("visitor_id").agg(
+        commonest("place", "days").alias("home"),
+        F.max("days").alias("home_days"),
+        F.sum("own_days").alias("located_days"),
+    )
+    return homes.select("visitor_id", "home.city_name", "home.region_name", "home_days", "located_days")
+
+
 def _for_level(city: Column, region: Column, total: Column) -> Column:
     """The value that belongs to a row's level in a rollup by region and city."""
     return F.when(F.grouping("city_name") == 0, city).when(F.grouping("region_name") == 0, region).otherwise(total)

@@ -10,13 +10,10 @@ from loglocus.functions.addresses import is_dotted_quad, is_ipv4
 from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import utc_date
 from loglocus.jobs.ad_log import numbered
-from loglocus.limits import fits_broadcast
+from loglocus.operators.skew import quoted
 from loglocus.sources.logs import DatedLog, in_month
-from loglocus.workspace import materialize_counted
 
 _DAY_FOLDER = r"^(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}\z"
-# What one number takes in a broadcast.
-_BYTES_PER_ID = 56
 
 
 def folder_inventory(logs: Mapping[str, DatedLog], year: str, month: str) -> DataFrame:
@@ -37,23 +34,26 @@ def delivery_audit(views: DataFrame) -> DataFrame:
     """Per folder, how many rows are repeats, arrived after their day, or have no time.
 
     Rows that differ at most in ``log_dir`` are copies, and one in the first folder is the original.
+    One aggregation of one scan groups the rows both by their content and by their folder and day.
     """
-    content = [name for name in views.columns if name != "log_dir"]
-    marked, may_repeat = _with_may_repeat(views), F.col("may_repeat")
-    first_folders = marked.where(may_repeat).groupBy(*content).agg(F.min("log_dir").alias("log_dir"))
-    originals = first_folders.groupBy("log_dir").agg(F.count("*").alias("originals"))
-    days = marked.groupBy("log_dir", utc_date("ts").alias("view_date")).agg(
-        F.count("*").alias("views"), F.count_if(~may_repeat).alias("originals")
+    content = [quoted(name) for name in views.columns if name != "log_dir"]
+    dated = views.withColumns({"_folder": F.col("log_dir"), "_view_date": utc_date("ts")})
+    by_day = [F.col("_folder"), F.col("_view_date")]
+    groups = dated.groupingSets([content, by_day], *content, *by_day).agg(
+        F.min("log_dir").alias("log_dir"), F.when(F.grouping("_folder") == 0, F.count("*")).alias("_views")
+    )
+    # A group of equal content stands for its original, and has no views of its own.
+    days = groups.groupBy("log_dir", "_view_date").agg(
+        F.sum("_views").alias("views"), F.count_if(F.isnull("_views")).alias("originals")
     )
     return (
-        days.unionByName(originals, allowMissingColumns=True)
-        .withColumn("folder_date", _folder_date(F.col("log_dir")))
+        days.withColumn("folder_date", _folder_date(F.col("log_dir")))
         .groupBy("log_dir", "folder_date")
         .agg(
             F.sum("views").alias("row_count"),
-            (F.sum("views") - sum_or_zero("originals")).alias("repeat_rows"),
-            sum_or_zero("views", where=F.col("view_date") < F.col("folder_date")).alias("late_rows"),
-            sum_or_zero("views", where=F.isnull("view_date")).alias("undated_rows"),
+            (F.sum("views") - F.sum("originals")).alias("repeat_rows"),
+            sum_or_zero("views", where=F.col("_view_date") < F.col("folder_date")).alias("late_rows"),
+            sum_or_zero("views", where=F.isnull("_view_date")).alias("undated_rows"),
         )
     )
 
@@ -73,20 +73,6 @@ def address_overlap(views: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_may_repeat(views: DataFrame) -> DataFrame:
-    """Add ``may_repeat``, which is false only for rows that certainly have no copy.
-
-    Copies share their ``event_id``. If the repeated ids are few enough to broadcast, only their
-    rows have to be shuffled and compared in full; otherwise all rows are.
-    """
-    ids = views.groupBy(F.xxhash64("event_id").alias("repeated_id")).count()
-    repeated, count = materialize_counted(ids.where("count > 1").drop("count"))
-    if not fits_broadcast(views.sparkSession, count * _BYTES_PER_ID):
-        return views.withColumn("may_repeat", F.lit(True))
-    marked = views.join(F.broadcast(repeated), F.xxhash64("event_id") == F.col("repeated_id"), "left")
-    return marked.withColumn("may_repeat", F.isnotnull("repeated_id")).drop("repeated_id")
-
-
 def _folder_date(name: Column) -> Column:
     """The date of a name that is exactly ``YYYY_MM_DD`` and a real day; otherwise null."""
     return F.when(name.rlike(_DAY_FOLDER), F.translate(name, "_", "-").try_cast("date"))

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from loglocus.functions.addresses import IPV4_MAX, cidr
 from loglocus.functions.aggregates import sum_or_zero
 from loglocus.jobs.page_views import views_per_ip
+from loglocus.limits import shuffle_partitions
 from loglocus.operators.cells import cell_pieces, cell_slots
 from loglocus.operators.intervals import aligned_blocks, boundaries, constant_runs, merge_intervals
 from loglocus.operators.ordered import OrderedRows, total
 from loglocus.operators.range_index import RangeLookup
-from loglocus.operators.skew import spread_join
+from loglocus.operators.skew import HotKeys, each_part, placed_join, with_group_totals, with_parts
 from loglocus.sinks.exports import write_with_quarantine
 from loglocus.workspace import materialize
 
+_BUNDLE_LINES = 256
+
 
 def store_checked(parsed: DataFrame, output: str) -> DataFrame:
     """Store the ``ok`` lines as a typed table and quarantine the others with their raw text."""
@@ -53,22 +56,31 @@ def shadowed(ranges: DataFrame) -> DataFrame:
 def label_conflicts(ranges: DataFrame) -> DataFrame:
     """The pairs of ranges that share addresses under different, non-empty labels.
 
-    Two ranges overlap exactly if one, the *inner*, starts inside the other. Starts first meet the
-    distinct *claims* of a label on a piece of the address space, and only a claim of another label
-    is then traced to its lines. So the work follows the conflicts: ranges that agree are never
-    paired, however many of them are stacked.
+    Two ranges overlap exactly if one, the *inner*, starts inside the other. Starts and pieces that agree
+    in place and label are bundled, and only bundles of different labels are opened. So ranges that agree
+    are never paired. A cell is split over as many tasks as its pairs may need, however few rows cause them.
     """
-    labelled = ranges.where("label != ''").select("line_id", "ip_from", "ip_to", "label")
-    pieces = materialize(cell_pieces(labelled))
-    starts = cell_slots(labelled.toDF("inner_id", "inner_from", "inner_to", "inner_label"), "inner_from")
-
-    claim = ["cell", "first_slot", "last_slot", "label"]
-    starts_inside = F.col("slot").between(F.col("first_slot"), F.col("last_slot"))
-    contests = starts_inside & (F.col("inner_label") != F.col("label"))
-    contested = spread_join(starts, pieces.select(*claim).distinct(), ["cell"], "inner", condition=contests)
+    labelled = materialize(ranges.where("label != ''").select("line_id", "ip_from", "ip_to", "label"))
+    claims = _bundled(cell_pieces(labelled), "first_slot", "last_slot")
+    starts = _bundled(cell_slots(labelled, "ip_from").join(claims.select("cell").distinct(), "cell"), "slot")
+    hot = HotKeys.of(_possible_pairs(starts, claims), ["cell"], F.col("pairs"))
+    starts, claims = with_parts(starts, hot), with_parts(claims, hot)
+    first_task, parts = F.hash("cell").cast("bigint"), F.col("_parts")
+    own_part = F.filter("lines", lambda line: F.pmod(F.xxhash64(line.line_id), parts) == F.col("part"))
+    used_parts = F.array_distinct(F.transform("lines", lambda line: F.pmod(F.xxhash64(line.line_id), parts)))
+    dealt = starts.withColumn("part", F.explode(used_parts)).select(
+        "cell", "slot", F.col("label").alias("inner_label"), own_part.alias("inners"), "part"
+    )
+    copied = claims.withColumn("part", each_part(parts))
+    dealt, copied = (side.withColumn("_task", first_task + F.col("part")).drop("part") for side in (dealt, copied))
+
+    contests = F.expr("slot BETWEEN first_slot AND last_slot AND inner_label != label")
+    tasks = max(shuffle_partitions(ranges.sparkSession), hot.most_parts if hot else 1)
+    met = placed_join(dealt, copied, ["cell"], tasks, "inner", contests)
+    inners = met.select("lines", F.inline("inners").alias("inner_id", "inner_from", "inner_to"))
     # Two ranges with the same start find each other; one direction is enough.
-    once = (F.col("inner_from") > F.col("ip_from")) | (F.col("inner_id") > F.col("line_id"))
-    return spread_join(materialize(contested), pieces, claim, "inner", condition=once).select(
+    pairs = inners.select("*", F.inline("lines")).where("inner_from > ip_from OR inner_id > line_id")
+    return pairs.select(
         F.least("line_id", "inner_id").alias("first_line_id"),
         F.greatest("line_id", "inner_id").alias("second_line_id"),
         F.col("inner_from").alias("overlap_from"),
@@ -104,6 +116,24 @@ def as_cidr(ranges: DataFrame) -> DataFrame:
     return blocks.select("line_id", cidr("block_start", "prefix_length").alias("cidr"), "addresses")
 
 
+def _bundled(lines: DataFrame, *slots: str) -> DataFrame:
+    """Lists of about ``_BUNDLE_LINES`` lines at most that have the same cell, slots and label."""
+    alike = ["cell", *slots, "label"]
+    counted = with_group_totals(lines, alike, bundles=F.count("*"))
+    bundle = F.pmod(F.hash("line_id"), F.ceil(F.col("bundles") / _BUNDLE_LINES)).alias("bundle")
+    listed = F.collect_list(F.struct("line_id", "ip_from", "ip_to")).alias("lines")
+    return materialize(counted.groupBy(*alike, bundle).agg(listed).drop("bundle"))
+
+
+def _possible_pairs(starts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per ``cell``, the ``pairs`` of a start and a piece with different labels, and of bundles to be compared."""
+    lines = F.size("lines").cast("double")
+    sides = starts.withColumn("starts", lines).unionByName(claims.withColumn("claims", lines), allowMissingColumns=True)
+    labels = sides.groupBy("cell", "label").agg(*(sum_or_zero(side).alias(side) for side in ("starts", "claims")))
+    pairs = f"sum(starts) * sum(claims) - sum(starts * claims) * (1 - 1 / {_BUNDLE_LINES**2})"
+    return labels.groupBy("cell").agg(F.expr(pairs).alias("pairs"))
+
+
 def _with_label(positions: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the label that the ranges give to each ``position``, or null."""
     return RangeLookup(ranges, "label").attach(positions, "position").withColumnRenamed("label", name).drop("line_id")

@@ -101,24 +101,40 @@ class RangeCover(RangeIndex):
 class RangeLookup(RangeIndex):
     """Adds the lowest ``line_id`` that holds the number and that line's text columns ``carried``, or nulls.
 
-    A cell has an entry for each *segment*: a run of slots that the same line wins.
+    A cell has an entry for each *segment*: a run of slots that the same line wins. Many lines carry the
+    same texts. If the distinct ones can be broadcast, a segment holds only a hash of them, so that the
+    index stays small enough to be broadcast too.
     """
 
     def __init__(self, ranges: DataFrame, *carried: str):
-        self._columns = ("line_id", *carried)
-        segments = _segments(cell_pieces(ranges))
+        self._texts, self._held = None, carried
+        segments, row_bytes = _segments(cell_pieces(ranges)), F.lit(_ROW_BYTES)
         if carried:
-            segments = segments.join(ranges.select(*self._columns), "line_id", "left")
-        cells = segments.select("cell", F.struct(*self._columns, "first_slot", "last_slot").alias("entry"))
-        text_bytes = (_TEXT_BYTES + F.zeroifnull(F.octet_length(f"entry.{name}")) for name in carried)
-        super().__init__(cells, sum(text_bytes, start=F.lit(_ROW_BYTES)))
+            lines = ranges.withColumn("_texts", F.xxhash64(*carried, *map(F.isnull, carried)))
+            texts, size = materialize_measured(lines.select("_texts", *carried).distinct(), F.sum(_bytes(*carried)))
+            if fits_broadcast(ranges.sparkSession, size or 0):
+                self._texts, self._held = F.broadcast(texts), ("_texts",)
+            else:
+                row_bytes = _bytes(*(f"entry.{name}" for name in carried))
+            segments = segments.join(lines.select("line_id", *self._held), "line_id", "left")
+        cells = segments.select("cell", F.struct("line_id", *self._held, "first_slot", "last_slot").alias("entry"))
+        super().__init__(cells, row_bytes)
+
+    def attach(self, rows: DataFrame, number: str = "ip", *, hot_keys_from: DataFrame | None = None) -> DataFrame:
+        located = super().attach(rows, number, hot_keys_from=hot_keys_from)
+        return located if self._texts is None else located.join(self._texts, "_texts", "left").drop("_texts")
 
     def _holds(self, entry: str, slot: str) -> str:
         return f"{entry}.first_slot <= {slot} AND {slot} <= {entry}.last_slot"
 
     def _answer(self, entries: Sequence[str]) -> dict[str, Column]:
         first_line = F.least(*entries) if len(entries) > 1 else F.col(entries[0])
-        return {name: first_line[name] for name in self._columns}
+        return {name: first_line[name] for name in ("line_id", *self._held)}
+
+
+def _bytes(*texts: str) -> Column:
+    """What a row with these text columns takes in a broadcast."""
+    return sum((_TEXT_BYTES + F.zeroifnull(F.octet_length(name)) for name in texts), start=F.lit(_ROW_BYTES))
 
 
 def _slot_bits(word: int) -> Column:

@@ -6,6 +6,7 @@ from loglocus.jobs import coverage, directory, locate
 from loglocus.jobs.ad_log import valid_records
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import MONTH, YEAR, sql
+from loglocus.sinks.replace import replace_table
 from loglocus.sources.tables import Tables, read_log, read_ranges, read_table
 from loglocus.workspace import scratch_folder
 
@@ -79,3 +80,44 @@ listings AS (
     FROM past_entries GROUP BY ALL)
 SELECT days.*, run_date, if(places = 1, city, NULL) AS city_name, if(places = 1, region, NULL) AS region_name
 FROM days ASOF LEFT JOIN listings ON ip = number AND view_date >= run_date"""
+
+
+def location_lookup_publish(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Publish the table `lookup`: the range file, corrected and extended by the published directories."""
+    lookup = locate.lookup_table(read_ranges(spark, tables), read_table(spark, tables, "past_entries"))
+    return replace_table(lookup, output or scratch_folder(spark), "lookup")
+
+
+_PLACE_AT = """coalesce(
+    (SELECT ['directory', city_name, region_name] FROM listed WHERE number = position),
+    (SELECT arg_min(['range', city_name, region_name], line_id)
+     FROM placed WHERE position BETWEEN ip_from AND ip_to))"""
+
+LOCATION_LOOKUP_PUBLISH_SQL = f"""
+WITH {sql.RANGES},
+placed AS (SELECT *, {sql.place("label")} FROM ranges),
+latest AS (
+    SELECT DISTINCT {sql.IP_NUMBER} AS number, city_name, region_name FROM past_entries
+    WHERE number IS NOT NULL QUALIFY run_date = max(run_date) OVER (PARTITION BY number)),
+listed AS (FROM latest QUALIFY count(*) OVER (PARTITION BY number) = 1 AND city_name || region_name IS NOT NULL),
+{sql.runs("SELECT ip_from, ip_to FROM ranges UNION ALL SELECT number, number FROM listed", _PLACE_AT)}
+SELECT first::BIGINT AS ip_from, coalesce(last, 9223372036854775807)::BIGINT AS ip_to,
+       labels[1][2] AS city_name, labels[1][3] AS region_name, labels[1][1] AS source
+FROM runs WHERE source IS NOT NULL"""
+
+
+def visitor_home_place(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Store the table `homes`: the place in which each visitor was seen on the most days."""
+    homes = locate.visitor_homes(read_table(spark, tables, "page_views"), read_ranges(spark, tables))
+    return replace_table(homes, output or scratch_folder(spark), "homes")
+
+
+VISITOR_HOME_PLACE_SQL = f"""
+WITH {_LOCATED},
+seen AS (
+    SELECT DISTINCT visitor_id, city_name, region_name, utc::DATE AS day FROM located
+    WHERE visitor_id != 0 AND ts IS NOT NULL AND city_name IS NOT NULL),
+visitors AS (SELECT visitor_id, count(DISTINCT day) AS located_days FROM seen GROUP BY 1)
+SELECT visitor_id, city_name, region_name, count(*) AS home_days, located_days
+FROM seen JOIN visitors USING (visitor_id) GROUP BY visitor_id, city_name, region_name, located_days
+QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY home_days DESC, region_name, city_name) = 1"""

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglocus.jobs import directory
+from loglocus.jobs import directory, locate, range_upkeep
 from loglocus.jobs.ad_log import valid_records
-from loglocus.plans import coverage, unknown_traffic, words
-from loglocus.sources.tables import read_table
+from loglocus.plans import coverage, logs, unknown_traffic, words
+from loglocus.sources.tables import read_ranges, read_table
 
 
 @pytest.fixture
@@ -59,3 +60,29 @@ def test_the_top_subnets_are_found_without_a_global_sort(spark, sample_tables, c
     plan = capsys.readouterr().out
     assert "TakeOrderedAndProject(limit=100" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_the_audit_scans_the_log_once(spark, large_scale, sample_tables, plan_of):
+    assert plan_of(logs.log_delivery_audit(spark, sample_tables)).count("FileScan") == 1
+
+
+def test_without_broadcasts_located_views_cross_one_shuffle(spark, large_scale, sample_tables, plan_of):
+    views, ranges = read_table(spark, sample_tables, "page_views"), read_ranges(spark, sample_tables)
+    located = locate.located_views(views, ranges)
+    above_the_log = plan_of(located).partition("FileScan")[0]
+    assert len(re.findall(r"\bExchange\b", above_the_log)) == 1
+    assert located.groupBy("log_dir", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
+
+
+def test_the_places_of_a_large_range_file_are_broadcast(spark):
+    label = "concat('City ', id % 5000, ',North,XA') AS label"
+    ranges = spark.range(700_000).selectExpr("id AS line_id", "1000 * id AS ip_from", "1000 * id + 150 AS ip_to", label)
+    assert locate.place_lookup(ranges).is_broadcast
+
+
+def test_the_pairs_of_stacked_ranges_are_spread_over_tasks(spark):
+    ranges = spark.range(3000).selectExpr("id AS line_id", "1000L AS ip_from", "1010L AS ip_to", "string(id) AS label")
+    tasks = range_upkeep.label_conflicts(ranges).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in tasks.collect()]
+    assert sum(pairs) == 4_498_500
+    assert max(pairs) <= min(500_000, 2 * sum(pairs) / len(pairs))
