@@ -1,21 +1,24 @@
 """Subcommands that build, publish and archive the directory."""
 
+import csv
+import sys
 from argparse import Namespace
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.cli import common
 from loglocus.cli.common import argument
 from loglocus.jobs import archive, directory, directory_review, range_proposals
-from loglocus.jobs.ad_log import reject_bad_ips, valid_binary_records, valid_records
+from loglocus.jobs.ad_log import reject_bad_binary_ips, reject_bad_ips, valid_binary_records, valid_records
 from loglocus.jobs.backfill import DirectoryBackfill
 from loglocus.jobs.directory import MAX_RECORDS, Rule
 from loglocus.jobs.place_history import PlaceHistory
 from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.sources.logs import read_binary_ad_log
 from loglocus.sources.published import read_archive, read_published
-from loglocus.workspace import materialize
+from loglocus.workspace import materialize, write_table
 
 PREVIEW_ROWS = 1000
 
@@ -37,19 +40,51 @@ _PUBLISHING = (
 commands = common.Commands()
 
 
-@commands.declare("directory", common.AD_LOG, *common.MONTH, *_PUBLISHING, common.STRICT_IPS)
+@commands.declare(
+    "directory",
+    common.AD_LOG,
+    *common.MONTH,
+    *_PUBLISHING,
+    common.STRICT_IPS,
+    argument("--record-columns", "further columns that tell records apart", nargs="+", default=[], metavar="NAME"),
+    argument("--all-record-columns", "let every stored column tell records apart", action="store_true"),
+)
 def publish_month(spark: SparkSession, args: Namespace) -> None:
     """Publish one month's address-to-city directory as CSV."""
     requests = common.ad_log_of(spark, args).month(args.year, args.month)
     if args.strict:
         reject_bad_ips(requests)
-    _publish(valid_records(requests), args)
+    further_columns = requests.drop("log_dir").columns if args.all_record_columns else args.record_columns
+    _publish(valid_records(requests, further_columns), args)
 
 
-@commands.declare("directory-from-file", argument("file", "Parquet file whose text may be raw bytes"), *_PUBLISHING)
+@commands.declare(
+    "directory-from-file", argument("file", "Parquet file whose text may be raw bytes"), *_PUBLISHING, common.STRICT_IPS
+)
 def publish_file(spark: SparkSession, args: Namespace) -> None:
     """Publish the directory of a single ad log file as CSV."""
-    _publish(valid_binary_records(read_binary_ad_log(spark, args.file)), args)
+    raw = read_binary_ad_log(spark, args.file)
+    if args.strict:
+        reject_bad_binary_ips(raw)
+    _publish(valid_binary_records(raw), args)
+
+
+@commands.declare(
+    "directory-sql",
+    common.AD_LOG,
+    *common.MONTH,
+    argument("statement", f"SQL query over the view {directory_review.KEPT_RECORDS_VIEW} (ip, ua, location)"),
+    argument("--output", "write the answer to this new Parquet table instead of printing it", metavar="FOLDER"),
+)
+def ask(spark: SparkSession, args: Namespace) -> None:
+    """Answer a SQL query about the records from which one month's directory is built."""
+    records = valid_records(common.ad_log_of(spark, args).month(args.year, args.month))
+    answer = directory_review.query_rare_records(records, args.statement)
+    if args.output:
+        print("written rows:", write_table(answer, args.output).count())
+    else:
+        # The answer is fetched a partition at a time.
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([answer.columns], answer.toLocalIterator()))
 
 
 @commands.declare("directory-backfill", common.AD_LOG, common.STORE, common.REDO)

@@ -5,6 +5,8 @@ A request is *valid* if its ``ip`` is a dotted address outside the private block
 where it arrived plays no role. Text is compared exactly and never trimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from loglocus.functions.addresses import (
 from loglocus.functions.aggregates import only_value
 from loglocus.functions.locations import PLACE, is_location, place_columns
 from loglocus.functions.text import decode_utf8, split_fields
+from loglocus.operators.skew import quoted
 from loglocus.sinks.exports import write_with_quarantine
 
 RECORD = ("ip", "ua", "location")
@@ -30,9 +33,11 @@ def is_valid() -> Column:
     return is_location("location") & is_public_dotted_quad("ip")
 
 
-def valid_records(requests: DataFrame) -> DataFrame:
-    """The distinct valid records."""
-    return requests.select(*RECORD).where(is_valid()).distinct()
+def valid_records(requests: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
+    """The distinct valid records. Requests that differ in any of ``further_columns`` are records of their own."""
+    if unknown := [name for name in further_columns if name not in requests.columns]:
+        raise InputError(f"the log has no column {unknown[0]}; it has {', '.join(requests.columns)}")
+    return requests.select(*map(quoted, dict.fromkeys([*RECORD, *further_columns]))).where(is_valid()).distinct()
 
 
 def valid_binary_records(raw: DataFrame) -> DataFrame:
@@ -87,6 +92,19 @@ def reject_bad_ips(requests: DataFrame) -> None:
         raise InputError(f"folder {broken.log_dir} has a malformed address: {broken.ip!r}")
 
 
+def bad_binary_ips(raw: DataFrame) -> DataFrame:
+    """Each ``bad_ip`` of a log of raw bytes, as ``ip_hex`` and as decoded ``ip_text``, with its ``row_count``."""
+    decoded = raw.select(F.col("ip").alias("bytes"), *(decode_utf8(name).alias(name) for name in ("ip", "location")))
+    counted = with_verdict(decoded).where("verdict = 'bad_ip'").groupBy("bytes").agg(F.count("*").alias("row_count"))
+    return counted.select(F.hex("bytes").alias("ip_hex"), decode_utf8("bytes").alias("ip_text"), "row_count")
+
+
+def reject_bad_binary_ips(raw: DataFrame) -> None:
+    """Raise an error that names one of the :func:`bad_binary_ips`, if there are any."""
+    if broken := bad_binary_ips(raw).first():
+        raise InputError(f"the file has a malformed address: {broken.ip_text!r} (bytes {broken.ip_hex})")
+
+
 def store_checked(requests: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Store the valid requests and quarantine the others. With ``strict``, a ``bad_ip`` stops the job."""
     if strict:

@@ -1,16 +1,17 @@
 """Reports for the people who look after the directory: what it keeps, what it drops, and how well it ages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglocus.functions.aggregates import commonest, sum_or_zero
+from loglocus.functions.aggregates import commonest, only_value, sum_or_zero
 from loglocus.functions.locations import PLACE
-from loglocus.jobs.ad_log import RECORD, is_valid, with_place
+from loglocus.jobs.ad_log import RECORD, is_valid, valid_records, with_place
 from loglocus.jobs.directory import MAX_RECORDS, Rule, rare_records, region_keys
 from loglocus.operators.ordered import sort_and_number
 from loglocus.operators.skew import first_in_group
 
 RARE_RECORDS_VIEW = "rare_ip_records"
+KEPT_RECORDS_VIEW = "kept_records"
 
 
 def run_summary(requests: DataFrame) -> DataFrame:
@@ -70,6 +71,26 @@ def sorted_rare_records(records: DataFrame, view: str = RARE_RECORDS_VIEW) -> Da
     return ordered
 
 
+def query_rare_records(records: DataFrame, statement: str, view: str = KEPT_RECORDS_VIEW) -> DataFrame:
+    """The answer to a SQL query, which sees the rare records as ``view`` with ``ip``, ``ua`` and ``location``."""
+    rare_records(records).select(*RECORD).createOrReplaceTempView(view)
+    return records.sparkSession.sql(statement)
+
+
+def record_columns_impact(requests: DataFrame) -> DataFrame:
+    """Each entry with its address's ``records``, its ``wide_records`` if every column counted, and if it ``survives``.
+
+    The log is read once, and a gateway's rows are counted in two steps that both combine before their shuffles.
+    """
+    wide = valid_records(requests, requests.drop("log_dir").columns)
+    rare = with_place(rare_records(wide.groupBy(*RECORD).agg(F.count("*").alias("variants"))))
+    counted = rare.withColumn("wide_records", F.sum("variants").over(Window.partitionBy("ip")))
+    keys = counted.groupBy("ip", "region_name", F.col("ip_records").alias("records"), "wide_records")
+    entries = keys.agg(only_value("city_name").alias("city_name")).where("city_name IS NOT NULL")
+    survives = F.col("wide_records") <= MAX_RECORDS
+    return entries.select("ip", *PLACE, "records", "wide_records", survives.alias("survives"))
+
+
 def preview(records: DataFrame, rows: int = 1000, max_records: int = MAX_RECORDS) -> DataFrame:
     """The first ``rows`` rare records in text order, for each number of records per address."""
     first = first_in_group(rare_records(records, max_records), "ip_records", RECORD, rows, "preview_position")

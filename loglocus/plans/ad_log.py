@@ -33,6 +33,11 @@ SELECT ip, ua, location, log_dir,
 FROM requests"""
 
 
+def ad_dump_preflight(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The malformed addresses in a log file of raw bytes, at which a strict run of its directory would stop."""
+    return ad_log.bad_binary_ips(read_table(spark, tables, "ad_dump"))
+
+
 def ip_text_to_number(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ad log's dotted addresses as numbers, with the private ones flagged."""
     return ad_log.address_table(read_table(spark, tables, "ad_requests"))

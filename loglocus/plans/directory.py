@@ -103,6 +103,35 @@ SELECT ip, ua, location, ip_records, row_number() OVER (ORDER BY ip, ua NULLS FI
 FROM records WHERE ip_records <= 2"""
 
 
+def kept_records_sql(
+    spark: SparkSession,
+    tables: Tables,
+    year: str = YEAR,
+    month: str = MONTH,
+    statement: str = "SELECT ip, count(*) AS ip_records FROM kept_records GROUP BY ip",
+) -> DataFrame:
+    """Answer a SQL query about one month's `kept_records`; by default, count them by address."""
+    records = valid_records(read_log(spark, tables, "ad_requests").month(year, month))
+    return directory_review.query_rare_records(records, statement)
+
+
+KEPT_RECORDS_SQL_SQL = f"WITH {sql.MONTH_DIRECTORY} SELECT DISTINCT ip, ip_records FROM records WHERE ip_records <= 2"
+
+
+def directory_record_columns_impact(
+    spark: SparkSession, tables: Tables, year: str = YEAR, month: str = MONTH
+) -> DataFrame:
+    """Which of one month's entries would survive if every column of the log, the time included, told records apart."""
+    return directory_review.record_columns_impact(read_log(spark, tables, "ad_requests").month(year, month))
+
+
+DIRECTORY_RECORD_COLUMNS_IMPACT_SQL = f"""
+WITH {sql.MONTH_DIRECTORY},
+wide AS (SELECT ip, count(*) AS wide_records FROM (SELECT DISTINCT ip, ua, location, ts FROM valid) GROUP BY ip)
+SELECT ip, city_name, region_name, ip_records AS records, wide_records, wide_records <= 2 AS survives
+FROM entries JOIN wide USING (ip)"""
+
+
 def rare_ip_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     """The first 1000 records of addresses seen once, and of addresses seen twice."""
     return directory_review.preview(_all_records(spark, tables))

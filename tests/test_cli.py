@@ -14,10 +14,11 @@ from loglocus.jobs.locate import place_lookup
 from loglocus.jobs.place_history import PlaceHistory
 from loglocus.jobs.standing_directory import StandingDirectory
 from loglocus.plans import ad_log, archive, coverage, directory, locate, logs, range_proposals, ranges, streams, words
+from loglocus.sources.logs import PAGE_VIEW_COLUMNS, FolderLog
 from loglocus.sources.published import ARCHIVE_COLUMNS, read_directory_csv
 from loglocus.sources.range_file import read_range_file, usable_ranges
 from tests import awkward
-from tests.support import bag, files_in, rows_of, run_sql, sql_rows, text_of, write_log_folders
+from tests.support import bag, files_in, rows_of, run_sql, sql_rows, text_of, write_file, write_log_folders
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,12 @@ def test_coverage_prints_exports_and_previews(run, site, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_the_preview_cuts_cells_at_a_hundred_characters(run, site, tmp_path):
+    views = write_log_folders(tmp_path, "page_views", [(1, 1, None, 1, "s" * 100, "p" * 101, "", "2018_07_01")])
+    printed = run("coverage", site.ranges, views, "2018", "07", "--preview", 1)
+    assert f"|{'s' * 100}|{'p' * 97}...|" in printed
+
+
 def test_unusable_input_is_explained(run, site):
     assert "is called 2019_01" in run("coverage", site.ranges, site.views, "2019", "01", status=1)
     assert "is malformed" in run("coverage", site.ranges, site.views, "2018", "07", "--strict", status=1)
@@ -118,6 +125,31 @@ def test_a_directory_from_a_binary_file_is_dated_today_and_loads_into_the_archiv
     assert rows_of(stored) == bag((*entry, today) for entry in entries)
 
 
+def test_a_strict_run_on_a_binary_file_names_the_address_and_publishes_nothing(run, tmp_path):
+    harmless = [(b"1.1.1.1", b"", b"Alva,XA"), (b"::1", b"", b"nowhere"), (b"10.0.0.1", b"", b"Alva,XA")]
+    run("directory-from-file", write_file(tmp_path / "a.parquet", "ad_dump", harmless), tmp_path / "out", "--strict")
+    published = files_in(tmp_path / "out")
+    blocked = write_file(tmp_path / "b.parquet", "ad_dump", [*harmless, (b"1.2.3", b"", b"Alva,XA")])
+    assert "'1.2.3'" in run("directory-from-file", blocked, tmp_path / "out", "--strict", status=1)
+    assert files_in(tmp_path / "out") == published
+
+
+@pytest.mark.parametrize("option", [["--record-columns", "ts"], ["--all-record-columns"]])
+def test_further_record_columns_leave_the_surviving_entries(spark, run, site, holds, tmp_path, option):
+    run("directory", site.ads, "2018", "07", tmp_path, "--run-date", "2018-08-05", *option)
+    impact = directory.DIRECTORY_RECORD_COLUMNS_IMPACT_SQL
+    published = read_directory_csv(spark, str(tmp_path / "directory_5_AUGUST_2018"))
+    holds(published, f"SELECT ip, city_name, region_name FROM ({impact}) WHERE survives")
+
+
+def test_sql_on_the_kept_records(run, site, holds, tmp_path):
+    command = ("directory-sql", site.ads, "2018", "07")
+    records = sum(count for _, count in sql_rows(site.tables, directory.KEPT_RECORDS_SQL_SQL))
+    assert run(*command, "SELECT count(location) AS n FROM kept_records") == f"n\n{records}\n"
+    run(*command, "SELECT ip, count(*) AS ip_records FROM kept_records GROUP BY ip", "--output", tmp_path / "answer")
+    holds(tmp_path / "answer", directory.KEPT_RECORDS_SQL_SQL)
+
+
 def test_backfills_report_what_they_did(run, site, tmp_path):
     for command in (("coverage-backfill", site.ranges, site.views), ("directory-backfill", site.ads)):
         store = tmp_path / command[0]
@@ -173,18 +205,19 @@ def test_ranges_from_the_directory_locate_their_addresses(spark, run, site, hold
 def test_locating_a_folder_again_replaces_only_that_folder(spark, run, site, holds, tmp_path):
     store = tmp_path / "located"
     run("locate", site.ranges, site.views, store)
-    stored = spark.read.schema("event_id bigint, ip bigint, city_name string, region_name string, log_dir string")
-    holds(stored.parquet(str(store)), f"SELECT * EXCLUDE (line_id) FROM ({locate.PAGE_VIEW_LOCATE_SQL})")
-    untouched, rows = files_in(store / "log_dir=2018_07_02"), spark.read.parquet(str(store)).count()
+    stored = FolderLog(spark, str(store), PAGE_VIEW_COLUMNS)
+    holds(stored.read(), f"SELECT * EXCLUDE (line_id) FROM ({locate.PAGE_VIEW_LOCATE_SQL})")
+    untouched, rows = files_in(store / "2018_07_02"), stored.read().count()
 
     (tmp_path / "one.txt").write_text(f"{awkward.MIN},{awkward.MAX},Corm,XA\n")
     run("locate", tmp_path / "one.txt", site.views, store, "--folders", "2018_07_01")
 
-    redone = spark.read.parquet(str(store / "log_dir=2018_07_01"))
+    redone = spark.read.parquet(str(store / "2018_07_01"))
     assert {"ts", "visitor_id", "site", "url_path", "ua"} < set(redone.columns)
     assert redone.where("ip IS NOT NULL").select("city_name").distinct().collect() == [("Corm",)]
-    assert files_in(store / "log_dir=2018_07_02") == untouched
-    assert spark.read.parquet(str(store)).count() == rows
+    assert files_in(store / "2018_07_02") == untouched
+    assert stored.read().count() == rows
+    assert figures(site, coverage.IP_COVERAGE_REPORT_SQL) in run("coverage", site.ranges, store, "2018", "07")
 
 
 def test_log_checks(run, site, holds, tmp_path):

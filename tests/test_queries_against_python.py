@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from ipaddress import IPv4Address, IPv4Network, summarize_address_range
 
 from loglocus.plans import sql
-from loglocus.plans.ad_log import city_spelling_variants
+from loglocus.plans.ad_log import ad_dump_preflight, city_spelling_variants
 from loglocus.plans.directory import ip_directory_from_binary_file
 from loglocus.plans.ranges import range_to_cidr
 from loglocus.plans.streams import stream_unknown_ips
@@ -36,6 +36,16 @@ def test_directory_from_binary_file(spark, tables):
     assert rows_of(ip_directory_from_binary_file(spark, tables)) == bag(expected)
 
 
+def test_ad_dump_preflight(spark, tables):
+    def is_well_formed(ip):
+        return re.fullmatch(rb"([0-9]{1,3}\.){3}[0-9]{1,3}", ip) and max(map(int, ip.split(b"."))) < 256
+
+    rows = sql_rows(tables, "SELECT ip, location FROM ad_dump WHERE location IS NOT NULL")
+    blocking = Counter(ip for ip, location in rows if ip and not is_well_formed(ip) and b"," in location.rstrip(b","))
+    expected = [(ip.hex().upper(), ip.decode(errors="replace"), count) for ip, count in blocking.items()]
+    assert rows_of(ad_dump_preflight(spark, tables)) == bag(expected)
+
+
 def test_range_to_cidr(spark, tables):
     expected = [
         (line_id, str(block), block.num_addresses)
