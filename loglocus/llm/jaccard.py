@@ -25,7 +25,7 @@ from loglocus.llm.set_clusters import cluster_sets, exact_threshold
 from loglocus.llm.set_tiles import TileJoin
 from loglocus.llm.shared_keys import shared_keys
 from loglocus.llm.words import Words
-from loglocus.operators.skew import lookup_join, with_group_totals
+from loglocus.operators.skew import join_group_totals, lookup_join
 from loglocus.workspace import materialize
 
 _BYTES_PER_WORD = 6
@@ -40,7 +40,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     shingled, classes = _classes(corpus, shingle_words, threshold)
     labelled = corpus.ids.join(shingled.select("doc", "n_keys"), "doc").join(classes, "doc", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "doc")))
-    named = with_group_totals(members, ["component"], component_id=F.min("doc_id"))
+    named = join_group_totals(members, ["component"], component_id=F.min("doc_id"))
     return named.select("doc_id", F.col("n_keys").alias("n_shingles"), "component_id")
 
 
@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """One row of each class, that with the smallest id, with all its columns."""
     corpus = Corpus.of(docs)
     _, classes = _classes(corpus, shingle_words, threshold)
-    ranked = with_group_totals(materialize(classes), ["component"], keeper=F.min("doc"))
+    ranked = join_group_totals(materialize(classes), ["component"], keeper=F.min("doc"))
     copies = ranked.where("doc > keeper").select("doc", "keeper")
     return lookup_join(corpus.rows, copies, ["doc"], F.lit(32)).where("keeper IS NULL").select("row.*")
 
@@ -77,7 +77,7 @@ def _shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray
 def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Order each set's shared tokens by the number of sets that have them, and take the prefix as ``keys``."""
     postings = sets.select("id", "size", F.explode("tokens").alias("token"))
-    counted = with_group_totals(postings, ["token"], holders=F.count("*")).where("holders > 1")
+    counted = join_group_totals(postings, ["token"], holders=F.count("*")).where("holders > 1")
     in_order = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
     ordered = counted.groupBy("id", "size").agg(in_order.alias("tokens"))
     prefix_length = F.size("tokens") - _least_overlap("size", threshold) + 1

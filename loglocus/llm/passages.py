@@ -35,7 +35,7 @@ from loglocus.llm.set_clusters import cluster_sets, exact_threshold
 from loglocus.llm.set_tiles import TileJoin
 from loglocus.llm.shared_keys import shared_keys
 from loglocus.llm.words import Words
-from loglocus.operators.skew import lookup_join, with_group_totals
+from loglocus.operators.skew import join_group_totals, lookup_join
 from loglocus.workspace import materialize, materialize_measured
 
 # Rough amounts of text per band or anchor, and per word. They only size shuffles.
@@ -157,7 +157,7 @@ def _similar_paragraphs(suspects: DataFrame, finder: _Finder, join: TileJoin) ->
     paragraphs = materialize(found.withColumn("id", F.monotonically_increasing_id()))
     sets = paragraphs.select("id", F.size("tokens").cast("bigint").alias("size"), "tokens", "keys")
     members = materialize(paragraphs.select("id", "doc", "start", "end").join(cluster_sets(sets, join), "id"))
-    ranked = with_group_totals(members, ["component"], keeper=F.min("doc"))
+    ranked = join_group_totals(members, ["component"], keeper=F.min("doc"))
     return ranked.where("doc > keeper").select("doc", "start", "end")
 
 

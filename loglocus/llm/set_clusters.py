@@ -19,7 +19,7 @@ from loglocus.errors import InputError
 from loglocus.limits import rows_per_task, shuffle_partitions
 from loglocus.llm.set_tiles import TileJoin
 from loglocus.operators.graph import components_of_edges
-from loglocus.operators.skew import each_part, spread_join, with_group_totals
+from loglocus.operators.skew import each_part, join_group_totals, spread_join
 from loglocus.workspace import materialize, materialize_counted, materialize_measured
 
 # A set's *load* is its number of tokens, but at least this, so that a bound on load also bounds the number of sets.
@@ -66,7 +66,7 @@ def _components(keyed: DataFrame, join: TileJoin) -> DataFrame:
     arrivals = spread_join(sets, routes, ["group"], "inner")
     # Two independent deals overlap, so that the blocks of a dense cluster connect with each other.
     dealt = arrivals.withColumn("deal", each_part(F.least("blocks", F.lit(2))))
-    tile = F.xxhash64("venue", "deal", F.pmod(F.xxhash64("deal", "id"), "blocks"))
+    tile = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("deal", "id"), "blocks")
     edges = materialize(_tile_edges(dealt.withColumn("component", F.col("id")), tile, join))
     components = components_of_edges(edges)
     if (most_blocks or 1) == 1:
@@ -84,9 +84,9 @@ def _routes(sets: DataFrame, block_load: int) -> DataFrame:
     rank = F.shiftleft(-F.size("keys").cast("bigint"), 40) + F.pmod("group", 2**40)
     postings = materialize(groups).select("group", "sets", "load", rank.alias("rank"), "keys")
     postings = postings.withColumn("key", F.explode("keys")).drop("keys")
-    met = with_group_totals(postings, ["key"], venue=F.min("rank"), holders=F.sum("sets")).where("holders > 1")
+    met = join_group_totals(postings, ["key"], venue=F.min("rank"), holders=F.sum("sets")).where("holders > 1")
     routes = materialize(met.select("group", "venue", "sets", "load").distinct())
-    sized = with_group_totals(routes, ["venue"], all_sets=F.sum("sets"), all_load=F.sum("load"))
+    sized = join_group_totals(routes, ["venue"], all_sets=F.sum("sets"), all_load=F.sum("load"))
     return sized.select("group", "venue", _blocks(F.col("all_sets"), F.col("all_load"), block_load).alias("blocks"))
 
 
@@ -110,12 +110,16 @@ def _edges_between_blocks(crowded: DataFrame, sets: DataFrame, block_load: int,
     partner_blocks = F.when(in_core, outer_blocks).otherwise(outer_blocks + F.col("core_blocks"))
     dealt = spread_join(crowded.drop("load"), plans, ["venue"], "inner").join(sets, "id")
     paired = dealt.withColumn("partner", each_part(partner_blocks))
-    return _tile_edges(paired, F.xxhash64("venue", F.least(block, "partner"), F.greatest(block, "partner")), join)
+    tile = F.least(block, "partner") * (outer_blocks + F.col("core_blocks")) + F.greatest(block, "partner")
+    return _tile_edges(paired, tile, join)
 
 
-def _tile_edges(sets: DataFrame, tile: Column, join: TileJoin) -> DataFrame:
-    tiled = sets.select(tile.alias("tile"), "component", "group", "size", "tokens", "keys")
-    placed = tiled.repartition(shuffle_partitions(sets.sparkSession), "tile").sortWithinPartitions("tile")
+def _tile_edges(sets: DataFrame, number: Column, join: TileJoin) -> DataFrame:
+    """Join the sets of each tile. The tiles of a venue are numbered, and go to consecutive tasks."""
+    tasks = shuffle_partitions(sets.sparkSession)
+    places = {"tile": F.xxhash64("venue", number), "task": F.pmod(F.hash("venue") + number, tasks).cast("int")}
+    tiled = sets.withColumns(places).select(*places, "component", "group", "size", "tokens", "keys")
+    placed = tiled.repartitionById(tasks, "task").sortWithinPartitions("tile")
     return placed.mapInArrow(join.edges, "a bigint, b bigint")
 
 
