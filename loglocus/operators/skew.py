@@ -112,16 +112,24 @@ def spread_join(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: Column, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column,
+    how: str = "left",
+    *,
+    uses: Column | None = None,
 ) -> DataFrame:
     """Join wide rows with a table that is often small, so that the rows need not move if it is.
 
-    The table is materialized and measured by ``row_bytes``. If it is too large to broadcast, this is a spread join.
+    The table is materialized and measured by ``row_bytes``. If it is too large to broadcast, hot keys are salted.
+    They are found in a sample of ``rows``, unless the table itself tells by ``uses`` how many rows have each key.
     """
     stored, size = materialize_measured(table, F.sum(row_bytes))
     if fits_broadcast(rows.sparkSession, size or 0):
         return salted_join(rows, F.broadcast(stored), keys, None, how, None)
-    return spread_join(rows, stored, keys, how)
+    hot = find_hot_keys(rows, keys) if uses is None else HotKeys.of(stored, keys, uses)
+    return salted_join(rows, stored, keys, hot, how, None)
 
 
 def salted_join(
