@@ -33,6 +33,7 @@ class Branches:
         for node, text, plain_chars in zip(outline.holders, outline.texts, outline.plain_chars, strict=True):
             chars[node] += len(text)
             plain[node] += plain_chars
+        importances = self._with_plain_parts(importances, plain)
         self._in_article = self._inherited([kind == ARTICLE for kind in self._kinds])
         self._is_furniture = self._furniture(plain)
         self._headlines = self._summed([kind == HEADLINE for kind in self._kinds], self._is_furniture)
@@ -77,6 +78,16 @@ class Branches:
         is_alike = self._labels[node] == self._labels[sibling] and self._labels[node] not in _PLAIN_LABELS
         return is_alike or self._kinds[node] < BOX or self._weights[node] >= _PEER_SHARE * self._weights[main]
 
+    def _with_plain_parts(self, importances: Sequence[Importance], plain: list[int]) -> list[Importance]:
+        """Unnamed lists, quotations and tables among paragraphs matter as much as these, even with recurring cells."""
+        importances, is_prose = list(importances), [count > 0 for count in plain]
+        for node in self._nodes[1:]:
+            parent = self._parents[node]
+            if is_prose[parent] and self._kinds[node] < BOX and " " not in self._labels[node]:
+                is_prose[node] = True
+                importances[node] = max(importances[node], importances[parent], key=lambda rated: rated.content)
+        return importances
+
     def _furniture(self, plain: list[int]) -> list[bool]:
         """Whether the markup gives a node no importance. A suspect name is overruled for a wrapper of the page."""
         text = self._summed(plain)

@@ -14,7 +14,8 @@ from typing import NamedTuple
 FLOW, HEADLINE, BOX, PROSE, ARTICLE, HEADER, SUSPECT, FURNITURE = range(8)
 
 # HTML's element names and ARIA roles, by what they hold.
-_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = set("p li dt dd pre figcaption caption summary".split()) | _HEADINGS
 _TABLE_PARTS = set("table tr td th".split())
 _FLOWS = set("ul ol dl blockquote figure hgroup".split()) | _TABLE_PARTS | _PARAGRAPHS
 _FURNITURE = set("nav aside footer menu dialog search".split())
@@ -167,7 +168,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, int | None]:
         if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
             return tag, None
         role = values.get("role") or values.get("itemprop")
-        if names := values.get("id", "").split() + values.get("class", "").split():
+        # The id of a heading is usually made from its text.
+        own_id = "" if tag in _HEADINGS else values.get("id", "")
+        if names := own_id.split() + values.get("class", "").split():
             # Serial numbers and trailing classes often differ from page to page.
             label = re.sub(r"\d{3,}", "", " ".join([tag, *names[:2]]))
             names = (name for name in names if not name.startswith(("has-", "no-", "with-", "tag-", "category-")))

@@ -54,13 +54,16 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     sited = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url"), site, html)
     sited = sited.toDF("page_id", "url", "site", "html")
 
-    profiles = materialize(_map_pages(sited, _profile, _PROFILE).distinct())
+    profiled = _map_pages(sited, _profile, _PROFILE)
+    profiles = materialize(profiled.groupBy(*profiled.columns).agg(F.count("*").alias("copies")))
     # Pages with the same nodes share a *layout*, and need the same small part of their site's tree.
-    layouts = profiles.select("layout", "nodes").distinct().select("layout", F.posexplode("nodes").alias("at", "node"))
-    rated = spread_join(materialize(layouts), _style_tree(profiles), ["node"], "inner")
-    ratings = rated.groupBy("layout").agg(
-        F.collect_list(F.struct("at", "presentation", "content")).alias("ratings"),
-        F.flatten(F.collect_list("fixtures")).alias("fixtures"),
+    layouts = profiles.groupBy("layout", "nodes").agg(F.sum("copies").alias("uses"))
+    members = materialize(layouts.select("layout", "uses", F.posexplode("nodes").alias("at", "node")))
+    rating = F.when(F.isnotnull("content"), F.struct("at", "presentation", "content"))
+    ratings = (
+        spread_join(members, _style_tree(profiles), ["node"])
+        .groupBy("layout", "uses")
+        .agg(F.collect_list(rating).alias("ratings"), F.flatten(F.collect_list("fixtures")).alias("fixtures"))
     )
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +74,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     # Parsing again costs less than storing and shuffling the text of every page.
     parsed = _map_pages(sited, _parse, _PARSED)
-    joined = lookup_join(parsed, ratings, ["layout"], 32 * F.size("ratings") + 8 * F.size("fixtures"))
+    row_bytes = 32 * (F.size("ratings") + 1) + 8 * F.size("fixtures")
+    joined = lookup_join(parsed, ratings, ["layout"], row_bytes, uses=F.col("uses"))
     return joined.mapInArrow(prune, "page_id bigint, url string, text string")
 
 

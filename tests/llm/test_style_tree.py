@@ -74,6 +74,15 @@ def test_only_other_pages_of_the_same_host_reveal_a_template(spark):
     assert "warranty" in alone
 
 
+def test_recurring_table_heads_and_telling_heading_ids_stay_in_an_article(spark):
+    page = (
+        "<article><p>Report number {0}</p><h2 id='related-work'>Work {0}</h2>"
+        "<table><tr><th>Name<th>Value<tr><td>size<td>{0}</table><div class='k'>Print this page</div></article>"
+    )
+    pages = [("http://a.example/", page.format(number), "") for number in range(8)]
+    assert extracted(spark, pages) == [f"Report number {n}\nWork {n}\nName\nValue\nsize\n{n}" for n in range(8)]
+
+
 def test_a_site_of_near_copies_keeps_its_article(spark):
     page = "<div><h1>Title</h1><p>" + LEGAL + "</p></div><div>Visitor {}</div>"
     pages = [("http://a.example/", page.format(number), "") for number in range(30)]
