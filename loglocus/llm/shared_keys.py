@@ -20,6 +20,8 @@ from loglocus.llm.arrays import changes, from_binary, scramble, small_batches, t
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _POSTINGS_PER_BUCKET = 2_000_000
+# A batch that was dealt to more buckets than this would leave arrays too short to be worth packing.
+_MOST_TARGETS = 4096
 _PACKED = "bucket int, keys binary, docs binary, states binary"
 # What is known of a posting: nothing yet; other documents have its key, but so far no earlier one; an
 # earlier one has it; it is no posting but the document's number of keys; it repeats another posting.
@@ -33,7 +35,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFr
     has too. ``is_earliest`` tells for each of these whether no smaller ``doc`` has it.
     ``expected_keys`` estimates the keys of all documents, and only sizes the buckets.
     """
-    buckets = max(shuffle_partitions(texts.sparkSession), expected_keys // _POSTINGS_PER_BUCKET)
+    buckets = _Buckets.at_least(max(shuffle_partitions(texts.sparkSession), expected_keys // _POSTINGS_PER_BUCKET))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -43,21 +45,17 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFr
             is_distinct = postings.states != _REPEAT
             counts = np.bincount(rows[is_distinct], minlength=len(docs))
             totals = _Postings(counts, docs, np.full(len(docs), _TOTAL, np.uint8))
-            outgoing = _Postings.joined([postings.take(is_distinct), totals])
-            yield outgoing.packed(np.where(outgoing.is_settled, outgoing.docs, outgoing.keys), buckets)
+            yield buckets.send(_Postings.joined([postings.take(is_distinct), totals]), _by_key_until_settled)
 
     def settle(bucket: pa.Table) -> pa.Table:
         postings = _Postings.unpacked(bucket)
         compared = postings.take(~postings.is_settled).compared()
         outgoing = _Postings.joined([postings.take(postings.is_settled), compared.take(compared.states != _OPEN)])
-        return pa.table(outgoing.packed(outgoing.docs, buckets))
+        return pa.table(buckets.send(outgoing, _by_document))
 
-    def by_bucket(packed: DataFrame) -> GroupedData:
-        return packed.repartitionById(buckets, "bucket").groupBy("bucket")
-
-    settled = by_bucket(texts.mapInArrow(post, _PACKED)).applyInArrow(settle, _PACKED)
+    settled = buckets.receive(texts.mapInArrow(post, _PACKED), _by_key_until_settled).applyInArrow(settle, _PACKED)
     schema = "doc bigint, n_keys bigint, shared array<bigint>, is_earliest array<boolean>"
-    return by_bucket(settled).applyInArrow(_per_document, schema)
+    return buckets.receive(settled, _by_document).applyInArrow(_per_document, schema)
 
 
 class _Postings(NamedTuple):
@@ -95,13 +93,52 @@ class _Postings(NamedTuple):
         states[tied[follows]] = _LATER
         return self._replace(states=states)
 
-    def packed(self, addresses: np.ndarray, buckets: int) -> pa.RecordBatch:
-        """One row per bucket that the addresses hash to."""
-        targets = (scramble(addresses) % buckets).astype(np.min_scalar_type(buckets))
-        sizes = np.bincount(targets)
-        used = np.flatnonzero(sizes)
-        columns = [to_binary(column, sizes[used]) for column in self.take(np.argsort(targets, kind="stable"))]
-        return pa.record_batch([pa.array(used, pa.int32()), *columns], ["bucket", *self._fields])
+    def packed(self, buckets: np.ndarray) -> pa.RecordBatch:
+        """One row for each of the postings' buckets."""
+        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        firsts = np.flatnonzero(changes(buckets[order]))
+        columns = [to_binary(column, np.diff(firsts, append=len(order))) for column in self.take(order)]
+        return pa.record_batch([pa.array(buckets[order[firsts]], pa.int32()), *columns], ["bucket", *self._fields])
+
+
+class _Buckets(NamedTuple):
+    """Buckets in ``groups`` of ``width``. Wide groups are reached in two steps: the group, then its bucket."""
+
+    groups: int
+    width: int
+
+    @classmethod
+    def at_least(cls, count: int) -> Self:
+        width = -(-count // _MOST_TARGETS)
+        return cls(-(-count // width), width)
+
+    def send(self, postings: _Postings, address: Callable[[_Postings], np.ndarray]) -> pa.RecordBatch:
+        """Pack postings for one bucket in each of their groups. Senders choose different ones, by their content."""
+        lane = np.bitwise_xor.reduce(postings.keys) % self.width
+        return postings.packed(self._bucket_of(address(postings)) // self.width * self.width + lane)
+
+    def receive(self, packed: DataFrame, address: Callable[[_Postings], np.ndarray]) -> GroupedData:
+        """The sent postings, grouped by the bucket of their address."""
+
+        def forward(bucket: pa.Table) -> pa.Table:
+            postings = _Postings.unpacked(bucket)
+            return pa.table(postings.packed(self._bucket_of(address(postings))))
+
+        tasks = max(self.groups, shuffle_partitions(packed.sparkSession))
+        if self.width > 1:
+            packed = packed.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(forward, _PACKED)
+        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    def _bucket_of(self, addresses: np.ndarray) -> np.ndarray:
+        return scramble(addresses) % (self.groups * self.width)
+
+
+def _by_key_until_settled(postings: _Postings) -> np.ndarray:
+    return np.where(postings.is_settled, postings.docs, postings.keys)
+
+
+def _by_document(postings: _Postings) -> np.ndarray:
+    return postings.docs
 
 
 def _per_document(bucket: pa.Table) -> pa.Table:
