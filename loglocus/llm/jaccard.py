@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglocus.errors import InputError
 from loglocus.llm.arrays import owners
 from loglocus.llm.corpus import Corpus
-from loglocus.llm.set_clusters import cluster_sets, exact_threshold
+from loglocus.llm.set_clusters import SimilarSets, exact_threshold
 from loglocus.llm.set_tiles import TileJoin
 from loglocus.llm.shared_keys import shared_keys
 from loglocus.llm.words import Words
@@ -31,30 +31,37 @@ from loglocus.workspace import materialize
 _BYTES_PER_WORD = 6
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, its distinct ``n_shingles``, and the smallest id that links reach, ``component_id``.
 
     A similarity equal to ``threshold`` links. ``component_id`` is null only if no member of the class has an id.
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Unlike the classes,
+    that takes work in the square of the number of different texts in a cluster.
     """
     corpus = Corpus.of(docs)
-    shingled, classes = _classes(corpus, shingle_words, threshold)
-    labelled = corpus.ids.join(shingled.select("doc", "n_keys"), "doc").join(classes, "doc", "left")
-    members = materialize(labelled.withColumn("component", F.coalesce("component", "doc")))
-    named = join_group_totals(members, ["component"], component_id=F.min("doc_id"))
-    return named.select("doc_id", F.col("n_keys").alias("n_shingles"), "component_id")
+    shingled, similar = _similar_sets(corpus, shingle_words, threshold)
+    members = corpus.ids.withColumnRenamed("doc", "id").join(shingled.select("id", "size"), "id")
+    members = members.join(similar.components(), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id"]
+    if count_links:
+        members = members.join(similar.link_counts(), "id", "left")
+        columns.append(F.zeroifnull("links").alias("n_links"))
+    return join_group_totals(materialize(members), ["component"], component_id=F.min("doc_id")).select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each class, that with the smallest id, with all its columns."""
     corpus = Corpus.of(docs)
-    _, classes = _classes(corpus, shingle_words, threshold)
-    ranked = join_group_totals(materialize(classes), ["component"], keeper=F.min("doc"))
-    copies = ranked.where("doc > keeper").select("doc", "keeper")
+    _, similar = _similar_sets(corpus, shingle_words, threshold)
+    ranked = join_group_totals(materialize(similar.components()), ["component"], keeper=F.min("id"))
+    copies = ranked.where("id > keeper").select(F.col("id").alias("doc"), "keeper")
     return lookup_join(corpus.rows, copies, ["doc"], F.lit(32)).where("keeper IS NULL").select("row.*")
 
 
-def _classes(corpus: Corpus, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The shingle counts of all documents, and the ``component`` of each ``doc`` that may have links."""
+def _similar_sets(corpus: Corpus, shingle_words: int, threshold: float) -> tuple[DataFrame, SimilarSets]:
+    """The ``id`` and ``size`` of every document's set of shingles, and the join of those that may have links."""
     if shingle_words < 1:
         raise InputError("a shingle needs at least one word")
     least = exact_threshold(threshold)
@@ -62,10 +69,10 @@ def _classes(corpus: Corpus, shingle_words: int, threshold: float) -> tuple[Data
     shingled = shared_keys(corpus.texts, keys_of, corpus.text_bytes // _BYTES_PER_WORD)
     # Shingles that no other document has come first in the order. Most prefixes hold nothing else.
     may_link = (F.col("n_keys") > 0) & (F.size("shared") >= _least_overlap("n_keys", least))
-    shingled = materialize(shingled.select("doc", "n_keys", F.when(may_link, F.col("shared")).alias("tokens")))
-    sets = shingled.where("tokens IS NOT NULL").toDF("id", "size", "tokens")
-    classes = cluster_sets(sets, TileJoin(least, keys_are_prefix=True), partial(_with_prefixes, threshold=least))
-    return shingled, classes.withColumnRenamed("id", "doc")
+    tokens = F.when(may_link, F.col("shared"))
+    sets = materialize(shingled.select("doc", "n_keys", tokens).toDF("id", "size", "tokens"))
+    join, with_keys = TileJoin(least, keys_are_prefix=True), partial(_with_prefixes, threshold=least)
+    return sets, SimilarSets(sets.where("tokens IS NOT NULL"), join, with_keys)
 
 
 def _shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ from loglocus.llm.arrays import (
 )
 from loglocus.llm.corpus import Corpus
 from loglocus.llm.passage_keys import Banding, Paragraphs, anchored_runs
-from loglocus.llm.set_clusters import cluster_sets, exact_threshold
+from loglocus.llm.set_clusters import SimilarSets, exact_threshold
 from loglocus.llm.set_tiles import TileJoin
 from loglocus.llm.shared_keys import shared_keys
 from loglocus.llm.words import Words
@@ -156,7 +156,8 @@ def _similar_paragraphs(suspects: DataFrame, finder: _Finder, join: TileJoin) ->
     found = suspects.mapInArrow(finder.colliding_paragraphs, schema)
     paragraphs = materialize(found.withColumn("id", F.monotonically_increasing_id()))
     sets = paragraphs.select("id", F.size("tokens").cast("bigint").alias("size"), "tokens", "keys")
-    members = materialize(paragraphs.select("id", "doc", "start", "end").join(cluster_sets(sets, join), "id"))
+    components = SimilarSets(sets, join).components()
+    members = materialize(paragraphs.select("id", "doc", "start", "end").join(components, "id"))
     ranked = join_group_totals(members, ["component"], keeper=F.min("doc"))
     return ranked.where("doc > keeper").select("doc", "start", "end")
 

@@ -35,96 +35,117 @@ def exact_threshold(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def cluster_sets(
-    sets: DataFrame, join: TileJoin, with_keys: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """``id`` and ``component`` of every set, where ``component`` is the id of an arbitrary member.
-
-    ``sets`` is materialized and has a unique ``id``, a ``size``, and its sorted ``tokens``, from which
-    those that no other set has may be left out. It also has distinct ``keys``, unless ``with_keys``
-    adds them; that function sees equal sets only once, and may drop those that cannot have a link.
+class SimilarSets:
+    """The similarity join of a materialized table of sets, routed once and then asked for components or counts.
+
+    A set has a unique ``id``, a ``size``, and its sorted ``tokens``, from which those that no other set
+    has may be left out. It also has distinct ``keys``, unless ``with_keys`` adds them; that function
+    sees equal sets only once, and may drop those that cannot have a link.
     """
-    # Left-out tokens make a set unlike any other.
-    is_whole = F.size("tokens") == F.col("size")
-    digest = F.struct(F.xxhash64("tokens"), F.xxhash64("size", "tokens"), F.when(~is_whole, F.col("id")))
-    digested = sets.withColumn("digest", digest)
-    alike = [F.first(name).alias(name) for name in sets.columns if name != "id"]
-    distinct = materialize(digested.groupBy("digest").agg(F.min("id").alias("id"), *alike))
-    components = _components(with_keys(distinct) if with_keys else distinct, join)
-    labelled = _with_component(distinct.select("id", "digest"), components).drop("id")
-    return spread_join(digested.select("id", "digest"), labelled, ["digest"]).drop("digest")
-
-
-def _components(keyed: DataFrame, join: TileJoin) -> DataFrame:
-    """``node`` and ``component`` of the sets that have links."""
-    spark = keyed.sparkSession
-    extras = {"group": F.xxhash64("size", "keys"), "load": F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD))}
-    sets, load = materialize_measured(keyed.select("id", "size", "tokens", "keys").withColumns(extras), F.sum("load"))
-    block_load = min(max((load or 0) // shuffle_partitions(spark), _LEAST_BLOCK_LOAD), rows_per_task(spark) // 4 + 1)
-
-    routes, most_blocks = materialize_measured(_routes(sets, block_load), F.max("blocks"))
-    arrivals = spread_join(sets, routes, ["group"], "inner")
-    # Two independent deals overlap, so that the blocks of a dense cluster connect with each other.
-    dealt = arrivals.withColumn("deal", each_part(F.least("blocks", F.lit(2))))
-    tile = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("deal", "id"), "blocks")
-    edges = materialize(_tile_edges(dealt.withColumn("component", F.col("id")), tile, join))
-    components = components_of_edges(edges)
-    if (most_blocks or 1) == 1:
-        return components
-
-    crowded = materialize(_with_component(arrivals.where("blocks > 1").select("id", "venue", "load"), components))
-    bridges, count = materialize_counted(_edges_between_blocks(crowded, sets, block_load, join))
-    return components_of_edges(edges.unionByName(bridges)) if count else components
-
-
-def _routes(sets: DataFrame, block_load: int) -> DataFrame:
-    """Each ``venue`` of each ``group``, with its number of ``blocks``. Keys that only one set has lead nowhere."""
-    groups = sets.groupBy("group", "keys").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
-    # The more keys a group has the more typical it is, since it has fewer tokens of its own.
-    rank = F.shiftleft(-F.size("keys").cast("bigint"), 40) + F.pmod("group", 2**40)
-    postings = materialize(groups).select("group", "sets", "load", rank.alias("rank"), "keys")
-    postings = postings.withColumn("key", F.explode("keys")).drop("keys")
-    met = join_group_totals(postings, ["key"], venue=F.min("rank"), holders=F.sum("sets")).where("holders > 1")
-    routes = materialize(met.select("group", "venue", "sets", "load").distinct())
-    sized = join_group_totals(routes, ["venue"], all_sets=F.sum("sets"), all_load=F.sum("load"))
-    return sized.select("group", "venue", _blocks(F.col("all_sets"), F.col("all_load"), block_load).alias("blocks"))
-
-
-def _edges_between_blocks(crowded: DataFrame, sets: DataFrame, block_load: int, join: TileJoin) -> DataFrame:
-    """Join the sets outside a venue's largest component, its *core*, with each other and with the core."""
-    sizes = crowded.groupBy("venue", "component").agg(F.sum("load").alias("load"), F.count("*").alias("sets"))
-    venues = sizes.groupBy("venue").agg(
-        F.max(F.struct("load", "sets", "component")).alias("core"),
-        F.sum("load").alias("load"),
-        F.sum("sets").alias("sets"),
-    )
-    plans = venues.where("sets > core.sets").select(
-        "venue",
-        F.col("core.component").alias("core"),
-        _blocks(F.col("core.sets"), F.col("core.load"), block_load).alias("core_blocks"),
-        _blocks(F.expr("sets - core.sets"), F.expr("load - core.load"), block_load).alias("outer_blocks"),
-    )
-    in_core, outer_blocks = F.col("component") == F.col("core"), F.col("outer_blocks")
-    lot = F.xxhash64("id")
-    block = F.when(in_core, outer_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer_blocks))
-    partner_blocks = F.when(in_core, outer_blocks).otherwise(outer_blocks + F.col("core_blocks"))
-    dealt = spread_join(crowded.drop("load"), plans, ["venue"], "inner").join(sets, "id")
-    paired = dealt.withColumn("partner", each_part(partner_blocks))
-    tile = F.least(block, "partner") * (outer_blocks + F.col("core_blocks")) + F.greatest(block, "partner")
-    return _tile_edges(paired, tile, join)
-
-
-def _tile_edges(sets: DataFrame, number: Column, join: TileJoin) -> DataFrame:
-    """Join the sets of each tile. The tiles of a venue are numbered, and go to consecutive tasks."""
+
+    def __init__(self, sets: DataFrame, join: TileJoin, with_keys: Callable[[DataFrame], DataFrame] | None = None):
+        self._join = join
+        # Left-out tokens make a set unlike any other.
+        is_whole = F.size("tokens") == F.col("size")
+        digest = F.struct(F.xxhash64("tokens"), F.xxhash64("size", "tokens"), F.when(~is_whole, F.col("id")))
+        digested = sets.withColumn("digest", digest)
+        alike = [F.first(name).alias(name) for name in sets.columns if name != "id"]
+        merged = digested.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike)
+        self._members, self._distinct = digested.select("id", "digest"), materialize(merged)
+
+        keyed = (with_keys(self._distinct) if with_keys else self._distinct).select("id", "size", "tokens", "keys")
+        extras = {"group": F.xxhash64("size", "keys"), "load": F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD))}
+        self._sets, load = materialize_measured(keyed.withColumns(extras), F.sum("load"))
+        fair_load = max((load or 0) // shuffle_partitions(sets.sparkSession), _LEAST_BLOCK_LOAD)
+        self._block_load = min(fair_load, rows_per_task(sets.sparkSession) // 4 + 1)
+        self._routes, most_blocks = materialize_measured(self._find_routes(), F.max("blocks"))
+        self._is_crowded = (most_blocks or 1) > 1
+
+    def components(self) -> DataFrame:
+        """``id`` and ``component`` of every set, where ``component`` is the id of an arbitrary member."""
+        labelled = _with_component(self._distinct.select("id", "digest"), self._linked_components())
+        return spread_join(self._members, labelled.drop("id"), ["digest"]).drop("digest")
+
+    def link_counts(self) -> DataFrame:
+        """``id`` and ``links`` of every set, its copies included. This has to join all blocks of a venue in pairs."""
+        homes = self._meetings().groupBy("group", "venue").agg(F.collect_list("key").alias("home_keys"))
+        sets = self._sets.join(self._distinct.select("id", "copies"), "id")
+        arrivals = spread_join(sets, self._routes.join(homes, ["group", "venue"]), ["group"], "inner")
+        paired = arrivals.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        paired = paired.withColumn("partner", each_part(F.col("blocks")))
+        tiles = _in_tiles(paired, _pair_number(F.col("blocks")), "id", "copies", "block", "partner", "home_keys")
+        counts = tiles.mapInArrow(self._join.link_counts, "id bigint, links bigint").groupBy("id").sum("links")
+        counted = self._distinct.join(counts.toDF("id", "links"), "id", "left")
+        totals = counted.select("digest", (F.zeroifnull("links") + F.col("copies") - 1).alias("links"))
+        return spread_join(self._members, totals, ["digest"]).drop("digest")
+
+    def _meetings(self) -> DataFrame:
+        """Each ``key`` of each ``group`` with its ``venue``. Keys that only one set has lead nowhere."""
+        groups = self._sets.groupBy("group", "keys").agg(F.count("*").alias("sets"), F.sum("load").alias("load"))
+        # The more keys a group has the more typical it is, since it has fewer tokens of its own.
+        rank = F.shiftleft(-F.size("keys").cast("bigint"), 40) + F.pmod("group", 2**40)
+        postings = materialize(groups).withColumn("rank", rank).withColumn("key", F.explode("keys")).drop("keys")
+        return join_group_totals(postings, ["key"], venue=F.min("rank"), holders=F.sum("sets")).where("holders > 1")
+
+    def _find_routes(self) -> DataFrame:
+        """Each ``venue`` of each ``group``, with its number of ``blocks``."""
+        routes = materialize(self._meetings().select("group", "venue", "sets", "load").distinct())
+        sized = join_group_totals(routes, ["venue"], all_sets=F.sum("sets"), all_load=F.sum("load"))
+        return sized.select("group", "venue", self._blocks("all_sets", "all_load").alias("blocks"))
+
+    def _linked_components(self) -> DataFrame:
+        """``node`` and ``component`` of the distinct sets that have links."""
+        arrivals = spread_join(self._sets, self._routes, ["group"], "inner")
+        # Two independent deals overlap, so that the blocks of a dense cluster connect with each other.
+        dealt = arrivals.withColumn("deal", each_part(F.least("blocks", F.lit(2))))
+        tile = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("deal", "id"), "blocks")
+        edges = materialize(self._edges(dealt.withColumn("component", F.col("id")), tile))
+        components = components_of_edges(edges)
+        if not self._is_crowded:
+            return components
+        crowded = materialize(_with_component(arrivals.where("blocks > 1").select("id", "venue", "load"), components))
+        bridges, count = materialize_counted(self._edges_between_blocks(crowded))
+        return components_of_edges(edges.unionByName(bridges)) if count else components
+
+    def _edges_between_blocks(self, crowded: DataFrame) -> DataFrame:
+        """Join the sets outside a venue's largest component, its *core*, with each other and with the core."""
+        sizes = crowded.groupBy("venue", "component").agg(F.sum("load").alias("load"), F.count("*").alias("sets"))
+        venues = sizes.groupBy("venue").agg(
+            F.max(F.struct("load", "sets", "component")).alias("core"),
+            F.sum("load").alias("load"),
+            F.sum("sets").alias("sets"),
+        )
+        plans = venues.where("sets > core.sets").select(
+            "venue",
+            F.col("core.component").alias("core"),
+            self._blocks("core.sets", "core.load").alias("core_blocks"),
+            self._blocks("sets - core.sets", "load - core.load").alias("outer_blocks"),
+        )
+        in_core, outer_blocks = F.col("component") == F.col("core"), F.col("outer_blocks")
+        lot, blocks = F.xxhash64("id"), outer_blocks + F.col("core_blocks")
+        block = F.when(in_core, outer_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer_blocks))
+        dealt = spread_join(crowded.drop("load"), plans, ["venue"], "inner").join(self._sets, "id")
+        paired = dealt.withColumn("partner", each_part(F.when(in_core, outer_blocks).otherwise(blocks)))
+        return self._edges(paired.withColumn("block", block), _pair_number(blocks))
+
+    def _edges(self, sets: DataFrame, tile_number: Column) -> DataFrame:
+        return _in_tiles(sets, tile_number, "component").mapInArrow(self._join.edges, "a bigint, b bigint")
+
+    def _blocks(self, sets: str, load: str) -> Column:
+        return F.least(F.ceil(F.expr(load) / self._block_load), F.ceil(F.expr(sets) / 2)).cast("int")
+
+
+def _pair_number(blocks: Column) -> Column:
+    """One number for ``block`` and ``partner``, whichever is which."""
+    return F.least("block", "partner") * blocks + F.greatest("block", "partner")
+
+
+def _in_tiles(sets: DataFrame, number: Column, *columns: str) -> DataFrame:
+    """The sets sorted by ``tile``. The tiles of a venue are numbered, and go to consecutive tasks."""
     tasks = shuffle_partitions(sets.sparkSession)
     places = {"tile": F.xxhash64("venue", number), "task": F.pmod(F.hash("venue") + number, tasks).cast("int")}
-    tiled = sets.withColumns(places).select(*places, "component", "group", "size", "tokens", "keys")
-    placed = tiled.repartitionById(tasks, "task").sortWithinPartitions("tile")
-    return placed.mapInArrow(join.edges, "a bigint, b bigint")
-
-
-def _blocks(sets: Column, load: Column, block_load: int) -> Column:
-    return F.least(F.ceil(load / block_load), F.ceil(sets / 2)).cast("int")
+    tiled = sets.withColumns(places).select(*places, *columns, "group", "size", "tokens", "keys")
+    return tiled.repartitionById(tasks, "task").sortWithinPartitions("tile")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

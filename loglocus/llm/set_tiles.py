@@ -1,13 +1,14 @@
 """The Jaccard join inside one *tile*: a bounded number of sets that a task holds at once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from loglocus.llm.arrays import from_lists, owners, ranges, runs, sorted_groups
+from loglocus.llm.arrays import from_lists, is_among, owners, ranges, runs, sorted_groups
 
 
 @dataclass(frozen=True)
@@ -23,31 +24,49 @@ class TileJoin:
 
     def edges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For sets sorted by ``tile``, the fewest edges ``a``, ``b`` that merge their linked components."""
-        found = []
-        for tile in sorted_groups(batches, "tile"):
-            found.append(self._merges(tile))
-            if len(found) == 1000:
-                yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
-                found = []
-        if found:
-            yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
+        return _for_each_tile(batches, self._merges, ["a", "b"])
+
+    def link_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For sets sorted by ``tile``, each ``id`` with the ``links`` that are this tile's to count."""
+        return _for_each_tile(batches, self._link_counts, ["id", "links"])
 
     def _merges(self, tile: pa.RecordBatch) -> np.ndarray:
         """Verify the members of candidate groups, except for pairs that are connected already."""
         components, own = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        sizes, bits = tile["size"].to_numpy(), _bitsets(tile["tokens"])
-        root = np.arange(len(components))
+        linked_among, root = self._verifier(tile), np.arange(len(components))
         for members, partners in self._candidates(tile):
             for member in members:
                 apart = partners[root[own[partners]] != root[own[member]]]
                 if len(apart):
-                    overlap = np.bitwise_count(bits[apart] & bits[member]).sum(axis=1, dtype=np.int64)
                     is_absorbed = np.zeros(len(root), bool)
-                    is_absorbed[root[own[apart[self._suffices(overlap, sizes[apart] + sizes[member])]]]] = True
+                    is_absorbed[root[own[linked_among(member, apart)]]] = True
                     root[is_absorbed[root]] = root[own[member]]
         return np.vstack([components, components[root]])[:, components != components[root]]
 
-    def _candidates(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _link_counts(self, tile: pa.RecordBatch) -> np.ndarray:
+        """A pair is counted where its first common key is at home, in the tile of its own two blocks."""
+        blocks, partner_blocks, copies = (tile[name].to_numpy() for name in ("block", "partner", "copies"))
+        linked_among, links = self._verifier(tile), np.zeros(len(tile), np.int64)
+        for members, partners in self._candidates(tile, home_keys=from_lists(tile["home_keys"])[0]):
+            for member in members:
+                partners = partners[partners != member]
+                linked = linked_among(member, partners[blocks[partners] == partner_blocks[member]])
+                links[member] += copies[linked].sum()
+                links[linked] += copies[member]
+        return np.vstack([tile["id"].to_numpy(), links])[:, links > 0]
+
+    def _verifier(self, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+        sizes, bits = tile["size"].to_numpy(), _bitsets(tile["tokens"])
+
+        def linked_among(member: int, others: np.ndarray) -> np.ndarray:
+            overlap = np.bitwise_count(bits[others] & bits[member]).sum(axis=1, dtype=np.int64)
+            return others[self._suffices(overlap, sizes[others] + sizes[member])]
+
+        return linked_among
+
+    def _candidates(
+        self, tile: pa.RecordBatch, home_keys: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Filter pairs of groups, and yield each group's members with those of its partners up to itself."""
         _, leaders, group_of = np.unique(tile["group"].to_numpy(), return_index=True, return_inverse=True)
         keys, key_counts = from_lists(tile["keys"].take(leaders))
@@ -58,17 +77,29 @@ class TileJoin:
         by_key = np.argsort(keys, kind="stable")
         list_starts = np.searchsorted(keys[by_key], keys)
         met_counts = np.argsort(by_key) - list_starts + 1
+        is_home = None if home_keys is None else is_among(keys, home_keys)
         for group, own in enumerate(runs(groups)):
             met = by_key[ranges(list_starts[own], met_counts[own])]
             most = np.minimum(np.repeat(reach[own], met_counts[own]), reach[met])
             is_partner = np.zeros(len(leaders), bool)
             is_partner[groups[met][self._suffices(most, sizes[groups[met]] + sizes[group])]] = True
+            if is_home is not None:
+                partners, first_meetings = np.unique(groups[met], return_index=True)
+                is_partner[partners] &= is_home[met[first_meetings]]
             yield np.flatnonzero(group_of == group), np.flatnonzero(is_partner[group_of])
 
     def _suffices(self, overlap: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return overlap * self.threshold.denominator >= (summed_sizes - overlap) * self.threshold.numerator
 
 
+def _for_each_tile(
+    batches: Iterator[pa.RecordBatch], columns_of: Callable[[pa.RecordBatch], np.ndarray], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    # Most tiles are tiny, so the results of many are returned together.
+    for results in batched(map(columns_of, sorted_groups(batches, "tile")), 1000):
+        yield pa.record_batch(list(np.hstack(results)), names)
+
+
 def _bitsets(token_lists: pa.ListArray) -> np.ndarray:
     """A row of bits per set, with one bit for each token that several of the sets have."""
     tokens, counts = from_lists(token_lists)

@@ -1,5 +1,6 @@
 """The grouped prefix join against a comparison of all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -31,7 +32,8 @@ def all_pairs_classes(rows, width, threshold):
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)
     ]
-    return bag((doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_reachable(sets, links).items())
+    classes, degrees = smallest_reachable(sets, links), Counter(doc_id for link in links for doc_id in link)
+    return bag((doc_id, len(sets[doc_id]), classes[doc_id], degrees[doc_id]) for doc_id in sets)
 
 
 def clustered_texts(seed):
@@ -51,10 +53,10 @@ def clustered_texts(seed):
     ("width", "threshold", "scale"),
     [(4, 0.85, {}), (5, 0.8, {**LARGE_SCALE, ROWS_PER_TASK_SETTING: "6000"}), (2, 0.9, LARGE_SCALE)],
 )
-def test_classes_equal_those_of_all_pairs(spark, width, threshold, scale):
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, threshold, scale):
     rows = clustered_texts(seed=width)
     with settings(spark, scale):
-        found = rows_of(similarity_classes(documents(spark, rows), width, threshold))
+        found = rows_of(similarity_classes(documents(spark, rows), width, threshold, count_links=True))
     assert found == all_pairs_classes(rows, width, threshold)
 
 

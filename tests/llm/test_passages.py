@@ -69,7 +69,7 @@ def test_what_is_cut_and_what_is_left(spark):
         f"Él said: {passage.upper()} {aside}": f"Él said: {aside}",
         f"Title\n\n{reworded}\nEnd": "Title\n\nEnd",
         f"Intro {passage.replace(' ', chr(10), 9)}\nOutro": "Intro\nOutro",
-        f"  {passage.rpartition(' ')[0]} stops one word short\n": None,
+        f"  {passage.rpartition(' ')[0]} stops one word short {aside[::-1]}\n": None,
         f"{private}\n{private}": None,
         paragraph: "",
     }
