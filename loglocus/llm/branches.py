@@ -11,7 +11,11 @@ _ATTENUATION = 0.9
 _LEAST_WEIGHT = 0.05
 # A container beside the main branch belongs to the article if it weighs this share of it.
 _PEER_SHARE = 0.4
+# The factors by which a weight counts towards being the main branch.
 _CLAIMS = {FLOW: 0, HEADLINE: 0, PROSE: 2, ARTICLE: 2}
+_HEADLINE_CLAIM = 3
+_DECLARED_CLAIM = 20
+_NEARLY_ALL = 0.95
 # Equal labels mark sections of one article, unless they are as plain as these.
 _PLAIN_LABELS = ("div", "table", "tr", "td", "article")
 
@@ -34,7 +38,10 @@ class Branches:
             chars[node] += len(text)
             plain[node] += plain_chars
         importances = self._with_plain_parts(importances, plain)
-        self._in_article = self._inherited([kind == ARTICLE for kind in self._kinds])
+        # The innermost declared article around each node, or 0.
+        self._articles = [0] * len(self._nodes)
+        for node in self._nodes[1:]:
+            self._articles[node] = node if self._kinds[node] == ARTICLE else self._articles[self._parents[node]]
         self._is_furniture = self._furniture(plain)
         self._headlines = self._summed([kind == HEADLINE for kind in self._kinds], self._is_furniture)
         self._peaks = self._peak_importances(chars, plain, importances)
@@ -59,24 +66,28 @@ class Branches:
                 is_cut[node] = True
         is_kept = [not cut for cut in self._inherited(is_cut)]
         for node in towards_main:
-            is_kept[node] = self._in_article[node] or not self._in_article[main]
+            is_kept[node] = self._articles[node] > 0 or not self._articles[main]
         return is_kept
 
     def _main_branch(self) -> int:
-        """The weightiest container, within a declared article if one has text. Names and headlines add to a claim."""
+        """The weightiest container. A telling name, a headline and a declared article each add to its claim."""
         claims = [weight * _CLAIMS.get(kind, 1) for weight, kind in zip(self._weights, self._kinds, strict=True)]
         for node in {parent for parent, kind in zip(self._parents, self._kinds, strict=True) if kind == HEADLINE}:
-            claims[node] *= 3
-        return max(self._nodes, key=lambda node: (self._in_article[node] and claims[node] > 0, claims[node]))
+            claims[node] *= _HEADLINE_CLAIM
+        return max(self._nodes, key=lambda node: claims[node] * (_DECLARED_CLAIM if self._articles[node] else 1))
 
     def _continues(self, node: int, sibling: int, main: int) -> bool:
         """Whether a branch is part of the same article as its sibling, which leads to the main branch."""
-        if self._in_article[self._parents[node]] or self._headlines[node] and not self._headlines[sibling]:
+        if self._headlines[node] and not self._headlines[sibling]:
             return True
-        if self._in_article[main] and not self._in_article[node]:
-            return False
+        is_peer = self._weights[node] >= _PEER_SHARE * self._weights[main]
+        if article := self._articles[main]:
+            around = self._articles[self._parents[node]]
+            is_lead = around > 0 and self._kinds[node] < BOX
+            return around == article or is_lead or (self._kinds[node] == ARTICLE and is_peer)
         is_alike = self._labels[node] == self._labels[sibling] and self._labels[node] not in _PLAIN_LABELS
-        return is_alike or self._kinds[node] < BOX or self._weights[node] >= _PEER_SHARE * self._weights[main]
+        is_flow = self._kinds[node] < BOX and self._labels[node].partition(" ")[0] not in ("tr", "td")
+        return is_alike or is_peer or is_flow
 
     def _with_plain_parts(self, importances: Sequence[Importance], plain: list[int]) -> list[Importance]:
         """Unnamed lists, quotations and tables among paragraphs matter as much as these, even with recurring cells."""
@@ -89,17 +100,24 @@ class Branches:
         return importances
 
     def _furniture(self, plain: list[int]) -> list[bool]:
-        """Whether the markup gives a node no importance. A suspect name is overruled for a wrapper of the page."""
+        """Whether the markup gives a node no importance.
+
+        A suspect name is overruled for a wrapper of the page: one with most of its text and with its headline,
+        or one with nearly all of its text, most of that in a container that is not suspect.
+        """
         text = self._summed(plain)
         landmarks = self._summed([label.partition(" ")[0] in ("h1", "main") for label in self._labels])
-        return self._inherited(
-            [
-                kind == FURNITURE
-                or (kind == HEADER and not self._in_article[node])
-                or (kind == SUSPECT and not (landmarks[node] and 2 * text[node] > text[0]))
-                for node, kind in enumerate(self._kinds)
-            ]
-        )
+        bulky = [node for node in self._nodes if 2 * text[node] > text[0]]
+        wrappers = {node for node in bulky if landmarks[node]}
+        around_bulk = (self._parents[node] for node in bulky if node and BOX <= self._kinds[node] <= ARTICLE)
+        wrappers.update(node for node in around_bulk if text[node] >= _NEARLY_ALL * text[0])
+
+        def is_furniture(node: int, parent: int) -> bool:
+            if self._kinds[node] == HEADER:
+                return not (self._articles[node] or self._kinds[parent] == PROSE or parent and plain[parent])
+            return self._kinds[node] == FURNITURE or (self._kinds[node] == SUSPECT and node not in wrappers)
+
+        return self._inherited([is_furniture(node, parent) for node, parent in enumerate(self._parents)])
 
     def _peak_importances(self, chars: list[int], plain: list[int], importances: Sequence[Importance]) -> list[float]:
         """The greatest composite importance in each branch. Parts count by their length, and links as unimportant."""

@@ -4,7 +4,7 @@ Any string has an outline; unclosed and stray tags are repaired much as a browse
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -71,6 +71,7 @@ def outline_of(html: str) -> Outline:
         if text:
             reader.add_text(text)
     reader.end_block()
+    _mark_paragraph_boxes(reader.outline)
     return reader.outline
 
 
@@ -135,6 +136,7 @@ class _Reader:
         """One line break is white space; two in a row, or a rule, end the block."""
         if tag == "hr" or self._after_break:
             self.end_block()
+            self._mark_layout_table(self._open[-1][1])
         self.add_text(" ")
         self._after_break = True
 
@@ -148,16 +150,32 @@ class _Reader:
         parents, labels, kinds, styles = self.outline[:4]
         styles[parent].append(tag)
         if tag in ("p", "h1") or kind >= BOX:
-            # A table whose cells hold paragraphs or containers lays the page out.
-            cell = parent
-            while kinds[cell] == FLOW and labels[cell].partition(" ")[0] in _TABLE_PARTS:
-                kinds[cell], cell = BOX, parents[cell]
+            self._mark_layout_table(parent)
         if kind == FLOW and label in _PARAGRAPHS:
             return parent
         for column, value in zip((parents, labels, kinds, styles), (parent, label, kind, []), strict=True):
             column.append(value)
         return len(parents) - 1
 
+    def _mark_layout_table(self, cell: int) -> None:
+        """A table whose cells hold paragraphs or containers lays the page out, and is no part of running text."""
+        parents, labels, kinds = self.outline[:3]
+        while kinds[cell] == FLOW and labels[cell].partition(" ")[0] in _TABLE_PARTS:
+            kinds[cell], cell = BOX, parents[cell]
+
+
+def _mark_paragraph_boxes(outline: Outline) -> None:
+    """Sibling boxes serve as paragraphs if they are all alike and hold nothing but bare text."""
+    siblings = defaultdict(list)
+    for node, parent in enumerate(outline.parents):
+        if outline.kinds[node] == BOX and parent > 0:
+            siblings[parent].append(node)
+    for boxes in siblings.values():
+        are_alike = len(boxes) > 1 and len({outline.labels[box] for box in boxes}) == 1
+        if are_alike and not any(outline.styles[box] for box in boxes):
+            for box in boxes:
+                outline.kinds[box] = FLOW
+
 
 def _describe(tag: str, attributes: str) -> tuple[str, int | None]:
     """The label by which an element is recognised on other pages, and its kind, or None if readers do not see it."""

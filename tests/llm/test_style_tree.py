@@ -106,6 +106,24 @@ def test_blocks_of_awkward_markup(page, blocks):
     assert outline_of(page).texts == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='k'><div>Title</div><div>{0}</div><div>{1}</div></div><div>Imprint</div>",
+        "<table><tr><td>Offer</td><td><b>Title</b><br><br>{0}<br><br>{1}</td></tr><tr><td>Imprint</table>",
+        "<main><article><h1>Title</h1><p>{0}<p>{1}</article><div><h3>Responses</h3><p>{1}</div></main>",
+        "<div class='post'><header><h1>Title</h1></header><p>{0}<p>{1}</div><div><article>Teaser</article></div>",
+        "<div class='sidebar-left'><div><h2>Title</h2><p>{0}<p>{1}</div><div class='sidebar'>Offer</div></div>",
+    ],
+    ids=["boxes as paragraphs", "layout table", "beside the article", "teaser", "misleading wrapper"],
+)
+def test_the_article_of_a_lone_page(page):
+    outline = outline_of(page.format("Short.", LEGAL))
+    is_kept = Branches(outline, [Importance()] * len(outline.parents)).kept(0.5)
+    kept = [text for holder, text in zip(outline.holders, outline.texts, strict=True) if is_kept[holder]]
+    assert kept == ["Title", "Short.", LEGAL.strip()]
+
+
 SCRAPS = "<p> </p> <div class=ad> </div> <a> </a> <td> <tr> <li> <h1> <br> <svg> </svg> <b role=main> </b> x & < <!--"
 
 
