@@ -41,6 +41,7 @@ from loglocus.workspace import materialize, materialize_measured
 # Rough amounts of text per band or anchor, and per word. They only size shuffles.
 _BYTES_PER_KEY = 32
 _BYTES_PER_WORD = 6
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_passages(
@@ -190,8 +191,8 @@ def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
             merged = np.column_stack(merged_spans(*np.array(spans).T)).tolist()
             rests.append(_without(text, merged))
-            removed.append([{"start": start, "end": end} for start, end in merged])
-        yield pa.record_batch({"doc": batch["doc"], "rest": rests, "removed": removed})
+            removed.append([tuple(span) for span in merged])
+        yield pa.record_batch({"doc": batch["doc"], "rest": rests, "removed": pa.array(removed, _SPANS)})
 
 
 def _without(text: bytes, spans: list[list[int]]) -> bytes:
