@@ -6,6 +6,7 @@ bucket of the document. Each batch of texts settles its own repeats before the s
 key's bucket only the earliest, so a key that is in every document weighs one posting per batch.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
 
@@ -35,7 +36,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFr
     has too. ``is_earliest`` tells for each of these whether no smaller ``doc`` has it.
     ``expected_keys`` estimates the keys of all documents, and only sizes the buckets.
     """
-    buckets = _Buckets.at_least(max(shuffle_partitions(texts.sparkSession), expected_keys // _POSTINGS_PER_BUCKET))
+    buckets = _Buckets.of(expected_keys, shuffle_partitions(texts.sparkSession))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -106,11 +107,14 @@ class _Buckets(NamedTuple):
 
     groups: int
     width: int
+    tasks: int
 
     @classmethod
-    def at_least(cls, count: int) -> Self:
-        width = -(-count // _MOST_TARGETS)
-        return cls(-(-count // width), width)
+    def of(cls, postings: int, least_tasks: int) -> Self:
+        count = max(postings // _POSTINGS_PER_BUCKET, least_tasks)
+        width = math.ceil(count / _MOST_TARGETS)
+        groups = math.ceil(count / width)
+        return cls(groups, width, max(groups, least_tasks))
 
     def send(self, postings: _Postings, address: Callable[[_Postings], np.ndarray]) -> pa.RecordBatch:
         """Pack postings for one bucket in each of their groups. Senders choose different ones, by their content."""
@@ -124,10 +128,9 @@ class _Buckets(NamedTuple):
             postings = _Postings.unpacked(bucket)
             return pa.table(postings.packed(self._bucket_of(address(postings))))
 
-        tasks = max(self.groups, shuffle_partitions(packed.sparkSession))
         if self.width > 1:
-            packed = packed.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(forward, _PACKED)
-        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+            packed = packed.repartitionById(self.tasks, "bucket").groupBy("bucket").applyInArrow(forward, _PACKED)
+        return packed.repartitionById(self.tasks, "bucket").groupBy("bucket")
 
     def _bucket_of(self, addresses: np.ndarray) -> np.ndarray:
         return scramble(addresses) % (self.groups * self.width)
