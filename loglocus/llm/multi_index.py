@@ -59,7 +59,7 @@ class Codebooks:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def probe(self, query: np.ndarray, cell_sizes: list[int], entries: float) -> list[int]:
+    def probe(self, query: np.ndarray, cell_sizes: list[int], entries: int) -> list[int]:
         """The nearest cells that together hold ``entries`` entries, without the empty ones."""
         cells = []
         for cell in self.traverse(query):

@@ -10,6 +10,7 @@ commonest among the entries. An id that is repeated counts once, with its least
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from loglocus.errors import InputError
 from loglocus.limits import rows_per_task, shuffle_partitions
 from loglocus.llm.arrays import changes, from_lists, offsets, owners, ranges, runs, scramble, to_lists
 from loglocus.llm.multi_index import Codebooks, rerank
-from loglocus.operators.skew import each_part, first_in_group, spread_join
+from loglocus.operators.skew import each_part, first_in_group, lookup_join
 from loglocus.workspace import materialize
 
 _ENTRIES_PER_CELL = 32
@@ -82,12 +83,15 @@ class NeighbourIndex:
         asked = self._asked(queries, k)
         budget = max(probed_entries or self.calibrate(queries, k), k + 1)
         route = partial(_route, self.codebooks, self.cell_sizes, self.shard_entries, budget)
-        schema = "vec_id bigint, embedding array<double>, shard bigint, cells array<int>"
-        visits = materialize(asked.repartition(self._tasks, "vec_id").mapInArrow(route, schema))
+        schema = f"vec_id bigint, embedding {dict(asked.dtypes)['embedding']}, shard bigint, cells array<int>"
+        # Walking costs far more than a query weighs, so the tasks must not be sized by bytes.
+        spread = asked.repartition(shuffle_partitions(asked.sparkSession), F.xxhash64("vec_id"))
+        visits = materialize(spread.mapInArrow(route, schema))
         # A popular shard is copied, and each copy serves some of its visitors.
         copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("copies"))
-        dealt = spread_join(visits, copies, ["shard"]).withColumn("copy", F.pmod(F.xxhash64("vec_id"), "copies"))
-        entries = self.entries.join(copies, "shard").withColumn("copy", each_part(F.col("copies")))
+        visits, entries = (lookup_join(rows, copies, ["shard"], F.lit(32), "inner") for rows in (visits, self.entries))
+        dealt = visits.withColumn("copy", F.pmod(F.xxhash64("vec_id"), "copies"))
+        entries = entries.withColumn("copy", each_part(F.col("copies")))
 
         def rerank_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
             return _rerank_shard(visitors, shard, k)
@@ -104,11 +108,12 @@ class NeighbourIndex:
         askers, cells, sizes = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), self.cell_sizes.tolist()
         depths = []
         for query_id, query in zip(*_ids_and_vectors(trial_queries), strict=True):
-            walk = self.codebooks.probe(query, sizes, math.inf)
-            entries_before = np.zeros(len(sizes), np.int64)
-            entries_before[walk] = offsets(self.cell_sizes[walk])[:-1]
-            depths.append(entries_before[cells[askers == query_id]])
-        return int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
+            missing, walk, entries_before = Counter(cells[askers == query_id]), self.codebooks.traverse(query), 0
+            while missing:
+                cell = next(walk)
+                depths += [entries_before] * missing.pop(cell, 0)
+                entries_before += sizes[cell]
+        return int(np.quantile(depths, recall, method="higher")) + 1
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int, trials: int = 1024) -> float:
         """The share of the true ``k`` nearest that ``found`` holds, for an independent draw of ``trials`` queries."""
@@ -117,10 +122,6 @@ class NeighbourIndex:
         hits, total = checked.agg(F.count("rank"), F.count("*")).first()
         return hits / total if total else 1.0
 
-    @property
-    def _tasks(self) -> int:
-        return shuffle_partitions(self.entries.sparkSession)
-
     def _asked(self, queries: DataFrame, k: int) -> DataFrame:
         if k < 1:
             raise InputError("at least one neighbour must be asked for")
@@ -143,7 +144,9 @@ class NeighbourIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    # Single-precision vectors travel as they are, and are widened inside the tasks.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -185,7 +188,7 @@ def _rerank_shard(visitors: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def _ids_and_vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.asarray(rows["vec_id"]), from_lists(rows["embedding"])[0].reshape(len(rows), -1)
+    return np.asarray(rows["vec_id"]), from_lists(rows["embedding"])[0].astype(float).reshape(len(rows), -1)
 
 
 def _scored(
