@@ -6,14 +6,28 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Arrays per word or byte are many times larger than their text, so a task takes this much text at a time.
 BATCH_BYTES = 4 * 2**20
 _LEAST_ROW_BYTES = 1024
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python ``BATCH_BYTES`` at a time, unless the session has chosen a size itself.
+
+    Its default of 64 MB is held several times over outside the heap. The setting has to stay, since results are lazy.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``limit`` bytes of a column without nulls."""
+    # A worker is reused, and its allocators would otherwise sit on the memory of earlier, different tasks.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch[column]).to_numpy(), _LEAST_ROW_BYTES)
         for rows in slices_within(sizes, limit):

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.llm.arrays import from_binary, offsets, ranges, small_batches, to_binary, to_lists
+from loglocus.llm.arrays import from_binary, limit_arrow_batches, offsets, ranges, small_batches, to_binary, to_lists
 from loglocus.llm.corpus import utf8
 from loglocus.llm.tokenizing import TOKEN, Encoder
 from loglocus.workspace import write_table
 
+# Text is tokenized in small batches, which leaves room for the words that the encoder remembers.
+_TEXT_BYTES = 2 * 2**20
+
 
 def pack_pieces(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """A boundary record for each *piece*, the part of a document that lies in one sequence.
@@ -33,6 +36,7 @@ def pack_pieces(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: in
     """
     if length < 1:
         raise InputError("a sequence must hold at least one token")
+    limit_arrow_batches(docs.sparkSession)
     tokenized = write_table(_tokenized(docs, vocabulary, end_id))
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
     # This window and broadcast hold one row per partition.
@@ -90,7 +94,7 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["vocabulary"])
         part, tokens_before = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _TEXT_BYTES):
             ids, counts = shared.value["encoder"].encode(batch["text"].to_pylist())
             bounds = tokens_before + offsets(counts + 1)
             tokens_before = bounds[-1]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.limits import rows_per_task
-from loglocus.llm.arrays import small_batches, to_binary, to_lists
+from loglocus.llm.arrays import BATCH_BYTES, limit_arrow_batches, small_batches, to_binary, to_lists
 from loglocus.llm.corpus import utf8
 from loglocus.llm.phrase_matching import DIRECTORY, MATCHES, POSITION, match_segment
 from loglocus.llm.words import NOT_ALPHANUMERIC, Words
@@ -26,8 +26,6 @@ from loglocus.operators.skew import each_part, lookup_join, spread_join
 from loglocus.sources.files import escape_glob
 from loglocus.workspace import materialize, materialize_measured, write_table
 
-SEGMENT_BYTES = 8 * 2**20
-
 _SCHEMA = (
     "segment bigint, term binary, count bigint, positions binary, docs array<struct<doc_id: bigint, n_words: bigint>>"
 )
@@ -47,7 +45,7 @@ class PhraseIndex:
         self._postings = postings
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> Self:
+    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = BATCH_BYTES) -> Self:
         """Index every row without a shuffle, into the new folder ``path`` or else a scratch folder."""
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +53,7 @@ class PhraseIndex:
             for segment, batch in enumerate(small_batches(batches, "text", segment_bytes), first):
                 yield _segment(segment, batch)
 
+        limit_arrow_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
         return cls(write_table(texts.mapInArrow(invert, _SCHEMA), path))
 

@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.llm.arrays import changes, from_binary, offsets, owners, scramble, small_batches, to_binary
+from loglocus.llm.arrays import (
+    changes,
+    from_binary,
+    limit_arrow_batches,
+    offsets,
+    owners,
+    scramble,
+    small_batches,
+    to_binary,
+)
 from loglocus.llm.corpus import utf8
 from loglocus.llm.words import Words, hash_strings
 
@@ -124,6 +133,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 
 def _scorer(docs: DataFrame, model: QualityModel) -> Callable[[Column], Column]:
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
     @F.arrow_udf("double")

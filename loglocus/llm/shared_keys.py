@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from loglocus.limits import shuffle_partitions
-from loglocus.llm.arrays import changes, from_binary, scramble, small_batches, to_binary, to_lists
+from loglocus.llm.arrays import changes, from_binary, limit_arrow_batches, scramble, small_batches, to_binary, to_lists
 
 # From some texts to two arrays: the position of a text among them, and one of its keys. Pairs may repeat.
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -36,6 +36,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFr
     has too. ``is_earliest`` tells for each of these whether no smaller ``doc`` has it.
     ``expected_keys`` estimates the keys of all documents, and only sizes the buckets.
     """
+    limit_arrow_batches(texts.sparkSession)
     buckets = _Buckets.of(expected_keys, shuffle_partitions(texts.sparkSession))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
