@@ -4,143 +4,178 @@ This follows the HeLI method (Jauhiainen, Linden and Jauhiainen, "HeLI, a word-b
 language identification"). A word that any language knows is scored by its log frequency in each. Any other
 word gets the mean over its known n-grams, of the greatest length at which one is known.
 Words are runs of letters and combining marks, in lower case.
+
+The model is a table of every word and n-gram that was seen. Its most frequent words are broadcast, and
+settle most of a text where it lies. All other words are scored through joins, once per distinct word.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.llm.arrays import BATCH_BYTES, owners, ranges, small_batches
-from loglocus.llm.words import Words, hash_strings
-from loglocus.workspace import materialize
+from loglocus.llm.arrays import BATCH_BYTES, limit_arrow_batches, owners, ranges, small_batches, to_lists
+from loglocus.llm.corpus import Corpus
+from loglocus.llm.words import Words
+from loglocus.operators.skew import lookup_join, spread_join
+from loglocus.workspace import materialize, materialize_counted, write_table
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2000
 
-# The log frequency that stands for a feature which a language lacks.
-_UNSEEN = math.log(1e-7)
+# The frequency that stands for a feature which a language lacks, unless the corpus has features nearly as rare.
+_UNSEEN = 1e-7
 # The *order* of an n-gram is its length, and this is the order of whole words.
 _WORDS = 0
+# Gains are multiples of this, so that their sums are exact in whatever order they are added.
+_GAIN_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each order, three arrays: sorted feature hashes, a language for each, and its gain over an unseen feature."""
+    """A stored table of ``features``: each ``order`` and hashed ``feature``, with its ``count`` and its ``gains``.
 
-    languages: list[str]
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-    def predict(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text of space-separated words, and its probability."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        words = Words(texts)
-        text = owners(words.counts)
-        totals = np.array([np.bincount(text, gains[words.codes], len(texts)) for gains in self._word_gains(words)])
-        probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        names = np.where(words.counts > 0, np.array(self.languages)[totals.argmax(axis=0)], UNDETERMINED)
-        return names, np.where(words.counts > 0, probability, 0.0)
-
-    def _word_gains(self, words: Words) -> np.ndarray:
-        """A row per language with the gain of each distinct word."""
-        gains, is_known = self._mean_gains(_WORDS, words.vocabulary_hashes, np.ones(len(words.vocabulary), np.int64))
-        unseen = np.flatnonzero(~is_known)
-        for order in range(len(self.tables) - 1, _WORDS, -1):
-            padded = [f" {word.decode()} " for word in words.vocabulary.take(unseen).to_pylist()]
-            grams = (word[first : first + order].encode() for word in padded for first in range(len(word) - order + 1))
-            counts = np.array([max(len(word) - order + 1, 0) for word in padded], np.int64)
-            gains[:, unseen], is_known = self._mean_gains(order, hash_strings(grams), counts)
-            unseen = unseen[~is_known]
-        return gains
-
-    def _mean_gains(self, order: int, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For words with ``counts`` features each: the mean gains of the known ones, and whether there are any."""
-        features, languages, gains = self.tables[order]
-        distinct, feature_of = np.unique(hashes, return_inverse=True)
-        first, end = (np.searchsorted(features, distinct, side)[feature_of] for side in ("left", "right"))
-        entries, word = ranges(first, end - first), owners(counts)
-        cells = languages[entries] * len(counts) + np.repeat(word, end - first)
-        sums = np.bincount(cells, gains[entries], len(self.languages) * len(counts))
-        known = np.bincount(word[end > first], minlength=len(counts))
-        return sums.reshape(len(self.languages), len(counts)) / np.maximum(known, 1), known > 0
-
-
-def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_features: int = 1_000_000) -> LanguageModel:
-    """Count the words and n-grams of every row that has a ``text`` and a ``lang``; repeated rows count again.
-
-    The model keeps at most ``max_features`` of 24 bytes each, an equal share for each language and order:
-    the most frequent, short of any that tie across the limit. Rarer words are scored by their n-grams.
+    There is a gain for each of the ``languages``: the feature's log frequency there, less that of an unseen one.
     """
-    counts = materialize(_feature_counts(docs, longest_gram))
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(max_features + 1))
-    quota = max_features // max(len(languages) * (longest_gram + 1), 1)
-    if not quota:
-        raise InputError(f"{max_features} features are too few for so many languages")
 
-    # Distinct frequencies number at most about the root of a corpus's size, so this window stays small.
-    spectrum = counts.groupBy("lang", "order", "count").agg(F.count("*").alias("features"))
-    in_table = Window.partitionBy("lang", "order")
-    ranked = spectrum.withColumns(
-        {
-            "as_frequent": F.sum("features").over(in_table.orderBy(F.desc("count"))),
-            "total": F.sum(F.col("count") * F.col("features")).over(in_table),
-        }
-    )
-    fitting = ranked.where(F.col("as_frequent") <= quota)
-    cuts = fitting.groupBy("lang", "order", "total").agg(F.min("count").alias("cut"))
-    # This broadcast has one row per language and order.
-    kept = counts.join(F.broadcast(cuts), ["lang", "order"]).where("count >= cut")
-    gain = F.greatest(F.log(F.col("count") / F.col("total")) - _UNSEEN, F.lit(0.0))
-    entries = kept.select("order", "feature", "lang", gain.alias("gain")).toArrow().sort_by("feature")
+    languages: list[str]
+    longest_gram: int
+    features: DataFrame
+
+    def of_order(self, order: int) -> DataFrame:
+        """The rows of whole words, or of the n-grams of one length."""
+        return self.features.where(F.col("order") == order).drop("order")
 
-    def table(order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = entries.filter(pc.field("order") == order)
-        numbers = pc.index_in(own["lang"], pa.array(languages, pa.string())).cast(pa.int64())
-        return own["feature"].to_numpy(), numbers.to_numpy(), own["gain"].to_numpy()
+    def combined_gains(self, aggregate: Callable[[Column], Column]) -> Column:
+        """The column ``gains`` aggregated language by language."""
+        return _gains([aggregate(F.col("gains")[number]) for number in range(len(self.languages))])
 
-    return LanguageModel(languages, [table(order) for order in range(longest_gram + 1)])
 
+def fit_language_model(docs: DataFrame, longest_gram: int = 4) -> LanguageModel:
+    """Count and keep all words and n-grams of every row that has a ``text`` and a ``lang``.
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    Repeated rows count again. More than ``MAX_LANGUAGES`` values of ``lang`` are an error.
+    """
+    counts = write_table(_feature_counts(docs, longest_gram))
+    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise InputError(f"the column lang has more than {MAX_LANGUAGES} values")
+    # This window and broadcast have one row per language and order.
+    totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
+    unseen = F.least(F.lit(_UNSEEN), 0.1 / F.max("total").over(Window.partitionBy("order")))
+    rated = counts.join(F.broadcast(totals.withColumn("unseen", unseen)), ["lang", "order"])
+    gain = F.log(F.col("count") / F.col("total") / F.col("unseen"))
+    gains = _gains([F.sum(F.when(F.col("lang") == lang, gain).otherwise(0.0)) for lang in languages])
+    features = rated.groupBy("order", "feature").agg(F.sum("count").alias("count"), gains)
+    return LanguageModel(languages, longest_gram, write_table(features))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_gains: int = 1_000_000) -> DataFrame:
     """Add or replace ``lang_pred`` and its probability ``score``, which depend only on the row's whole ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
-    Languages that tie yield to the first by name.
+    Languages that tie yield to the first by name. Rows that repeat or lack a ``doc_id`` are kept.
+    At most ``broadcast_gains`` of 20 bytes each go to every executor; that changes the cost, never the result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    # A batch holds a score per language and distinct word.
-    batch_bytes = BATCH_BYTES * 16 // max(len(model.languages), 16)
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    corpus = Corpus.of(docs)
+    texts = corpus.rows.select("doc", _spaced_words("row.text").cast("binary").alias("text"))
+    begun = write_table(_score_frequent_words(texts, model, broadcast_gains))
+    rest = begun.select("doc", F.explode("rest").alias("letters")).withColumn("word", F.xxhash64("letters"))
+    others = spread_join(rest.drop("letters"), _backed_off(rest.drop("doc").distinct(), model), ["word"], "inner")
+    totals = begun.drop("rest").unionByName(others.drop("word")).groupBy("doc").agg(model.combined_gains(F.sum))
+
+    likeliest = F.element_at(F.lit(model.languages), F.array_position("gains", F.col("best")).cast("int"))
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp(gain - F.col("best")))
+    verdicts = totals.withColumn("best", F.array_max("gains")).select("doc", likeliest, 1 / odds)
+    judged = lookup_join(corpus.rows, verdicts.toDF("doc", "lang_pred", "score"), ["doc"], F.length("lang_pred") + 48)
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("lang_pred", "score")]
+    language = F.coalesce("lang_pred", F.lit(UNDETERMINED))
+    return judged.select(*kept, language.alias("lang_pred"), F.zeroifnull("score").alias("score"))
+
+
+def _score_frequent_words(texts: DataFrame, model: LanguageModel, broadcast_gains: int) -> DataFrame:
+    """For each ``doc`` that has words: the summed ``gains`` of the broadcast ones, and a list of the ``rest``."""
+    limit_arrow_batches(texts.sparkSession)
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_words(model, broadcast_gains))
+    width = len(model.languages)
+    # A batch holds a gain per language and distinct word.
+    batch_bytes = BATCH_BYTES * 16 // max(width, 16)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, languages, gains = shared.value
+        for batch in small_batches(batches, "text", batch_bytes):
+            words = Words(batch["text"].to_pylist())
+            first, end = (np.searchsorted(features, words.vocabulary_hashes, side) for side in ("left", "right"))
+            entries, by_language = ranges(first, end - first), np.zeros((width, len(first)))
+            by_language[languages[entries], owners(end - first)] = gains[entries]
+            text, is_rest = owners(words.counts), (first == end)[words.codes]
+            totals = np.array([np.bincount(text, own[words.codes], len(batch)) for own in by_language], np.float64)
+            rest = words.vocabulary.take(words.codes[is_rest]).cast(pa.string())
+            scored = {
+                "doc": batch["doc"],
+                "gains": to_lists(totals.T.ravel(), np.full(len(batch), width)),
+                "rest": to_lists(rest, np.bincount(text[is_rest], minlength=len(batch))),
+            }
+            yield pa.record_batch(scored).filter(words.counts > 0)
+
+    return texts.mapInArrow(score, "doc bigint, gains array<double>, rest array<string>")
+
+
+def _frequent_words(model: LanguageModel, limit: int) -> list[np.ndarray]:
+    """Sorted word hashes, a language for each and its gain, for as many frequent words as fit whole in ``limit``."""
+    words = model.of_order(_WORDS)
+    entries = words.select("count", "feature", F.posexplode("gains").alias("language", "gain")).where("gain > 0")
+    # Distinct frequencies number at most about the root of a corpus's size, so this window stays small.
+    spectrum = entries.groupBy("count").agg(F.count("*").alias("entries"))
+    ranked = spectrum.withColumn("as_frequent", F.sum("entries").over(Window.orderBy(F.desc("count"))))
+    [too_rare] = ranked.where(F.col("as_frequent") > limit).agg(F.max("count")).first()
+    frequent = entries.where(F.col("count") > (too_rare or 0)).drop("count").toArrow().sort_by("feature")
+    return [column.to_numpy() for column in frequent.columns]
+
 
-    @F.arrow_udf("lang_pred string, score double")
-    def language(texts: pa.Array) -> pa.Array:
-        local = LanguageModel(**shared.value)
-        parts = small_batches([pa.record_batch({"text": texts})], "text", batch_bytes)
-        columns = zip(*(local.predict(part["text"].to_pylist()) for part in parts), strict=True)
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(one)) for one in columns], ["lang_pred", "score"])
+def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each distinct ``word``, from the first order at which its ``letters`` have a known feature."""
+    found, unscored = [], materialize(words)
+    for order in (_WORDS, *range(model.longest_gram, _WORDS, -1)):
+        features = unscored.select("word", F.explode(_features(order)).alias("feature"))
+        hashed = features.withColumn("feature", F.xxhash64("feature"))
+        known = spread_join(hashed, model.of_order(order).drop("count"), ["feature"], "inner")
+        found.append(materialize(known.groupBy("word").agg(model.combined_gains(F.avg))))
+        unscored, count = materialize_counted(unscored.join(found[-1], "word", "left_anti"))
+        if not count:
+            break
+    return reduce(DataFrame.unionByName, found)
 
-    verdict = language(_spaced_words().cast("binary"))
-    return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
+def _gains(values: list[Column]) -> Column:
+    return F.array(*(F.rint(value / _GAIN_STEP) * _GAIN_STEP for value in values)).cast("array<double>").alias("gains")
 
-def _spaced_words() -> Column:
-    text = F.make_valid_utf8("text")
+
+def _spaced_words(column: str) -> Column:
+    text = F.make_valid_utf8(column)
     return F.when(text.rlike(r"\p{L}"), F.lower(F.regexp_replace(text, r"[^\p{L} \p{M}]+", " "))).otherwise("")
 
 
+def _features(order: int) -> Column:
+    """The features of one order in the word ``letters``. N-grams include the space before and after it."""
+    if order == _WORDS:
+        return F.array("letters")
+    return F.regexp_extract_all(F.concat(F.lit(" "), "letters", F.lit(" ")), F.lit(f"(?=(.{{{order}}}))."))
+
+
 def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
     """``lang``, ``order``, hashed ``feature`` and ``count``. Only distinct words are cut into n-grams."""
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), _spaced_words().alias("words"))
-    words = labelled.select("lang", F.explode(F.split("words", " ")).alias("word")).where("word != ''")
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}})).")) for order in range(1, longest_gram + 1))
-    by_order = F.posexplode(F.array(F.array("word"), *grams)).alias("order", "features")
-    features = words.groupBy("lang", "word").count().select("lang", "count", by_order)
+    each_word = F.explode(F.split(_spaced_words("text"), " ")).alias("letters")
+    words = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), each_word).where("letters != ''")
+    by_order = F.posexplode(F.array(*map(_features, range(longest_gram + 1)))).alias("order", "features")
+    features = words.groupBy("lang", "letters").count().select("lang", "count", by_order)
     return (
         features.withColumn("feature", F.explode("features"))
         .where("feature != ' '")

@@ -8,7 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from loglocus.llm import queries
+from loglocus.errors import InputError
+from loglocus.llm import language, queries
 from loglocus.llm.language import fit_language_model, identify_languages
 from tests.llm.support import ODD_DOCS, documents, table_rows, with_clashing_columns
 from tests.support import bag, frame
@@ -52,12 +53,13 @@ def model(spark):
     return fit_language_model(frame(spark, LABELLED, [*TRAINING, (None, "dd"), ("12 34", "ee"), ("zzz", None)]))
 
 
-def test_verdicts_equal_a_plain_backoff(spark, model):
+@pytest.mark.parametrize("broadcast_gains", [0, 30, 10**6])
+def test_verdicts_equal_a_plain_backoff(spark, model, broadcast_gains):
     random = Random(9)
     texts = [made_up_words(random, lang, random.randint(1, 3)) for lang in SYLLABLES for _ in range(30)]
     texts += [["xüx"], ["xrix", "qq"], ["qq"]]
     rows = [(number, "—".join(words).upper() + "1!") for number, words in enumerate(texts)]
-    found = identify_languages(documents(spark, rows), model).orderBy("doc_id").collect()
+    found = identify_languages(documents(spark, rows), model, broadcast_gains).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.score) for row in found] == [plain_verdict(words) for words in texts]
 
 
@@ -70,14 +72,34 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
         assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letters else row.lang_pred == "und"
 
 
-def test_a_small_model_keeps_its_bound_and_an_empty_one_knows_nothing(spark):
-    training = frame(spark, LABELLED, TRAINING)
-    small = fit_language_model(training, max_features=150)
-    assert sum(len(hashes) for hashes, _, _ in small.tables) <= 150
-    assert identify_languages(training, small).where("lang != lang_pred").isEmpty()
-    blind = identify_languages(training, fit_language_model(training.limit(0)))
+def test_a_small_broadcast_keeps_its_bound_and_changes_no_verdict(spark, model, large_scale, monkeypatch):
+    texts = [text for text, _ in TRAINING] + [f"{word} xrix" for text, _ in TRAINING for word in text.split()]
+    docs = documents(spark, list(enumerate(texts)))
+    whole = identify_languages(docs, model).orderBy("doc_id").collect()
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.extend(value) or broadcast(value))
+    assert identify_languages(docs, model, broadcast_gains=30).orderBy("doc_id").collect() == whole
+    assert 0 < max(map(len, sent)) <= 30
+    assert [row.lang_pred for row in whole[: len(TRAINING)]] == [lang for _, lang in TRAINING]
+
+
+def test_a_word_seen_once_counts_however_large_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language, "_UNSEEN", 0.01)
+    lopsided = fit_language_model(frame(spark, LABELLED, [("kari " * 999, "aa"), ("sch " * 999 + "karika", "bb")]))
+    found = identify_languages(documents(spark, [(1, "karika"), (2, "karikari")]), lopsided, broadcast_gains=2)
+    assert [row.lang_pred for row in found.orderBy("doc_id").collect()] == ["bb", "aa"]
+
+
+def test_an_empty_model_knows_nothing_and_an_empty_table_stays_empty(spark, model):
+    blind = identify_languages(documents(spark, ODD_DOCS), fit_language_model(frame(spark, LABELLED, [])))
     assert {(row.lang_pred, row.score) for row in blind.collect()} == {("und", 0)}
-    assert identify_languages(training.limit(0), small).isEmpty()
+    assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(InputError, match="more than 2"):
+        fit_language_model(frame(spark, LABELLED, TRAINING))
 
 
 def test_the_query_predicts_held_out_languages(spark, sample_tables):
