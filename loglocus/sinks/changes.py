@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loglocus.errors import InputError
-from loglocus.sinks.versioned import VersionedFolder
+from loglocus.sinks.versioned import Version, VersionedFolder
 from loglocus.sources.files import escape_glob
 
 
@@ -15,7 +15,8 @@ class ChangeTable:
     ``merge`` reduces the changes of several batches to one row per key, for instance by adding up
     counts; it must accept its own output. Every 8th batch is stored merged with the 7 before it,
     every 64th with the 63 before it, and so on. So both the folders that a reader opens and the
-    times that a row is rewritten grow only with the logarithm of the stream's age.
+    times that a row is rewritten grow only with the logarithm of the stream's age. A running stream
+    remembers what it stored, and lists the folder only when it starts or is offered a batch again.
     """
 
     MERGE_FACTOR = 8
@@ -26,31 +27,35 @@ class ChangeTable:
         self._store = VersionedFolder(spark, path)
         self._schema = schema
         self._merge = merge
+        self._remembered: list[Version] = []
 
     def is_replay(self, batch_id: int) -> bool:
         """Whether this is the batch that was stored last, which Spark may offer again after a stop."""
-        return self._store.newest_number() == batch_id + 1
+        return _batches_held(self._versions_met_by(batch_id)) == batch_id + 1
 
     def add(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's changes, which hold one row per key. A replayed batch is ignored."""
-        number, stored = batch_id + 1, self._store.newest_number()
+        live = self._versions_met_by(batch_id)
+        number, stored = batch_id + 1, _batches_held(live)
         if number == stored:
             return
         if number != stored + 1:
             raise InputError(f"{self._path} holds {stored} batches, but the stream's checkpoint is at batch {number}")
-        absorbed = [live for live in self._live_versions(stored) if live > number - self._batches_in(number)]
+        absorbed = [version for version in live if version.number > number - self._batches_in(number)]
         if absorbed:
             changes = self._merge(changes.unionByName(self._rows_of(absorbed)))
-        self._store.commit({"rows": changes}, number=number)
+        # If the commit fails, only the folder can tell whether it took effect.
+        self._remembered = []
+        self._remembered = [self._store.commit({"rows": changes}, number=number), *live[len(absorbed) :]]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions(self._store.newest_number())
+        versions = self._live_versions()
         rows = self._rows_of(versions)
         return self._merge(rows) if len(versions) > 1 else rows
 
-    def _rows_of(self, versions: Sequence[int]) -> DataFrame:
-        folders = (f"{self._store.version(number).folder}/rows" for number in versions)
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        folders = (f"{version.folder}/rows" for version in versions)
         return self._spark.read.schema(self._schema).parquet(*map(escape_glob, folders))
 
     def _batches_in(self, version: int) -> int:
@@ -59,10 +64,20 @@ class ChangeTable:
             batches *= self.MERGE_FACTOR
         return batches
 
-    def _live_versions(self, batches: int) -> list[int]:
-        """The versions that together hold the first ``batches`` batches."""
-        versions = []
+    def _versions_met_by(self, batch_id: int) -> list[Version]:
+        is_next = self._remembered and _batches_held(self._remembered) == batch_id
+        return self._remembered if is_next else self._live_versions()
+
+    def _live_versions(self) -> list[Version]:
+        """The versions that together hold all stored batches, newest first."""
+        versions, batches = [], self._store.newest_number()
         while batches:
-            versions.append(batches)
+            if not (version := self._store.version(batches)):
+                raise InputError(f"{self._path} lacks version {batches}, whose rows no later version holds")
+            versions.append(version)
             batches -= self._batches_in(batches)
         return versions
+
+
+def _batches_held(versions: Sequence[Version]) -> int:
+    return versions[0].number if versions else 0

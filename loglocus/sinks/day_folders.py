@@ -65,15 +65,15 @@ class DayFolders:
         with default_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             writer.parquet(staging, mode="append")
         self._files.make_folder(self._path)
-        stored = self.days()
+        stored, moves = self.days(), {}
         for name in self._files.folder_names(staging):
             day = name.removeprefix("day=")
             source, target = f"{staging}/{name}", f"{self._path}/{day}"
             if day in stored:
-                for part in self._files.matching(source, "part-*"):
-                    self._files.move(f"{source}/{part}", f"{target}/{part}")
+                moves |= {f"{source}/{part}": f"{target}/{part}" for part in self._files.matching(source, "part-*")}
             else:
-                self._files.move(source, target)
+                moves[source] = target
+        self._files.move_all(moves)
 
 
 def _folder_of(day: ColumnOrName) -> Column:

@@ -58,9 +58,10 @@ def write_directory_csv(entries: DataFrame, output: str, run_date: date, name: s
         # A sample of everything keeps Spark from numbering a local table before it is cut into partitions.
         lines = entries.sample(1.0).select(line)
         lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=CRLF)
-        for part in files.matching(folder, "part-*.txt"):
-            # The first task writes a file even if it has no row to put the header before.
-            if part.startswith("part-00000-") and not files.size(f"{folder}/{part}"):
+        # The first task writes a file even if it has no row to put the header before.
+        for part in files.matching(folder, "part-00000-*.txt"):
+            if not files.size(f"{folder}/{part}"):
                 files.write_text(f"{folder}/{part}", header, overwrite=True)
-            files.move(f"{folder}/{part}", f"{folder}/{part.removesuffix('txt')}csv")
+        parts = (f"{folder}/{part}" for part in files.matching(folder, "part-*.txt"))
+        files.move_all({part: f"{part.removesuffix('txt')}csv" for part in parts})
     return f"{output}/{dated_name}"

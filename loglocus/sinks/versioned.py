@@ -58,14 +58,16 @@ class VersionedFolder:
 
     def commit(
         self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None, number: int | None = None
-    ) -> None:
+    ) -> Version:
         """Store a new version. Readers see the one before until everything is written."""
-        folder = f"{self._path}/{_version_name(number or self.newest_number() + 1)}-{uuid.uuid4().hex[:8]}"
+        number = number or self.newest_number() + 1
+        folder = f"{self._path}/{_version_name(number)}-{uuid.uuid4().hex[:8]}"
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._files.write_text(f"{folder}/{_MANIFEST}", json.dumps({"schemas": schemas, "notes": notes or {}}))
         self._files.write_text(f"{folder}{MARKER_SUFFIX}", "")
+        return Version(number, folder)
 
     def read(self, table: str) -> DataFrame:
         """A table of the newest version. Later commits do not disturb the returned rows."""

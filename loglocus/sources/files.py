@@ -1,11 +1,14 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 def escape_glob(path: str) -> str:
     """Quote a path so that Spark and Hadoop take it literally rather than as a pattern."""
@@ -68,6 +71,11 @@ class Files:
         if system.exists(destination) or not system.rename(location, destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, several at a time, since a remote file system answers slowly."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, location = self._locate(folder)

@@ -120,3 +120,51 @@ def test_the_newest_version_is_found_beyond_nine(spark, tmp_path):
     for run in range(1, 13):
         store.commit({}, {"run": run})
     assert (store.newest_number(), store.notes()) == (12, {"run": 12})
+
+
+def running_total(spark, path):
+    return ChangeTable(spark, str(path), "total bigint", lambda rows: rows.agg(F.sum("total").alias("total")))
+
+
+def test_a_running_stream_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "MERGE_FACTOR", 2)
+    one, table = frame(spark, "total bigint", [(1,)]), running_total(spark, tmp_path)
+    running_total(spark, tmp_path).add(0, one)
+    table.add(1, one)
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(Files, "last_matching")
+        for batch_id in range(2, 7):
+            assert not table.is_replay(batch_id)
+            table.add(batch_id, one)
+    assert table.is_replay(6)
+    assert rows_of(running_total(spark, tmp_path).read()) == bag([(7,)])
+
+
+def test_a_batch_whose_commit_was_not_acknowledged_counts_once(spark, tmp_path, monkeypatch):
+    one, table, commit = frame(spark, "total bigint", [(1,)]), running_total(spark, tmp_path), VersionedFolder.commit
+
+    def lose_the_answer(*arguments, **options):
+        commit(*arguments, **options)
+        raise OSError("timed out")
+
+    table.add(0, one)
+    monkeypatch.setattr(VersionedFolder, "commit", lose_the_answer)
+    with pytest.raises(OSError, match="timed out"):
+        table.add(1, one)
+    table.add(1, one)
+    assert rows_of(table.read()) == bag([(2,)])
+
+
+def test_a_missing_version_is_named(spark, tmp_path):
+    VersionedFolder(spark, str(tmp_path)).commit({"rows": frame(spark, "total bigint", [(1,)])}, number=2)
+    with pytest.raises(InputError, match="lacks version 1"):
+        running_total(spark, tmp_path).read()
+
+
+def test_many_moves_all_arrive_and_overwrite_nothing(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.old").write_text(str(number))
+    Files(spark).move_all({str(old): str(old.with_suffix(".new")) for old in tmp_path.iterdir()})
+    with pytest.raises(OSError, match="could not move"):
+        Files(spark).move_all({f"{tmp_path}/0.new": f"{tmp_path}/1.new"})
+    assert {new.name: new.read_text() for new in tmp_path.iterdir()} == {f"{n}.new": str(n) for n in range(40)}
