@@ -6,7 +6,7 @@ word gets the mean over its known n-grams, of the greatest length at which one i
 Words are runs of letters and combining marks, in lower case.
 
 The model is a table of every word and n-gram that was seen. Its most frequent words are broadcast, and
-settle most of a text where it lies. All other words are scored through joins, once per distinct word.
+settle most of a text where it lies. The other known words are joined, and each distinct unseen word backs off once.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +23,7 @@ from loglocus.llm.arrays import BATCH_BYTES, limit_arrow_batches, owners, ranges
 from loglocus.llm.corpus import Corpus
 from loglocus.llm.words import Words
 from loglocus.operators.skew import lookup_join, spread_join
-from loglocus.workspace import materialize, materialize_counted, write_table
+from loglocus.workspace import materialize, materialize_measured, write_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -38,7 +38,7 @@ _GAIN_STEP = 2.0**-24
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table of ``features``: each ``order`` and hashed ``feature``, with its ``count`` and its ``gains``.
+    """A stored table of ``features``: each ``order`` and ``feature``, with its ``count`` and its ``gains``.
 
     There is a gain for each of the ``languages``: the feature's log frequency there, less that of an unseen one.
     """
@@ -61,6 +61,8 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4) -> LanguageModel:
 
     Repeated rows count again. More than ``MAX_LANGUAGES`` values of ``lang`` are an error.
     """
+    if longest_gram < 1:
+        raise InputError("an n-gram needs at least one character")
     counts = write_table(_feature_counts(docs, longest_gram))
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -86,10 +88,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_gains: i
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     corpus = Corpus.of(docs)
     texts = corpus.rows.select("doc", _spaced_words("row.text").cast("binary").alias("text"))
-    begun = write_table(_score_frequent_words(texts, model, broadcast_gains))
-    rest = begun.select("doc", F.explode("rest").alias("letters")).withColumn("word", F.xxhash64("letters"))
-    others = spread_join(rest.drop("letters"), _backed_off(rest.drop("doc").distinct(), model), ["word"], "inner")
-    totals = begun.drop("rest").unionByName(others.drop("word")).groupBy("doc").agg(model.combined_gains(F.sum))
+    frequent = write_table(_score_frequent_words(texts, model, broadcast_gains))
+    known = write_table(_score_rest(frequent, model.of_order(_WORDS), model))
+    totals = _score_rest(known, _backed_off(known, model), model)
 
     likeliest = F.element_at(F.lit(model.languages), F.array_position("gains", F.col("best")).cast("int"))
     odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp(gain - F.col("best")))
@@ -129,28 +130,41 @@ def _score_frequent_words(texts: DataFrame, model: LanguageModel, broadcast_gain
 
 
 def _frequent_words(model: LanguageModel, limit: int) -> list[np.ndarray]:
-    """Sorted word hashes, a language for each and its gain, for as many frequent words as fit whole in ``limit``."""
+    """Sorted word hashes, a language for each and its gain.
+
+    A word is frequent if it makes up one in ``limit`` of all words for each language that has it. So there are at
+    most ``limit`` gains, and about the same share of the text is left to the joins whatever the size of the corpus.
+    """
     words = model.of_order(_WORDS)
-    entries = words.select("count", "feature", F.posexplode("gains").alias("language", "gain")).where("gain > 0")
-    # Distinct frequencies number at most about the root of a corpus's size, so this window stays small.
-    spectrum = entries.groupBy("count").agg(F.count("*").alias("entries"))
-    ranked = spectrum.withColumn("as_frequent", F.sum("entries").over(Window.orderBy(F.desc("count"))))
-    [too_rare] = ranked.where(F.col("as_frequent") > limit).agg(F.max("count")).first()
-    frequent = entries.where(F.col("count") > (too_rare or 0)).drop("count").toArrow().sort_by("feature")
-    return [column.to_numpy() for column in frequent.columns]
-
-
-def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``gains`` of each distinct ``word``, from the first order at which its ``letters`` have a known feature."""
-    found, unscored = [], materialize(words)
-    for order in (_WORDS, *range(model.longest_gram, _WORDS, -1)):
-        features = unscored.select("word", F.explode(_features(order)).alias("feature"))
-        hashed = features.withColumn("feature", F.xxhash64("feature"))
-        known = spread_join(hashed, model.of_order(order).drop("count"), ["feature"], "inner")
-        found.append(materialize(known.groupBy("word").agg(model.combined_gains(F.avg))))
-        unscored, count = materialize_counted(unscored.join(found[-1], "word", "left_anti"))
-        if not count:
+    [total] = words.agg(F.sum("count")).first()
+    frequent = words.where(F.col("count") / total * limit >= F.size(F.array_remove("gains", 0.0)))
+    entries = frequent.select(F.xxhash64("feature").alias("hash"), F.posexplode("gains").alias("language", "gain"))
+    return [column.to_numpy() for column in entries.where("gain > 0").toArrow().sort_by("hash").columns]
+
+
+def _score_rest(scored: DataFrame, words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Take the words that are a ``feature`` of ``words`` out of each document's ``rest``, and add their ``gains``."""
+    rest = scored.select("doc", F.explode("rest").alias("feature"))
+    looked_up = spread_join(rest, words.select("feature", "gains"), ["feature"])
+    parts = looked_up.withColumn("feature", F.when(F.isnull("gains"), F.col("feature")))
+    by_document = parts.unionByName(scored.drop("rest"), allowMissingColumns=True).groupBy("doc")
+    # This list is shorter than the document's own text.
+    return by_document.agg(model.combined_gains(F.sum), F.collect_list("feature").alias("rest"))
+
+
+def _backed_off(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each distinct word of any ``rest`` as a ``feature``, with the mean ``gains`` of its longest known n-grams."""
+    unseen = scored.select(F.explode("rest").alias("letters")).distinct()
+    found, unseen = [], materialize(unseen).withColumn("word", F.xxhash64("letters"))
+    for order in range(model.longest_gram, _WORDS, -1):
+        grams = unseen.select("word", F.explode(_features(order)).alias("feature"))
+        known = spread_join(grams, model.of_order(order), ["feature"], "inner")
+        means = known.groupBy("word").agg(model.combined_gains(F.avg))
+        tried, left = materialize_measured(unseen.join(means, "word", "left"), F.count_if(F.isnull("gains")))
+        found.append(tried.where("gains IS NOT NULL").selectExpr("letters AS feature", "gains"))
+        if not left:
             break
+        unseen = tried.where("gains IS NULL").drop("gains")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -171,7 +185,7 @@ def _features(order: int) -> Column:
 
 
 def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
-    """``lang``, ``order``, hashed ``feature`` and ``count``. Only distinct words are cut into n-grams."""
+    """``lang``, ``order``, ``feature`` and ``count``. Only distinct words are cut into n-grams."""
     each_word = F.explode(F.split(_spaced_words("text"), " ")).alias("letters")
     words = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), each_word).where("letters != ''")
     by_order = F.posexplode(F.array(*map(_features, range(longest_gram + 1)))).alias("order", "features")
@@ -179,6 +193,6 @@ def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
     return (
         features.withColumn("feature", F.explode("features"))
         .where("feature != ' '")
-        .groupBy("lang", "order", F.xxhash64("feature").alias("feature"))
+        .groupBy("lang", "order", "feature")
         .agg(F.sum("count").alias("count"))
     )

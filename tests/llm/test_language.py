@@ -53,7 +53,7 @@ def model(spark):
     return fit_language_model(frame(spark, LABELLED, [*TRAINING, (None, "dd"), ("12 34", "ee"), ("zzz", None)]))
 
 
-@pytest.mark.parametrize("broadcast_gains", [0, 30, 10**6])
+@pytest.mark.parametrize("broadcast_gains", [0, 30, 100, 10**6])
 def test_verdicts_equal_a_plain_backoff(spark, model, broadcast_gains):
     random = Random(9)
     texts = [made_up_words(random, lang, random.randint(1, 3)) for lang in SYLLABLES for _ in range(30)]
@@ -72,14 +72,19 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
         assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letters else row.lang_pred == "und"
 
 
-def test_a_small_broadcast_keeps_its_bound_and_changes_no_verdict(spark, model, large_scale, monkeypatch):
+@pytest.mark.parametrize("limit", [30, 100])
+def test_a_small_broadcast_keeps_its_bound_and_changes_no_verdict(spark, model, large_scale, monkeypatch, limit):
+    seen = [(word, lang) for text, lang in TRAINING for word in text.split()]
+    counts, holders = (Counter(word for word, _ in pairs) for pairs in (seen, set(seen)))
+    frequent = sum(holders[word] for word in counts if counts[word] * limit >= len(seen) * holders[word])
     texts = [text for text, _ in TRAINING] + [f"{word} xrix" for text, _ in TRAINING for word in text.split()]
     docs = documents(spark, list(enumerate(texts)))
     whole = identify_languages(docs, model).orderBy("doc_id").collect()
     broadcast, sent = spark.sparkContext.broadcast, []
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.extend(value) or broadcast(value))
-    assert identify_languages(docs, model, broadcast_gains=30).orderBy("doc_id").collect() == whole
-    assert 0 < max(map(len, sent)) <= 30
+    assert identify_languages(docs, model, broadcast_gains=limit).orderBy("doc_id").collect() == whole
+    assert max(map(len, sent)) == frequent <= limit
+    assert (frequent > 0) == (limit == 100)
     assert [row.lang_pred for row in whole[: len(TRAINING)]] == [lang for _, lang in TRAINING]
 
 
