@@ -77,7 +77,7 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4) -> LanguageModel:
     return LanguageModel(languages, longest_gram, write_table(features))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_gains: int = 1_000_000) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_gains: int = 4_000_000) -> DataFrame:
     """Add or replace ``lang_pred`` and its probability ``score``, which depend only on the row's whole ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
