@@ -2,7 +2,8 @@
 
 The index is cut into *segments* of a few megabytes of text, in which the words are numbered through.
 It has a row of positions per segment and term, so even the commonest term has no long list.
-A phrase visits only the segments that hold its rarest term.
+Each segment intersects its lists from a phrase's rarest term on. The phrases are broadcast if their measured
+size allows; otherwise each one visits the segments that hold its rarest term.
 
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z in lower case.
 """
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
-from loglocus.limits import rows_per_task
+from loglocus.limits import fits_broadcast, rows_per_task
 from loglocus.llm.arrays import BATCH_BYTES, limit_arrow_batches, small_batches, to_binary, to_lists
 from loglocus.llm.corpus import utf8
-from loglocus.llm.phrase_matching import DIRECTORY, MATCHES, POSITION, match_segment
+from loglocus.llm.phrase_matching import DIRECTORY, MATCHES, POSITION, match_blocks, match_segment, phrase_blocks
 from loglocus.llm.words import NOT_ALPHANUMERIC, Words
 from loglocus.operators.skew import each_part, lookup_join, spread_join
 from loglocus.sources.files import escape_glob
@@ -29,6 +30,8 @@ from loglocus.workspace import materialize, materialize_measured, write_table
 _SCHEMA = (
     "segment bigint, term binary, count bigint, positions binary, docs array<struct<doc_id: bigint, n_words: bigint>>"
 )
+# Beside its letters, a broadcast word takes an offset and a code.
+_BYTES_PER_WORD = 8
 
 
 def words_of(text: str) -> Column:
@@ -80,11 +83,30 @@ class PhraseIndex:
         typed = phrases.select(F.col("phrase_id").cast("string"), F.array_compact("words").cast("array<binary>"))
         distinct = typed.toDF("phrase_id", "words").where(F.size("words") > 0).distinct()
         numbered = distinct.withColumn("phrase", F.monotonically_increasing_id())
-        numbered, word_count = materialize_measured(numbered, F.sum(F.size("words")))
-        # A task gets one segment and one block of phrases at a time.
-        blocks = (word_count or 0) // rows_per_task(phrases.sparkSession) + 1
-        blocked = numbered.withColumn("block", F.pmod(F.xxhash64("words"), blocks).cast("int"))
-
+        own_bytes = F.zeroifnull(F.octet_length("phrase_id")).cast("bigint")
+        row_bytes = F.aggregate("words", own_bytes, lambda size, word: size + F.length(word) + _BYTES_PER_WORD)
+        totals = F.array(*(F.zeroifnull(F.sum(measure)) for measure in (F.size("words"), "bytes")))
+        numbered, (word_count, size) = materialize_measured(numbered.withColumn("bytes", row_bytes), totals)
+        block_words = rows_per_task(phrases.sparkSession)
+        if fits_broadcast(phrases.sparkSession, size):
+            return self._match_broadcast(numbered, block_words, slop, merge)
+        return self._match_visitors(numbered, word_count // block_words + 1, slop, merge)
+
+    def _match_broadcast(self, phrases: DataFrame, block_words: int, slop: int, merge: bool) -> DataFrame:
+        """Shuffle nothing but the lists of the phrases' terms, and those once, however many phrases there are."""
+        blocks = phrase_blocks(phrases.select("phrase_id", "words").toArrow(), block_words)
+        shared = phrases.sparkSession.sparkContext.broadcast(blocks)
+        terms = phrases.select(F.explode(F.array_append("words", F.lit(DIRECTORY))).alias("term")).distinct()
+        lists = self._postings.join(F.broadcast(terms), "term", "left_semi")
+
+        def match(postings: pa.Table) -> pa.Table:
+            return match_blocks(postings, shared.value, slop, merge)
+
+        return lists.groupBy("segment").applyInArrow(match, MATCHES)
+
+    def _match_visitors(self, phrases: DataFrame, blocks: int, slop: int, merge: bool) -> DataFrame:
+        """Shuffle the phrases too, so that a task gets one segment and one block of its visitors at a time."""
+        blocked = phrases.withColumn("block", F.pmod(F.xxhash64("words"), blocks).cast("int"))
         terms = blocked.select("phrase", "block", F.explode("words").alias("term"))
         wanted = terms.groupBy("term").agg(F.collect_set("block").alias("blocks"))
         found = lookup_join(self._postings, wanted, ["term"], F.length("term") + 4 * F.size("blocks") + 16, "inner")

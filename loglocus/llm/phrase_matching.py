@@ -1,6 +1,6 @@
 """The intersection of posting lists inside one segment of a phrase index, for many phrases at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,28 @@ _CANDIDATES_AT_ONCE = 1_000_000
 # A term or a phrase is packed above a position, so that one sorted array serves them all.
 _SPAN = 2**32
 
+# Some phrases, and all their words one after the other.
+PhraseBlock = tuple[pa.Table, pa.DictionaryArray]
+
+
+def phrase_blocks(phrases: pa.Table, block_words: int) -> list[PhraseBlock]:
+    """The phrases in blocks of about ``block_words`` words."""
+    lengths = pc.list_value_length(phrases["words"]).to_numpy()
+    # A slice would drag the buffers of the whole table into every pickled block.
+    blocks = (phrases.take(np.arange(rows.start, rows.stop)) for rows in slices_within(lengths, block_words))
+    return [(block, pc.list_flatten(block["words"]).combine_chunks().dictionary_encode()) for block in blocks]
+
+
+def match_blocks(postings: pa.Table, blocks: Sequence[PhraseBlock], slop: int, merge: bool) -> pa.Table:
+    """:func:`match_segment` for one block after another, without the phrases of which the segment lacks a word."""
+    found = [_MATCHES.empty_table()]
+    for phrases, words in blocks:
+        is_present = pc.is_in(words.dictionary, postings["term"]).to_numpy(zero_copy_only=False)
+        firsts = offsets(pc.list_value_length(phrases["words"]).to_numpy())[:-1]
+        may_match = np.logical_and.reduceat(is_present[words.indices.to_numpy()], firsts)
+        found.append(match_segment(postings, phrases.filter(may_match), slop, merge))
+    return pa.concat_tables(found)
+
 
 def match_segment(postings: pa.Table, phrases: pa.Table, slop: int, merge: bool) -> pa.Table:
     """The matches of phrases in a segment, given its directory and the lists of their terms."""

@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 
+from loglocus.limits import ROWS_PER_TASK_SETTING
 from loglocus.llm import queries
 from loglocus.llm.decontamination import contamination, drop_contaminated
 from loglocus.llm.phrase_index import PhraseIndex
 from tests.llm.support import ODD_DOCS, clashing_values, documents, prose, table_bag, with_clashing_columns
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, rows_of, settings
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -41,7 +42,7 @@ def scanned_contamination(rows, items, window):
 
 
 @pytest.mark.parametrize("slop", [0, 1, 4])
-def test_matches_equal_a_scan(spark, tmp_path, slop):
+def test_matches_equal_a_scan(spark, either_scale, tmp_path, slop):
     random = Random(slop)
     texts = [prose(random, random.randrange(60), 5) for _ in range(40)]
     phrases = [*(prose(random, random.randrange(7), 5) for _ in range(30)), ["w1", "absent"]]
@@ -68,6 +69,22 @@ def test_contamination_of_odd_rows_equals_a_scan(spark, either_scale):
     assert rows_of(compared) == bag(scanned_contamination(rows, items, 4))
 
 
+def test_phrases_that_fit_a_broadcast_are_not_shuffled_to_the_segments(spark):
+    random = Random(4)
+    texts, phrases = ([prose(random, length, 6) for _ in range(40)] for length in (30, 3))
+    index = PhraseIndex.build(documents(spark, list(enumerate(map(" ".join, texts)))), segment_bytes=3000)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "25"}):
+        found = index.search(frame(spark, "phrase_id bigint, words array<string>", list(enumerate(phrases))))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", found._jdf.queryExecution().executedPlan().toString())
+    assert shuffles.count("segment") == 1
+    assert rows_of(found.select("doc_id", "phrase_id", "start", "end")) == bag(
+        (doc_id, str(phrase_id), *span)
+        for doc_id, words in enumerate(texts)
+        for phrase_id, phrase in enumerate(phrases)
+        for span in scan(words, phrase)
+    )
+
+
 def test_only_the_quoting_rows_are_dropped(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "Quite another!"), (2, "without any id")])
     kept = drop_contaminated(with_clashing_columns(documents(spark, ODD_DOCS)), benchmark)
@@ -76,7 +93,7 @@ def test_only_the_quoting_rows_are_dropped(spark):
 
 
 @pytest.mark.parametrize(("rows", "items"), [([(1, "a b")], []), ([(1, None)], [(1, "a")]), ([], [(1, "a")])])
-def test_empty_sides_match_nothing(spark, rows, items):
+def test_empty_sides_match_nothing(spark, either_scale, rows, items):
     found = contamination(PhraseIndex.build(documents(spark, rows)), frame(spark, BENCHMARK, items))
     assert [(row.n_hit, row["items"]) for row in found.collect()] == [(0, [])] * len(rows)
 
