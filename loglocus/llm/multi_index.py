@@ -71,21 +71,19 @@ class Codebooks:
 
 
 def rerank(
-    queries: tuple[np.ndarray, np.ndarray],
+    query_vectors: np.ndarray,
     entries: tuple[np.ndarray, np.ndarray],
     visits: Iterable[tuple[np.ndarray | slice, slice]],
     k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Arrays of query position, entry position and score for each query's best ``k`` entries.
 
-    Queries and entries are each ids and vectors. A visit compares some queries with a stretch of entries.
-    No query meets its own id, and ties go to the smaller id.
+    Entries are ids and vectors. A visit compares some queries with a stretch of entries. Ties go to the smaller id.
     """
-    (query_ids, query_vectors), (entry_ids, entry_vectors) = queries, entries
-    products = np.full((len(query_ids), len(entry_ids)), -np.inf)
+    entry_ids, entry_vectors = entries
+    products = np.full((len(query_vectors), len(entry_ids)), -np.inf)
     for visitors, stretch in visits:
         products[visitors, stretch] = query_vectors[visitors] @ entry_vectors[stretch].T
-    products[query_ids[:, None] == entry_ids] = -np.inf
     last = max(len(entry_ids) - k, 0)
     # A matrix product rounds equal pairs differently, so all that are close to the best are summed again in order.
     margin = 1e-12 * np.linalg.norm(query_vectors, axis=1) * np.linalg.norm(entry_vectors, axis=1).max()

@@ -3,6 +3,7 @@
 The entries lie in cell order, cut into *shards* of bounded size; a crowded cell spans several. Each
 query walks the cells from the nearest on, visits the shards that hold them, and is reranked there on
 the original vectors. How far to walk is measured against brute force, since that depends on the data.
+Equal vectors share one entry, so a query is compared with them once however many they are.
 
 Tables of vectors have ``vec_id`` and ``embedding``. A row takes no part if its id is null, if its vector
 is null or zero or has a null or non-finite component, or if its length is not the index's, which is the
@@ -26,7 +27,7 @@ from loglocus.limits import rows_per_task, shuffle_partitions
 from loglocus.llm.arrays import changes, from_lists, offsets, owners, ranges, runs, scramble, to_lists
 from loglocus.llm.multi_index import Codebooks, rerank
 from loglocus.operators.skew import each_part, first_in_group, lookup_join
-from loglocus.workspace import materialize
+from loglocus.workspace import materialize, materialize_counted
 
 _ENTRIES_PER_CELL = 32
 # This bounds the table of cell sizes, which is broadcast, at 8 MiB.
@@ -39,9 +40,13 @@ _SCORED = "query_id bigint, vec_id bigint, score double, cell bigint"
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All ``entries`` with their ``cell`` and ``shard``, the codebooks, and the number of entries in each cell."""
+    """All ``entries`` with their ``cell`` and ``shard``, the codebooks, and the number of entries in each cell.
+
+    An entry bears the smallest ``vec_id`` that has its vector, and ``copies`` lists each other one as ``copy_id``.
+    """
 
     entries: DataFrame
+    copies: DataFrame
     codebooks: Codebooks
     cell_sizes: np.ndarray
     shard_entries: int
@@ -51,9 +56,9 @@ class NeighbourIndex:
         """Index every usable row. The codebooks are fitted to at most ``sample_size``, drawn by a hash of their ids."""
         usable = materialize(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == dimensions)
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        distinct, count, copies = _merge_equal(usable.where(F.size("embedding") == dimensions))
+        sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
         centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, _MOST_CENTROIDS)
         codebooks = Codebooks.fit(_ids_and_vectors(sample)[1] if count else np.zeros((1, dimensions)), centroids)
 
@@ -61,7 +66,7 @@ class NeighbourIndex:
         def cell_of(embeddings: pa.Array) -> pa.Array:
             return pa.array(codebooks.cells_of(from_lists(embeddings)[0].reshape(-1, dimensions)))
 
-        celled = materialize(usable.withColumn("cell", cell_of("embedding")))
+        celled = materialize(distinct.withColumn("cell", cell_of("embedding")))
         counted = celled.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cell_count, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -72,7 +77,7 @@ class NeighbourIndex:
             places = offsets(sizes)[cells.to_numpy()] + scramble(ids.to_numpy()) % sizes[cells.to_numpy()]
             return pa.array(places // shard_entries)
 
-        return cls(celled.withColumn("shard", shard_of("vec_id", "cell")), codebooks, sizes, shard_entries)
+        return cls(celled.withColumn("shard", shard_of("vec_id", "cell")), copies, codebooks, sizes, shard_entries)
 
     def search(self, queries: DataFrame, k: int, probed_entries: int | None = None) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score`` of the ``k`` nearest entries found.
@@ -87,17 +92,17 @@ class NeighbourIndex:
         # Walking costs far more than a query weighs, so the tasks must not be sized by bytes.
         spread = asked.repartition(shuffle_partitions(asked.sparkSession), F.xxhash64("vec_id"))
         visits = materialize(spread.mapInArrow(route, schema))
-        # A popular shard is copied, and each copy serves some of its visitors.
-        copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("copies"))
-        visits, entries = (lookup_join(rows, copies, ["shard"], F.lit(32), "inner") for rows in (visits, self.entries))
-        dealt = visits.withColumn("copy", F.pmod(F.xxhash64("vec_id"), "copies"))
-        entries = entries.withColumn("copy", each_part(F.col("copies")))
+        # A popular shard goes to several lanes, each of which serves some of its visitors.
+        lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("lanes"))
+        visits, entries = (lookup_join(rows, lanes, ["shard"], F.lit(32), "inner") for rows in (visits, self.entries))
+        dealt = visits.withColumn("lane", F.pmod(F.xxhash64("vec_id"), "lanes"))
+        entries = entries.withColumn("lane", each_part(F.col("lanes")))
 
         def rerank_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-            return _rerank_shard(visitors, shard, k)
+            return _rerank_shard(visitors, shard, k + 1)
 
-        met = dealt.drop("copies").groupBy("shard", "copy").cogroup(entries.drop("copies").groupBy("shard", "copy"))
-        return _best(met.applyInArrow(rerank_shard, _SCORED), k).drop("cell")
+        met = dealt.drop("lanes").groupBy("shard", "lane").cogroup(entries.drop("lanes").groupBy("shard", "lane"))
+        return self._best_rows(met.applyInArrow(rerank_shard, _SCORED), k).drop("cell")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97, trials: int = 256) -> int:
         """How many entries must be probed to find ``recall`` of the true neighbours of ``trials`` of the queries."""
@@ -137,10 +142,21 @@ class NeighbourIndex:
             for batch in batches:
                 entries = _ids_and_vectors(batch)
                 for block in queries.to_batches(_QUERIES_AT_ONCE):
-                    best = rerank(_ids_and_vectors(block), entries, [(slice(None), slice(None))], k)
+                    best = rerank(_ids_and_vectors(block)[1], entries, [(slice(None), slice(None))], k + 1)
                     yield _scored(block, batch, *best)
 
-        return _best(self.entries.drop("shard").mapInArrow(compare, _SCORED), k)
+        return self._best_rows(self.entries.drop("shard").mapInArrow(compare, _SCORED), k)
+
+    def _best_rows(self, scored: DataFrame, k: int) -> DataFrame:
+        """From each query's best ``k + 1`` entries, its best ``k`` rows other than itself.
+
+        Ties go to the smaller id, so only an entry's first ``k`` copies can ever be among them.
+        """
+        earliest = first_in_group(self.copies, "vec_id", ["copy_id"], k, "position")
+        listed = earliest.groupBy("vec_id").agg(F.collect_list("copy_id").alias("copy_ids"))
+        found = lookup_join(materialize(_best(scored, k + 1)), listed, ["vec_id"], 8 * F.size("copy_ids") + 32)
+        ids = F.array_append(F.coalesce("copy_ids", F.array()), F.col("vec_id"))
+        return _best(found.withColumn("vec_id", F.explode(ids)).where("vec_id != query_id"), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -152,6 +168,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _merge_equal(vectors: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The distinct vectors under their smallest ``vec_id``, their number, and each one's other ids as ``copy_id``."""
+    merged = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("holders"))
+    distinct, count = materialize_counted(merged)
+    rows, repeated = vectors.withColumnRenamed("vec_id", "copy_id"), distinct.where("holders > 1")
+    led = lookup_join(rows, repeated, ["embedding"], 16 * F.size("embedding") + 48, "inner", uses=F.col("holders"))
+    copies = materialize(led.where("copy_id > vec_id").select("vec_id", "copy_id"))
+    return distinct.select("vec_id", "embedding"), count, copies
+
+
 def _route(
     codebooks: Codebooks, cell_sizes: np.ndarray, shard_entries: int, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -183,7 +209,7 @@ def _rerank_shard(visitors: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         by_cell = np.argsort(cells, kind="stable")
         cells, askers = cells[by_cell], owners(counts)[by_cell]
         visits = ((askers[run], stretches.get(cells[run.start], slice(0))) for run in runs(cells))
-        found.append(_scored(block, shard, *rerank(_ids_and_vectors(block), entries, visits, k)))
+        found.append(_scored(block, shard, *rerank(_ids_and_vectors(block)[1], entries, visits, k)))
     return pa.Table.from_batches(found)
 
 

@@ -59,6 +59,26 @@ def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(spark, large_scal
     assert rows_of(found) == bag(brute_force(rows, range(12), 20))
 
 
+def test_a_cell_of_many_nearly_equal_vectors_is_split(spark, large_scale):
+    random = np.random.default_rng(4)
+    rows = [(n, (random.normal(size=4) * (1e-9 if n % 3 else 5) + 1).tolist()) for n in range(300)]
+    vectors = frame(spark, VECTORS, rows)
+    index = NeighbourIndex.build(vectors)
+    assert index.cell_sizes.max() >= 200
+    assert index.entries.groupBy("shard").count().agg(F.max("count")).first()[0] <= 50
+    assert rows_of(index.search(vectors.where("vec_id < 6"), 5, 300)) == bag(brute_force(rows, range(6), 5))
+
+
+def test_equal_vectors_are_one_entry_and_are_all_found(spark):
+    kinds = [[1.0, 0.0], [1.0, -0.0], [0.0, 1.0], [1.0, 1.0], [0.5, 0.5], [-1.0, 2.0]]
+    rows = [(n, kinds[kind]) for n, kind in enumerate(np.random.default_rng(5).integers(5, size=90))]
+    rows += [(90, kinds[5]), (91, kinds[5])]
+    vectors = frame(spark, VECTORS, rows)
+    index = NeighbourIndex.build(vectors)
+    assert (index.entries.count(), index.copies.count()) == (5, 87)
+    assert rows_of(index.search(vectors, 3, probed_entries=5)) == bag(brute_force(rows, range(92), 3))
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [0.0, 3.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
