@@ -19,7 +19,7 @@ _PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="loglocus", description="Address coverage and geolocation of server logs.")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+    add_settings(parser)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (coverage, directory, text, ranges, logs, streams, learning, query):
         module.commands.add_to(subparsers)
@@ -28,7 +28,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand. The exit status is 1 for unusable input and 2 for a usage error."""
-    args = build_parser().parse_args(argv)
+    return run_command(build_parser().parse_args(argv), spark)
+
+
+def add_settings(parser: argparse.ArgumentParser) -> None:
+    """Let a parser take Spark settings."""
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+
+
+def run_command(args: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Call ``args.run`` in ``spark`` or else in a session of its own, and return the exit status."""
     logging.basicConfig(format="%(message)s")
     logging.getLogger("loglocus").setLevel(logging.INFO)
     session = spark or build_session(f"loglocus {args.command}", dict(args.conf))
