@@ -1,5 +1,8 @@
 """A content-addressed store for WARC records, which holds equal payloads once and loses no byte."""
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,34 +16,57 @@ _SCHEMAS = {"heads": "head binary, digest string", "payloads": "digest string, p
 
 
 class ContentArchive:
-    """Two Parquet tables in ``path``: ``payloads`` by their SHA-256, and the exact ``heads`` that point to them."""
+    """Two Parquet tables in ``path``: ``payloads`` by their SHA-256, and the exact ``heads`` that point to them.
+
+    Every attempt to store a crawl writes a *part* of its own to both tables, which counts once it has a marker
+    in ``_complete``. So a stopped run can simply be repeated. Only one run may store at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._marker = f"{path}/_COMPLETE"
+        self._markers = f"{path}/_complete"
 
-    def store(self, records: DataFrame) -> None:
-        """Create the archive from a table of records, which is read twice. A null or unclosed record is an error.
+    def store(self, records: DataFrame, crawl: str = "main") -> None:
+        """Add a table of records, which is read twice. A null or unclosed record is an error, as is a known ``crawl``.
 
-        Payloads are merged by comparing their bytes, first within each task. That no two of them
-        share a digest is verified before the archive counts as complete.
+        Payloads are merged by comparing their bytes, first within each task, and it is verified that no two of
+        them share a digest. Those of earlier crawls are recognised by their digests alone, and not written again.
         """
-        parts, digest = split_records(records), F.sha2("payload", 256).alias("digest")
-        payloads = write_table(parts.select("payload").distinct().select(digest, "payload"), f"{self._path}/payloads")
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", crawl):
+            raise InputError(f"a crawl is named by letters, digits, _ and -, not {crawl!r}")
+        earlier = self._parts()
+        if crawl in earlier:
+            raise InputError(f"{self._path} already holds the crawl {crawl}")
+        split, digest = split_records(records), F.sha2("payload", 256).alias("digest")
+        fresh = split.select("payload").distinct().select(digest, "payload")
+        if earlier:
+            fresh = fresh.join(self._table("payloads", *earlier.values()).select("digest"), "digest", "left_anti")
+        part = f"{crawl}.{uuid.uuid4().hex}"
+        payloads = write_table(fresh, f"{self._path}/payloads/{part}")
         if collision := payloads.groupBy("digest").count().where("count > 1").first():
             raise InputError(f"different payloads have the digest {collision.digest}")
-        write_table(parts.select("head", digest), f"{self._path}/heads")
-        Files(self._spark).write_text(self._marker, "")
-
-    def records(self) -> DataFrame:
-        """Every stored ``record``, byte for byte. A payload that is missing or belies its digest fails the job."""
-        if not Files(self._spark).exists(self._marker):
-            raise InputError(f"{self._path} holds no complete archive")
-        intact = self._table("payloads").where(F.sha2("payload", 256) == F.col("digest"))
+        write_table(split.select("head", digest), f"{self._path}/heads/{part}")
+        Files(self._spark).write_text(f"{self._markers}/{part}", "")
+
+    def crawls(self) -> list[str]:
+        """The names of the crawls that were stored completely, sorted."""
+        return sorted(self._parts())
+
+    def records(self, crawl: str | None = None) -> DataFrame:
+        """Every ``record`` of one crawl or of all, byte for byte. A missing or damaged payload fails the job."""
+        parts = self._parts()
+        chosen = [part for name, part in parts.items() if crawl in (None, name)]
+        if not chosen:
+            raise InputError(f"{self._path} holds no complete archive of {crawl or 'any crawl'}")
+        intact = self._table("payloads", *parts.values()).where(F.sha2("payload", 256) == F.col("digest"))
         loss = F.raise_error(F.concat(F.lit("missing or damaged payload "), "digest"))
         record = F.concat("head", F.coalesce("payload", loss), F.lit(BLANK_LINE.encode()))
-        return spread_join(self._table("heads"), intact, ["digest"]).select(record.alias("record"))
+        return spread_join(self._table("heads", *chosen), intact, ["digest"]).select(record.alias("record"))
+
+    def _parts(self) -> dict[str, str]:
+        return {part.partition(".")[0]: part for part in Files(self._spark).matching(self._markers, "[^.]*")}
 
-    def _table(self, name: str) -> DataFrame:
-        return self._spark.read.schema(_SCHEMAS[name]).parquet(escape_glob(f"{self._path}/{name}"))
+    def _table(self, name: str, *parts: str) -> DataFrame:
+        folders = (escape_glob(f"{self._path}/{name}/{part}") for part in parts)
+        return self._spark.read.schema(_SCHEMAS[name]).parquet(*folders)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from loglocus.errors import InputError
 from loglocus.llm import queries
 from loglocus.llm.archive import ContentArchive
 from loglocus.llm.warc import page_records, read_warc_files, write_warc_files
+from loglocus.sources.files import Files
 from tests.llm.support import table_bag, with_clashing_columns
 from tests.support import bag, frame, rows_of
 
@@ -46,16 +48,40 @@ def test_the_archive_returns_every_byte_and_holds_each_payload_once(spark, eithe
     assert all(row["digest"] == hashlib.sha256(row["payload"]).hexdigest() for row in stored)
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, tmp_path):
+    archive, later = ContentArchive(spark, str(tmp_path)), [RECORDS[0], record(b"new", "text/plain")]
+    archive.store(records_of(spark, RECORDS), "may")
+    archive.store(records_of(spark, later), "june")
+    archive.store(records_of(spark, []), "july")
+    assert archive.crawls() == ["july", "june", "may"]
+    assert pq.read_table(tmp_path / "payloads").num_rows == 4
+    assert rows_of(archive.records("june")) == bag((one,) for one in later)
+    assert rows_of(archive.records()) == bag((one,) for one in RECORDS + later)
+    for refused in ("may", "../elsewhere"):
+        with pytest.raises(InputError):
+            archive.store(records_of(spark, later), refused)
+
+
+def test_a_run_that_stopped_before_its_marker_can_be_repeated(spark, tmp_path):
+    archive = ContentArchive(spark, str(tmp_path))
+    with patch.object(Files, "write_text", side_effect=OSError), pytest.raises(OSError):
+        archive.store(records_of(spark, RECORDS))
+    assert archive.crawls() == []
+    archive.store(records_of(spark, RECORDS))
+    assert rows_of(archive.records()) == bag((one,) for one in RECORDS)
+
+
 def test_a_damaged_or_unfinished_archive_is_refused(spark, tmp_path):
     archive = ContentArchive(spark, str(tmp_path / "damaged"))
     with pytest.raises(InputError, match="no complete archive"):
         archive.records()
     # A payload that is made up to contradict its digest.
     for table, columns in {"heads": {"head": [b"WARC/1.0"]}, "payloads": {"payload": [b"altered"]}}.items():
-        (tmp_path / "damaged" / table).mkdir(parents=True)
+        (tmp_path / "damaged" / table / "main.1").mkdir(parents=True)
         digest = {"digest": [hashlib.sha256(b"original").hexdigest()]}
-        pq.write_table(pa.table(columns | digest), tmp_path / "damaged" / table / "part.parquet")
-    (tmp_path / "damaged" / "_COMPLETE").touch()
+        pq.write_table(pa.table(columns | digest), tmp_path / "damaged" / table / "main.1" / "part.parquet")
+    (tmp_path / "damaged" / "_complete").mkdir()
+    (tmp_path / "damaged" / "_complete" / "main.1").touch()
     with pytest.raises(Exception, match="damaged payload"):
         archive.records().collect()
 
