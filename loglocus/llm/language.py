@@ -15,14 +15,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.llm.arrays import BATCH_BYTES, limit_arrow_batches, owners, ranges, small_batches, to_lists
 from loglocus.llm.corpus import Corpus
+from loglocus.llm.stored_arrays import read_arrays, write_arrays
 from loglocus.llm.words import Words
 from loglocus.operators.skew import lookup_join, spread_join
+from loglocus.sources.files import escape_glob
 from loglocus.workspace import materialize, materialize_measured, write_table
 
 UNDETERMINED = "und"
@@ -77,6 +79,18 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4) -> LanguageModel:
     return LanguageModel(languages, longest_gram, write_table(features))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder. Its settings come last, so a half-written one cannot be opened."""
+    write_table(model.features, f"{path}/features")
+    write_arrays(spark, f"{path}/settings", languages=model.languages, longest_gram=model.longest_gram)
+
+
+def open_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A model that was saved earlier."""
+    stored, features = read_arrays(spark, f"{path}/settings"), spark.read.parquet(escape_glob(f"{path}/features"))
+    return LanguageModel(stored["languages"].tolist(), int(stored["longest_gram"]), features)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_gains: int = 4_000_000) -> DataFrame:
     """Add or replace ``lang_pred`` and its probability ``score``, which depend only on the row's whole ``text``.
 

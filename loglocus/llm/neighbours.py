@@ -13,21 +13,23 @@ commonest among the entries. An id that is repeated counts once, with its least
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
 from loglocus.limits import rows_per_task, shuffle_partitions
 from loglocus.llm.arrays import changes, from_lists, offsets, owners, ranges, runs, scramble, to_lists
 from loglocus.llm.multi_index import Codebooks, rerank
+from loglocus.llm.stored_arrays import read_arrays, write_arrays
 from loglocus.operators.skew import each_part, first_in_group, lookup_join
-from loglocus.workspace import materialize, materialize_counted
+from loglocus.sources.files import escape_glob
+from loglocus.workspace import materialize, materialize_counted, write_table
 
 _ENTRIES_PER_CELL = 32
 # This bounds the table of cell sizes, which is broadcast, at 8 MiB.
@@ -79,6 +81,21 @@ class NeighbourIndex:
 
         return cls(celled.withColumn("shard", shard_of("vec_id", "cell")), copies, codebooks, sizes, shard_entries)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An index that was saved earlier."""
+        cells = read_arrays(spark, f"{path}/cells")
+        entries, copies = (spark.read.parquet(escape_glob(f"{path}/{name}")) for name in ("entries", "copies"))
+        codebooks = Codebooks(cells["first"], cells["second"])
+        return cls(entries, copies, codebooks, cells["sizes"], int(cells["shard_entries"]))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. Its cells come last, so a half-written one cannot be opened."""
+        write_table(self.entries, f"{path}/entries")
+        write_table(self.copies, f"{path}/copies")
+        cells = {**asdict(self.codebooks), "sizes": self.cell_sizes, "shard_entries": self.shard_entries}
+        write_arrays(self.entries.sparkSession, f"{path}/cells", **cells)
+
     def search(self, queries: DataFrame, k: int, probed_entries: int | None = None) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score`` of the ``k`` nearest entries found.
 

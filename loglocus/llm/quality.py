@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
@@ -29,6 +29,7 @@ from loglocus.llm.arrays import (
     to_binary,
 )
 from loglocus.llm.corpus import utf8
+from loglocus.llm.stored_arrays import read_arrays, write_arrays
 from loglocus.llm.words import Words, hash_strings
 
 # A vote weighs its cosine to this power, so that a few close examples outweigh the distant ones that fill the ranks.
@@ -118,6 +119,17 @@ def fit_quality_model(
     return QualityModel.of(terms, examples["label"].to_numpy(), dimensions, neighbours)
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model to a new folder, so that later corpora can be scored by the same examples."""
+    write_arrays(spark, path, **asdict(model))
+
+
+def open_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """A model that was saved earlier."""
+    stored = read_arrays(spark, path)
+    return QualityModel(stored["projection"], stored["examples"], stored["labels"], int(stored["neighbours"]))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, which depends on nothing but the row's whole ``text``.
 
