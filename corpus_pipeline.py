@@ -13,8 +13,12 @@ from loglocus.workspace import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled neighbours vote down."""
-    return drop_low_quality(docs, queries.quality_model(spark, docs, sf_dir), queries.MIN_QUALITY)
+    """Drop the documents that their nearest labelled neighbours vote down.
+
+    The examples come from the table that the labels describe, so ``docs`` need not contain them.
+    """
+    model = queries.quality_model(spark, queries.read_table(spark, sf_dir, "documents"), sf_dir)
+    return drop_low_quality(docs, model, queries.MIN_QUALITY)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
