@@ -8,7 +8,7 @@ import corpus_pipeline
 from loglocus.llm.queries import VOCABULARY
 from loglocus.llm.tokenizing import read_vocabulary
 from loglocus.workspace import write_table
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -54,6 +54,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(tokenizer.decode(ids).split(tokenizer.decode([0]))[:-1]) == sorted([*clean.values(), own, "", ""])
 
 
+def test_documents_from_elsewhere_are_judged_by_the_labelled_table(spark, tmp_path):
+    random = Random(2)
+    # Made-up texts, of which every second one is spoiled with symbols.
+    texts = [(" " if number % 2 else "## ").join(prose(random, 80)) for number in range(50)]
+    tables = write_corpus(spark, tmp_path, enumerate(texts[:40]), [(n, n % 2) for n in range(40)], [])
+    kept = corpus_pipeline.filter_quality(spark, documents(spark, list(enumerate(texts[41:]))), tables)
+    assert sorted(row.text for row in kept.collect()) == sorted(texts[41::2])
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert sequences.columns == ["sequence_id", "n_tokens", "doc_ids", "boundaries", "input_ids"]
