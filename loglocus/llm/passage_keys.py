@@ -1,11 +1,11 @@
-"""The hashes by which repeated text is recognised: MinHash bands of paragraphs, and anchors of runs of words."""
+"""The hashes by which repeated text is recognised: MinHash bands of lines, and anchors of runs of words."""
 
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from loglocus.llm.arrays import offsets, ranges, scramble
+from loglocus.llm.arrays import changes, offsets, ranges, scramble
 from loglocus.llm.words import Words
 
 
@@ -31,12 +31,17 @@ class Banding:
 
     def keys(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row of band hashes for each of consecutive sets of ``counts`` tokens, none of them empty."""
-        firsts = offsets(counts)[:-1]
+        bounds = offsets(counts)
+        return self.keys_between(tokens, bounds[:-1], bounds[1:])
+
+    def keys_between(self, tokens: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A row of band hashes for each of sorted ranges of tokens, which may overlap but are not empty."""
+        tokens, edges = np.pad(tokens, (0, 1)), np.column_stack([firsts, ends]).ravel()
         factors = scramble(np.arange(1, self.bands * self.rows + 1)).reshape(self.bands, self.rows) | 1
-        keys = np.zeros((len(counts), self.bands), np.int64)
+        keys = np.zeros((len(firsts), self.bands), np.int64)
         for band, band_factors in enumerate(factors):
             for factor in band_factors:
-                keys[:, band] = scramble(keys[:, band]) + np.minimum.reduceat(tokens * factor, firsts)
+                keys[:, band] = scramble(keys[:, band]) + np.minimum.reduceat(tokens * factor, edges)[::2]
         return keys
 
 
@@ -57,6 +62,29 @@ class Paragraphs(NamedTuple):
         return cls(firsts, lengths, *words.shingles(firsts, lengths, shingle_words))
 
 
+def line_groups(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of overlapping *groups*: several lines of a text with ``min_words`` between them.
+
+    Each shorter line begins one group and ends another, of as few lines as it takes. A whole series of short
+    lines is a group too, and so are its parts between blank lines, which is what wrapping makes of a paragraph.
+    """
+    bounds = words.line_bounds()
+    starts, stops = bounds[:-1], bounds[1:]
+    is_short = stops - starts < min_words
+    starts, stops = starts[is_short], stops[is_short]
+    firsts = [starts, bounds.take(np.searchsorted(bounds, stops - min_words, side="right") - 1, mode="clip")]
+    ends = [bounds.take(np.searchsorted(bounds, starts + min_words), mode="clip"), stops]
+    line_feeds = np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n"))
+    for numbers in (np.flatnonzero(is_short), np.searchsorted(line_feeds, words.starts[starts])):
+        opens = changes(numbers - np.arange(len(numbers))) | changes(words.text_of(starts))
+        firsts.append(starts[opens])
+        ends.append(stops[np.roll(opens, -1)])
+    base = len(words.codes) + 1
+    firsts, ends = np.divmod(np.unique(np.concatenate(firsts) * base + np.concatenate(ends)), base)
+    is_group = (ends - firsts >= min_words) & (words.text_of(firsts) == words.text_of(ends - 1))
+    return firsts[is_group], ends[is_group]
+
+
 def anchored_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of every run of ``length`` words within a text, and the run's *anchor*.
 

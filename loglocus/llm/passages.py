@@ -3,14 +3,20 @@
 Paragraphs, which are lines, are compared by MinHash banding. Those that collide are verified by the exact
 Jaccard similarity of their shingles, and in each connected component only the earliest document keeps its own.
 
-A passage that is pasted into the middle of a paragraph, or spread over short lines, leaves no similar
-paragraph behind. So the same pass also hashes an anchor for every run of words, and where anchors
+Short lines are banded in overlapping groups that have the length of a passage. A *stretch*, which is a group or a
+paragraph, is cut if a stretch of an earlier document is similar to it. Groups overlap, so a chain of them could
+lead on into a document's own text: only direct links count here, and what the earlier stretches lack at either
+end stays. The least length holds for adjacent cuts together, so a lone short line stays too.
+
+A passage that is pasted into the middle of a paragraph leaves no similar
+stretch behind. So the same pass also hashes an anchor for every run of words, and where anchors
 collide, the runs themselves are compared. That misses no verbatim repeat of the least length.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from fractions import Fraction
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglocus.errors import InputError
+from loglocus.limits import rows_per_task, shuffle_partitions
 from loglocus.llm.arrays import (
     changes,
     from_lists,
@@ -25,22 +32,27 @@ from loglocus.llm.arrays import (
     merged_spans,
     offsets,
     owners,
+    ranges,
     scramble,
     small_batches,
+    sorted_groups,
     to_lists,
 )
 from loglocus.llm.corpus import Corpus
-from loglocus.llm.passage_keys import Banding, Paragraphs, anchored_runs
+from loglocus.llm.passage_keys import Banding, Paragraphs, anchored_runs, line_groups
 from loglocus.llm.set_clusters import SimilarSets, exact_threshold
 from loglocus.llm.set_tiles import TileJoin
-from loglocus.llm.shared_keys import shared_keys
+from loglocus.llm.shared_keys import KeysOf, shared_keys
 from loglocus.llm.words import Words
-from loglocus.operators.skew import join_group_totals, lookup_join
+from loglocus.operators.skew import each_part, join_group_totals, lookup_join, spread_join
 from loglocus.workspace import materialize, materialize_measured
 
 # Rough amounts of text per band or anchor, and per word. They only size shuffles.
-_BYTES_PER_KEY = 32
+_BYTES_PER_KEY = 16
 _BYTES_PER_WORD = 6
+# The text on either side of a tile. A venue with more gets more tiles.
+_BLOCK_BYTES = 2**18
+_SPAN_ROWS = "doc bigint, start bigint, end bigint"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -54,8 +66,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Per row: the struct ``row`` as it came, the remaining ``text``, and the ``removed`` spans.
 
-    A span is a half-open range of the original's UTF-8 bytes, from ``start`` to ``end``. Paragraphs and runs
-    count from ``min_words`` on, and paragraphs at the threshold collide with probability ``recall``.
+    A span is a half-open range of the original's UTF-8 bytes, from ``start`` to ``end``. Passages count from
+    ``min_words`` on, in one line or in many, and those at the threshold collide with probability ``recall``.
     Words are separated by ASCII white space, with A to Z in lower case.
 
     The document with the smallest id keeps a passage, however often it has it. Null ids come last, and of
@@ -67,18 +79,17 @@ def remove_repeated_passages(
         raise InputError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
     if min(min_words, shingle_words) < 1:
         raise InputError("passages and shingles need at least one word")
-    finder = _Finder(min_words, shingle_words, banding)
+    finder = _Finder(min_words, shingle_words, banding, least)
     corpus = Corpus.of(docs)
 
     collisions = shared_keys(corpus.texts, finder.bands_and_anchors, corpus.text_bytes // _BYTES_PER_KEY)
     colliding = materialize(collisions.where(F.size("shared") > 0).select("doc", "shared"))
     suspects, size = materialize_measured(corpus.texts.join(colliding, "doc"), F.sum(F.length("text")))
     similar = _similar_paragraphs(suspects, finder, TileJoin(least, keys_are_prefix=False))
-    spans = similar.unionByName(_repeated_runs(suspects, finder, size or 0))
-    # A document has fewer spans than words.
-    cuts = spans.groupBy("doc").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    spans = materialize(similar.unionByName(_repeated_runs(suspects, finder, size or 0)))
+    cuts = _per_document(spans.unionByName(_similar_stretches(suspects, spans, finder, size or 0)))
     schema = "doc bigint, rest binary, removed array<struct<start: bigint, end: bigint>>"
-    edits = suspects.drop("shared").join(cuts, "doc").mapInArrow(_edit, schema)
+    edits = suspects.drop("shared").join(cuts, "doc").mapInArrow(finder.edit, schema)
 
     edited = lookup_join(corpus.rows, edits, ["doc"], F.length("rest") + 32 * F.size("removed"))
     return edited.select(
@@ -107,13 +118,14 @@ class _Finder:
     min_words: int
     shingle_words: int
     banding: Banding
+    threshold: Fraction
 
     def bands_and_anchors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(batch["text"].to_pylist())
-        paragraphs, bands = self._banded(words)
+        stretches, _, bands = self._stretches(words)
         firsts, anchors = anchored_runs(words, self.min_words)
         is_new = changes(anchors) | changes(words.text_of(firsts))
-        places = np.concatenate([np.repeat(paragraphs.firsts, self.banding.bands), firsts[is_new]])
+        places = np.concatenate([np.repeat(stretches, self.banding.bands), firsts[is_new]])
         return words.text_of(places), np.concatenate([bands.ravel(), anchors[is_new]])
 
     def colliding_paragraphs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +158,100 @@ class _Finder:
             firsts = firsts[_is_listed(words.text_of(firsts), words.run_hashes(firsts, self.min_words), batch["runs"])]
             yield pa.record_batch(_byte_spans(batch, words, *merged_spans(firsts, firsts + self.min_words)))
 
+    def shingles_of_colliding_stretches(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(batch["text"].to_pylist())
+        firsts, ends, _, _ = self._colliding_stretches(words, batch["shared"])
+        firsts, ends = merged_spans(firsts, ends - self.shingle_words + 1)
+        places = ranges(firsts, ends - firsts)
+        return words.text_of(places), words.run_hashes(places, self.shingle_words)
+
+    def open_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches that could add to ``spans``, judging by the shingles ``known`` from earlier documents."""
+        for batch in small_batches(batches, "text"):
+            words = Words(batch["text"].to_pylist())
+            firsts, ends, bands, collides = self._colliding_stretches(words, batch["shared"])
+            shingles, stops = self._all_shingles(words), ends - self.shingle_words + 1
+            texts = words.text_of(np.arange(len(shingles)))
+            is_known = _is_listed(texts, shingles, batch["known"])
+            # A new shingle counts only where its text first has it, and so never twice against a stretch.
+            debuts = np.sort(np.unique(shingles + scramble(texts), return_index=True)[1])
+            known, new = np.flatnonzero(is_known), debuts[~is_known[debuts]]
+            may_link = self._suffices(stops - firsts - _count_between(new, firsts, stops), stops - firsts)
+            chosen = np.flatnonzero(may_link & (_count_between(known, firsts, stops) > 0))
+            first_known = known[np.searchsorted(known, firsts[chosen])]
+            last_known = known[np.searchsorted(known, stops[chosen]) - 1]
+            widest = _rounded_to_lines(words, first_known, last_known + self.shingle_words)
+            chosen = chosen[_count_between(_uncut_words(words, batch["spans"]), *widest) > 0]
+            yield _stretch_rows(batch, words, firsts[chosen], ends[chosen], bands[chosen], collides[chosen])
+
+    def wanted_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words = Words(batch["text"].to_pylist())
+            yield _stretch_rows(batch, words, *self._colliding_stretches(words, batch["wanted"]))
+
+    def spans_of_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most tiles are tiny, so the results of many are returned together.
+        for results in batched(map(self._spans_in_tile, sorted_groups(batches, "tile")), 1000):
+            yield pa.concat_batches(results)
+
+    def edit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            docs, rests, removed = [], [], []
+            for doc, text, spans in zip(*(batch[name].to_pylist() for name in ("doc", "text", "spans")), strict=True):
+                merged = np.column_stack(merged_spans(*np.array(spans).T)).tolist()
+                if passages := _long_enough(text, merged, self.min_words):
+                    docs.append(doc)
+                    rests.append(_without(text, passages))
+                    removed.append([tuple(span) for span in passages])
+            if docs:
+                yield pa.record_batch({"doc": docs, "rest": rests, "removed": pa.array(removed, _SPANS)})
+
+    def _spans_in_tile(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        """Of each open stretch, what similar and earlier sources have. Sources are the rows without a ``start``."""
+        words, docs = Words(tile["text"].to_pylist()), tile["doc"].to_numpy()
+        starts = tile["start"].fill_null(-1).to_numpy()
+        shingles, counts = words.shingles(words.bounds[:-1], words.counts, self.shingle_words)
+        codes, bounds = np.unique(shingles, return_inverse=True)[1], offsets(counts)
+        tokens, holders = np.divmod(np.unique(codes * len(tile) + owners(counts)), len(tile))
+        sizes, is_source = np.bincount(holders), starts[holders] < 0
+        holders, holder_counts = holders[is_source], np.bincount(tokens[is_source], minlength=len(codes))
+        list_starts, found = offsets(holder_counts), []
+        for one in np.flatnonzero(starts >= 0):
+            own, in_order = np.unique(codes[bounds[one] : bounds[one + 1]], return_inverse=True)
+            met = holders[ranges(list_starts[own], holder_counts[own])]
+            overlap = np.bincount(met, minlength=len(tile))
+            is_linked = (docs < docs[one]) & self._suffices(overlap, sizes + sizes[one] - overlap)
+            if is_linked.any():
+                is_held = np.diff(offsets(is_linked[met])[offsets(holder_counts[own])]) > 0
+                found.append(words.bounds[one] + np.flatnonzero(is_held[in_order])[[0, -1]])
+        firsts, lasts = np.array(found, np.int64).reshape(-1, 2).T
+        spans = _byte_spans(tile, words, *_rounded_to_lines(words, firsts, lasts + self.shingle_words))
+        base = starts[words.text_of(firsts)]
+        return pa.record_batch({**spans, "start": base + spans["start"], "end": base + spans["end"]})
+
+    def _suffices(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return overlap * self.threshold.denominator >= union * self.threshold.numerator
+
+    def _all_shingles(self, words: Words) -> np.ndarray:
+        return words.run_hashes(np.arange(max(len(words.codes) - self.shingle_words + 1, 0)), self.shingle_words)
+
+    def _stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the end and the bands of every paragraph and every group of lines."""
+        paragraphs, bands = self._banded(words)
+        firsts, ends = line_groups(words, max(self.min_words, self.shingle_words))
+        grouped = self.banding.keys_between(self._all_shingles(words), firsts, ends - self.shingle_words + 1)
+        ends = np.concatenate([paragraphs.firsts + paragraphs.lengths, ends])
+        return np.concatenate([paragraphs.firsts, firsts]), ends, np.vstack([bands, grouped])
+
+    def _colliding_stretches(self, words: Words, keys: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """The stretches that have some of their text's ``keys``, and which of their bands those are."""
+        firsts, ends, bands = self._stretches(words)
+        texts = np.repeat(words.text_of(firsts), self.banding.bands)
+        collides = _is_listed(texts, bands.ravel(), keys).reshape(bands.shape)
+        # A paragraph that is shorter than a shingle can resemble no group.
+        chosen = collides.any(axis=1) & (ends - firsts >= self.shingle_words)
+        return firsts[chosen], ends[chosen], bands[chosen], collides[chosen]
+
     def _banded(self, words: Words) -> tuple[Paragraphs, np.ndarray]:
         paragraphs = Paragraphs.of(words, self.min_words, self.shingle_words)
         return paragraphs, self.banding.keys(paragraphs.shingles, paragraphs.shingle_counts)
@@ -165,11 +271,62 @@ def _similar_paragraphs(suspects: DataFrame, finder: _Finder, join: TileJoin) ->
 
 def _repeated_runs(suspects: DataFrame, finder: _Finder, text_bytes: int) -> DataFrame:
     """The spans that runs of words cover which an earlier document has verbatim."""
-    compared = shared_keys(suspects, finder.runs_at_colliding_anchors, text_bytes // _BYTES_PER_WORD)
+    repeats = _earlier_keys(suspects, finder.runs_at_colliding_anchors, text_bytes).toDF("doc", "runs")
+    return suspects.drop("shared").join(repeats, "doc").mapInArrow(finder.spans_of_runs, _SPAN_ROWS)
+
+
+def _similar_stretches(suspects: DataFrame, spans: DataFrame, finder: _Finder, text_bytes: int) -> DataFrame:
+    """The spans that stretches share with similar ones of earlier documents, unless ``spans`` cover them already.
+
+    Stretches with a common band meet at the *venue* of the earliest document that has it. Near copies agree on
+    that document for most of their bands, so a stretch travels to few venues.
+    """
+    known = _earlier_keys(suspects, finder.shingles_of_colliding_stretches, text_bytes).toDF("doc", "known")
+    judged = suspects.join(known, "doc").join(_per_document(spans), "doc", "left")
+    schema = "doc bigint, start bigint, text binary, keys array<bigint>"
+    opened = materialize(judged.mapInArrow(finder.open_stretches, schema))
+
+    wanted = opened.select(F.explode("keys").alias("key")).distinct()
+    postings = spread_join(suspects.select("doc", F.explode("shared").alias("key")), wanted, ["key"], "inner")
+    routed = join_group_totals(materialize(postings), ["key"], venue=F.min("doc"))
+    venue_of = F.map_from_entries(F.collect_list(F.struct("key", "venue"))).alias("venue_of")
+    routes = materialize(routed.groupBy("doc").agg(venue_of))
+    holders = suspects.drop("shared").join(routes.select("doc", F.map_keys("venue_of").alias("wanted")), "doc")
+    sources = holders.mapInArrow(finder.wanted_stretches, schema)
+    distinct = sources.groupBy("text").agg(F.min("doc").alias("doc"), F.min_by("keys", "doc").alias("keys"))
+
+    venue = F.explode(F.array_distinct(F.transform("keys", lambda key: F.col("venue_of")[key]))).alias("venue")
+    stretches = opened.unionByName(distinct, allowMissingColumns=True).join(routes, "doc")
+    arrivals = materialize(stretches.select("doc", "start", "text", venue))
+    return materialize(_in_tiles(arrivals).mapInArrow(finder.spans_of_stretches, _SPAN_ROWS).distinct())
+
+
+def _in_tiles(arrivals: DataFrame) -> DataFrame:
+    """The stretches sorted by ``tile``, where each block of a venue's open ones meets each block of its sources."""
+    spark, is_open = arrivals.sparkSession, F.col("start").isNotNull()
+    tasks, block_bytes = shuffle_partitions(spark), min(_BLOCK_BYTES, rows_per_task(spark) * 64)
+    height, width = (F.ceil(F.sum(F.when(side, F.length("text"))) / block_bytes) for side in (is_open, ~is_open))
+    sized = join_group_totals(arrivals, ["venue"], height=height.cast("int"), width=width.cast("int"))
+    partners = F.when(is_open, F.col("width")).otherwise(F.col("height"))
+    paired = sized.where("height > 0 AND width > 0").withColumn("partner", each_part(partners))
+    lot, partner = F.xxhash64("doc", "text"), F.col("partner")
+    row = F.when(is_open, F.pmod(lot, "height")).otherwise(partner)
+    number = row * F.col("width") + F.when(is_open, partner).otherwise(F.pmod(lot, "width"))
+    places = {"tile": F.xxhash64("venue", number), "task": F.pmod(F.hash("venue") + number, tasks).cast("int")}
+    tiled = paired.withColumns(places).select(*places, "doc", "start", "text")
+    return tiled.repartitionById(tasks, "task").sortWithinPartitions("tile")
+
+
+def _earlier_keys(suspects: DataFrame, keys_of: KeysOf, text_bytes: int) -> DataFrame:
+    """Each ``doc`` that has keys of an earlier document, with those keys."""
+    compared = shared_keys(suspects, keys_of, text_bytes // _BYTES_PER_WORD)
     later = F.filter("shared", lambda _, position: ~F.get("is_earliest", position))
-    repeats = compared.where(F.array_contains("is_earliest", False)).select("doc", later.alias("runs"))
-    located = suspects.drop("shared").join(repeats, "doc")
-    return materialize(located.mapInArrow(finder.spans_of_runs, "doc bigint, start bigint, end bigint"))
+    return compared.where(F.array_contains("is_earliest", False)).select("doc", later)
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    # A document has at most a few spans per word.
+    return spans.groupBy("doc").agg(F.collect_list(F.array("start", "end")).alias("spans"))
 
 
 def _is_listed(texts: np.ndarray, keys: np.ndarray, lists: pa.ListArray) -> np.ndarray:
@@ -185,14 +342,46 @@ def _byte_spans(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: n
     return {"doc": docs, "start": words.starts[firsts] - base, "end": words.ends[ends - 1] - base}
 
 
-def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
-        rests, removed = [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-            merged = np.column_stack(merged_spans(*np.array(spans).T)).tolist()
-            rests.append(_without(text, merged))
-            removed.append([tuple(span) for span in merged])
-        yield pa.record_batch({"doc": batch["doc"], "rest": rests, "removed": pa.array(removed, _SPANS)})
+def _stretch_rows(
+    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray, bands: np.ndarray, collides: np.ndarray
+) -> pa.RecordBatch:
+    spans = _byte_spans(batch, words, firsts, ends)
+    texts = [words.joined[start:end] for start, end in zip(words.starts[firsts], words.ends[ends - 1], strict=True)]
+    own = {"text": pa.array(texts, pa.binary()), "keys": to_lists(bands[collides], collides.sum(axis=1))}
+    return pa.record_batch({"doc": spans["doc"], "start": spans["start"], **own})
+
+
+def _count_between(places: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many of sorted places lie in each half-open range."""
+    return np.searchsorted(places, ends) - np.searchsorted(places, firsts)
+
+
+def _uncut_words(words: Words, spans: pa.ListArray) -> np.ndarray:
+    """The words outside the byte spans of their text, whose list may be null."""
+    edges = from_lists(spans.flatten())[0].reshape(-1, 2)
+    bases = np.repeat(words.text_starts[:-1], spans.value_lengths().fill_null(0).to_numpy())
+    opened, closed = (np.searchsorted(np.sort(edge + bases), words.starts, side="right") for edge in edges.T)
+    return np.flatnonzero(opened == closed)
+
+
+def _rounded_to_lines(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Widen ranges of words to the lines that they mostly cover, so that an edit near an end leaves no stub."""
+    bounds = words.line_bounds()
+    head, tail = np.searchsorted(bounds, firsts, side="right") - 1, np.searchsorted(bounds, ends)
+    return (
+        np.where(2 * firsts < bounds[head] + bounds[head + 1], bounds[head], firsts),
+        np.where(2 * ends > bounds[tail - 1] + bounds[tail], bounds[tail], ends),
+    )
+
+
+def _long_enough(text: bytes, spans: list[list[int]], min_words: int) -> list[list[int]]:
+    """Those of sorted spans that have ``min_words`` together with the ones that only white space parts them from."""
+    passages = []
+    for span in spans:
+        if not passages or text[passages[-1][-1][1] : span[0]].strip():
+            passages.append([])
+        passages[-1].append(span)
+    return [span for own in passages if len(text[own[0][0] : own[-1][1]].split()) >= min_words for span in own]
 
 
 def _without(text: bytes, spans: list[list[int]]) -> bytes:

@@ -1,6 +1,6 @@
-"""Repeated passages against a comparison of all paragraphs and of all runs of words."""
+"""Repeated passages against a comparison of all paragraphs, all groups of lines and all runs of words."""
 
-from itertools import combinations
+from itertools import batched, combinations, groupby
 from random import Random
 
 import numpy as np
@@ -26,8 +26,49 @@ from tests.llm.support import (
 from tests.support import bag, rows_of
 
 
+def wrapped(words, width):
+    return "\n".join(" ".join(line) for line in batched(words, width))
+
+
+def changed(words, *places):
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def stretches(text, min_words):
+    """The paragraphs and the groups of lines of a text, each as the ranges of words of its lines."""
+    lines, first = [], 0
+    for line in text.encode().split(b"\n"):
+        lines.append(range(first, first := first + len(line.split())))
+    filled, found = [line for line in lines if line], []
+    for at in range(len(filled)):
+        onward = (filled[at:end] for end in range(at + 1, len(filled) + 1))
+        backward = (filled[start : at + 1] for start in range(at, -1, -1))
+        found += [next((own for own in way if sum(map(len, own)) >= min_words), []) for way in (onward, backward)]
+    for series in (lines, filled):
+        found += [list(own) for is_short, own in groupby(series, lambda line: 0 < len(line) < min_words) if is_short]
+    return {tuple(own) for own in found if sum(map(len, own)) >= min_words}
+
+
+def words_of_similar_stretches(rows, min_words):
+    """The document and place of the words that a stretch repeats of a similar one in an earlier document."""
+    earlier = []
+    for doc_id, text in sorted(rows):
+        words, own_sets = text.encode().lower().split(), []
+        for lines in stretches(text, min_words):
+            head, tail = lines[0], lines[-1]
+            placed = {at: b" ".join(words[at : at + 5]) for at in range(head.start, tail.stop - 4)}
+            own_sets.append(own := set(placed.values()))
+            for other in earlier:
+                if not own.isdisjoint(other) and 5 * len(own & other) >= 4 * len(own | other):
+                    held = [at for at, shingle in placed.items() if shingle in other]
+                    cut = set(range(held[0], held[-1] + 5))
+                    cut.update(*(line for line in lines if 2 * len(cut.intersection(line)) > len(line)))
+                    yield from ((doc_id, at) for at in cut)
+        earlier += own_sets
+
+
 def remaining_words(rows, min_words=50):
-    """Each document's words that are neither in a later similar paragraph nor in a later verbatim run."""
+    """Each document's words that are in no later similar paragraph or group of lines, and in no later verbatim run."""
     words = {doc_id: text.encode().split() for doc_id, text in sorted(rows)}
     removed, first_holder, paragraphs = set(), {}, {}
     for doc_id, text in sorted(rows):
@@ -44,6 +85,11 @@ def remaining_words(rows, min_words=50):
     links = [(p, q) for (p, a), (q, b) in combinations(paragraphs.items(), 2) if 5 * len(a & b) >= 4 * len(a | b)]
     for (doc_id, first, end), earliest in smallest_reachable(paragraphs, links).items():
         removed.update((doc_id, at) for at in range(first, end) if earliest[0] < doc_id)
+    repeated = removed | set(words_of_similar_stretches(rows, min_words))
+    for doc_id, own in words.items():
+        for is_repeated, places in groupby(((doc_id, at) for at in range(len(own))), repeated.__contains__):
+            if is_repeated and len(passage := list(places)) >= min_words:
+                removed.update(passage)
     return {doc_id: [w for at, w in enumerate(own) if (doc_id, at) not in removed] for doc_id, own in words.items()}
 
 
@@ -60,6 +106,42 @@ def test_removals_equal_brute_force(spark, either_scale):
     assert {doc_id: text.encode().split() for doc_id, text in found} == remaining_words(rows)
 
 
+def test_near_repeats_in_short_lines_are_cut(spark):
+    # Made-up passages, edited on purpose so that their repeats share no 50 consecutive words with them.
+    random = Random(3)
+    verse, flowed, joined, listed, lone, own = (prose(random, length) for length in (90, 90, 90, 80, 49, 120))
+    cases = {
+        wrapped(verse, 30): None,
+        wrapped(changed(verse, 45), 30): "",
+        f"Title\n{wrapped(changed(verse, 44), 30)}\nEnd": "Title\nEnd",
+        wrapped(flowed, 90): None,
+        f"Title\n\n{wrapped(changed(flowed, 44, 45, 46), 12)}\n\nEnd": "Title\n\nEnd",
+        wrapped(joined, 12): None,
+        wrapped(changed(joined, 45), 90): "",
+        wrapped(listed, 2): None,
+        wrapped(changed(listed, 40) + own, 2): wrapped(own, 2),
+        f"{wrapped(changed(listed, 40) + own, 2)}\n": "",
+        f"{wrapped(lone, 49)}\nRegards": None,
+        f" {wrapped(lone, 49)}\nThanks\n": None,
+    }
+    found = remove_repeated_passages(documents(spark, list(enumerate(cases)))).orderBy("row.doc_id").collect()
+    assert [row.text for row in found] == [text if rest is None else rest for text, rest in cases.items()]
+
+
+def test_removals_in_short_lines_equal_brute_force(spark, large_scale):
+    random = Random(4)
+    stock = [(prose(random, length), width) for length, width in ((45, 9), (60, 3), (90, 30), (110, 49), (200, 14))]
+
+    def part():
+        words, width = random.choice(stock)
+        borrowed = wrapped(edited(random, words, random.randrange(5)), width)
+        return random.choice([borrowed, f"\n{borrowed}\n", wrapped(prose(random, random.randrange(1, 70)), 60)])
+
+    rows = [(doc_id, "\n".join(part() for _ in range(3))) for doc_id in random.sample(range(999), 40)]
+    found = remove_repeated_passages(documents(spark, rows)).select("row.doc_id", "text").collect()
+    assert {doc_id: text.encode().split() for doc_id, text in found} == remaining_words(rows)
+
+
 def test_what_is_cut_and_what_is_left(spark):
     random = Random(2)
     passage, paragraph, private, aside = (" ".join(prose(random, length)) for length in (50, 90, 70, 30))
