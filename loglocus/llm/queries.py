@@ -77,8 +77,9 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
-    """The class of every document, where a Jaccard similarity of 0.85 between 4-word shingles links two."""
-    return similarity_classes(read_table(spark, tables, "documents"), shingle_words=4, threshold=0.85)
+    """Every document's class and number of links, where a Jaccard similarity of 0.85 of 4-word shingles links two."""
+    docs = read_table(spark, tables, "documents")
+    return similarity_classes(docs, shingle_words=4, threshold=0.85, count_links=True)
 
 
 _LOWER_CASE_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -97,9 +98,11 @@ common AS (
 links AS (
     SELECT a, b FROM common JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
     WHERE 100 * shared >= 85 * (one.n_shingles + other.n_shingles - shared)),
+degrees AS (SELECT doc_id, count(b) AS n_links FROM sizes LEFT JOIN links ON a = doc_id AND a <> b GROUP BY 1),
 reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = member)
-SELECT doc_id, n_shingles, min(member) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2"""
+SELECT doc_id, n_shingles, min(member) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN degrees USING (doc_id) GROUP BY 1, 2, 4"""
 
 
 def archived_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

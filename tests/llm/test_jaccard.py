@@ -92,6 +92,15 @@ def test_senseless_parameters_are_refused(spark, options):
         similarity_classes(documents(spark, []), **options)
 
 
+def test_the_query_counts_the_links_of_each_document(spark, tmp_path):
+    words = prose(Random(1), 47)
+    chain = [" ".join(words[first : first + 43]) for first in (0, 2, 4)]
+    rows = list(enumerate([*chain, chain[0], "alone", None]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicate_classes(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert rows_of(found) == bag([(0, 0, 2), (1, 0, 3), (2, 0, 1), (3, 0, 2), (4, 4, 0), (5, 5, 0)])
+
+
 def test_the_query_equals_its_statement(spark, small_tables):
     expected = table_bag(small_tables, queries.NEAR_DUPLICATE_CLASSES_SQL)
     assert rows_of(queries.near_duplicate_classes(spark, small_tables)) == expected
