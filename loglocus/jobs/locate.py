@@ -11,8 +11,9 @@ from loglocus.jobs.ad_log import numbered
 from loglocus.jobs.archive import listings
 from loglocus.jobs.coverage import with_view_percent
 from loglocus.jobs.page_views import timed, views_per_ip
-from loglocus.limits import shuffle_partitions
+from loglocus.limits import rows_per_task, shuffles_sized_for, tasks_for
 from loglocus.operators.intervals import boundaries, constant_runs
+from loglocus.operators.lanes import Lanes
 from loglocus.operators.range_index import RangeLookup
 from loglocus.operators.skew import HotKeys, each_part, one_part, placed_join, with_parts
 from loglocus.sinks.log_folders import write_log_folders
@@ -29,28 +30,28 @@ def place_lookup(ranges: DataFrame) -> RangeLookup:
 
 
 def located_views(views: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The views with their place, such that each task holds the rows of few folders.
+    """The views with their place, such that each task holds a bounded number of rows, of few folders.
 
-    If the index is broadcast, the views stay where they are. Otherwise only the distinct addresses of
-    each folder are looked up, and the views cross one shuffle, into tasks set aside for their folder.
+    A task sorts its rows to write them by folder, so the views cross one shuffle, into tasks set aside for
+    their folder. If the index is broadcast, a log that fits one task stays where it is. If it is not,
+    only the distinct addresses of each folder are looked up.
     """
-    places = place_lookup(ranges)
-    if places.is_broadcast:
+    spark, places, size = views.sparkSession, place_lookup(ranges), views.count()
+    if places.is_broadcast and size <= rows_per_task(spark):
         return places.attach(views)
+    lanes = Lanes(views, "log_dir", tasks_for(spark, size))
+    if places.is_broadcast:
+        return places.attach(lanes.deal(views))
     counts = materialize(views.groupBy("log_dir", "ip").agg(F.count("*").alias("views")))
     hot_ips = HotKeys.of(counts, ["log_dir", "ip"], F.col("views"))
-    folders = counts.groupBy("log_dir").agg(F.sum("views").alias("views"))
-    large_folders = HotKeys.of(folders, ["log_dir"], F.col("views"))
 
     def placed(rows: DataFrame, salt: Column) -> DataFrame:
         salted = with_parts(rows, hot_ips).withColumn("_salt", salt).drop("_parts")
-        lane = F.pmod(F.hash("ip").cast("bigint") + F.col("_salt"), "_parts")
-        return with_parts(salted, large_folders).withColumn("_task", F.hash("log_dir") + lane).drop("_parts")
+        return lanes.with_task(salted, F.xxhash64("ip"), F.col("_salt"))
 
     addresses = placed(places.attach(counts.drop("views")), each_part(F.col("_parts")))
-    tasks = max(shuffle_partitions(views.sparkSession), large_folders.most_parts if large_folders else 1)
     dealt = placed(views, one_part(views, F.col("_parts")))
-    return placed_join(dealt, addresses, ["log_dir", "ip", "_salt"], tasks, "left")
+    return placed_join(dealt, addresses, ["log_dir", "ip", "_salt"], lanes.tasks, "left")
 
 
 def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame:
@@ -58,9 +59,11 @@ def store_located(views: DataFrame, ranges: DataFrame, output: str) -> DataFrame
 
     Folders that occur in ``views`` are replaced; the others stay as they are.
     """
-    spark, located = views.sparkSession, located_views(views.drop("line_id", *PLACE), ranges)
-    with replacing_folders(spark, output) as staging:
-        write_log_folders(located, staging)
+    spark = views.sparkSession
+    with shuffles_sized_for(spark, views.count()):
+        located = located_views(views.drop("line_id", *PLACE), ranges)
+        with replacing_folders(spark, output) as staging:
+            write_log_folders(located, staging)
     folders = (escape_glob(f"{output}/{name}") for name in FolderLog(spark, output, PAGE_VIEW_COLUMNS).folders())
     return spark.read.schema(located.drop("log_dir").schema).parquet(*folders).withColumn("log_dir", path_element(-2))
 

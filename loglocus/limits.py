@@ -1,7 +1,12 @@
 """The two size limits that decide between plans. Both are Spark settings, and neither changes any result."""
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from loglocus.session import default_settings
+
 BROADCAST_BYTES_SETTING = "spark.loglocus.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.loglocus.rowsPerTask"
 
@@ -33,3 +38,14 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share so many rows: the session's shuffle partitions, or more if those would be too full."""
+    return max(shuffle_partitions(spark), math.ceil(rows / rows_per_task(spark)))
+
+
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block whose shuffles start with enough partitions for so many rows. Adaptive execution merges small ones."""
+    partitions = str(tasks_for(spark, rows))
+    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions})

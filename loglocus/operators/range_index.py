@@ -19,6 +19,8 @@ from loglocus.workspace import materialize_measured
 # What a row of an index takes in a broadcast, and what each text adds to its own bytes.
 _ROW_BYTES = 96
 _TEXT_BYTES = 16
+# Up to this size, one broadcast of the whole index is cheaper than one per tier.
+_SHARED_BYTES = 8 * 2**20
 
 
 class RangeIndex(ABC):
@@ -62,8 +64,9 @@ class RangeIndex(ABC):
         """Add the column ``entry``: the tier's entry that holds the number, or null."""
         cell, slot = cell_and_slot(number, tier)
         holds_slot = self._holds(entry, slot)
-        # When all tiers fit, they share one broadcast of the whole table.
-        cells = self._cells if self.is_broadcast else self._cells.where(F.col("tier") == tier)
+        # The tiers of a small index share one broadcast. In a large one, each join holds only its own tier.
+        is_shared = self.is_broadcast and sum(self._tier_bytes.values()) <= _SHARED_BYTES
+        cells = self._cells if is_shared else self._cells.where(F.col("tier") == tier)
         cells = cells.selectExpr("cell AS _cell", f"entry AS {entry}")
         fits = self.is_broadcast or fits_broadcast(rows.sparkSession, self._tier_bytes[tier])
         cells = F.broadcast(cells) if fits else cells.hint("merge")

@@ -74,13 +74,18 @@ def with_parts(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
 
 
 def one_part(rows: DataFrame, parts: Column) -> Column:
-    """Deal rows out evenly over the numbers below ``parts``.
+    """Deal rows out evenly over the numbers below ``parts``."""
+    return F.pmod(row_hash(rows), parts).cast("int")
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to deal rows out.
 
     Rows that differ are parted by their content, and identical ones by the partition they lie in.
     Unlike a random number, both stay the same when a lost task is run again.
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, hashable)), parts).cast("int")
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, hashable))
 
 
 def each_part(parts: Column) -> Column:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loglocus.jobs import directory, locate, range_upkeep
 from loglocus.jobs.ad_log import valid_records
+from loglocus.limits import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from loglocus.plans import coverage, logs, unknown_traffic, words
 from loglocus.sources.tables import read_ranges, read_table
+from tests.support import frame, rows_of, settings
 
 
 @pytest.fixture
@@ -74,12 +76,39 @@ def test_without_broadcasts_located_views_cross_one_shuffle(spark, large_scale,
     assert located.groupBy("log_dir", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_the_tasks_that_store_located_views_do_not_grow_with_the_log(spark, tmp_path, broadcast_bytes, size):
+    views = spark.range(size, numPartitions=2).selectExpr(
+        "id AS event_id",
+        "CASE id % 10 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS ip",
+        "concat('2018_07_', if(id % 3 = 0, 10, 11 + id % 19)) AS log_dir",
+    )
+    ranges = spark.range(1).selectExpr("id AS line_id", "0L AS ip_from", "5000L AS ip_to", "'Alva,North,XA' AS label")
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes, ROWS_PER_TASK_SETTING: "1000"}):
+        stored = locate.store_located(views, ranges, str(tmp_path / "located"))
+    expected = views.withColumn("city_name", F.when(F.col("ip") <= 5000, "Alva"))
+    assert rows_of(stored.select(*expected.columns)) == rows_of(expected)
+    tasks = stored.groupBy(F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)).count().collect()
+    assert max(rows for _, rows in tasks) <= 2000
+    assert len(stored.inputFiles()) < len(tasks) + 20
+
+
 def test_the_places_of_a_large_range_file_are_broadcast(spark):
     label = "concat('City ', id % 5000, ',North,XA') AS label"
     ranges = spark.range(700_000).selectExpr("id AS line_id", "1000 * id AS ip_from", "1000 * id + 150 AS ip_to", label)
     assert locate.place_lookup(ranges).is_broadcast
 
 
+def test_each_join_with_a_large_broadcast_index_holds_only_its_own_tier(spark, plan_of):
+    ip_to = "if(id = 99999, 200000000, 1024 * id + 150) AS ip_to"
+    ranges = spark.range(100_000).selectExpr("id AS line_id", "1024 * id AS ip_from", ip_to, "'Alva,North,XA' AS label")
+    addresses = frame(spark, "ip bigint", [(1030,), (1500,), (150_000_000,)])
+    located = locate.place_lookup(ranges).attach(addresses).select("ip", "line_id")
+    assert not re.search("ReusedExchange|SortMergeJoin", plan_of(located))
+    assert dict(located.collect()) == {1030: 1, 1500: None, 150_000_000: 99_999}
+
+
 def test_the_pairs_of_stacked_ranges_are_spread_over_tasks(spark):
     ranges = spark.range(3000).selectExpr("id AS line_id", "1000L AS ip_from", "1010L AS ip_to", "string(id) AS label")
     tasks = range_upkeep.label_conflicts(ranges).groupBy(F.spark_partition_id()).count()
