@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglocus.functions.addresses import is_dotted_quad, is_ipv4
 from loglocus.functions.aggregates import sum_or_zero
 from loglocus.functions.dates import utc_date
 from loglocus.jobs.ad_log import numbered
-from loglocus.operators.skew import quoted
+from loglocus.limits import tasks_for
+from loglocus.operators.skew import comparable, merge_hot_copies, quoted
 from loglocus.sources.logs import DatedLog, in_month
 
 _DAY_FOLDER = r"^(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}\z"
@@ -34,17 +35,19 @@ def delivery_audit(views: DataFrame) -> DataFrame:
     """Per folder, how many rows are repeats, arrived after their day, or have no time.
 
     Rows that differ at most in ``log_dir`` are copies, and one in the first folder is the original.
-    One aggregation of one scan groups the rows both by their content and by their folder and day.
+    The rows cross one shuffle, which brings copies together in as many tasks as the size of the log calls for.
+    Only the copies of a view that would overfill a task are merged before it.
     """
-    content = [quoted(name) for name in views.columns if name != "log_dir"]
-    dated = views.withColumns({"_folder": F.col("log_dir"), "_view_date": utc_date("ts")})
-    by_day = [F.col("_folder"), F.col("_view_date")]
-    groups = dated.groupingSets([content, by_day], *content, *by_day).agg(
-        F.min("log_dir").alias("log_dir"), F.when(F.grouping("_folder") == 0, F.count("*")).alias("_views")
-    )
-    # A group of equal content stands for its original, and has no views of its own.
-    days = groups.groupBy("log_dir", "_view_date").agg(
-        F.sum("_views").alias("views"), F.count_if(F.isnull("_views")).alias("originals")
+    stored = [field for field in views.schema if field.name != "log_dir"]
+    content = {f"_value{index}": comparable(quoted(field.name), field.dataType) for index, field in enumerate(stored)}
+    dated = views.withColumns({**content, "_view_date": utc_date("ts")}).select(*content, "_view_date", "log_dir")
+    tasks = tasks_for(views.sparkSession, views.count())
+    dealt = merge_hot_copies(dated, list(content), "_views").repartition(tasks, *content)
+    copies = Window.partitionBy(*content).orderBy(F.asc_nulls_last("log_dir"))
+    days = (
+        dealt.withColumn("_is_original", F.row_number().over(copies) == 1)
+        .groupBy("log_dir", "_view_date")
+        .agg(F.sum("_views").alias("views"), F.count_if("_is_original").alias("originals"))
     )
     return (
         days.withColumn("folder_date", _folder_date(F.col("log_dir")))

@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from loglocus.functions import ColumnOrName
 from loglocus.limits import fits_broadcast, rows_per_task, shuffle_partitions
@@ -98,6 +99,32 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def comparable(value: Column, kind: DataType) -> Column:
+    """The value in a form that can be hashed and sorted: every map in it becomes the sorted list of its entries."""
+    if "map<" not in kind.simpleString():
+        return value
+    if isinstance(kind, MapType):
+        entries = ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType))
+        return F.sort_array(comparable(F.map_entries(value), entries))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: comparable(item, kind.elementType))
+    fields = (comparable(value[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def merge_hot_copies(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Merge the equal rows of hot keys, and only those; each result row stands for ``count`` rows.
+
+    Merging all equal rows would make a task hold everything it reads. The rows of ordinary keys pass as they are.
+    """
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumn(count, F.lit(1))
+    marked = hot.with_parts(rows)
+    merged = marked.where("_parts > 1").groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(count))
+    return marked.where("_parts = 1").drop("_parts").withColumn(count, F.lit(1)).unionByName(merged)
+
+
 def spread_join(
     rows: DataFrame,
     other: DataFrame,
