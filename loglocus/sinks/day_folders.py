@@ -54,12 +54,16 @@ class DayFolders:
         """The days that have a folder."""
         return set(self._files.folder_names(self._path)) if self._files.exists(self._path) else set()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Files appear whole, but a stop may leave only some of them in place."""
+    def append(self, rows: DataFrame, is_placed: bool = False) -> None:
+        """Add rows. Files appear whole, but a stop may leave only some of them in place.
+
+        With ``is_placed`` the rows are not shuffled again. They must then have their :func:`day_folder`
+        in a column ``day``, and each of their partitions should hold few days.
+        """
         staging = f"{self._path}.incoming/{uuid.uuid4().hex}"
         self._files.make_temporary_folder(staging)
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        filed = rows.withColumn("day", day_folder("ts")).hint("rebalance", "day")
+        filed = rows if is_placed else rows.withColumn("day", day_folder("ts")).hint("rebalance", "day")
         writer = filed.sortWithinPartitions("day", "ts", "event_id").write.options(**_SMALL_PAGES).partitionBy("day")
         # Spark's default type for timestamps has no statistics.
         with default_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):

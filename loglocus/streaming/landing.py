@@ -1,15 +1,22 @@
 """Land arriving page views in the dated folders that the batch jobs read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglocus.limits import shuffles_sized_for
+from loglocus.operators.skew import merge_hot_copies
 from loglocus.operators.spans import covering_spans, is_in_spans
 from loglocus.sinks.day_folders import UNDATED, DayFolders, day_folder
 from loglocus.streaming.job import StreamJob
-from loglocus.workspace import materialize
+from loglocus.workspace import kept_on_disk, materialize
 
 VIEW_SCHEMA = "event_id bigint, ip bigint, ts timestamp, visitor_id bigint, site string, url_path string, ua string"
 
+# All columns of a view, led by those that the files are sorted by.
+_FILING_ORDER = ("ts", "event_id", "ip", "visitor_id", "site", "url_path", "ua")
+# Views are wide, so they are cut finer than a task's share of rows. Adaptive execution merges the cuts by their bytes.
+_CUTS_PER_TASK = 3
+
 
 class PageViewLanding(StreamJob):
     """Files each distinct view once under ``<output>/log/<day of the view>``, whenever it arrives.
@@ -26,12 +33,14 @@ class PageViewLanding(StreamJob):
         return views.select("event_id", "ip", "ts", "visitor_id", "site", "url_path", "ua")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if self._log.days():
-            new = materialize(new)
-            landed = self._landed_lookalikes(new)
-            new = new.join(landed, [new[name].eqNullSafe(landed[name]) for name in new.columns], "left_anti")
-        self._log.append(new)
+        with kept_on_disk(batch):
+            count = batch.count()
+            views = merge_hot_copies(batch, ["event_id"], "copies").drop("copies").withColumn("is_new", F.lit(True))
+            if self._log.days():
+                landed = materialize(self._landed_lookalikes(batch))
+                views = views.unionByName(landed.withColumn("is_new", F.lit(False)))
+            with shuffles_sized_for(batch.sparkSession, _CUTS_PER_TASK * count):
+                self._log.append(_first_deliveries(views), is_placed=True)
 
     def read(self) -> DataFrame:
         return self._log.read().withColumn("day_dir", day_folder("ts"))
@@ -44,3 +53,18 @@ class PageViewLanding(StreamJob):
         undated = self._log.read([UNDATED]).where(is_in_spans("event_id", undated_ids) | F.isnull("event_id"))
         landed = self._log.read_near(batch).unionByName(undated)
         return landed.join(arriving, fingerprint == F.col("fingerprint"), "left_semi")
+
+
+def _first_deliveries(views: DataFrame) -> DataFrame:
+    """One copy of each view whose copies are all new, with its ``day``. Each partition holds a stretch of time.
+
+    The shuffle and the sort that put views in the order of the files also put copies side by side.
+    """
+    copies = Window.partitionBy("day", *_FILING_ORDER).orderBy("is_new")
+    return (
+        views.repartitionByRange(*_FILING_ORDER)
+        .withColumn("day", day_folder("ts"))
+        .withColumn("is_first", F.lag("is_new").over(copies).isNull())
+        .where("is_first AND is_new")
+        .drop("is_first", "is_new")
+    )

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,22 @@ def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors' disks for the length of a block that reads them several times.
+
+    They are stored column by column, which takes less room than a checkpoint. What an executor
+    loses is computed again, so this suits rows that come straight from files.
+    """
+    # Blocks on disk are compressed anyway. Encoding each column as well would cost more than reading the files.
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            rows.unpersist()
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block whose jobs store their results, so that Spark may free their shuffle files as each one ends."""
     return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

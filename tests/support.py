@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -149,6 +150,34 @@ def rows_read_from(spark, folder, action):
     return sum(rows.values())
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+    most_rows_in_a_task: int
+
+
+def shuffled_by(spark, action):
+    """What all shuffles together move while ``action`` runs."""
+    context = spark._jsc.sc()
+    store = context.statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_job():
+        context.listenerBus().waitUntilEmpty()
+        jobs = store.jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    first = newest_job() + 1
+    action()
+    stages = {stage for job in range(first, newest_job() + 1) for stage in as_list(store.job(job).stageIds())}
+    tasks = [task.taskMetrics().get() for stage in stages for task in as_list(store.taskList(stage, 0, 10_000))]
+    return Shuffled(
+        sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks),
+        sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
+        max(task.shuffleReadMetrics().recordsRead() for task in tasks),
+    )
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.12g}")

@@ -3,19 +3,21 @@
 import os
 from datetime import UTC, datetime, timedelta
 from ipaddress import IPv4Address
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loglocus.limits import ROWS_PER_TASK_SETTING
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql, streams
 from loglocus.sinks.changes import ChangeTable
 from loglocus.sources.arrivals import read_arrivals
 from loglocus.sources.files import Files
 from loglocus.sources.logs import PAGE_VIEW_COLUMNS, FolderLog
-from loglocus.sources.tables import SCHEMAS, read_ranges
+from loglocus.sources.tables import SCHEMAS, read_ranges, stream_table
 from loglocus.streaming.counts import IpBursts, LiveWordCount
 from loglocus.streaming.coverage import HourlyCoverage, UnknownIpFeed
 from loglocus.streaming.directory import LiveDirectory
@@ -24,7 +26,7 @@ from loglocus.streaming.landing import PageViewLanding
 from loglocus.streaming.matching import ViewAdMatch
 from loglocus.streaming.sessions import IpSessions
 from tests import awkward
-from tests.support import bag, rows_of, rows_read_from, settings, sql_rows, write_file, write_tables
+from tests.support import bag, rows_of, rows_read_from, settings, shuffled_by, sql_rows, write_file, write_tables
 
 UNKNOWN_IPS_SQL = f"WITH {sql.VIEWS} SELECT DISTINCT ip FROM marked WHERE NOT covered AND ip IS NOT NULL"
 JOBS = {
@@ -37,6 +39,12 @@ JOBS = {
     ViewAdMatch: (["page_views", "ad_requests"], streams.STREAM_VIEW_AD_MATCH_SQL),
     LiveWordCount: (["text_lines"], streams.STREAM_WORD_COUNT_SQL),
 }
+NOON = datetime(2018, 7, 1, 12, tzinfo=UTC)
+SMALL_TASKS = {
+    ROWS_PER_TASK_SETTING: "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def arriving(spark, folder, table):
@@ -166,6 +174,37 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, awkward_tables
     assert (old > 0) == (kind in (PageViewLanding, ViewAdMatch))
 
 
+def test_landing_shuffles_each_view_once(spark, tmp_path):
+    views, job = arriving(spark, tmp_path, "page_views"), PageViewLanding(spark, str(tmp_path / "store"))
+    write_file(tmp_path / "page_views" / "a.parquet", "page_views", logs_between(0, 20 * 86400, 400)["page_views"])
+    assert 4320 <= shuffled_by(spark, lambda: job.catch_up(views)).rows < 4400
+    assert job.read().count() == 4320
+    assert len(job.read().inputFiles()) == 20
+
+
+@pytest.mark.parametrize(
+    "crowd",
+    [lambda n: (n, n, NOON), lambda n: (n, n, None), lambda n: (1, n, NOON), lambda n: (1, 1, NOON)],
+    ids=["one time", "no time", "one id", "one view"],
+)
+def test_landing_spreads_a_crowd_of_views_over_tasks(spark, tmp_path, crowd):
+    views = logs_between(0, 80_000, 5)["page_views"] + [(*crowd(n), 1, "", "", "", "2018_07_01") for n in range(8000)]
+    tables, job = write_tables(tmp_path, {"page_views": views}), PageViewLanding(spark, str(tmp_path / "store"))
+    with settings(spark, SMALL_TASKS):
+        shuffled = shuffled_by(spark, lambda: job.catch_up(stream_table(spark, tables, "page_views")))
+    assert shuffled.most_rows_in_a_task <= 2000
+    assert rows_of(job.read()) == bag(sql_rows(tables, streams.STREAM_PAGE_VIEW_LANDING_SQL))
+
+
+def test_landing_takes_nulls_as_equal_and_keeps_views_that_differ_in_any_column(spark, tmp_path):
+    distinct = list(product([1, None], [1, None], [NOON, None], [1, None], *[["", "a", None]] * 3))
+    views, job = arriving(spark, tmp_path, "page_views"), PageViewLanding(spark, str(tmp_path / "store"))
+    for name, rows in {"a": [], "b": distinct[::2] * 2, "c": distinct * 2, "d": distinct[::3], "e": []}.items():
+        write_file(tmp_path / "page_views" / f"{name}.parquet", "page_views", [(*row, name) for row in rows])
+        landed = job.catch_up(views)
+    assert rows_of(landed) == bag((*row, "2018_07_01" if row[2] else "undated") for row in distinct)
+
+
 def test_bursts_count_views_however_late_they_are(spark, tmp_path):
     views = arriving(spark, tmp_path, "page_views")
     job = IpBursts(spark, str(tmp_path / "store"), min_views=1)

@@ -4,10 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import StorageLevel
 
 from loglocus.errors import InputError
 from loglocus.session import default_settings
-from loglocus.workspace import CHECKPOINT_SETTING, materialize, materialize_counted, scratch_folder, shared_folder
+from loglocus.workspace import (
+    CHECKPOINT_SETTING,
+    kept_on_disk,
+    materialize,
+    materialize_counted,
+    scratch_folder,
+    shared_folder,
+)
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
@@ -33,6 +41,14 @@ def test_materialized_rows_need_neither_their_source_nor_executor_storage(spark,
     assert len(set(shared.glob("*/rdd-*")) - earlier_checkpoints) == 1
 
 
+def test_rows_kept_on_disk_are_released_even_if_the_block_fails(spark):
+    rows = spark.range(3)
+    with pytest.raises(OSError, match="power cut"), kept_on_disk(rows):
+        assert rows.storageLevel == StorageLevel.DISK_ONLY
+        raise OSError("power cut")
+    assert rows.storageLevel == StorageLevel.NONE
+
+
 def test_size_estimates_do_not_pile_up_in_a_loop(spark):
     rows = spark.range(3)
     for _ in range(6):
