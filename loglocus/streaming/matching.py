stream_view_ad_match: drop copies in the shuffle that matches

Symptom: Matching 71 MB of views and requests wrote and read 311 MB of shuffle.
Evidence: All events were shuffled only to drop copies (77 MB), then again by address and slot with each request's columns carried twice (163 MB). Filing them by day takes the other 71 MB.
Fix: Events go straight to their slots, where the sort that finds the next request also shows the copies. Only crowded slots are merged first, and the number of partitions follows the number of events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 717 s, shuffle 3.36 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.71 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3043 -> 2885 s, shuffle 20.40 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.30 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 734 -> 716 s, shuffle 3.32 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,11 +10,12 @@ from loglocus.functions.dates import MINUTE, time_slot
 from loglocus.functions.locations import PLACE
 from loglocus.jobs.ad_log import is_valid, numbered, with_place
 from loglocus.jobs.page_views import timed
-from loglocus.operators.skew import HotKeys, find_hot_keys
+from loglocus.limits import shuffles_sized_for
+from loglocus.operators.skew import HotKeys, find_hot_keys, merge_hot_copies
 from loglocus.sinks.changes import ChangeTable
 from loglocus.sinks.day_folders import DayFolders
 from loglocus.streaming.job import StreamJob
-from loglocus.workspace import materialize
+from loglocus.workspace import materialize_counted
 
 _EVENTS = "ip bigint, ts timestamp, event_id bigint, location string"
 _MATCHES = (
@@ -43,12 +44,14 @@ class ViewAdMatch(StreamJob):
         return timed(views).select("ip", "ts", "event_id").unionByName(located, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch, count = materialize_counted(batch)
         events = batch.withColumn("is_new", F.lit(True))
         if self._events.days():
-            earlier = materialize(self._earlier_events_near(batch))
+            earlier, earlier_count = materialize_counted(self._earlier_events_near(batch))
             events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        self._matches.add(batch_id, self._new_matches(events))
+            count += earlier_count
+        with shuffles_sized_for(batch.sparkSession, count):
+            self._matches.add(batch_id, self._new_matches(events))
         self._events.append(batch)
 
     def read(self) -> DataFrame:
@@ -63,24 +66,42 @@ class ViewAdMatch(StreamJob):
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
         """The matches in which the view or the request is new."""
-        is_view, slot = F.isnull("location"), time_slot("ts", self._wait)
-        hot = find_hot_keys(events.where(is_view).withColumn("slot", slot), ["ip", "slot"])
-        # This also absorbs the events that a replayed batch has stored twice.
-        distinct = events.groupBy("ip", "ts", "event_id", "location").agg(F.bool_or("is_new").alias("is_new"))
+        is_view, slot = F.isnull("location"), F.col("slot")
+        slotted = events.withColumn("slot", time_slot("ts", self._wait))
+        hot = find_hot_keys(slotted.where(is_view), ["ip", "slot"])
+        merged = merge_hot_copies(slotted, ["ip", "slot"], "copies")
         # A request also serves the views of the slot before its own.
         slots = F.when(is_view, F.array(slot)).otherwise(F.array(slot, slot - 1))
-        from_now_on = Window.partitionBy("ip", "slot", "salt").orderBy(F.desc("ts"))
-        next_request = F.min(F.when(~is_view, F.struct("ts", "location", "is_new"))).over(from_now_on)
+        salted = _with_salt(merged.withColumn("slot", F.explode(slots)), hot, is_view)
+        # Spark drops a constant salt from a window's keys but not from a shuffle's, and would shuffle twice.
+        keys = ["ip", "slot", "salt"] if hot else ["ip", "slot"]
         is_in_time = F.unix_micros("request.ts") - F.unix_micros("ts") <= self._wait * 10**6
         matches = (
-            _with_salt(distinct.withColumn("slot", F.explode(slots)), hot, is_view)
-            .withColumn("request", next_request)
-            .where(is_view & is_in_time & (F.col("is_new") | F.col("request.is_new")))
-            .selectExpr("event_id", "ip", "ts AS view_ts", "request.ts AS request_ts", "request.location")
+            _views_with_next_request(salted, keys, is_view)
+            .where(is_in_time & (F.col("is_new") | F.col("request.is_new")))
+            .selectExpr("event_id", "ip", "ts AS view_ts", "request.ts AS request_ts", "request_location AS location")
         )
         return with_place(matches)
 
 
+def _views_with_next_request(events: DataFrame, keys: list[str], is_view: Column) -> DataFrame:
+    """Each distinct view with the next ``request`` of the same ``keys``, and that one's ``request_location``.
+
+    Events are walked back in time, so this is the last request passed. Copies of an event, such as those that
+    a replayed batch has stored twice, lie side by side. The last stands for all, and is new if any of them is.
+    """
+    walk = Window.partitionBy(*keys).orderBy(F.desc("ts"), F.desc_nulls_last("location"), "event_id", "is_new")
+    passed = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_time, same_id = (F.lead(name).over(walk).eqNullSafe(F.col(name)) for name in ("ts", "event_id"))
+    found = {
+        "request": F.last(F.when(~is_view, F.struct("ts", "is_new")), ignorenulls=True).over(passed),
+        "request_location": F.last("location", ignorenulls=True).over(passed),
+        "is_last_copy": ~(same_time & same_id),
+    }
+    # Left to the window, the shuffle would also carry the struct.
+    return events.repartition(*keys).withColumns(found).where(is_view & F.col("is_last_copy"))
+
+
 def _with_salt(events: DataFrame, hot: HotKeys | None, is_view: Column) -> DataFrame:
     """In a hot slot, a view goes to one of the tasks and a request to all of them."""
     if not hot:

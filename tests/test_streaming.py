@@ -14,6 +14,7 @@ from loglocus.limits import ROWS_PER_TASK_SETTING
 from loglocus.operators.range_index import RangeCover
 from loglocus.plans import sql, streams
 from loglocus.sinks.changes import ChangeTable
+from loglocus.sinks.day_folders import DayFolders
 from loglocus.sources.arrivals import read_arrivals
 from loglocus.sources.files import Files
 from loglocus.sources.logs import PAGE_VIEW_COLUMNS, FolderLog
@@ -205,6 +206,44 @@ def test_landing_takes_nulls_as_equal_and_keeps_views_that_differ_in_any_column(
     assert rows_of(landed) == bag((*row, "2018_07_01" if row[2] else "undated") for row in distinct)
 
 
+def test_matching_needs_no_shuffle_to_drop_copies(spark, tmp_path):
+    tables = write_tables(tmp_path, logs_between(0, 2000, 1))
+    shuffled = shuffled_by(spark, lambda: streams.stream_view_ad_match(spark, tables))
+    # Every event goes to its day's file. To be matched, a view goes to one slot and a request to two.
+    assert 10_000 <= shuffled.rows < 10_100
+
+
+@pytest.mark.parametrize("table", ["page_views", "ad_requests"])
+def test_the_copies_of_one_event_do_not_fill_a_matching_task(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(DayFolders, "append", lambda *_: None)
+    logs = logs_between(0, 4000, 1)
+    logs[table] += logs[table][:1] * 8000
+    tables, job = write_tables(tmp_path, logs), ViewAdMatch(spark, str(tmp_path / "store"))
+    with settings(spark, SMALL_TASKS):
+        shuffled = shuffled_by(spark, lambda: job.catch_up(*(stream_table(spark, tables, name) for name in logs)))
+    assert shuffled.most_rows_in_a_task <= 2000
+    assert rows_of(job.read()) == bag(sql_rows(tables, streams.STREAM_VIEW_AD_MATCH_SQL))
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_matching_with_copies_ties_and_nulls(spark, tmp_path, batches):
+    def at(*seconds):
+        return [None, *(NOON + timedelta(seconds=second) for second in seconds)]
+
+    views = product([1, 2, None], [awkward.HOT_IP, None], at(-301, -300, -1, 0, 1, 299, 300, 301, 302))
+    requests = product(["203.0.113.77", None], ["", None], ["Brin,XA", "Alva,XA", "Alva", None], at(0, 301))
+    logs = {
+        "page_views": [(*view, 1, "", "", "", "2018_07_01") for view in views for _ in range(3)],
+        "ad_requests": [(*request, "2018_07_01") for request in requests for _ in range(3)],
+    }
+    job, sources = ViewAdMatch(spark, str(tmp_path / "store")), [arriving(spark, tmp_path, table) for table in logs]
+    for table, part in product(logs, range(batches)):
+        write_file(tmp_path / table / f"{part}.parquet", table, logs[table][part::batches])
+    expected = sql_rows(write_tables(tmp_path / "whole", logs), streams.STREAM_VIEW_AD_MATCH_SQL)
+    assert len(expected) == 21
+    assert rows_of(job.catch_up(*sources)) == bag(expected)
+
+
 def test_bursts_count_views_however_late_they_are(spark, tmp_path):
     views = arriving(spark, tmp_path, "page_views")
     job = IpBursts(spark, str(tmp_path / "store"), min_views=1)
