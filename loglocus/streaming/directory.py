@@ -1,5 +1,8 @@
 """The address directory, kept current while ad requests arrive."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +30,28 @@ class LiveDirectory(StreamJob):
         self._statements = ChangeTable(spark, f"{output}/entries", _STATEMENTS, _latest_statements)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        """Each ``ip`` with its one or two ``records``, or with null once it has had a third.
+        """Each ``address`` with the ``locations`` of its one or two records, or with null once it has had a third.
 
         The least and the greatest record are kept, and the union and the intersection of the bits of all
         records' hashes. A third record changes these, but for a chance of (3/4) ** 256, or 1e-32.
+        The user agent matters only through those hashes, so a record is kept as its hashes and its location.
         """
-        record = F.struct(*RECORD)
+        hashes = {f"hash{seed}": _record_hash(seed, F.struct(*RECORD)) for seed in range(4)}
+        record = F.struct(*hashes, "location")
         least, greatest = F.min(record), F.max(record)
-        has_no_other = F.lit(True)
-        for seed in range(4):
-            every, one, other = (_record_hash(seed, value) for value in (record, least, greatest))
-            has_no_other &= (F.bit_or(every) == one.bitwiseOR(other)) & (F.bit_and(every) == one.bitwiseAND(other))
-        records = F.when(has_no_other, F.array_distinct(F.array(least, greatest)))
-        return requests.select(*RECORD).where(is_valid()).groupBy("ip").agg(records.alias("records"))
+        unions = [least[name].bitwiseOR(greatest[name]) == F.bit_or(name) for name in hashes]
+        intersections = [least[name].bitwiseAND(greatest[name]) == F.bit_and(name) for name in hashes]
+        has_no_other = reduce(operator.and_, unions + intersections)
+        locations = F.when(has_no_other, F.array_distinct(F.array(least, greatest))["location"])
+        hashed = requests.select(*RECORD).where(is_valid()).withColumns(hashes)
+        # Only under a new name does Spark still know in ``store`` that the batch is partitioned by this key.
+        return hashed.groupBy(F.col("ip").alias("address")).agg(locations.alias("locations"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch advances the state, so this comes first even in a replay.
-        summaries = materialize(batch)
-        mentioned, entries = summaries.select("ip"), directory.entries(summaries.select(F.inline("records")))
+        summaries = materialize(batch).withColumnRenamed("address", "ip")
+        records = summaries.select("ip", F.explode("locations").alias("location"))
+        mentioned, entries = summaries.select("ip"), directory.entries(records)
         # An address has at most two entries.
         places = entries.groupBy("ip").agg(F.collect_list(F.struct(*PLACE)).alias("places"))
         statements = mentioned.join(places, "ip", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -244,6 +244,30 @@ def test_matching_with_copies_ties_and_nulls(spark, tmp_path, batches):
     assert rows_of(job.catch_up(*sources)) == bag(expected)
 
 
+def test_the_directory_shuffles_each_address_once_and_without_its_user_agents(spark, tmp_path):
+    # Made-up user agents, long and hard to compress.
+    agents = (Random(seed).randbytes(1000).hex() for seed in range(1000))
+    requests = [(ip, next(agents), *rest) for ip, _, *rest in logs_between(0, 1000, 1)["ad_requests"]]
+    tables, job = write_tables(tmp_path, {"ad_requests": requests}), LiveDirectory(spark, str(tmp_path / "store"))
+    shuffled = shuffled_by(spark, lambda: job.catch_up(stream_table(spark, tables, "ad_requests")))
+    assert shuffled.rows == job.read().count() == 1000
+    assert shuffled.bytes < 300 * 1000
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_the_directory_counts_records_with_null_and_empty_texts(spark, tmp_path, batches):
+    records = list(product([None, "", "x"], ["Alva,N,XA", "Brin,N,XA", ",XA", None]))
+    histories = enumerate(product(records, repeat=3), start=2**24)
+    rows = [(str(IPv4Address(ip)), *record, None, "2018_07_01") for ip, history in histories for record in history]
+    rows += [(ip, *record, None, "2018_07_01") for ip in (None, "") for record in records]
+    requests, job = arriving(spark, tmp_path, "ad_requests"), LiveDirectory(spark, str(tmp_path / "store"))
+    for part in range(batches):
+        write_file(tmp_path / "ad_requests" / f"{part}.parquet", "ad_requests", rows[part::batches] * 2)
+    expected = sql_rows(write_tables(tmp_path / "whole", {"ad_requests": rows}), streams.STREAM_IP_DIRECTORY_SQL)
+    assert expected
+    assert rows_of(job.catch_up(requests)) == bag(expected)
+
+
 def test_bursts_count_views_however_late_they_are(spark, tmp_path):
     views = arriving(spark, tmp_path, "page_views")
     job = IpBursts(spark, str(tmp_path / "store"), min_views=1)
